@@ -1,6 +1,13 @@
-"""Column names that are safe inside Spark expressions."""
+"""Pieces of SQL for column names, which may hold any character."""
+
+from pyspark.sql.types import StructField
 
 
 def quoted(name: str) -> str:
     """Put a name in backticks, so that dots, spaces and slashes in a header are plain text."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def cast_to(column: StructField, expression: str) -> str:
+    """Give a SQL expression the type and name of a declared column."""
+    return f"CAST({expression} AS {column.dataType.simpleString()}) AS {quoted(column.name)}"

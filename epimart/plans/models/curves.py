@@ -16,7 +16,8 @@ from epimart.sources.inputs import read_table
 from epimart.storage.scratch import cut_lineage
 from epimart.storage.warehouse import Warehouse
 
-SEED = 1
+# k-means can settle in a poor local optimum, so it starts from each of these seeds.
+SEEDS = (1, 2)
 
 
 def cluster_case_curves(
@@ -35,12 +36,7 @@ def cluster_case_curves(
     days = list(day_columns(series).values())
     offsets = range(0, (days[-1] - days[0]).days + 1, step_days)
     marks = [day_column(days[0] + datetime.timedelta(days=offset)) for offset in offsets]
-    shapes = cut_lineage(_shapes(series, marks)).withColumn("features", array_to_vector("shape"))
-    if shapes.isEmpty():
-        assigned = shapes.withColumn("cluster_id", F.lit(0))
-    else:
-        k_means = KMeans(k=clusters, predictionCol="cluster_id", seed=SEED)
-        assigned = k_means.fit(shapes).transform(shapes)
+    assigned = _with_cluster_id(cut_lineage(_shapes(series, marks)), clusters)
     mean_shape = F.array(*(F.expr(f"avg(shape[{index}])") for index in range(len(marks) - 1)))
     summary = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("size"), mean_shape.alias("mean_shape")
@@ -53,6 +49,18 @@ def cluster_case_curves(
     )
 
 
+def _with_cluster_id(shapes: DataFrame, clusters: int) -> DataFrame:
+    few = [row.shape for row in shapes.select("shape").distinct().take(clusters + 1)]
+    if len(few) <= clusters:
+        # Each shape is a cluster of its own. KMeans fails if it finds fewer centres than it wants.
+        position = F.array_position(F.lit(sorted(few)).cast("array<double>"), F.col("shape"))
+        return shapes.withColumn("cluster_id", (position - 1).cast("int"))
+    points = shapes.withColumn("features", array_to_vector("shape"))
+    k_means = KMeans(k=clusters, initSteps=clusters, predictionCol="cluster_id")
+    models = [k_means.setSeed(seed).fit(points) for seed in SEEDS]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+
+
 def _shapes(series: DataFrame, marks: list[str]) -> DataFrame:
     """The ``growth`` and ``shape`` of every series that grew and has a value on each marked day."""
     shares = (f"({later} - {earlier}) / growth" for earlier, later in zip(marks, marks[1:]))

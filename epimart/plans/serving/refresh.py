@@ -3,10 +3,10 @@
 import datetime
 import json
 import logging
-import time
 import tomllib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +70,7 @@ class RefreshConfig:
 
     data_dir: str
     output_dir: str | None = None
-    jobs: tuple[str, ...] = tuple(STEPS)
+    jobs: Sequence[str] = tuple(STEPS)
     retries: int = 1
     retry_delay_seconds: float = 300
 
@@ -176,7 +176,7 @@ def _run_with_retries(
 ) -> None:
     for attempt in range(config.retries + 1):
         if attempt:
-            time.sleep(config.retry_delay_seconds)
+            sleep(config.retry_delay_seconds)
         run_log.record(name, STARTED)
         try:
             row_count = STEPS[name].run(spark, config.data_dir, warehouse.root.uri).count()

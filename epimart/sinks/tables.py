@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epimart.functions.names import quoted
+from epimart.functions.names import cast_to, quoted
 from epimart.schemas import SchemaError
 from epimart.storage.table import Table
 
@@ -104,9 +104,5 @@ def _by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     given = {name.lower() for name in rows.columns}
     if unknown := sorted(given - {name.lower() for name in schema.names}):
         raise SchemaError(f"the table has no columns named {', '.join(unknown)}")
-
-    def arranged(name: str, kind: str) -> str:
-        source = quoted(name) if name.lower() in given else "NULL"
-        return f"CAST({source} AS {kind}) AS {quoted(name)}"
-
-    return rows.selectExpr(*(arranged(c.name, c.dataType.simpleString()) for c in schema))
+    sources = (quoted(name) if name.lower() in given else "NULL" for name in schema.names)
+    return rows.selectExpr(*map(cast_to, schema, sources))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,8 +10,8 @@ from epimart.functions.fields import split_fields
 from epimart.functions.parsing import ISO_DATE
 from epimart.operators.joins import join_spread
 from epimart.schemas import TEXT, SchemaError, schema_of
-from epimart.sources.feeds import BY_HEADER, Feed
-from epimart.sources.lines import accepted_rows, file_headers, parse_lines
+from epimart.sources.feeds import CsvFormat, Feed, FieldCount
+from epimart.sources.lines import REASONS, accepted_rows, file_headers, parse_lines
 
 MAX_COLUMNS = 10_000
 
@@ -76,11 +76,19 @@ def csv_glob_scan(
     result has a text column for each name in any header, in alphabetical order.
     """
     lines = read_lines(spark, path).withColumn("feed", F.lit("files"))
-    feed = Feed("files", schema or _text_schema(lines), BY_HEADER, tuple(time_formats))
+    schema = schema or _text_schema(lines)
+
+    # Columns are parsed under numbers, since a header may use any name, even one of a line's own.
+    def numbered(name: Column) -> Column:
+        return F.format_string("column_%d", F.array_position(F.lit(schema.names), name))
+
+    columns = {f"column_{number}": c.dataType for number, c in enumerate(schema, start=1)}
+    csv_format = CsvFormat(FieldCount.NO_EXTRA, header_names=numbered)
+    parsed = parse_lines(lines, Feed("files", schema_of(**columns), csv_format, tuple(time_formats)))
     problem = F.format_string("%s in line %d of %s", "verdict", "line_no", "file_path")
-    verdict = F.when(F.col("verdict").startswith("bad"), F.raise_error(problem))
-    checked = parse_lines(lines, feed).withColumn("verdict", verdict.otherwise(F.col("verdict")))
-    return accepted_rows(checked, feed.schema.names)
+    verdict = F.when(F.col("verdict").isin(*REASONS), F.raise_error(problem))
+    checked = parsed.withColumn("verdict", verdict.otherwise(F.col("verdict")))
+    return accepted_rows(checked, list(columns)).toDF(*schema.names)
 
 
 def _text_schema(lines: DataFrame) -> StructType:

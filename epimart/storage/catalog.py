@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql.types import StructType
 
-from epimart.functions.names import quoted
+from epimart.functions.names import cast_to, quoted
 from epimart.storage.paths import SharedPath
 
 
@@ -17,7 +17,9 @@ def publish_view(view: str, query: str, home: SharedPath) -> None:
 
 def parquet_query(schema: StructType, root: SharedPath, folders: Collection[str] = ()) -> str:
     """SQL that reads the Parquet file or folder ``root``, or only some folders below it."""
-    select = f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet."
+    # Without the casts, the type of a partition column would be guessed from its folder names.
+    columns = (cast_to(column, quoted(column.name)) for column in schema)
+    select = f"SELECT {', '.join(columns)} FROM parquet."
     if not folders:
         return select + quoted(root.uri)
     chosen = root / ("{" + ",".join(folders) + "}")
@@ -26,7 +28,7 @@ def parquet_query(schema: StructType, root: SharedPath, folders: Collection[str]
 
 def empty_query(schema: StructType) -> str:
     """SQL that gives the columns of a schema and no rows."""
-    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in schema)
+    nulls = (cast_to(column, "NULL") for column in schema)
     return f"SELECT {', '.join(nulls)} WHERE false"
 
 

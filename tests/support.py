@@ -9,8 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from epimart.schemas import INPUT_TABLES
 
@@ -29,6 +30,13 @@ def moment(number: int, hour: int = 0, minute: int = 0, month: int = 1) -> datet
     return datetime.datetime.combine(day(number, month), datetime.time(hour, minute))
 
 
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> DataFrame:
+    """A DataFrame from tuples, or from mappings that may leave columns out."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def arrow_schema(table: str) -> pa.Schema:
     if INPUT_TABLES[table]:
         return to_arrow_schema(INPUT_TABLES[table])
@@ -41,7 +49,9 @@ def add_rows(data_dir: Path, table: str, rows: Iterable[Mapping] | pa.Table) ->
     folder.mkdir(parents=True, exist_ok=True)
     if not isinstance(rows, pa.Table):
         rows = pa.Table.from_pylist(list(rows), arrow_schema(table))
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(rows, folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
 def file_lines(
@@ -66,7 +76,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
