@@ -11,8 +11,10 @@ from pyspark.sql import SparkSession
 
 from epimart.jobs import JOBS
 from epimart.plans.serving.refresh import read_config, refresh
+from epimart.schemas import INPUT_TABLES
 from epimart.session import build_session
 from epimart.sinks.tables import replace_table_as
+from epimart.sources.publications import import_publication
 from epimart.sources.stage import Stage
 from epimart.storage.warehouse import Warehouse
 from epimart.streaming.runner import Pace
@@ -33,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epimart", description="Case and vaccination data jobs.")
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
     commands = parser.add_subparsers(dest="command", required=True)
+    assignments = {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
     commands.add_parser("list", help="show every job and what it does")
 
@@ -40,14 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="folder of the input tables")
     run.add_argument("--output", required=True, help="root folder of the warehouse")
-    run.add_argument(
-        "--set",
-        type=_parameter,
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="a parameter of the job, such as until=2021-04-07",
-    )
+    run.add_argument("--set", **assignments, help="a parameter, such as until=2021-04-07")
     run.add_argument("--files-per-batch", type=int, help="for a stream: the most files in a batch")
     run.add_argument("--every", type=int, metavar="SECONDS", help="for a stream: keep running")
     run.add_argument("--show", type=int, default=10, metavar="ROWS", help="result rows to print")
@@ -57,6 +53,13 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("config", help="TOML file with data_dir, output_dir and jobs")
     refreshing.set_defaults(action=_refresh)
 
+    importing = commands.add_parser("import", help="add a published CSV file to an input table")
+    importing.add_argument("table", choices=INPUT_TABLES, metavar="TABLE")
+    importing.add_argument("csv", help="a CSV file, or a folder of files with the same header")
+    importing.add_argument("--input", required=True, help="folder of the input tables")
+    importing.add_argument("--set", **assignments, help="a constant column, such as metric=deaths")
+    importing.set_defaults(action=_import)
+
     superseded = commands.add_parser("superseded", help="list the folders that are no longer used")
     superseded.add_argument("--output", required=True, help="root folder of the warehouse")
     superseded.set_defaults(action=_superseded)
@@ -90,6 +93,10 @@ def _refresh(spark: SparkSession, request: argparse.Namespace) -> None:
     refresh(spark, read_config(request.config)).show(truncate=False)
 
 
+def _import(spark: SparkSession, request: argparse.Namespace) -> None:
+    import_publication(spark, request.csv, request.input, request.table, dict(request.set))
+
+
 def _superseded(spark: SparkSession, request: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, request.output)
     stages = [Stage(warehouse.stages / name) for name in warehouse.stages.names()]

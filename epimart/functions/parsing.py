@@ -62,9 +62,9 @@ def normalize_date(text: Column, formats: Sequence[str] = (ISO_DATE,)) -> Column
 
 
 def parse_value(text: Column, kind: DataType, time_formats: Sequence[str]) -> Column:
-    """Convert text to any of the types that a feed can declare."""
+    """Convert text to any of the types that a feed can declare. Empty text is null in all."""
     if kind == TEXT:
-        return text
+        return F.when(text != "", text)
     if kind in (COUNT, SMALL_COUNT):
         return parse_count(text, kind)
     if kind == DECIMAL:

@@ -1,4 +1,4 @@
-"""Dropping, renaming, folding and stacking columns. Names are compared exactly."""
+"""Dropping, renaming, folding and stacking columns."""
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -7,8 +7,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from epimart.functions.names import quoted
+from epimart.functions.names import cast_to, quoted
 from epimart.schemas import SchemaError
 
 
@@ -49,6 +50,15 @@ def harmonize_columns(rows: DataFrame, spellings: Mapping[str, Sequence[str]]) -
     return rows.select(*selected.values())
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Arrange and cast columns as in a schema, case aside. Absent ones are null; others fail."""
+    given = {name.lower() for name in rows.columns}
+    if unknown := sorted(given - {name.lower() for name in schema.names}):
+        raise SchemaError(f"the table has no columns named {', '.join(unknown)}")
+    sources = (quoted(name) if name.lower() in given else "NULL" for name in schema.names)
+    return rows.selectExpr(*map(cast_to, schema, sources))
+
+
 def where_present(rows: DataFrame, *names: str) -> DataFrame:
     """Keep rows with a value in every named column. Unlike ``dropna``, this reaches the scan."""
     return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
@@ -66,4 +76,5 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Stack named frames, with a first column ``label`` that says where each row came from."""
-    return union_by_name(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    return union_by_name(labelled)

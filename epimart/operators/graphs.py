@@ -79,7 +79,7 @@ def _double_reach(state: DataFrame) -> DataFrame:
     above = state.select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "least_passed").alias("above")
     )
-    lower_levels = F.struct(F.try_sum("members").alias("members"), F.try_sum("total").alias("total"))
+    lower_levels = F.struct(*(F.try_sum(name).alias(name) for name in ("members", "total")))
     below = state.groupBy(F.col("ancestor").alias("node")).agg(lower_levels.alias("below"))
     return (
         state.join(below, "node", "left")
@@ -100,7 +100,7 @@ def _settle_cycles(state: DataFrame) -> DataFrame:
 
     By now every remaining ancestor lies on a cycle, and the least node it has passed names it.
     """
-    cycle_names = state.select(F.col("node").alias("ancestor"), F.col("least_passed").alias("cycle"))
+    cycle_names = state.selectExpr("node AS ancestor", "least_passed AS cycle")
     feeding = state.join(cycle_names, "ancestor")
     whole = F.struct(F.count("*").alias("members"), F.sum("weight").alias("total"))
     cycle_totals = feeding.groupBy("cycle").agg(whole.alias("whole"))
@@ -111,7 +111,7 @@ def _settle_cycles(state: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected edges ``(a, b)`` with the least node of its ``component``.
+    """Give each ``node`` of the undirected edges ``(a, b)`` its ``component``'s least node.
 
     This alternates the two star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), until every component is a star with its least node in the middle.
@@ -128,7 +128,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of each link on to that end's own least neighbour, if it has a lower one."""
+    """Move the lower end of each link on to its own least neighbour, if that is lower still."""
     least = links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("least"))
     return links.join(least, F.col("low").eqNullSafe(F.col("via")), "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")

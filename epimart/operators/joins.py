@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from epimart.operators.aggregates import count_rows, group_max
 from epimart.operators.columns import union_by_name, where_present
 
-BROADCAST_LIMIT_BYTES = 64 << 20
+BROADCAST_LIMIT_BYTES = 32 << 20
+SALTS = 4096
 
 
 def join_spread(
@@ -20,20 +21,20 @@ def join_spread(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
-    salt: Column,
+    salt: Column | None = None,
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Join so that the facts of one key never have to meet in one task.
 
     The lookup is measured, and broadcast if it is within the limit. This matters for a lookup that
     is filtered out of a large table, which Spark takes to be as large as that table until it has
-    begun to shuffle the facts. Beyond the limit the facts are spread by ``salt``, a function of the
-    row, and each lookup row is copied to just those salts that occur with its key.
+    begun to shuffle the facts. Beyond the limit the facts are spread by ``salt``, by default a hash
+    of the row, and each lookup row is copied to just those salts that occur with its key.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= limit_bytes:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn("_salt", salt)
+    salted = facts.withColumn("_salt", F.xxhash64("*") % SALTS if salt is None else salt)
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -73,7 +74,7 @@ def unmatched_rows(
 def missing_keys(
     facts: DataFrame, lookup: DataFrame, key: str, lookup_key: str | None = None
 ) -> DataFrame:
-    """The distinct non-null keys of the facts that the lookup lacks, each with its ``row_count``."""
+    """The distinct non-null keys of the facts that the lookup lacks, with their ``row_count``."""
     return unmatched_rows(count_rows(where_present(facts, key), key), lookup, key, lookup_key)
 
 

@@ -9,7 +9,6 @@ from epimart.operators.columns import where_present
 from epimart.operators.joins import join_spread
 
 NAMES_PER_BLOCK = 1000
-SALTS = 1024
 
 
 def recode_rules(recodes: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def recode_values(rows: DataFrame, column: str, rules: DataFrame) -> DataFrame:
     """Replace each value that has an unambiguous rule, once. All other values stay."""
     usable = where_present(rules, "new_name").select("old_name", "new_name").toDF(column, "_new")
     return (
-        join_spread(rows, usable, [column], "left", salt=F.xxhash64("*") % SALTS)
+        join_spread(rows, usable, [column], "left")
         .withColumn(column, F.coalesce("_new", column))
         .select(*rows.columns)
     )

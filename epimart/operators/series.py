@@ -70,7 +70,7 @@ def weekly_changes(
 def lower_to_later_values(
     series: DataFrame, keys: Sequence[str], date: str, total: str, into: str
 ) -> DataFrame:
-    """Add the smallest total reported on each day or after it, which is a series that never falls."""
+    """Add the smallest total reported on each day or after it: a series that never falls."""
     backwards = Window.partitionBy(*keys).orderBy(F.desc(date))
     from_then_on = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return series.withColumn(into, F.min(total).over(from_then_on))

@@ -32,11 +32,12 @@ def upsert_restated_reports(
     if not target.newest():
         history = read_table(spark, data_dir, "global_cases")
         keyed = greatest_row(history, REPORT_KEY, ["last_update", *CASE_COUNTS])
-        replace_table_as(keyed.withColumn("action", F.lit(KEPT)), target, "report_date")
+        replace_table_as(_by_day(keyed.withColumn("action", F.lit(KEPT))), target, "report_date")
     loader = FeedLoader(warehouse, feed, "restated_reports", GLOBAL_CASES)
     staged = loader.reload(loadable_lines(spark, data_dir, feed.name))
     days = [day.isoformat() for day in staged.agg(F.collect_set("report_date")).first()[0]]
-    replace_partitions(merge_reports(target.read(days), staged), target, "report_date", days)
+    merged = merge_reports(target.read(days), staged)
+    replace_partitions(_by_day(merged), target, "report_date", days)
     return target.read()
 
 
@@ -76,20 +77,22 @@ def compact_case_history(
 
     distinct = reports.groupBy(*reports.columns).agg(F.count("*").alias("copies"))
     table = Warehouse(spark, output_dir).curated("compact_case_history")
-    return replace_table_as(distinct, table, partition_by="report_date", check=check_total)
+    return replace_table_as(_by_day(distinct), table, partition_by="report_date", check=check_total)
 
 
 def repair_cumulative_cases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Restate each place's history so that it never falls, trusting later reports over earlier ones.
+    """Restate each place's history so that it never falls, trusting the later reports.
 
     Each value is lowered to the smallest one reported on that day or after it.
     """
     series = (
         confirmed_by_place(read_table(spark, data_dir, "global_cases"))
         .transform(lower_to_later_values, PLACE, "report_date", "confirmed", "repaired_confirmed")
-        .withColumn("new_confirmed", change_since_previous(PLACE, "report_date", "repaired_confirmed"))
+        .withColumn(
+            "new_confirmed", change_since_previous(PLACE, "report_date", "repaired_confirmed")
+        )
         .withColumnRenamed("confirmed", "reported_confirmed")
     )
     return replace_table_as(series, Warehouse(spark, output_dir).curated("repaired_cases"))
@@ -108,3 +111,8 @@ def recode_country_names(
     reports = read_table(spark, data_dir, "global_cases")
     named = reports.withColumn("original_name", F.col("country_region"))
     return recode_values(named, "country_region", rules)
+
+
+def _by_day(reports: DataFrame) -> DataFrame:
+    """Gather a small day in one task, and so in one file, but split a large day among many."""
+    return reports.hint("rebalance", "report_date")

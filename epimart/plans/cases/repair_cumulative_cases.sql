@@ -1,6 +1,7 @@
 WITH days AS ($place_days), repaired AS (
     SELECT *, (
-        SELECT min(confirmed) FROM days WHERE place = today.place AND report_date >= today.report_date
+        SELECT min(confirmed) FROM days
+        WHERE place = today.place AND report_date >= today.report_date
     ) AS repaired_confirmed
     FROM days AS today
 )

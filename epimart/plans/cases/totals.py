@@ -23,7 +23,6 @@ from epimart.plans.shared import (
     country_facts,
     current_reports,
     last_report_date,
-    observations,
     state_populations,
 )
 from epimart.schemas import COUNTRY, PLACE, STATE
@@ -78,7 +77,8 @@ def continent_world_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = where_present(read_table(spark, data_dir, "combined_daily"), "location", "date")
     countries = rows.where(~is_aggregate_code("iso_code"))
     days = group_max(countries, ["continent", "location", "date"], counts)
-    return region_rollup(days, {"continent": ["continent", "date"], "world": ["date"]}, *sums(*counts))
+    levels = {"continent": ["continent", "date"], "world": ["date"]}
+    return region_rollup(days, levels, *sums(*counts))
 
 
 def top_states_by_day(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -124,7 +124,8 @@ def state_weekly_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def us_test_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly new cases, new tests and their ratio per US state, straight from the staged files."""
-    state, totals = ["province_state"], {"confirmed": "new_cases", "total_test_results": "new_tests"}
+    state = ["province_state"]
+    totals = {"confirmed": "new_cases", "total_test_results": "new_tests"}
     return (
         where_present(read_feed(spark, data_dir, feeds.US_CASES), *state, "last_update", *totals)
         .withColumn("day", F.to_date("last_update"))

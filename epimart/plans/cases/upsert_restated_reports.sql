@@ -5,8 +5,9 @@ WITH candidates AS (
 )
 SELECT report_date, country_region, province_state, admin2, last_update,
     confirmed, deaths, recovered, active,
-    CASE WHEN bool_and(staged) OVER report THEN 'inserted' WHEN staged THEN 'updated' ELSE 'kept' END
-        AS action
+    CASE
+        WHEN bool_and(staged) OVER report THEN 'inserted' WHEN staged THEN 'updated' ELSE 'kept'
+    END AS action
 FROM candidates
 WINDOW report AS (PARTITION BY report_date, country_region, province_state, admin2)
 QUALIFY 1 = row_number() OVER (

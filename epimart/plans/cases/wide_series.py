@@ -23,7 +23,7 @@ def wide_series_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     days = day_columns(wide)
     daily_sums = F.expr(f"array({', '.join(f'sum({name})' for name in days)})")
     by_metric = [
-        F.max(F.when(F.col("metric") == metric, F.col("counts"))).alias(metric) for metric in METRICS
+        F.max(F.when(F.col("metric") == name, F.col("counts"))).alias(name) for name in METRICS
     ]
     dates = F.expr("array(" + ", ".join(f"DATE '{day}'" for day in days.values()) + ")")
     return (
@@ -37,7 +37,7 @@ def wide_series_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reports_to_wide_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a wide series from the daily reports: each place's confirmed cases, a column per day."""
+    """A wide series from the daily reports: each place's confirmed cases, a column per day."""
     places = confirmed_by_place(read_table(spark, data_dir, "global_cases"))
     return to_wide(places, PLACE, "report_date", "confirmed")
 

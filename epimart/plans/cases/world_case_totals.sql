@@ -4,8 +4,9 @@ WITH places AS (
     WHERE country_region IS NOT NULL
 )
 SELECT
-    CASE grouping(region, country_region) WHEN 0 THEN 'country' WHEN 1 THEN 'region' ELSE 'world' END
-        AS level,
+    CASE grouping(region, country_region)
+        WHEN 0 THEN 'country' WHEN 1 THEN 'region' ELSE 'world'
+    END AS level,
     region, country_region,
     count(*) AS places,
     coalesce(sum(confirmed), 0)::BIGINT AS confirmed,

@@ -11,6 +11,7 @@ from epimart.plans.doses.courses import (
     course_doses,
     distinct_doses,
     first_dose_per_person,
+    longest_course,
     personal_doses,
 )
 from epimart.schemas import LOCATION, VACCINATION_COUNTS
@@ -60,7 +61,8 @@ def doses_to_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = where_present(read_table(spark, data_dir, "dose_records"), "location", "given_at")
     doses = distinct_doses(records, "location", "given_at")
-    milestones = course_doses(personal_doses(records, "location", "doses_required"))
+    personal = personal_doses(records, "location", "doses_required")
+    milestones = course_doses(personal, longest_course(personal))
     running = so_far(LOCATION, "date")
     return (
         union_by_name([doses, milestones.select("location", "given_at", "starts", "completes")])
@@ -86,7 +88,9 @@ def coverage_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("people_vaccinated"),
             F.count_if(is_complete).alias("people_fully_vaccinated"),
         )
-        .withColumn("completion_share", ratio_metric("people_fully_vaccinated", "people_vaccinated"))
+        .withColumn(
+            "completion_share", ratio_metric("people_fully_vaccinated", "people_vaccinated")
+        )
     )
 
 

@@ -37,16 +37,17 @@ def leading_doses(doses: DataFrame, count: int) -> DataFrame:
     return first_rows(doses, ["person_id"], DOSE_ORDER, count, into="dose_no")
 
 
-def course_doses(doses: DataFrame) -> DataFrame:
+def course_doses(doses: DataFrame, longest: int) -> DataFrame:
     """The doses that start or complete a course, marked ``starts`` and ``completes``.
 
     A course is complete at the dose whose number is the ``doses_required`` of the first dose. Each
-    row carries that ``first`` dose as a struct.
+    row carries that ``first`` dose as a struct. ``longest`` is the ``longest_course`` of these
+    persons, or of any larger set of persons.
     """
     in_order = Window.partitionBy("person_id").orderBy(*DOSE_ORDER)
     number = F.col("dose_no")
     return (
-        leading_doses(doses, _longest_course(doses))
+        leading_doses(doses, longest)
         .withColumn("first", F.first(F.struct(*doses.columns)).over(in_order))
         .withColumn("starts", number == 1)
         .withColumn("completes", number.eqNullSafe(F.col("first.doses_required")))
@@ -54,7 +55,7 @@ def course_doses(doses: DataFrame) -> DataFrame:
     )
 
 
-def _longest_course(doses: DataFrame) -> int:
+def longest_course(doses: DataFrame) -> int:
     """A dose number beyond which nobody completes a course."""
     longest = doses.agg(F.max("doses_required")).first()[0] or 1
     if longest > USUAL_LONGEST_COURSE:

@@ -45,7 +45,8 @@ def stage_gzip_files(
 def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every line of every staged file: loaded, or rejected and why."""
     warehouse = Warehouse(spark, output_dir)
-    lines = without_accepted_text(classify_lines(loadable_lines(spark, data_dir), ALL_FEEDS)).persist()
+    classified = classify_lines(loadable_lines(spark, data_dir), ALL_FEEDS)
+    lines = without_accepted_text(classified).persist()
     try:
         replace_table_as(rejected_lines(lines), warehouse.quarantine("all_feeds"))
         return replace_table_as(audit_by_file(lines), warehouse.audit("all_feeds"))
@@ -69,15 +70,22 @@ def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("feed", F.inline(F.when(is_aligned, F.arrays_zip("column_name", "value"))))
     )
     names_alone = headers.select("feed", F.explode("column_name").alias("column_name"))
-    value = F.col("value")
+    value, shape = F.col("value"), F.col("shape")
+    narrowest_shape = (
+        F.when(value.rlike(WHOLE_NUMBER), "whole")
+        .when(value.rlike(PLAIN_NUMBER), "fraction")
+        .when(normalize_date(value).isNotNull(), "date")
+        .when(value != "", "text")
+    )
     counts = (
         cells.unionByName(names_alone, allowMissingColumns=True)
+        .withColumn("shape", narrowest_shape)
         .groupBy("feed", "column_name")
         .agg(
-            F.count_if(value != "").alias("value_count"),
-            F.count_if(value.rlike(PLAIN_NUMBER)).alias("number_count"),
-            F.count_if(value.rlike(WHOLE_NUMBER)).alias("whole_count"),
-            F.count(normalize_date(value)).alias("date_count"),
+            F.count(shape).alias("value_count"),
+            F.count_if(shape.isin("whole", "fraction")).alias("number_count"),
+            F.count_if(shape == "whole").alias("whole_count"),
+            F.count_if(shape == "date").alias("date_count"),
         )
     )
 

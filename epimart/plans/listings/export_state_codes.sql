@@ -1,10 +1,5 @@
-WITH codes AS (
-    SELECT nullif(province_state, '') AS province_state, nullif(country_region, '') AS country_region,
-        nullif(code, '') AS code, population
-    FROM state_codes
-)
-SELECT 'all' AS extract_name, * FROM codes
+SELECT 'all' AS extract_name, * FROM state_codes
 UNION ALL
 SELECT lower(country_region), province_state, NULL, code, population
-FROM codes
+FROM state_codes
 WHERE country_region IN ('India', 'US')

@@ -12,7 +12,7 @@ from epimart.sources.inputs import read_table
 
 
 def coded_india_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """India's loaded vaccination history with state code and population, as the mart would have it."""
+    """India's loaded vaccination history with state code and population, as in the mart."""
     reports = read_table(spark, data_dir, "india_vaccinations")
     return with_state_codes(reports, data_dir, INDIA, "state")
 

@@ -91,7 +91,7 @@ def us_vaccinations_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def us_vaccinations_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The US reports with their country under both its names, ready to meet either kind of table."""
+    """The US reports with their country under both its names, for joins to either kind of table."""
     names = {"country_region": F.lit(US), "parent_location": F.lit(US_LOCATION)}
     return read_table(spark, data_dir, "us_vaccinations").withColumns(names)
 

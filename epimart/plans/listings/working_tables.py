@@ -24,7 +24,9 @@ def published_input(
     return table_scan(Warehouse(spark, output_dir), data_dir, table)
 
 
-def india_case_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def india_case_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the table of India's case reports, which spares its users the worldwide scan."""
     table = Warehouse(spark, output_dir).curated("india_cases")
     return replace_table_as(country_case_reports(spark, data_dir, INDIA), table)
@@ -33,7 +35,7 @@ def india_case_table(spark: SparkSession, data_dir: str, output_dir: str | None
 def us_history_in_feed_layout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Reload the US vaccination history into a table with the feed's columns; its rates are null."""
+    """Reload the US vaccination history into a table with all the columns of the US feed."""
     table = Warehouse(spark, output_dir).curated("us_vaccination_history")
     ensure_table(table, feeds.US_VACCINATIONS.schema)
     truncate_reload(read_table(spark, data_dir, "us_vaccinations"), table)
@@ -67,7 +69,7 @@ def export_case_reports(
 def export_state_codes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the state codes for those who keep them: the whole list, India's and that of the US."""
+    """Export the state codes for those who keep them: all, those of India and those of the US."""
     warehouse, countries = Warehouse(spark, output_dir), {"india": INDIA, "us": US}
     codes = read_table(spark, data_dir, "state_codes")
     extracts = split_export(codes, warehouse, "state_codes", "country_region", countries)
@@ -77,7 +79,7 @@ def export_state_codes(
 def restage_case_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the global daily files in an emptied stage, and return the lines that a load would see."""
+    """Land the global daily files in an emptied stage, and return what a load would see."""
     stage = Stage(Warehouse(spark, output_dir).stages / "case_files")
     stage.reset()
     stage.land(landed_lines(spark, data_dir, feeds.GLOBAL_CASES.name))

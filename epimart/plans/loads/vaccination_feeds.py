@@ -49,7 +49,7 @@ def load_locations(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_vaccination_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the four worldwide vaccination tables up to date, and return each file's line counts."""
+    """Update the four worldwide vaccination tables, and return the line counts of each file."""
     warehouse = Warehouse(spark, output_dir)
     loads = {
         feeds.VACCINATIONS.name: load_global_vaccinations,

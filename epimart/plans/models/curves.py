@@ -53,8 +53,8 @@ def _with_cluster_id(shapes: DataFrame, clusters: int) -> DataFrame:
     few = [row.shape for row in shapes.select("shape").distinct().take(clusters + 1)]
     if len(few) <= clusters:
         # Each shape is a cluster of its own. KMeans fails if it finds fewer centres than it wants.
-        position = F.array_position(F.lit(sorted(few)).cast("array<double>"), F.col("shape"))
-        return shapes.withColumn("cluster_id", (position - 1).cast("int"))
+        matches = (F.when(F.col("shape") == F.lit(shape), n) for n, shape in enumerate(sorted(few)))
+        return shapes.withColumn("cluster_id", F.coalesce(*matches, F.lit(0)))
     points = shapes.withColumn("features", array_to_vector("shape"))
     k_means = KMeans(k=clusters, initSteps=clusters, predictionCol="cluster_id")
     models = [k_means.setSeed(seed).fit(points) for seed in SEEDS]

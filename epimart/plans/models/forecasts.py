@@ -49,7 +49,7 @@ def forecast_confirmed_cases(
 
 
 def damped_trend_forecast(values: DataFrame, last_day: datetime.date, days: int) -> DataFrame:
-    """Go on at each place's pace of the last week, growing by part of its change from the week before."""
+    """Go on at each place's pace of the last week, with part of its growth since the one before."""
     age = F.datediff(F.lit(last_day), "report_date")
     first_day = last_day - datetime.timedelta(days=HISTORY_DAYS)
     paces = (

@@ -51,7 +51,7 @@ def impute_people_vaccinated(
 
 
 def _with_estimated_share(shares: DataFrame) -> DataFrame:
-    """Add ``estimated_share``: the common trend plus the offset seen in the nearest other reports."""
+    """Add ``estimated_share``: the common trend plus the offset of the nearest other reports."""
     trend = _common_trend(shares)
     known = F.struct("date", (F.col("share") - trend).alias("offset"))
     days = timeline(LOCATION, "date")
@@ -71,7 +71,7 @@ def _with_estimated_share(shares: DataFrame) -> DataFrame:
 
 
 def _common_trend(shares: DataFrame) -> Column:
-    """People per dose as a straight line in the campaign day; one each if there is nothing to fit."""
+    """People per dose as a straight line in the campaign day, or 1 if there is nothing to fit."""
     intercept, slope = shares.selectExpr(
         "coalesce(regr_intercept(share, campaign_day), avg(share), 1)",
         "coalesce(regr_slope(share, campaign_day), 0)",

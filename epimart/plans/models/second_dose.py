@@ -30,7 +30,7 @@ def predict_second_dose_return(
     test_from: datetime.date = datetime.date(2021, 1, 10),
     test_until: datetime.date = datetime.date(2021, 1, 31),
 ) -> DataFrame:
-    """For each person on a course of several doses, the probability of returning within eight weeks.
+    """The probability that each person who needs another dose returns within eight weeks.
 
     A logistic regression on the first dose's age, sex and product learns from the persons who
     started before ``test_from``. The model is saved, and an audit table records where, with its

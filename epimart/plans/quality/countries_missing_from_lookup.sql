@@ -1,5 +1,7 @@
 WITH names AS (
-    SELECT 'case_series' AS source_table, country_region FROM case_series WHERE series_scope = 'global'
+    SELECT 'case_series' AS source_table, country_region
+    FROM case_series
+    WHERE series_scope = 'global'
     UNION ALL
     SELECT 'global_cases', country_region FROM global_cases
 )

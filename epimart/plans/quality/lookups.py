@@ -14,7 +14,7 @@ from epimart.sources.inputs import read_table
 
 
 def countries_missing_from_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country names in the case tables that would get no region or flag, with their row counts."""
+    """The country names in the case tables that would get no region or flag."""
     lookup = read_table(spark, data_dir, "country_lookup")
     series = read_table(spark, data_dir, "case_series")
     sources = {
@@ -57,7 +57,7 @@ def states_missing_from_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_country_recodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest lookup name for each country name that has no match, to extend the recode list."""
+    """The nearest lookup name for each country name without a match, for the recode list."""
     names = read_table(spark, data_dir, "country_lookup").select("country_name")
     reports = read_table(spark, data_dir, "global_cases")
     unmatched = missing_keys(reports, names, "country_region", "country_name")
@@ -72,7 +72,7 @@ def resolve_recode_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rules = recode_rules(read_table(spark, data_dir, "country_recodes"))
     links = where_present(rules, "new_name").selectExpr("old_name AS node", "new_name AS target")
-    chains = follow_chains(links).selectExpr("node AS country_region", "struct(target, hops) AS end")
+    chains = follow_chains(links).select("node", F.struct("target", "hops")).toDF(*COUNTRY, "end")
     unmoved = F.struct(F.col("country_region").alias("target"), F.lit(0).cast("long").alias("hops"))
     forks = rules.where(F.col("choices") > 1).selectExpr("old_name AS target", "true AS is_fork")
     outcome = F.when(F.col("target").isNull(), "cycle").when(F.col("is_fork"), "ambiguous")

@@ -14,7 +14,7 @@ MIN_BASELINE_DAYS = 7
 
 
 def place_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each place last updated its figures, and how many days that is behind the newest report."""
+    """When each place last updated its figures, and how far that is behind the newest report."""
     reports = read_table(spark, data_dir, "global_cases")
     newest_day = reports.agg(F.to_date(F.max("last_update"))).scalar()
     return (
@@ -29,7 +29,7 @@ def place_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of days on which a place sent no report. An open one lasts to the table's end."""
+    """The stretches of days on which a place sent no report; open ones reach the last day."""
     reports = read_table(spark, data_dir, "global_cases")
     return (
         reports.select(*PLACE, "report_date")

@@ -11,6 +11,7 @@ from epimart.plans.shared import with_location_facts
 from epimart.schemas import CASE_COUNTS, LOCATION, PLACE, VACCINATION_COUNTS
 from epimart.sinks.tables import RowCountError, replace_table_as
 from epimart.sources.inputs import read_table
+from epimart.storage.scratch import cut_lineage
 from epimart.storage.warehouse import Warehouse
 
 # Each rule for case reports, with the condition that breaks it. A null condition breaks nothing.
@@ -33,37 +34,23 @@ def validate_case_reports(
     """
     warehouse = Warehouse(spark, output_dir)
     reports = read_table(spark, data_dir, "global_cases")
-    checked = with_broken_rules(reports).persist()
-    fails = F.size("broken_rules") > 0
-    try:
-        failing = replace_table_as(checked.where(fails), warehouse.quarantine("case_reports"))
-
-        def check_total(written: DataFrame) -> None:
-            expected, found = reports.count(), union_by_name([written, failing]).count()
-            if found != expected:
-                raise RowCountError(f"{found} of {expected} reports are accounted for")
-
-        valid = checked.where(~fails).drop("broken_rules")
-        passing = replace_table_as(valid, warehouse.curated("valid_case_reports"), check=check_total)
-    finally:
-        checked.unpersist()
-    return _scorecard(union_by_name([passing, failing]))
-
-
-def with_broken_rules(reports: DataFrame) -> DataFrame:
-    """Add ``broken_rules``, the names of the ``CASE_RULES`` that each case report breaks."""
-    issue = [*PLACE, "last_update"]
-    contested = (
-        where_present(reports, "last_update", "confirmed")
-        .groupBy(*issue)
-        .agg((F.min("confirmed") < F.max("confirmed")).alias("is_contested"))
-        .where("is_contested")
-    )
+    marked = _with_contested_times(reports)
+    fails = F.expr(" OR ".join(f"({condition}) IS TRUE" for condition in CASE_RULES.values()))
     broken = F.array(*(F.when(F.expr(condition), name) for name, condition in CASE_RULES.items()))
-    return join_null_safe(reports, contested, issue, "left").select(
-        *reports.columns, F.array_compact(broken).alias("broken_rules")
+    failing = replace_table_as(
+        marked.where(fails).select(*reports.columns, F.array_compact(broken).alias("broken_rules")),
+        warehouse.quarantine("case_reports"),
     )
 
+    def check_total(written: DataFrame) -> None:
+        expected, found = reports.count(), union_by_name([written, failing]).count()
+        if found != expected:
+            raise RowCountError(f"{found} of {expected} reports are accounted for")
+
+    valid = marked.where(~fails).select(*reports.columns)
+    passing = replace_table_as(valid, warehouse.curated("valid_case_reports"), check=check_total)
+    return _scorecard(union_by_name([passing, failing]))
+
 
 def validate_vaccination_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -93,6 +80,21 @@ def validate_vaccination_reports(
     return replace_table_as(findings, Warehouse(spark, output_dir).audit("vaccination_findings"))
 
 
+def _with_contested_times(reports: DataFrame) -> DataFrame:
+    """Add ``is_contested``, true where a place has issued different counts at the same time.
+
+    Such times are rare. They are written first, so that Spark knows their size before the join.
+    """
+    issue = [*PLACE, "last_update"]
+    contested = (
+        where_present(reports, "last_update", "confirmed")
+        .groupBy(*issue)
+        .agg((F.min("confirmed") < F.max("confirmed")).alias("is_contested"))
+        .where("is_contested")
+    )
+    return join_null_safe(reports, cut_lineage(contested), issue, "left")
+
+
 def _scorecard(checked: DataFrame) -> DataFrame:
     def failures(rule: str) -> Column:
         return F.count_if(F.array_contains("broken_rules", rule)).alias(rule)

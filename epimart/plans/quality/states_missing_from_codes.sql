@@ -4,7 +4,8 @@ WITH states(source_table, country, state_name) AS (
     UNION ALL SELECT 'us_vaccinations', 'US', location FROM us_vaccinations
 ), matched AS (
     SELECT *, (
-        SELECT count(*) FROM state_codes WHERE country_region = country AND province_state = state_name
+        SELECT count(*) FROM state_codes
+        WHERE country_region = country AND province_state = state_name
     ) AS matches
     FROM states
 )

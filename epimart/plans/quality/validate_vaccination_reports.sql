@@ -11,7 +11,8 @@ WITH days AS (
         fully - people AS fully_over_people,
         if(population > 0, people - population, NULL) AS people_over_population,
         (
-            SELECT arg_max(doses, date) FROM days WHERE location = today.location AND date < today.date
+            SELECT arg_max(doses, date) FROM days
+            WHERE location = today.location AND date < today.date
         ) - doses AS total_fell,
         doses - fewest_doses AS conflicting_totals
     FROM days AS today LEFT JOIN location_population USING (location)

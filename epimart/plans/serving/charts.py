@@ -121,7 +121,7 @@ def _vaccination_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listed area of a dashboard: its code, its population, and if it overlaps others."""
+    """Each listed area of a dashboard: its code, its population and whether it overlaps others."""
     states = (
         read_table(spark, data_dir, "state_codes")
         .where(F.col("country_region").isin(INDIA, US))

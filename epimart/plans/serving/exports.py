@@ -109,9 +109,10 @@ def export_vaccinations_csv(
 ) -> DataFrame:
     """Export the vaccination table as CSV, sorted by location and date, and read it back.
 
-    Every value survives the trip, except that empty text comes back as null.
+    Every value survives the trip, except that empty text is published as a missing value: few
+    readers of CSV can tell the two apart.
     """
-    rows = read_table(spark, data_dir, "country_vaccinations")
+    rows = read_table(spark, data_dir, "country_vaccinations").replace("", None)
     return csv_export(rows, Warehouse(spark, output_dir), "vaccinations", ["location", "date"])
 
 

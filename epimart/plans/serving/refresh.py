@@ -48,7 +48,9 @@ def _snapshot_of_loaded_cases(spark: SparkSession, data_dir: str, output_dir: st
 # In the order in which they run.
 STEPS = {
     "append_global_cases": Step(append_global_cases, ("global_cases", "staged_lines")),
-    "india_latest_snapshot": Step(_snapshot_of_loaded_cases, ("state_codes",), "append_global_cases"),
+    "india_latest_snapshot": Step(
+        _snapshot_of_loaded_cases, ("state_codes",), after="append_global_cases"
+    ),
     "india_vaccination_mart": Step(india_vaccination_mart, ("staged_lines", "state_codes")),
     "us_vaccination_mart": Step(us_vaccination_mart, ("staged_lines", "state_codes")),
     "country_chart_table": Step(country_chart_table, ("case_series", "country_lookup")),

@@ -13,12 +13,12 @@ from epimart.sources.inputs import read_table
 
 
 def confirmed_by_place(reports: DataFrame) -> DataFrame:
-    """One row per place and ``report_date`` that has a count: the greatest ``confirmed`` that day."""
+    """One row per place and ``report_date`` with a count: that day's greatest ``confirmed``."""
     return group_max(where_present(reports, "confirmed"), [*PLACE, "report_date"], ["confirmed"])
 
 
 def confirmed_by_area(reports: DataFrame, area: Sequence[str]) -> DataFrame:
-    """Per named area and ``report_date``: ``confirmed`` summed over the places reporting that day."""
+    """Per named area and ``report_date``: ``confirmed`` summed over the places that reported."""
     places = confirmed_by_place(where_present(reports, *area))
     return places.groupBy(*area, "report_date").agg(*sums("confirmed"))
 
@@ -41,7 +41,7 @@ def confirmed_series(spark: SparkSession, data_dir: str, scope: str) -> DataFram
 
 
 def country_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per ``country_region`` of the lookup: ``region`` and ``image_url`` of its first entry."""
+    """Each ``country_region`` of the lookup, with its first entry's region and image URL."""
     first_entry = F.min_by(F.struct("region", "image_url"), "row_no").alias("entry")
     return (
         read_table(spark, data_dir, "country_lookup")

@@ -1,5 +1,6 @@
 WITH locations AS (
-    SELECT location, iso_code, if(population > 0, population, NULL) AS people FROM location_population
+    SELECT location, iso_code, if(population > 0, population, NULL) AS people
+    FROM location_population
 )
 SELECT location, iso_code, date,
     days.total_vaccinations,

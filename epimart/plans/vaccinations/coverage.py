@@ -22,7 +22,7 @@ from epimart.sources.inputs import read_table
 
 
 def vaccinations_per_hundred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vaccination report with its location's population, and its counts per hundred people."""
+    """Every vaccination report with its location's population and its counts per hundred."""
     return (
         read_table(spark, data_dir, "country_vaccinations")
         .select("location", "date", *VACCINATION_COUNTS)
@@ -32,7 +32,7 @@ def vaccinations_per_hundred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_aggregate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the reports of subnational areas, continents and the world, which a sum must leave out."""
+    """Mark the reports of subnational areas, continents and the world, which sums must skip."""
     return (
         read_table(spark, data_dir, "country_vaccinations")
         .select("location", "date", "total_vaccinations")
@@ -59,7 +59,7 @@ def continent_world_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def vaccination_milestones(
     spark: SparkSession, data_dir: str, milestones: Sequence[int] = (1, 5, 10, 25, 50)
 ) -> DataFrame:
-    """When each location first reached set percentages of vaccinated people, and in how many days."""
+    """When each location first had set percentages of people vaccinated, and how long it took."""
     people = F.col("people_vaccinated").cast("decimal(20)")
     population = F.col("population").cast("decimal(20)")
 

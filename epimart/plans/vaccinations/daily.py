@@ -13,7 +13,7 @@ from epimart.storage.warehouse import Warehouse
 
 
 def daily_vaccinations_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day-to-day change in each location's doses, only where two days in a row were reported."""
+    """The daily change in each location's doses, only where two days in a row were reported."""
     return _with_raw_change(known_values(read_table(spark, data_dir, "country_vaccinations")))
 
 
@@ -29,7 +29,7 @@ def smoothed_daily_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def us_daily_vaccinations_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day-to-day change in each US state's doses, only where two days in a row were reported."""
+    """The daily change in each US state's doses, only where two days in a row were reported."""
     return _with_raw_change(known_values(read_table(spark, data_dir, "us_vaccinations")))
 
 
@@ -59,7 +59,9 @@ def build_vaccinations_table(
 
 
 def _with_raw_change(totals: DataFrame) -> DataFrame:
-    return daily_change_raw(totals, LOCATION, "date", "total_vaccinations", "daily_vaccinations_raw")
+    return daily_change_raw(
+        totals, LOCATION, "date", "total_vaccinations", into="daily_vaccinations_raw"
+    )
 
 
 def _with_daily_doses(totals: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
--- From the known "totals" of each location: every calendar day with its raw, spread and smoothed doses.
+-- From each location's known "totals": every calendar day with its raw, spread and smoothed doses.
 WITH spans AS (
     SELECT location, date AS last_day,
         coalesce(lag(date) OVER days + 1, date) AS first_day,

@@ -33,7 +33,7 @@ def vaccines_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Serve the location metadata: vaccines used so far, and the date and source of the last point."""
+    """Serve each location's vaccines used so far, and the date and source of its last report."""
     last_point = F.max(F.struct("date", "source_url"))
     summary = (
         explode_list(_dated_reports(spark, data_dir), "vaccine", keep_empty=True)
@@ -81,7 +81,7 @@ def manufacturer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         where_present(read_feed(spark, data_dir, feed), *feed.schema.names)
         .withColumnRenamed("date", "last_date")
         .transform(greatest_row, ["location", "vaccine"], ["last_date", "total_vaccinations"])
-        .withColumn("all_products", F.sum("total_vaccinations").over(Window.partitionBy("location")))
+        .withColumn("all_products", F.sum("total_vaccinations").over(Window.partitionBy(*LOCATION)))
         .withColumn("share", ratio_metric("total_vaccinations", "all_products"))
         .drop("all_products")
     )

@@ -30,4 +30,4 @@ def split_export(
 ) -> dict[str, DataFrame]:
     """Export all rows as ``<name>_all``, and the rows of each chosen key without the key column."""
     outputs = {"all": rows} | {label: slice_by_key(rows, key, v) for label, v in extracts.items()}
-    return {label: csv_export(part, warehouse, f"{name}_{label}") for label, part in outputs.items()}
+    return {label: csv_export(outputs[label], warehouse, f"{name}_{label}") for label in outputs}

@@ -92,7 +92,10 @@ class FeedLoader:
         try:
             origin = {"report_date": F.col("file_date"), "load_run": F.lit(run)}
             accepted = accepted_rows(parsed.withColumns(origin), self.schema.names)
-            records = [(self.quarantine, rejected_lines(parsed)), (self.audit, audit_by_file(parsed))]
+            records = [
+                (self.quarantine, rejected_lines(parsed)),
+                (self.audit, audit_by_file(parsed)),
+            ]
             if self.copy_to:
                 records.append((self.copy_to, accepted))
             for table, rows in records:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epimart.functions.names import cast_to, quoted
+from epimart.operators.columns import conform
 from epimart.schemas import SchemaError
 from epimart.storage.table import Table
 
@@ -53,7 +53,7 @@ def truncate_reload(rows: DataFrame, table: Table, batch: int | None = None) ->
     """Replace a table's rows but keep its schema. An absent table takes the schema of the rows."""
     base = table.newest()
     schema = base.schema if base else rows.schema
-    folder = table.write(_by_name(rows, schema))
+    folder = table.write(conform(rows, schema))
     table.commit(base, schema, {_label(folder, batch): folder}, batch)
 
 
@@ -64,7 +64,7 @@ def append_by_name(rows: DataFrame, table: Table, batch: int | None = None) -> N
     """
     base = table.newest()
     schema, earlier = (base.schema, base.folders) if base else (rows.schema, {})
-    folder = table.write(_by_name(rows, schema))
+    folder = table.write(conform(rows, schema))
     table.commit(base, schema, {**earlier, _label(folder, batch): folder}, batch)
 
 
@@ -91,18 +91,9 @@ def keep_labels(table: Table, labels: Collection[str]) -> None:
 def create_insert_values(table: Table, schema: StructType, values: Sequence[tuple]) -> None:
     """Create or replace a typed table, then insert literal rows."""
     table.commit(table.newest(), schema, {})
-    rows = (F.struct(*(F.lit(v).alias(name) for name, v in zip(schema.names, row))) for row in values)
-    append_by_name(table.path.spark.tvf.inline(F.array(*rows)), table)
+    rows = F.array(*(F.struct(*map(F.lit, row)) for row in values))
+    append_by_name(table.path.spark.tvf.inline(rows).toDF(*schema.names), table)
 
 
 def _label(folder: str, batch: int | None) -> str:
     return folder if batch is None else f"batch-{batch}"
-
-
-def _by_name(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Arrange columns as in the schema, case aside. Absent ones are null; unknown ones fail."""
-    given = {name.lower() for name in rows.columns}
-    if unknown := sorted(given - {name.lower() for name in schema.names}):
-        raise SchemaError(f"the table has no columns named {', '.join(unknown)}")
-    sources = (quoted(name) if name.lower() in given else "NULL" for name in schema.names)
-    return rows.selectExpr(*map(cast_to, schema, sources))

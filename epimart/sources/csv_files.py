@@ -21,15 +21,10 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     A malformed line or a file with another header is an error; ``load_csv`` is for those.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        inferSchema=schema is None,
-        escape='"',
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
+    reader = spark.read.options(header=True, escape='"', mode="FAILFAST")
+    rows = reader.csv(path, schema, inferSchema=schema is None)
+    # Spark's comparison of headers trips over a nameless column, and one file doesn't need it.
+    return reader.csv(path, rows.schema, enforceSchema=len(rows.inputFiles()) == 1)
 
 
 def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
@@ -54,7 +49,7 @@ def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> Da
         F.count("*").alias("line_count"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = blocks.select("file_path", "block", (last_line_no - F.col("last_serial")).alias("shift"))
+    shifts = blocks.withColumn("shift", last_line_no - F.col("last_serial"))
     numbered = join_spread(lines, shifts, ["file_path", "block"], "left", salt=F.col("block"))
     return numbered.selectExpr("file_path", "serial + shift AS line_no", "landed_at", "line_text")
 
@@ -84,7 +79,8 @@ def csv_glob_scan(
 
     columns = {f"column_{number}": c.dataType for number, c in enumerate(schema, start=1)}
     csv_format = CsvFormat(FieldCount.NO_EXTRA, header_names=numbered)
-    parsed = parse_lines(lines, Feed("files", schema_of(**columns), csv_format, tuple(time_formats)))
+    feed = Feed("files", schema_of(**columns), csv_format, tuple(time_formats))
+    parsed = parse_lines(lines, feed)
     problem = F.format_string("%s in line %d of %s", "verdict", "line_no", "file_path")
     verdict = F.when(F.col("verdict").isin(*REASONS), F.raise_error(problem))
     checked = parsed.withColumn("verdict", verdict.otherwise(F.col("verdict")))

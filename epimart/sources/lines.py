@@ -15,7 +15,7 @@ from epimart.functions.fields import has_unclosed_quote, header_content, line_co
 from epimart.functions.names import quoted
 from epimart.functions.parsing import parse_value
 from epimart.operators.joins import join_spread
-from epimart.schemas import DATE, TEXT, TIME
+from epimart.schemas import DATE, TIME
 from epimart.sources.feeds import CsvFormat, Feed, FieldCount
 
 LOADED = "loaded"
@@ -31,21 +31,21 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
     The verdict is ``loaded``, ``skipped`` for a header or blank line, or one of ``REASONS``.
     """
-    texts = [F.expr(f"_values[{index}]") for index in range(len(feed.schema))]
+    texts = _texts(feed)
     typed = {
         column.name: parse_value(text, column.dataType, feed.time_formats)
         for column, text in zip(feed.schema, texts)
     }
-    misfits = [
-        f"(_values[{index}] IS NOT NULL AND {quoted(column.name)} IS NULL)"
-        for index, column in enumerate(feed.schema)
-        if column.dataType != TEXT
-    ]
-    verdict = _verdict([feed], F.expr(" OR ".join(misfits) or "false"))
+    # With a higher-order function among them, Spark compiles the conversions as many small methods.
+    # Fused into one, those of a wide feed are too long for the JIT compiler, and much slower.
+    given = F.size(F.filter(F.array(*texts), lambda text: text != ""))
+    converted = F.expr(" + ".join(f"int({quoted(name)} IS NOT NULL)" for name in typed))
+    verdict = _verdict([feed], has_misfit=converted < F.col("_given"))
     # The generator keeps later filters above the parsing. Pushed below it, a filter on the verdict
     # would split the line again for every field that it looks at.
     result = F.inline(F.array(F.struct(*map(quoted, typed), verdict.alias("verdict"))))
-    return _bind(lines, [feed]).withColumns(typed).select(*lines.columns, result)
+    with_values = _bind(lines, [feed]).withColumns({**typed, "_given": given})
+    return with_values.select(*lines.columns, result)
 
 
 def classify_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -54,13 +54,14 @@ def classify_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
     def does_not_fit(text: Column, kind: Column) -> Column:
         tests = (F.when(kind == n, parse_value(text, *k).isNull()) for n, k in enumerate(kinds))
-        return text.isNotNull() & F.coalesce(*tests)
+        return (text != "") & F.coalesce(*tests)
 
+    texts = _per_feed(feeds, lambda feed: F.array(*_texts(feed)))
     kind_numbers = _per_feed(feeds, lambda feed: F.lit([kinds.index(k) for k in _kinds(feed)]))
-    misfit = F.array_contains(F.zip_with("_values", kind_numbers, does_not_fit), True)
+    misfit = F.array_contains(F.zip_with(texts, kind_numbers, does_not_fit), True)
     known = lines.where(F.col("feed").isin([feed.name for feed in feeds]))
-    verdict = F.explode(F.array(_verdict(feeds, misfit)))
-    return _bind(known, feeds).select(*lines.columns, verdict.alias("verdict"))
+    verdict = F.explode(F.array(_verdict(feeds, F.col("_misfit")))).alias("verdict")
+    return _bind(known, feeds).withColumn("_misfit", misfit).select(*lines.columns, verdict)
 
 
 def accepted_rows(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -111,7 +112,7 @@ def files_with_unknown_columns(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _bind(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add each line's ``_fields``, its expected ``_width``, and ``_values`` in schema order."""
+    """Add each line's ``_text``, its ``_fields``, its expected ``_width`` and its file's layout."""
 
     def fields(feed: Feed) -> Column:
         return split_fields(F.col("_text"), feed.csv_format.separator, feed.csv_format.quoting)
@@ -121,9 +122,6 @@ def _bind(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             return F.coalesce("_header_width", F.lit(0))
         return F.lit(len(feed.schema))
 
-    def values(feed: Feed) -> Column:
-        return F.expr(f"array({', '.join(_value(feed, name) for name in feed.schema.names)})")
-
     by_header = [feed for feed in feeds if feed.csv_format.header_names]
     if by_header:
         lines = join_by_file(lines, _layouts(lines, by_header), "left")
@@ -131,7 +129,7 @@ def _bind(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return (
         lines.withColumn("_text", line_content(F.col("line_text")))
         .withColumn("_fields", _per_feed(feeds if len(dialects) > 1 else feeds[:1], fields))
-        .withColumns({"_width": _per_feed(feeds, width), "_values": _per_feed(feeds, values)})
+        .withColumn("_width", _per_feed(feeds, width))
     )
 
 
@@ -156,13 +154,16 @@ def _wanted_names(feed: Feed) -> list[str]:
     return [*feed.schema.names, *feed.former_names.values()]
 
 
-def _value(feed: Feed, name: str) -> str:
-    """SQL for the text of one column: null where its field is absent, missing or empty."""
-    index = _wanted_names(feed).index(name)
-    position = f"_positions[{index}]" if feed.csv_format.header_names else index
-    own = f"CASE WHEN get(_fields, {position}) <> '' THEN get(_fields, {position}) END"
-    former = feed.former_names.get(name)
-    return f"coalesce({own}, {_value(feed, former)})" if former else own
+def _texts(feed: Feed) -> list[Column]:
+    """The text of each of the feed's columns in a bound line; null where it has no field."""
+
+    def text(name: str) -> str:
+        index = _wanted_names(feed).index(name)
+        position = f"_positions[{index}]" if feed.csv_format.header_names else index
+        own, former = f"get(_fields, {position})", feed.former_names.get(name)
+        return f"if({own} <> '', {own}, {text(former)})" if former else own
+
+    return [F.expr(text(name)) for name in feed.schema.names]
 
 
 def _verdict(feeds: Sequence[Feed], has_misfit: Column) -> Column:

@@ -58,7 +58,9 @@ class Stage:
         """The numbered lines of the files whose whole source path matches a regular expression."""
         return _lines_of(self._parts(pattern))
 
-    def stream(self, pattern: str = LOADABLE_PATHS, files_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, pattern: str = LOADABLE_PATHS, files_per_batch: int | None = None
+    ) -> DataFrame:
         """As ``read``, but as a stream that also picks up later landings."""
         reader = self.path.spark.readStream.options(**_READ_OPTIONS)
         if files_per_batch:
@@ -98,26 +100,26 @@ class Stage:
         return _identify(_with_metadata(files), pattern)
 
     def _cut_into_parts(self, lines: DataFrame) -> DataFrame:
-        """Each line with the folder names of its part, the lines of a part together and in order."""
+        """Each line with the folder names of its part; a part's lines are together and in order."""
         block = F.floor((F.col("line_no") - 1) / self.lines_per_part)
         in_block = Window.partitionBy("file_path", "feed", "file_date", "block").orderBy("line_no")
         so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         size = F.octet_length("line_text") + 1
         piece = F.floor((F.sum(size).over(so_far) - size) / self.bytes_per_part)
         starts_part = ~F.col("piece").eqNullSafe(F.lag("piece").over(in_block))
+        folder_names = F.struct(
+            _encode(F.col("feed")).alias("feed"),
+            _encode(F.regexp_extract("file_path", r"(?s)\A.*/", 0)).alias("folder"),
+            "file_date",
+            F.col("line_no").alias("first_line"),
+            _encode(F.substring_index("file_path", "/", -1)).alias("name"),
+        )
         return (
             lines.withColumn("block", block)
             .withColumn("piece", piece)
-            .withColumn("first_line", F.when(starts_part, F.col("line_no")))
-            .select(
-                _encode(F.col("feed")).alias("feed"),
-                _encode(F.regexp_extract("file_path", r"(?s)\A.*/", 0)).alias("folder"),
-                "file_date",
-                F.max("first_line").over(so_far).alias("first_line"),
-                _encode(F.substring_index("file_path", "/", -1)).alias("name"),
-                "line_no",
-                "line_text",
-            )
+            .withColumn("part", F.when(starts_part, folder_names))
+            .withColumn("part", F.last("part", ignorenulls=True).over(so_far))
+            .select("part.*", "line_no", "line_text")
             .sortWithinPartitions(*_LEVELS, "line_no")
             .drop("line_no")
         )

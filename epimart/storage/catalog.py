@@ -1,4 +1,4 @@
-"""Names in the session's catalog for Parquet files, so that SQL clients and other jobs find them."""
+"""Names in the session's catalog for Parquet files, by which SQL clients and jobs find them."""
 
 from collections.abc import Collection
 

@@ -1,37 +1,38 @@
 """The file formats of tables and exports."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source with options that serve for both writing and reading."""
+    """A Spark data source, with the options under which it reads back what it has written."""
 
     name: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
 
 PARQUET = FileFormat("parquet")
+JSON_LINES = FileFormat("json")
+
+# Spark's defaults would trim values, escape quotes with a backslash and drop microseconds.
+_CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
-JSON_LINES = FileFormat("json", {"dateFormat": "yyyy-MM-dd"})
-
-# Spark's defaults would trim values, escape quotes with a backslash and cut records at quoted line
-# feeds. Files that may hold such line feeds cannot be split when read, hence the bound on rows.
 CSV = FileFormat(
     "csv",
-    {
-        "header": "true",
-        "escape": '"',
-        "lineSep": "\n",
-        "multiLine": "true",
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "dateFormat": "yyyy-MM-dd",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        "maxRecordsPerFile": "2000000",
-    },
+    # A file that may hold quoted line feeds cannot be split when it is read, hence the bound.
+    write_options={**_CSV_DIALECT, "maxRecordsPerFile": "2000000"},
+    # An empty field is always null. With this noncharacter as the null value, "" is not.
+    read_options={**_CSV_DIALECT, "multiLine": "true", "nullValue": "\ufdd0"},
 )
 
-GZIPPED_CSV = FileFormat("csv", {**CSV.options, "compression": "gzip"})
+GZIPPED_CSV = replace(CSV, write_options={**CSV.write_options, "compression": "gzip"})

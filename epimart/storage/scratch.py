@@ -30,8 +30,8 @@ def scratch_folder(spark: SparkSession) -> SharedPath:
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    Loops call this once per step. The written table survives the loss of any executor, keeps the
-    next plan short and, unlike a checkpoint, gives the optimizer a true size.
+    This is for the steps of a loop, and for results that are used several times. The written table
+    survives the loss of any executor and, unlike a checkpoint, gives the optimizer a true size.
     """
     return _copy(rows, scratch_folder(rows.sparkSession))
 

@@ -79,13 +79,8 @@ class Table:
     def write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder, unseen by readers until committed, and return its name."""
         folder = f"write=w{uuid.uuid4().hex[:16]}"
-        if partition_by:
-            # Gathers a small partition in one file and splits a large one among tasks.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        else:
-            writer = rows.write
-        writer = writer.format(self.file_format.name).options(**self.file_format.options)
-        writer.save((self.path / folder).uri)
+        writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
+        writer.save((self.path / folder).uri, partitionBy=partition_by)
         return folder
 
     def read_folder(self, folder: str, schema: StructType) -> DataFrame:
@@ -139,5 +134,5 @@ class Table:
         if not folders:
             return empty_frame(self.path.spark, schema)
         reader = self.path.spark.read.format(self.file_format.name).schema(schema)
-        reader = reader.options(**self.file_format.options, basePath=self.path.uri)
+        reader = reader.options(**self.file_format.read_options, basePath=self.path.uri)
         return reader.load(folders).selectExpr(*map(quoted, schema.names))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epimart.functions.locations import INDIA
@@ -77,7 +76,7 @@ def stream_latest_per_place(
 def stream_latest_india_doses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep every Indian state's newest vaccination reports that have a dose total, ties included."""
+    """Keep every Indian state's newest vaccination reports with a dose total, ties included."""
     reports = stream_table(spark, data_dir, "india_vaccinations", pace.files_per_batch)
     counted = where_present(reports, "state", "total_doses_administered")
     warehouse, name = Warehouse(spark, output_dir), "latest_india_doses"
@@ -106,7 +105,7 @@ def stream_latest_per_key(
 def stream_country_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each country's headline totals current. A place's new report replaces its earlier one."""
+    """Keep each country's headline totals current, counting each place's newest report."""
     warehouse = Warehouse(spark, output_dir)
     places = KeyedTable(warehouse.curated("place_figures"), PLACE_FIGURES, "last_update")
     totals = KeyedTable(warehouse.serving("country_totals"), COUNTRY_TOTALS, "last_update")

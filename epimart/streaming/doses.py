@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from epimart.operators.aggregates import sums
 from epimart.operators.columns import where_present
-from epimart.operators.joins import join_null_safe
+from epimart.operators.joins import join_spread
 from epimart.operators.series import number_runs, timeline
-from epimart.plans.doses.courses import course_doses
+from epimart.plans.doses.courses import course_doses, longest_course
 from epimart.schemas import COUNT, DATE, SMALL_COUNT, TEXT, TIME, schema_of
 from epimart.sinks.tables import append_by_name
 from epimart.sources.inputs import stream_table
@@ -40,7 +40,7 @@ SESSIONS = schema_of(site_id=COUNT, session_start=TIME, session_end=TIME, doses=
 def stream_daily_doses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count doses per location and day of injection, and how many were received over 72 hours late."""
+    """Count doses per location and day of injection, and those received over 72 hours late."""
     warehouse, name = Warehouse(spark, output_dir), "daily_doses"
     days = KeyedTable(warehouse.serving(name), DAILY_DOSES, "date")
 
@@ -72,8 +72,9 @@ def stream_course_completions(
     def store(doses: DataFrame, number: int) -> None:
         append_by_name(doses, dose_log, number)
         persons = doses.select("person_id").distinct()
-        histories = join_null_safe(dose_log.read(), persons, ["person_id"], "left_semi")
-        completions.upsert(persons, completed_courses(histories), number)
+        logged = dose_log.read()
+        histories = join_spread(logged, persons, ["person_id"], "left_semi")
+        completions.upsert(persons, completed_courses(histories, longest_course(logged)), number)
 
     doses = _new_doses(spark, data_dir, pace, "person_id", "given_at").select(
         "dose_id", "person_id", "given_at", "location", "vaccine", "doses_required"
@@ -112,9 +113,9 @@ def stream_site_sessions(
     return sessions.read()
 
 
-def completed_courses(doses: DataFrame) -> DataFrame:
+def completed_courses(doses: DataFrame, longest: int) -> DataFrame:
     """One row per person whose distinct doses include the one that completes the course."""
-    completing = course_doses(doses).where("completes")
+    completing = course_doses(doses, longest).where("completes")
     return completing.selectExpr(
         "person_id",
         "first.vaccine AS vaccine",

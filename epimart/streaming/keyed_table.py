@@ -50,7 +50,8 @@ class KeyedTable:
         try:
             months = self._months_that_differ(self.rows_for(keys), rows)
             others = join_null_safe(self.table.read(months), keys, keys.columns, "left_anti")
-            self._replace_months(others.union(rows.where(self._month().isin(months))), months, batch)
+            revised = rows.where(self._month().isin(months))
+            self._replace_months(others.union(revised), months, batch)
         finally:
             rows.unpersist()
 

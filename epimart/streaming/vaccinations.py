@@ -34,8 +34,9 @@ def stream_us_vaccination_mart(
     codes = country_state_codes(spark, data_dir, US)
 
     def store(batch: DataFrame, number: int) -> None:
-        append_by_name(unmatched_rows(batch, codes, "location", "province_state"), unmatched, number)
-        append_by_name(enrich_inner(batch, codes, "location", "province_state"), mart, number)
+        keys = ("location", "province_state")
+        append_by_name(unmatched_rows(batch, codes, *keys), unmatched, number)
+        append_by_name(enrich_inner(batch, codes, *keys), mart, number)
 
     reports = stream_table(spark, data_dir, "us_vaccinations", pace.files_per_batch)
     run_stream(reports, store, warehouse, name, pace)
@@ -65,5 +66,6 @@ def stream_vaccination_changes(
         changes.upsert(locations, revised, number)
 
     reports = stream_table(spark, data_dir, "country_vaccinations", pace.files_per_batch)
-    run_stream(reports.select("location", "date", "total_vaccinations"), store, warehouse, name, pace)
+    totals = reports.select("location", "date", "total_vaccinations")
+    run_stream(totals, store, warehouse, name, pace)
     return changes.read()

@@ -31,6 +31,9 @@ def write_messy_copy(source_dir: str, data_dir: Path, seed: int = 7) -> None:
     chance = random.Random(seed)
     for table in INPUT_TABLES:
         rows = pq.read_table(Path(source_dir, f"{table}.parquet")).to_pylist()
+        if table == "dose_records":
+            # Records with one dose_id must stay exact copies, so repeats come after the damage.
+            rows = list({row["dose_id"]: row for row in rows}.values())
         if table == "staged_lines":
             _damage_lines(rows, chance)
         else:

@@ -14,7 +14,15 @@ from epimart.sources.feeds import STRICT, Feed
 from epimart.sources.inputs import check_input, landed_lines
 from epimart.sql_definitions import sql_definition
 from epimart.storage.table import MissingTableError
-from tests.support import add_rows, arrow_schema, assert_same_rows, day, rows_of, run_sql, sample_dir
+from tests.support import (
+    add_rows,
+    arrow_schema,
+    assert_same_rows,
+    day,
+    rows_of,
+    run_sql,
+    sample_dir,
+)
 
 
 def write(path, text):
@@ -41,7 +49,11 @@ def test_a_pattern_picks_files_by_their_whole_path(spark, tmp_path):
         write(tmp_path / name, f"name,n\n{name},1\nbroken\n")
     feed = Feed("names", schema_of(name=TEXT, n=COUNT), STRICT)
     parsed = load_csv(spark, str(tmp_path), feed, r".*\.csv\.gz")
-    assert rows_of(parsed, "line_no", "verdict") == [(1, "skipped"), (2, "loaded"), (3, "bad_field_count")]
+    assert rows_of(parsed, "line_no", "verdict") == [
+        (1, "skipped"),
+        (2, "loaded"),
+        (3, "bad_field_count"),
+    ]
 
 
 def test_a_glob_is_stacked_by_column_name(spark, tmp_path):
@@ -90,6 +102,8 @@ def test_jobs_give_the_same_result_from_delivered_files(spark, data_dir, name):
 def test_an_input_is_checked_against_its_declared_schema(spark, data_dir):
     with pytest.raises(MissingTableError):
         check_input(spark, data_dir, "state_codes")
-    add_rows(data_dir, "state_codes", arrow_schema("state_codes").empty_table().drop_columns("code"))
+    add_rows(
+        data_dir, "state_codes", arrow_schema("state_codes").empty_table().drop_columns("code")
+    )
     with pytest.raises(SchemaError, match="code:string"):
         check_input(spark, data_dir, "state_codes")

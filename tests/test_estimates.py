@@ -26,7 +26,10 @@ def source(request, data_dir):
         }
         for number in range(90_000)
     ]
-    places = [("Hot", str(number), 100) for number in range(300)] + [("Two", None, 3), (None, None, 9)]
+    places = [("Hot", str(number), 100) for number in range(300)] + [
+        ("Two", None, 3),
+        (None, None, 9),
+    ]
     reports = [
         {
             "country_region": country,

@@ -38,7 +38,9 @@ def test_every_value_but_empty_text_survives_csv(spark, data_dir, warehouse, out
     returned = export_vaccinations_csv(spark, data_dir, output_dir)
     expected = in_order((text, text) for text in [*AWKWARD_TEXTS, None, None])
     assert rows_of(returned, "location", "source_url") == expected
-    records = [r for path in current_files(warehouse.export("vaccinations")) for r in records_of(path)]
+    records = [
+        r for path in current_files(warehouse.export("vaccinations")) for r in records_of(path)
+    ]
     assert [record["source_url"] for record in records] == ["", "", *sorted(AWKWARD_TEXTS)]
 
 
@@ -69,10 +71,11 @@ def test_each_location_is_one_json_line(spark, data_dir, warehouse, output_dir):
 
 
 def test_country_extracts_have_no_location_column(spark, data_dir, warehouse, output_dir):
-    add_rows(data_dir, "combined_daily", [{"location": name} for name in ("India", "india", None)])
+    add_rows(data_dir, "combined_daily", [{"location": name} for name in ("India", "", None)])
     for _ in range(2):
         extracts = country_extracts(spark, data_dir, output_dir)
-    assert rows_of(extracts, "extract_name") == [("all",)] * 3 + [("india",)]
+    expected = [("all", None), ("all", ""), ("all", "India"), ("india", None)]
+    assert rows_of(extracts, "extract_name", "location") == expected
     [record] = records_of(current_files(warehouse.export("combined_india"))[0])
     assert len(record) == 15
     assert "location" not in record
@@ -94,7 +97,9 @@ def test_the_chart_table_sums_states_and_keeps_unlisted_countries(
     series = [("X", 1, None), ("X", 2, None), ("Y", 5, 6), (None, 9, 9)]
     names = ("country_region", "d20201201", "d20201202")
     add_rows(data_dir, "case_series", [kind | dict(zip(names, row)) for row in series])
-    entries = [{"row_no": n, "country_name": "X", "region": r} for n, r in [(2, "Late"), (1, "First")]]
+    entries = [
+        {"row_no": n, "country_name": "X", "region": r} for n, r in [(2, "Late"), (1, "First")]
+    ]
     add_rows(data_dir, "country_lookup", entries)
     chart = country_chart_table(spark, data_dir, output_dir, unknown)
     assert rows_of(chart, *names, "region") == [("X", 3, 0, "First"), ("Y", 5, 6, unknown)]

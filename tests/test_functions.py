@@ -100,10 +100,16 @@ def test_aggregate_codes_spare_true_countries(check):
 
 
 def test_rates_need_a_positive_population(spark):
-    rows = spark.sql("VALUES (5, 200), (5, 0), (5, -1), (5, NULL), (NULL, 9)").toDF("n", "population")
+    rows = spark.sql("VALUES (5, 200), (5, 0), (5, -1), (5, NULL), (NULL, 9)").toDF(
+        "n", "population"
+    )
     assert [row[0] for row in rows.select(per_capita("n", 100)).collect()] == [2.5] + [None] * 4
 
 
 def test_the_median_of_an_even_number_is_the_mean_of_the_middle_two(spark):
     rows = spark.sql("VALUES (array(9, 1, 4)), (array(9, 1, 4, 1)), (array())").toDF("values")
-    assert [row[0] for row in rows.select(array_median(F.col("values"))).collect()] == [4, 2.5, None]
+    assert [row[0] for row in rows.select(array_median(F.col("values"))).collect()] == [
+        4,
+        2.5,
+        None,
+    ]

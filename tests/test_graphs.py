@@ -65,7 +65,9 @@ def test_chains_end_where_a_walk_ends(spark, steps):
 def test_every_descendant_counts_once_even_in_a_cycle(spark, steps):
     parents = tangled_links(2) | {1000: None}
     nodes = [(node, parent, node * 10**13) for node, parent in parents.items()]
-    members = {node: [other for other in parents if node in walk(parents, other)] for node in parents}
+    members = {
+        node: [other for other in parents if node in walk(parents, other)] for node in parents
+    }
     expected = [(n, n * 10**13, len(members[n]), sum(members[n]) * 10**13) for n in sorted(parents)]
     totals = subtree_totals(frame(spark, "node int, parent int, weight long", nodes))
     assert rows_of(totals) == expected

@@ -54,7 +54,9 @@ def test_each_format_gives_each_line_its_verdict(spark, index):
 def test_one_pass_over_several_feeds_gives_the_same_verdicts(spark):
     names = [feed.name for feed in FEEDS]
     lines = lines_of(spark, {f"{name}/a.csv": list(LINES) for name in [*names, "unknown"]})
-    expected = [(name, text, v[index]) for index, name in enumerate(names) for text, v in LINES.items()]
+    expected = [
+        (name, text, v[index]) for index, name in enumerate(names) for text, v in LINES.items()
+    ]
     assert rows_of(classify_lines(lines, FEEDS), "feed", "line_text", "verdict") == sorted(expected)
 
 

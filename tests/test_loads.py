@@ -29,12 +29,16 @@ def number_files(spark, *numbers):
 
 
 def case_file(name, *reports, file_date=day(1, month=4)):
-    lines = [f",{state},X,2021-04-{updated:02d} 00:00:00,,,{count}" for state, updated, count in reports]
+    lines = [
+        f",{state},X,2021-04-{updated:02d} 00:00:00,,,{count}" for state, updated, count in reports
+    ]
     return file_lines(f"global_cases/s/{name}", ["header", *lines], file_date)
 
 
 @pytest.mark.parametrize("commit", [1, 2, 3])
-def test_an_append_that_stops_anywhere_loads_each_file_once(spark, warehouse, stopped_at_commit, commit):
+def test_an_append_that_stops_anywhere_loads_each_file_once(
+    spark, warehouse, stopped_at_commit, commit
+):
     loader = FeedLoader(warehouse, NUMBERS, "numbers")
     loader.append_new_files(number_files(spark, 1))
     with stopped_at_commit(commit, after=True):
@@ -46,7 +50,9 @@ def test_an_append_that_stops_anywhere_loads_each_file_once(spark, warehouse, st
 
 
 @pytest.mark.parametrize("commit", [2, 3, 4])
-def test_an_append_after_a_stopped_reload_doubles_nothing(spark, warehouse, stopped_at_commit, commit):
+def test_an_append_after_a_stopped_reload_doubles_nothing(
+    spark, warehouse, stopped_at_commit, commit
+):
     loader = FeedLoader(warehouse, NUMBERS, "numbers")
     loader.append_new_files(number_files(spark, 1))
     with stopped_at_commit(commit, after=True):
@@ -89,7 +95,9 @@ def test_a_late_file_loads_in_a_later_run_whatever_its_date(spark, data_dir, out
         return file_lines(f"us_cases/s/{count}.csv", lines, day(1, 4), moment(landed, month=4))
 
     add_rows(data_dir, "staged_lines", us_file(20, landed=15))
-    assert rows_of(append_us_cases(spark, data_dir, output_dir), "load_run", "confirmed") == [(2, 20)]
+    assert rows_of(append_us_cases(spark, data_dir, output_dir), "load_run", "confirmed") == [
+        (2, 20)
+    ]
     add_rows(data_dir, "staged_lines", us_file(30, landed=20))
     rows = append_us_cases(spark, data_dir, output_dir)
     assert rows_of(rows, "load_run", "confirmed") == [(2, 20), (3, 30)]
@@ -101,7 +109,10 @@ def test_country_files_are_consolidated_or_refused(spark, data_dir, warehouse, o
     add_rows(data_dir, "staged_lines", plain + boosted)
     for _ in range(2):
         rows = consolidate_country_files(spark, data_dir, output_dir)
-    assert rows_of(rows, "location", "date", "total_boosters") == [("A", day(2), None), ("B", None, 6)]
+    assert rows_of(rows, "location", "date", "total_boosters") == [
+        ("A", day(2), None),
+        ("B", None, 6),
+    ]
     assert rows_of(warehouse.export("countries").read()) == rows_of(rows)
     assert rows_of(reload_country_vaccinations(spark, data_dir, output_dir), "location") == [("A",)]
     refused = warehouse.quarantine("refused_country_files").read()
@@ -162,7 +173,9 @@ def test_corrections_are_merged_once_and_other_days_stay_untouched(
     assert target.current().folders["2021-01-01"] == untouched
 
 
-def test_a_compaction_that_loses_rows_is_not_published(spark, data_dir, warehouse, output_dir, monkeypatch):
+def test_a_compaction_that_loses_rows_is_not_published(
+    spark, data_dir, warehouse, output_dir, monkeypatch
+):
     add_rows(data_dir, "global_cases", [{"report_date": day(number)} for number in (1, 1, 2)])
     compact_case_history(spark, data_dir, output_dir)
     write = Table.write

@@ -12,18 +12,31 @@ from epimart.plans.models.imputation import impute_people_vaccinated
 from epimart.plans.models.second_dose import predict_second_dose_return, score_first_doses
 from epimart.schemas import DOSE_RECORDS, SERIES
 from epimart.sql_definitions import sql_definition
-from tests.support import add_rows, assert_same_rows, day, frame, moment, rows_of, run_sql, sample_dir
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    day,
+    frame,
+    moment,
+    rows_of,
+    run_sql,
+    sample_dir,
+)
 
 MARKS = [day_column(day(-30 + offset)) for offset in range(0, 121, 10)]
 
 
 def test_the_forecast_halves_the_error_of_assuming_no_change(spark, warehouse, output_dir):
     source = sample_dir("sf0.01")
-    values = {row[:-1]: row[-1] for row in rows_of(run_sql(sql_definition("confirmed_by_place"), source))}
+    values = {
+        row[:-1]: row[-1] for row in rows_of(run_sql(sql_definition("confirmed_by_place"), source))
+    }
     forecast = rows_of(forecast_confirmed_cases(spark, source, output_dir))
     last = {key[:3]: value for key, value in values.items() if key[3] == day(24, month=3)}
     assert {row[:5] for row in forecast} == {
-        (*place, day(number, month=3), value) for place, value in last.items() for number in range(25, 32)
+        (*place, day(number, month=3), value) for place, value in last.items() for number in range(
+            25, 32
+        )
     }
     tested = np.array([(*row[4:], values[row[:4]]) for row in forecast if row[:4] in values])
     no_change_error, error = np.median(np.abs(tested[:, :2] - tested[:, 2:]), axis=0)
@@ -95,7 +108,9 @@ def test_equal_shapes_share_a_cluster_whatever_their_size(spark, data_dir):
     kind = {"series_scope": "us", "metric": "confirmed"}
     rows = [{**kind, "admin2": name, **dict(zip(MARKS, curve))} for name, curve in curves.items()]
     add_rows(data_dir, "case_series", rows * 2)
-    found = rows_of(cluster_case_curves(spark, data_dir), "admin2", "growth", "distance", "cluster_id")
+    found = rows_of(
+        cluster_case_curves(spark, data_dir), "admin2", "growth", "distance", "cluster_id"
+    )
     assert [row[:3] for row in found] == [(None, 9, 0), ("large", 1200, 0), ("small", 12, 0)]
     late, large, small = (row[3] for row in found)
     assert late != large == small
@@ -124,7 +139,13 @@ def test_returns_are_predicted_for_later_persons(spark, warehouse, output_dir):
 def test_there_is_a_probability_even_with_nobody_to_learn_from(spark, data_dir):
     doses = [(1, 20, 2, 999), (1, 76, 2, 999), (2, 20, 3, None), (2, 77, 3, None), (3, 20, 1, -1)]
     rows = [
-        {"dose_id": n, "person_id": person, "given_at": moment(at), "doses_required": of, "age": age}
+        {
+            "dose_id": n,
+            "person_id": person,
+            "given_at": moment(at),
+            "doses_required": of,
+            "age": age,
+        }
         for n, (person, at, of, age) in enumerate(doses)
     ]
     add_rows(data_dir, "dose_records", rows * 2)
@@ -136,7 +157,9 @@ def test_people_are_estimated_within_nine_percent_on_wednesdays(spark, warehouse
     source = sample_dir("sf0.01")
     result = impute_people_vaccinated(spark, source, output_dir).toArrow()
     observed = rows_of(run_sql(sql_definition("observations"), source))
-    assert [row[:4] for row in rows_of(result)] == [row[:4] for row in observed if (row[2] or 0) > 0]
+    assert [row[:4] for row in rows_of(result)] == [
+        row[:4] for row in observed if (row[2] or 0) > 0
+    ]
     days = result.to_pandas(date_as_object=False)
     assert days.estimated_people.between(0, days.total_vaccinations).all()
     tested = days[(days.date.dt.day_name() == "Wednesday") & (days.people_vaccinated > 0)]
@@ -149,11 +172,18 @@ def test_people_are_estimated_within_nine_percent_on_wednesdays(spark, warehouse
 
 def test_the_people_of_wednesdays_influence_no_estimate(spark, tmp_path):
     def estimates(people_on_wednesdays):
-        people = {n: people_on_wednesdays if day(n).weekday() == 2 else 1000 - 9 * n for n in range(20)}
+        people = {
+            n: people_on_wednesdays if day(n).weekday() == 2 else 1000 - 9 * n for n in range(20)
+        }
         reports = [("A", n, 1000, count) for n, count in (people | {4: 10**6}).items()]
         reports += [("Never", 3, 10, None), ("Never", 400, 50, None), ("None yet", 3, 0, 0)]
         rows = [
-            {"location": name, "date": day(n), "total_vaccinations": doses, "people_vaccinated": count}
+            {
+                "location": name,
+                "date": day(n),
+                "total_vaccinations": doses,
+                "people_vaccinated": count,
+            }
             for name, n, doses, count in reports
         ]
         folder = tmp_path / str(people_on_wednesdays)

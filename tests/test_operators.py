@@ -92,20 +92,29 @@ def test_a_rollup_tells_subtotals_from_null_keys(spark):
 
 
 def test_texts_are_joined_in_list_order(spark):
-    rows = frame(spark, "k int, no int, t string", [(1, 3, "a"), (1, 1, "b"), (1, 2, None), (2, 4, None)])
+    rows = frame(
+        spark, "k int, no int, t string", [(1, 3, "a"), (1, 1, "b"), (1, 2, None), (2, 4, None)]
+    )
     assert rows_of(group_concat(rows, ["k"], ["t"], "no")) == [(1, "ba"), (2, None)]
 
 
 def test_ranking_breaks_ties_by_name(spark):
-    rows = frame(spark, "d int, name string, n int", [(1, "b", 5), (1, "a", 5), (1, "Z", 5), (1, "c", 6)])
-    assert rows_of(top_regions_by_day(rows, ["d"], "name", "n", 2)) == [(1, 1, "c", 6), (1, 2, "Z", 5)]
+    rows = frame(
+        spark, "d int, name string, n int", [(1, "b", 5), (1, "a", 5), (1, "Z", 5), (1, "c", 6)]
+    )
+    assert rows_of(top_regions_by_day(rows, ["d"], "name", "n", 2)) == [
+        (1, 1, "c", 6),
+        (1, 2, "Z", 5),
+    ]
 
 
 def test_recoding_replaces_once_and_refuses_ambiguity(spark):
     pairs = [("A", "B"), ("A", "B"), ("A", "A"), ("A", None), ("B", "C"), ("NA", "X"), ("NA", "Y")]
     rules = recode_rules(frame(spark, "old_name string, new_name string", pairs))
     rows = frame(spark, "id int, name string", list(enumerate(["A", "B", "NA", "a", None])))
-    assert rows_of(recode_values(rows, "name", rules)) == list(enumerate(["B", "C", "NA", "a", None]))
+    assert rows_of(recode_values(rows, "name", rules)) == list(
+        enumerate(["B", "C", "NA", "a", None])
+    )
 
 
 def edit_distance(first, second):

@@ -14,7 +14,11 @@ from epimart.sql_definitions import sql_definition
 from epimart.storage.table import MissingTableError, Table
 from tests.support import rows_of, run_sql, sample_dir
 
-LOAD, SNAPSHOT, EXTRACTS = JOBS = ("append_global_cases", "india_latest_snapshot", "country_extracts")
+LOAD, SNAPSHOT, EXTRACTS = JOBS = (
+    "append_global_cases",
+    "india_latest_snapshot",
+    "country_extracts",
+)
 
 
 @pytest.fixture
@@ -51,7 +55,11 @@ def test_a_failed_job_is_retried_once_after_five_minutes(spark, config, stand_in
     summary = refresh(spark, config)
     assert calls == [LOAD, LOAD, SNAPSHOT, EXTRACTS]
     assert pauses == [300]
-    assert rows_of(summary) == [(LOAD, 4, "done", 2), (EXTRACTS, 4, "done", 1), (SNAPSHOT, 4, "done", 1)]
+    assert rows_of(summary) == [
+        (LOAD, 4, "done", 2),
+        (EXTRACTS, 4, "done", 1),
+        (SNAPSHOT, 4, "done", 1),
+    ]
 
 
 def test_a_failure_blocks_only_dependants_and_the_next_run_resumes(spark, config, stand_ins):
@@ -59,7 +67,10 @@ def test_a_failure_blocks_only_dependants_and_the_next_run_resumes(spark, config
     with pytest.raises(RefreshError, match=f"{LOAD}, {SNAPSHOT};"):
         refresh(spark, config)
     assert calls == [LOAD, LOAD, EXTRACTS]
-    events = [json.loads(path.read_text()) for path in sorted(Path(config.output_dir).glob("runs/*/*.json"))]
+    events = [
+        json.loads(path.read_text())
+        for path in sorted(Path(config.output_dir).glob("runs/*/*.json"))
+    ]
     assert [event["status"] for event in events[1:6]] == ["started", "failed"] * 2 + ["blocked"]
     assert rows_of(refresh(spark, config), "job_name", "attempts")[0] == (LOAD, 3)
     assert calls[3:] == [LOAD, SNAPSHOT]
@@ -79,7 +90,9 @@ def test_nothing_is_written_if_an_input_or_target_is_wrong(spark, config, data_d
     assert warehouse.root.names() == ["loaded"]
 
 
-def test_a_refresh_that_is_killed_again_and_again_ends_like_an_unbroken_one(spark, config, monkeypatch):
+def test_a_refresh_that_is_killed_again_and_again_ends_like_an_unbroken_one(
+    spark, config, monkeypatch
+):
     config, commit = replace(config, jobs=tuple(STEPS)), Table.commit
     kills = {"audit/global_cases", "serving/india_vaccination_mart", "exports/combined_india"}
 
@@ -102,7 +115,9 @@ def test_a_refresh_that_is_killed_again_and_again_ends_like_an_unbroken_one(spar
 
 def test_the_configuration_comes_from_a_file(tmp_path):
     path = tmp_path / "refresh.toml"
-    path.write_text(f'data_dir = "in"\noutput_dir = "out"\njobs = ["{LOAD}"]\nretry_delay_seconds = 1')
+    path.write_text(
+        f'data_dir = "in"\noutput_dir = "out"\njobs = ["{LOAD}"]\nretry_delay_seconds = 1'
+    )
     assert read_config(str(path)) == RefreshConfig("in", "out", [LOAD], retry_delay_seconds=1)
     with pytest.raises(ValueError, match="no_such_job"):
         RefreshConfig("in", jobs=("no_such_job",))

@@ -11,7 +11,15 @@ from epimart.schemas import STAGED_LINES
 from epimart.sources.stage import ALL_PATHS, Stage
 from epimart.sql_definitions import sql_definition
 from epimart.storage.paths import SharedPath
-from tests.support import add_rows, assert_same_rows, file_lines, frame, rows_of, run_sql, sample_dir
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    file_lines,
+    frame,
+    rows_of,
+    run_sql,
+    sample_dir,
+)
 
 COLUMNS = ("feed", "file_path", "file_date", "line_no", "line_text")
 # Made-up content with everything that a text writer or reader might be tempted to clean up.
@@ -38,7 +46,15 @@ def test_unpacking_gives_the_file_byte_for_byte(spark, stage):
 
 
 def test_any_path_survives_the_trip(spark, stage):
-    paths = ["f/s/a b+c%20~@*.csv", "f/../_é:=?.csv", "f/s/A.csv", "f/s/a.csv", "f//.csv", "f/", "f"]
+    paths = [
+        "f/s/a b+c%20~@*.csv",
+        "f/../_é:=?.csv",
+        "f/s/A.csv",
+        "f/s/a.csv",
+        "f//.csv",
+        "f/",
+        "f",
+    ]
     rows = [row for path in paths for row in file_lines(path, AWKWARD_LINES)]
     lines = frame(spark, STAGED_LINES, rows)
     stage.land(lines)

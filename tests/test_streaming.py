@@ -14,7 +14,16 @@ from epimart.streaming.cases import stream_case_files, stream_latest_per_place
 from epimart.streaming.doses import stream_course_completions, stream_site_sessions
 from epimart.streaming.runner import Pace
 from epimart.streaming.vaccinations import stream_vaccination_changes
-from tests.support import add_rows, assert_same_rows, day, file_lines, moment, rows_of, run_sql, sample_dir
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    day,
+    file_lines,
+    moment,
+    rows_of,
+    run_sql,
+    sample_dir,
+)
 
 STREAMED_TABLES = {
     "stream_case_files": ["staged_lines"],
@@ -85,7 +94,12 @@ def test_a_late_dose_unites_two_sessions_across_midnight(spark, data_dir, output
 
 def test_a_late_earlier_dose_withdraws_a_completion(spark, data_dir, output_dir):
     def completions_after(given, required):
-        dose = {"dose_id": given, "person_id": 1, "given_at": moment(given), "doses_required": required}
+        dose = {
+            "dose_id": given,
+            "person_id": 1,
+            "given_at": moment(given),
+            "doses_required": required,
+        }
         add_rows(data_dir, "dose_records", [dose])
         completions = stream_course_completions(spark, data_dir, output_dir)
         return rows_of(completions, "completed_at", "days_taken")
@@ -114,7 +128,9 @@ def test_a_running_stream_picks_up_files_that_land_later(spark, data_dir, wareho
     target = warehouse.loaded("streamed_global_cases")
 
     def land_and_wait(number):
-        add_rows(data_dir, "staged_lines", file_lines(f"global_cases/{number}.csv", ["header", "A"]))
+        add_rows(
+            data_dir, "staged_lines", file_lines(f"global_cases/{number}.csv", ["header", "A"])
+        )
         deadline = time.monotonic() + 90
         while not (target.newest() and target.read().count() == number):
             assert time.monotonic() < deadline

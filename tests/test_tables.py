@@ -55,7 +55,9 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
 def test_a_failed_write_or_check_leaves_the_old_version(spark, table):
     replace_table_as(spark.range(1), table)
     with pytest.raises(Exception, match="half way"):
-        replace_table_as(spark.range(99).where(F.assert_true(F.col("id") < 50, "half way").isNull()), table)
+        replace_table_as(
+            spark.range(99).where(F.assert_true(F.col("id") < 50, "half way").isNull()), table
+        )
     with pytest.raises(ZeroDivisionError):
         replace_table_as(spark.range(0), table, check=lambda written: 1 / written.count())
     assert rows_of(table.read()) == [(0,)]
