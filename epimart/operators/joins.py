@@ -31,7 +31,7 @@ def join_spread(
     begun to shuffle the facts. Beyond the limit the facts are spread by ``salt``, by default a hash
     of the row, and each lookup row is copied to just those salts that occur with its key.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
     if size <= limit_bytes:
         return facts.join(F.broadcast(lookup), list(keys), how)
     salted = facts.withColumn("_salt", F.xxhash64("*") % SALTS if salt is None else salt)

@@ -26,6 +26,11 @@ def day_columns(wide: DataFrame) -> dict[str, datetime.date]:
     return {name: datetime.datetime.strptime(name, _DAY_COLUMN).date() for name in names}
 
 
+def distinct_days(rows: DataFrame, date: str) -> list[datetime.date]:
+    """The dates that occur in a column, in order. The calendar bounds their number."""
+    return sorted(rows.agg(F.collect_set(date)).first()[0])
+
+
 def to_long(wide: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:
     """One row for each row and day column of a wide table, null cells included."""
     cells = ", ".join(f"DATE '{day}', {name}" for name, day in day_columns(wide).items())
@@ -41,10 +46,10 @@ def to_wide(
 ) -> DataFrame:
     """One row per key and one column per day, holding that day's sum.
 
-    Without ``days``, every date of the series gets a column; the calendar bounds their number.
+    Without ``days``, every date of the series gets a column.
     """
     if days is None:
-        days = sorted(series.agg(F.collect_set(date)).first()[0])
+        days = distinct_days(series, date)
     named = series.withColumn("_day", F.expr(f"'d' || replace(CAST({date} AS STRING), '-', '')"))
     return named.groupBy(*keys).pivot("_day", [day_column(day) for day in days]).sum(value)
 

@@ -1,8 +1,8 @@
 """Daily time series.
 
-Every operator expects one row per key and date, which callers get from ``group_max``. That
-aggregate absorbs repeated reports before the shuffle, so a window never holds more rows than the
-calendar has days, however many reports one key has sent.
+A series has one row per key and date, as ``daily_series`` or ``group_max`` gives it. Both absorb
+repeated reports before the shuffle, so a window never holds more rows than the calendar has days,
+however many reports one key has sent.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +14,40 @@ from epimart.operators.aggregates import sums
 from epimart.operators.columns import where_present
 
 
+def daily_max(
+    reports: DataFrame, keys: Sequence[str], date: str, columns: Sequence[str]
+) -> DataFrame:
+    """One row per key and non-null date, with the greatest value of each column."""
+    return _unpack_weeks(_pack_weeks(reports, keys, date, columns), keys, date)
+
+
+def daily_series(
+    reports: DataFrame, keys: Sequence[str], date: str, columns: Sequence[str]
+) -> DataFrame:
+    """As ``daily_max``, with the days of a key together, so that windows need no other shuffle."""
+    return _unpack_weeks(_pack_weeks(reports, keys, date, columns).repartition(*keys), keys, date)
+
+
+def _pack_weeks(
+    reports: DataFrame, keys: Sequence[str], date: str, columns: Sequence[str]
+) -> DataFrame:
+    """One row per key and seven days. Names outweigh counts, and so are shuffled once a week."""
+
+    def day(slot: int) -> Column:
+        greatest = (f"max(if(_slot = {slot}, {c}, NULL)) AS {c}" for c in (date, *columns))
+        return F.expr(f"struct({', '.join(greatest)})")
+
+    return (
+        reports.withColumn("_slot", F.pmod(F.unix_date(date), F.lit(7)))
+        .groupBy(*keys, F.date_sub(date, "_slot"))
+        .agg(F.array(*map(day, range(7))).alias("_days"))
+    )
+
+
+def _unpack_weeks(weeks: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
+    return where_present(weeks.select(*keys, F.inline("_days")), date)
+
+
 def timeline(keys: Sequence[str], date: str) -> WindowSpec:
     """The rows of each key in date order."""
     return Window.partitionBy(*keys).orderBy(date)
@@ -130,6 +164,28 @@ def smooth_7day(
     return series.withColumn(into, F.avg(value).over(calendar_days(keys, date, 1 - days, 0)))
 
 
+def as_changes(
+    series: DataFrame, keys: Sequence[str], date: str, totals: Sequence[str]
+) -> DataFrame:
+    """Replace totals by their changes. The first counts in full, so they add up to the last."""
+    return series.withColumns(
+        {name: F.coalesce(change_since_previous(keys, date, name), name) for name in totals}
+    )
+
+
+def accumulate(
+    changes: DataFrame,
+    keys: Sequence[str],
+    date: str,
+    totals: Sequence[str],
+    until: Column | None = None,
+) -> DataFrame:
+    """Turn changes back into totals, for every calendar day. A total is null before its first."""
+    return complete_calendar(changes, keys, date, until).withColumns(
+        {name: F.sum(name).over(so_far(keys, date)) for name in totals}
+    )
+
+
 def carried_totals(
     series: DataFrame,
     keys: Sequence[str],
@@ -143,12 +199,8 @@ def carried_totals(
     Members' changes are summed per day and accumulated again. That equals carrying every member
     forward, but only the groups, not the members, need a row for every day.
     """
-    steps = {name: F.coalesce(change_since_previous(keys, date, name), name) for name in totals}
-    group_steps = series.withColumns(steps).groupBy(*group_keys, date).agg(*sums(*totals))
-    running = so_far(group_keys, date)
-    return complete_calendar(group_steps, group_keys, date, until).withColumns(
-        {name: F.coalesce(F.sum(name).over(running), F.lit(0)) for name in totals}
-    )
+    changes = as_changes(series, keys, date, totals).groupBy(*group_keys, date).agg(*sums(*totals))
+    return accumulate(changes, group_keys, date, totals, until).fillna(0, list(totals))
 
 
 def number_runs(

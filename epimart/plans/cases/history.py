@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.concurrency import side_by_side
 from epimart.operators.aggregates import greatest_row
 from epimart.operators.columns import union_by_name
 from epimart.operators.recoding import recode_rules, recode_values
+from epimart.operators.reshape import distinct_days
 from epimart.operators.series import change_since_previous, lower_to_later_values
 from epimart.plans.shared import confirmed_by_place
 from epimart.schemas import CASE_COUNTS, GLOBAL_CASES, PLACE
@@ -29,13 +31,20 @@ def upsert_restated_reports(
     """
     warehouse, feed = Warehouse(spark, output_dir), feeds.GLOBAL_CASES
     target = warehouse.curated("cases_by_place_and_day")
-    if not target.newest():
+
+    def fill_from_history() -> None:
+        if target.newest():
+            return
         history = read_table(spark, data_dir, "global_cases")
         keyed = greatest_row(history, REPORT_KEY, ["last_update", *CASE_COUNTS])
         replace_table_as(_by_day(keyed.withColumn("action", F.lit(KEPT))), target, "report_date")
-    loader = FeedLoader(warehouse, feed, "restated_reports", GLOBAL_CASES)
-    staged = loader.reload(loadable_lines(spark, data_dir, feed.name))
-    days = [day.isoformat() for day in staged.agg(F.collect_set("report_date")).first()[0]]
+
+    def load_staged_files() -> DataFrame:
+        loader = FeedLoader(warehouse, feed, "restated_reports", GLOBAL_CASES)
+        return loader.reload(loadable_lines(spark, data_dir, feed.name))
+
+    _, staged = side_by_side(spark, [fill_from_history, load_staged_files])
+    days = [day.isoformat() for day in distinct_days(staged, "report_date")]
     merged = merge_reports(target.read(days), staged)
     replace_partitions(_by_day(merged), target, "report_date", days)
     return target.read()

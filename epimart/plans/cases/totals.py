@@ -16,7 +16,13 @@ from epimart.operators.aggregates import (
 from epimart.operators.columns import where_present
 from epimart.operators.joins import lookup_left
 from epimart.operators.ordering import top_regions_by_day
-from epimart.operators.series import carried_totals, daily_change_raw, smooth_7day, weekly_changes
+from epimart.operators.series import (
+    carried_totals,
+    daily_change_raw,
+    daily_series,
+    smooth_7day,
+    weekly_changes,
+)
 from epimart.plans.shared import (
     confirmed_by_area,
     confirmed_by_place,
@@ -42,7 +48,7 @@ def country_daily_cases(
     reports = where_present(read_table(spark, data_dir, "global_cases"), "country_region")
     counts = ["confirmed", "deaths"]
     days = (
-        group_max(reports.withColumnRenamed("report_date", "date"), [*PLACE, "date"], counts)
+        daily_series(reports.withColumnRenamed("report_date", "date"), PLACE, "date", counts)
         .transform(carried_totals, PLACE, COUNTRY, "date", counts, until=last_report_date(reports))
         .transform(daily_change_raw, COUNTRY, "date", "confirmed", into="new_confirmed")
         .transform(daily_change_raw, COUNTRY, "date", "deaths", into="new_deaths")

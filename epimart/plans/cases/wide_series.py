@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epimart.operators.aggregates import sums
 from epimart.operators.columns import where_present
-from epimart.operators.reshape import day_columns, to_long, to_wide
+from epimart.operators.reshape import day_columns, distinct_days, to_long, to_wide
 from epimart.plans.shared import confirmed_by_area, confirmed_by_place, confirmed_series
 from epimart.schemas import COUNTRY, PLACE, SERIES
 from epimart.sources.inputs import read_table
@@ -38,8 +38,9 @@ def wide_series_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reports_to_wide_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wide series from the daily reports: each place's confirmed cases, a column per day."""
-    places = confirmed_by_place(read_table(spark, data_dir, "global_cases"))
-    return to_wide(places, PLACE, "report_date", "confirmed")
+    reports = where_present(read_table(spark, data_dir, "global_cases"), "confirmed")
+    days = distinct_days(reports, "report_date")
+    return to_wide(confirmed_by_place(reports), PLACE, "report_date", "confirmed", days)
 
 
 def reconcile_series_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,17 +60,18 @@ def doses_to_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     where and when the course was completed, so nobody counts twice worldwide.
     """
     records = where_present(read_table(spark, data_dir, "dose_records"), "location", "given_at")
-    doses = distinct_doses(records, "location", "given_at")
-    personal = personal_doses(records, "location", "doses_required")
-    milestones = course_doses(personal, longest_course(personal))
+    # Both counts start from the same rows, doses without a person included, to share one shuffle.
+    doses = distinct_doses(records, "person_id", "location", "given_at", "doses_required")
+    milestones = course_doses(doses, longest_course(records)).drop("dose_id")
+    has_person = F.col("person_id").isNotNull()
     running = so_far(LOCATION, "date")
     return (
-        union_by_name([doses, milestones.select("location", "given_at", "starts", "completes")])
+        union_by_name([doses, milestones])
         .groupBy("location", F.to_date("given_at").alias("date"))
         .agg(
             F.count("dose_id").alias("total_vaccinations"),
-            F.count_if("starts").alias("people_vaccinated"),
-            F.count_if("completes").alias("people_fully_vaccinated"),
+            F.count_if(has_person & F.col("starts")).alias("people_vaccinated"),
+            F.count_if(has_person & F.col("completes")).alias("people_fully_vaccinated"),
         )
         .withColumns({count: F.sum(count).over(running) for count in VACCINATION_COUNTS})
     )

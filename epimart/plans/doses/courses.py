@@ -55,12 +55,12 @@ def course_doses(doses: DataFrame, longest: int) -> DataFrame:
     )
 
 
-def longest_course(doses: DataFrame) -> int:
+def longest_course(records: DataFrame) -> int:
     """A dose number beyond which nobody completes a course."""
-    longest = doses.agg(F.max("doses_required")).first()[0] or 1
+    longest = records.agg(F.max("doses_required")).first()[0] or 1
     if longest > USUAL_LONGEST_COURSE:
         # Most likely a typing error. It matters only if someone really has had that many doses.
-        persons = first_dose_per_person(doses, "doses_required")
+        persons = first_dose_per_person(personal_doses(records, "doses_required"), "doses_required")
         complete = persons.where(F.col("dose_count") >= F.col("doses_required"))
         longest = complete.agg(F.max("doses_required")).first()[0] or 1
     return max(longest, 1)

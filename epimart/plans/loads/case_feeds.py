@@ -1,10 +1,12 @@
 """Loads of the daily case reports."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.concurrency import side_by_side
 from epimart.operators.columns import union_by_name
 from epimart.schemas import GLOBAL_CASES, SMALL_COUNT, TEXT, schema_of
 from epimart.sinks.loader import FeedLoader
@@ -91,8 +93,8 @@ def load_daily_reports(
 ) -> DataFrame:
     """Rebuild the global, Indian and US report tables, and return the line counts of each file."""
     warehouse = Warehouse(spark, output_dir)
-    for reload in (reload_global_cases, reload_india_cases, reload_us_cases):
-        reload(spark, data_dir, warehouse.root.uri)
+    reloads = (reload_global_cases, reload_india_cases, reload_us_cases)
+    side_by_side(spark, (partial(job, spark, data_dir, warehouse.root.uri) for job in reloads))
     tables = (GLOBAL_REPORTS_TABLE, INDIA_REPORTS_TABLE, US_REPORTS_TABLE)
     return union_by_name(warehouse.audit(name).read() for name in tables)
 

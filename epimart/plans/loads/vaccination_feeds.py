@@ -1,16 +1,18 @@
 """Loads of the worldwide and per-country vaccination files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from epimart.concurrency import side_by_side
 from epimart.operators.columns import union_by_name
 from epimart.sinks.loader import FeedLoader
 from epimart.sinks.tables import replace_table_as
 from epimart.sources import feeds
 from epimart.sources.feeds import Feed
-from epimart.sources.inputs import loadable_lines
+from epimart.sources.inputs import input_folders, loadable_lines
 from epimart.sources.lines import files_with_unknown_columns, join_by_file
 from epimart.storage.formats import GZIPPED_CSV
-from epimart.storage.paths import SharedPath
 from epimart.storage.warehouse import Warehouse
 
 
@@ -57,8 +59,8 @@ def load_vaccination_feeds(
         feeds.BY_MANUFACTURER.name: load_vaccinations_by_manufacturer,
         feeds.LOCATIONS.name: load_locations,
     }
-    for load in loads.values():
-        load(spark, data_dir, warehouse.root.uri)
+    root = warehouse.root.uri
+    side_by_side(spark, (partial(load, spark, data_dir, root) for load in loads.values()))
     return union_by_name(warehouse.audit(name).read() for name in loads)
 
 
@@ -70,7 +72,7 @@ def consolidate_country_files(
     The output may not lie inside the input folder, where a later run could take it for input.
     """
     warehouse, feed = Warehouse(spark, output_dir), feeds.COUNTRY_DATA
-    if warehouse.root.is_inside(SharedPath(spark, str(data_dir))):
+    if any(map(warehouse.root.is_inside, input_folders(spark, data_dir))):
         raise ValueError(f"the output {warehouse.root} lies inside the input folder {data_dir}")
     loader = FeedLoader(warehouse, feed, "countries", copy_to=warehouse.export("countries"))
     return loader.append_new_files(loadable_lines(spark, data_dir, feed.name))

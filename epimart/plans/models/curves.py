@@ -1,12 +1,14 @@
 """Grouping places by the shape of their case curves."""
 
 import datetime
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.concurrency import side_by_side
 from epimart.operators.aggregates import group_max
 from epimart.operators.columns import slice_by_key, where_present
 from epimart.operators.reshape import day_column, day_columns
@@ -56,8 +58,9 @@ def _with_cluster_id(shapes: DataFrame, clusters: int) -> DataFrame:
         matches = (F.when(F.col("shape") == F.lit(shape), n) for n, shape in enumerate(sorted(few)))
         return shapes.withColumn("cluster_id", F.coalesce(*matches, F.lit(0)))
     points = shapes.withColumn("features", array_to_vector("shape"))
-    k_means = KMeans(k=clusters, initSteps=clusters, predictionCol="cluster_id")
-    models = [k_means.setSeed(seed).fit(points) for seed in SEEDS]
+    k_means = partial(KMeans, k=clusters, initSteps=clusters, predictionCol="cluster_id")
+    fits = (partial(k_means(seed=seed).fit, points) for seed in SEEDS)
+    models = side_by_side(shapes.sparkSession, fits)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
 

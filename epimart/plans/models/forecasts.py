@@ -33,11 +33,12 @@ def forecast_confirmed_cases(
     that of assuming no change.
     """
     warehouse = Warehouse(spark, output_dir)
-    values = confirmed_by_place(read_table(spark, data_dir, "global_cases"))
+    reports = read_table(spark, data_dir, "global_cases")
     forecast = replace_table_as(
-        damped_trend_forecast(values, last_day, horizon_days), warehouse.curated("case_forecast")
+        damped_trend_forecast(reports, last_day, horizon_days), warehouse.curated("case_forecast")
     )
-    later = values.where(F.col("report_date") > last_day)
+    date, horizon = F.col("report_date"), last_day + datetime.timedelta(days=horizon_days)
+    later = confirmed_by_place(reports.where((date > last_day) & (date <= horizon)))
     outcomes = later.withColumnRenamed("report_date", "forecast_date")
     errors = join_null_safe(forecast, outcomes, [*PLACE, "forecast_date"], "inner").selectExpr(
         "count(*) AS tested_rows",
@@ -48,12 +49,12 @@ def forecast_confirmed_cases(
     return forecast
 
 
-def damped_trend_forecast(values: DataFrame, last_day: datetime.date, days: int) -> DataFrame:
+def damped_trend_forecast(reports: DataFrame, last_day: datetime.date, days: int) -> DataFrame:
     """Go on at each place's pace of the last week, with part of its growth since the one before."""
     age = F.datediff(F.lit(last_day), "report_date")
     first_day = last_day - datetime.timedelta(days=HISTORY_DAYS)
     paces = (
-        values.where(F.col("report_date").between(first_day, last_day))
+        confirmed_by_place(reports.where(F.col("report_date").between(first_day, last_day)))
         .transform(lower_to_later_values, PLACE, "report_date", "confirmed", into="confirmed")
         .transform(spread_over_gaps, PLACE, "report_date", "confirmed", into="new_cases")
         .groupBy(*PLACE)

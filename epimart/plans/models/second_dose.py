@@ -1,6 +1,7 @@
 """Predicting who comes back for a second dose."""
 
 import datetime
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -10,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epimart.concurrency import side_by_side
 from epimart.operators.columns import union_by_name
 from epimart.plans.doses.courses import DOSE_ORDER, leading_doses, personal_doses
 from epimart.sinks.tables import replace_table_as
@@ -39,13 +41,14 @@ def predict_second_dose_return(
     warehouse = Warehouse(spark, output_dir)
     started = F.col("first_dose_date")
     persons = cut_lineage(_first_doses(read_table(spark, data_dir, "dose_records")))
-    model = _train(persons.where(started < test_from))
+    model = _train(_cohorts(persons.where(started < test_from)))
     model_path = warehouse.new_model_path("second_dose_return").uri
-    model.save(model_path)
-    scored = score_first_doses(model, persons)
-    quality = _quality(scored.where(started.between(test_from, test_until)))
+    later = _cohorts(persons.where(started.between(test_from, test_until)))
+    tested = score_first_doses(model, later)
+    _, quality = side_by_side(spark, [partial(model.save, model_path), partial(_quality, tested)])
     record = quality.withColumn("model_path", F.lit(model_path))
     replace_table_as(record, warehouse.audit("second_dose_return"))
+    scored = score_first_doses(model, persons)
     return scored.select("person_id", "first_dose_date", "returned", "probability")
 
 
@@ -78,32 +81,43 @@ def _with_features(first_doses: DataFrame) -> DataFrame:
     )
 
 
-def _train(persons: DataFrame) -> PipelineModel:
+def _cohorts(persons: DataFrame) -> DataFrame:
+    """Count the persons who look alike to the model and did the same.
+
+    Weighting these few rows gives the same fit, without a pass over everybody in each iteration.
+    """
+    return persons.groupBy(*_TRAITS, "returned").agg(F.count("*").alias("persons"))
+
+
+def _train(cohorts: DataFrame) -> PipelineModel:
     # Add-one smoothing: a person without traits for each outcome keeps the fit defined even if
     # there is nobody to learn from, or everybody did the same.
-    prior = persons.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS returned")
-    examples = _with_features(union_by_name([persons, prior]))
+    outcomes = cohorts.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.selectExpr("id = 1 AS returned", "1 AS persons")
+    examples = _with_features(union_by_name([cohorts, prior]))
     hasher = FeatureHasher(
         inputCols=["decades_over_50", *_CATEGORIES],
         categoricalCols=_CATEGORIES,
         outputCol="features",
         numFeatures=4096,
     )
-    regression = LogisticRegression(regParam=0.001, standardization=False, tol=1e-4)
+    regression = LogisticRegression(
+        weightCol="persons", regParam=0.001, standardization=False, tol=1e-4
+    )
     return Pipeline(stages=[hasher, regression]).fit(_labelled(examples))
 
 
-def _quality(scored: DataFrame) -> DataFrame:
+def _quality(cohorts: DataFrame) -> DataFrame:
     """One row on how well the probabilities fit. The area is null unless both outcomes occur."""
-    tested = _labelled(scored)
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(tested)
+    tested, persons = _labelled(cohorts), F.col("persons")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="persons")
     return tested.agg(
-        F.count("*").alias("tested_persons"),
-        F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
-        F.avg("label").alias("returned_share"),
-        F.avg("probability").alias("predicted_share"),
+        F.coalesce(F.sum(persons), F.lit(0)).alias("tested_persons"),
+        F.when(F.min("label") < F.max("label"), evaluator.evaluate(tested)).alias("area_under_roc"),
+        (F.sum(persons * F.col("label")) / F.sum(persons)).alias("returned_share"),
+        (F.sum(persons * F.col("probability")) / F.sum(persons)).alias("predicted_share"),
     )
 
 
-def _labelled(persons: DataFrame) -> DataFrame:
-    return persons.withColumn("label", F.col("returned").cast("double"))
+def _labelled(cohorts: DataFrame) -> DataFrame:
+    return cohorts.withColumn("label", F.col("returned").cast("double"))

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.functions.lists import array_median
-from epimart.operators.series import calendar_days, daily_change_raw, timeline
+from epimart.operators.series import (
+    calendar_days,
+    daily_change_raw,
+    daily_max,
+    daily_series,
+    timeline,
+)
 from epimart.plans.shared import confirmed_by_place, last_report_date
 from epimart.schemas import PLACE
 from epimart.sources.inputs import read_table
@@ -18,11 +24,12 @@ def place_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "global_cases")
     newest_day = reports.agg(F.to_date(F.max("last_update"))).scalar()
     return (
-        reports.groupBy(*PLACE)
+        daily_max(reports, PLACE, "report_date", ["last_update"])
+        .groupBy(*PLACE)
         .agg(
             F.max("last_update").alias("last_update"),
             F.max("report_date").alias("last_report_date"),
-            F.count_distinct("report_date").alias("days_reported"),
+            F.count("*").alias("days_reported"),
         )
         .withColumn("days_behind", F.datediff(newest_day, F.to_date("last_update")))
     )
@@ -32,8 +39,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a place sent no report; open ones reach the last day."""
     reports = read_table(spark, data_dir, "global_cases")
     return (
-        reports.select(*PLACE, "report_date")
-        .distinct()
+        daily_series(reports, PLACE, "report_date", [])
         .withColumn("next_report", F.lead("report_date").over(timeline(PLACE, "report_date")))
         .withColumn("gap_start", F.date_add("report_date", 1))
         .withColumn("gap_end", F.coalesce(F.date_sub("next_report", 1), last_report_date(reports)))

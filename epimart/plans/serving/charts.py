@@ -1,114 +1,126 @@
 """The data behind each chart of the dashboards for India, the US and the world.
 
-Every chart reads the same narrow table, filtered by ``dashboard`` and ``chart``. A line chart has a
-row per ``date``; a map has a row per ``area``, with the ``code`` by which the map finds its shape.
+Every chart reads the same narrow table, filtered by ``dashboard`` and ``chart``. A headline has one
+row and a line chart a row per ``date``. A map has a row per ``area``, with the ``code`` by which
+the map finds its shape.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.functions.locations import INDIA, US, is_aggregate_code, vaccination_location
 from epimart.functions.ratios import per_capita, ratio_metric
-from epimart.operators.aggregates import group_max, sums
-from epimart.operators.columns import union_by_name, where_present
-from epimart.operators.series import carried_totals, daily_change_raw, smooth_7day
+from epimart.operators.aggregates import group_max, region_rollup, sums
+from epimart.operators.columns import slice_by_key, union_by_name, where_present
+from epimart.operators.series import accumulate, as_changes, calendar_days, daily_series, timeline
 from epimart.plans.serving.states import state_vaccinations
-from epimart.schemas import PLACE
+from epimart.schemas import CASE_COUNTS, PLACE
 from epimart.sinks.tables import replace_table_as
 from epimart.sources.inputs import read_table
+from epimart.storage.scratch import temporary_copy
 from epimart.storage.warehouse import Warehouse
 
 WORLD = "World"
 
 _BOARD = ("dashboard",)
+_DAY = ("dashboard", "date")
 _AREA = ("dashboard", "area")
-_REPORTER = (*_AREA, *PLACE)
-_TOTALS = ("confirmed", "deaths", "total_doses", "people_vaccinated", "people_fully_vaccinated")
+# Only India reports sexes and products, and only the US shipments. Others get no such charts.
+_VACCINATION_TOTALS = (
+    "total_doses",
+    "people_vaccinated",
+    "people_fully_vaccinated",
+    "men_vaccinated",
+    "women_vaccinated",
+    "covaxin_doses",
+    "covishield_doses",
+    "doses_shipped",
+)
+_TOTALS = (*CASE_COUNTS, *_VACCINATION_TOTALS)
+_DAILY_FLOWS = {"new_cases": "confirmed", "new_deaths": "deaths", "new_doses": "total_doses"}
 
 
 def dashboard_chart_datasets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Precompute the line charts and maps of cases and vaccinations for all three dashboards.
+    """Precompute the headlines, line charts and maps of cases and vaccinations for each dashboard.
 
-    A place that skips a report counts with its last known figures, so lines don't dip on such days
-    and each map adds up to the last point of its line.
+    A place that skips a report counts with its last known figures, so lines don't dip on such days.
+    One pass sums the places' changes both by day, for the lines, and by area, for the maps; each
+    map therefore adds up to its headline and to the last point of its line.
     """
     areas = _areas(spark, data_dir)
-    reports = union_by_name([_case_reports(spark, data_dir), _vaccination_reports(spark, data_dir)])
-    series = group_max(reports, [*_REPORTER, "date"], _TOTALS)
-    # Overlapping areas, such as continents or India's nationwide row, would count doses twice.
-    series = series.join(areas.where("overlaps"), list(_AREA), "left_anti")
-    datasets = union_by_name([_line_charts(series), _maps(series, areas)]).select(
-        "dashboard", "chart", "date", "area", "code", "value"
-    )
-    table = Warehouse(spark, output_dir).serving("chart_datasets")
-    return replace_table_as(datasets, table, partition_by="dashboard")
-
-
-def _line_charts(series: DataFrame) -> DataFrame:
-    days = carried_totals(series, _REPORTER, _BOARD, "date", _TOTALS)
-    flows = {"confirmed": "new_cases", "deaths": "new_deaths", "total_doses": "new_doses"}
-    for total, flow in flows.items():
-        days = daily_change_raw(days, _BOARD, "date", total, flow)
-    for flow in flows.values():
-        days = smooth_7day(days, _BOARD, "date", flow, f"{flow}_7day")
-    days = days.withColumn("case_fatality_ratio", ratio_metric("deaths", "confirmed", 100))
-    return _as_charts(days, [*_BOARD, "date"], "line")
-
-
-def _maps(series: DataFrame, areas: DataFrame) -> DataFrame:
-    last_known = [
-        F.max_by(total, F.when(F.col(total).isNotNull(), F.col("date"))).alias(total)
-        for total in _TOTALS
-    ]
+    sources = [_case_changes(spark, data_dir), _vaccination_changes(spark, data_dir, areas)]
+    changes = region_rollup(union_by_name(sources), {"day": _DAY, "area": _AREA}, *sums(*_TOTALS))
+    with temporary_copy(changes, spark) as summed:
+        by_day = slice_by_key(summed, "level", "day").drop("area")
+        by_area = slice_by_key(summed, "level", "area").drop("date")
+        charts = union_by_name([_headlines(by_area), _line_charts(by_day), _maps(by_area, areas)])
+        datasets = charts.select("dashboard", "chart", "date", "area", "code", "value")
+        table = Warehouse(spark, output_dir).serving("chart_datasets")
+        return replace_table_as(datasets, table, partition_by="dashboard")
+
+
+def _headlines(by_area: DataFrame) -> DataFrame:
+    totals = by_area.groupBy(*_BOARD).agg(*sums(*_TOTALS))
+    return _as_charts(totals.withColumns(_ratios()), _BOARD, "headline")
+
+
+def _line_charts(by_day: DataFrame) -> DataFrame:
+    days, week = timeline(_BOARD, "date"), calendar_days(_BOARD, "date", -6, 0)
+    flows = {flow: F.col(total) - F.lag(total).over(days) for flow, total in _DAILY_FLOWS.items()}
+    smoothed = {f"{flow}_7day": F.avg(flow).over(week) for flow in flows}
+    totals = accumulate(by_day, _BOARD, "date", _TOTALS)
+    return _as_charts(totals.withColumns(flows).withColumns(smoothed | _ratios()), _DAY, "line")
+
+
+def _maps(by_area: DataFrame, areas: DataFrame) -> DataFrame:
     rates = {
         "confirmed_per_100k": per_capita("confirmed", 100_000),
         "deaths_per_100k": per_capita("deaths", 100_000),
-        "case_fatality_ratio": ratio_metric("deaths", "confirmed", 100),
         "doses_per_hundred": per_capita("total_doses", 100),
         "people_vaccinated_per_hundred": per_capita("people_vaccinated", 100),
         "people_fully_vaccinated_per_hundred": per_capita("people_fully_vaccinated", 100),
     }
-    figures = (
-        series.groupBy(*_REPORTER)
-        .agg(*last_known)
-        .groupBy(*_AREA)
-        .agg(*sums(*_TOTALS))
-        .join(areas, list(_AREA), "left")
-        .withColumns(rates)
-        .drop("population", "overlaps")
-    )
-    return _as_charts(figures, [*_AREA, "code"], "map")
+    figures = by_area.join(areas, list(_AREA), "left").withColumns(rates | _ratios())
+    return _as_charts(figures.drop("population", "overlaps"), [*_AREA, "code"], "map")
+
+
+def _ratios() -> dict[str, Column]:
+    return {
+        "case_fatality_ratio": ratio_metric("deaths", "confirmed", 100),
+        "share_doses_used": ratio_metric("total_doses", "doses_shipped"),
+    }
 
 
 def _as_charts(figures: DataFrame, keys: Sequence[str], kind: str) -> DataFrame:
     """Make each other column a chart named ``<column>_<kind>``, without its null points."""
     names = [name for name in figures.columns if name not in keys]
-    values = [F.col(name).cast("double").alias(f"{name}_{kind}") for name in names]
+    values = [F.expr(f"double({name}) AS {name}_{kind}") for name in names]
     return where_present(figures.unpivot(list(keys), values, "chart", "value"), "value")
 
 
-def _case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report under its country for the world, and under its state for India and the US."""
+def _case_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's changes: under its country for the world, under its state for India and US."""
     country = F.col("country_region")
     worldwide = F.struct(
         F.lit(WORLD).alias("dashboard"), vaccination_location("country_region").alias("area")
     )
     national = F.struct(country.alias("dashboard"), F.col("province_state").alias("area"))
     boards = F.when(country.isin(INDIA, US), F.array(worldwide, national))
-    return read_table(spark, data_dir, "global_cases").select(
-        F.inline(boards.otherwise(F.array(worldwide))),
-        *PLACE,
-        F.col("report_date").alias("date"),
-        "confirmed",
-        "deaths",
+    return (
+        read_table(spark, data_dir, "global_cases")
+        .withColumnRenamed("report_date", "date")
+        .transform(daily_series, PLACE, "date", CASE_COUNTS)
+        .transform(as_changes, PLACE, "date", CASE_COUNTS)
+        .select(F.inline(boards.otherwise(F.array(worldwide))), "date", *CASE_COUNTS)
     )
 
 
-def _vaccination_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def _vaccination_changes(spark: SparkSession, data_dir: str, areas: DataFrame) -> DataFrame:
+    """Each area's changes. Those that overlap others, such as continents, would count twice."""
     national = state_vaccinations(spark, data_dir).withColumnsRenamed(
         {"country_region": "dashboard", "province_state": "area"}
     )
@@ -117,7 +129,14 @@ def _vaccination_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnsRenamed({"location": "area", "total_vaccinations": "total_doses"})
         .withColumn("dashboard", F.lit(WORLD))
     )
-    return union_by_name([national, worldwide]).where(F.col("area") != F.col("dashboard"))
+    is_whole_board = F.col("area").isin(F.col("dashboard"), vaccination_location("dashboard"))
+    return (
+        union_by_name([national, worldwide])
+        .where(~is_whole_board)
+        .transform(group_max, [*_AREA, "date"], _VACCINATION_TOTALS)
+        .join(areas.where("overlaps"), list(_AREA), "left_anti")
+        .transform(as_changes, _AREA, "date", _VACCINATION_TOTALS)
+    )
 
 
 def _areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,14 @@ import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.concurrency import side_by_side
 from epimart.plans.loads.case_feeds import GLOBAL_CASES_TABLE, append_global_cases
 from epimart.plans.serving.exports import country_chart_table, country_extracts, state_chart_table
 from epimart.plans.serving.states import (
@@ -42,10 +45,10 @@ class Step:
 
 def _snapshot_of_loaded_cases(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     cases = Warehouse(spark, output_dir).loaded(GLOBAL_CASES_TABLE)
-    return india_latest_snapshot(spark, data_dir, output_dir, cases)
+    return india_latest_snapshot(spark, f"{cases.path.parent},{data_dir}", output_dir)
 
 
-# In the order in which they run.
+# In the order in which they start.
 STEPS = {
     "append_global_cases": Step(append_global_cases, ("global_cases", "staged_lines")),
     "india_latest_snapshot": Step(
@@ -68,11 +71,12 @@ LOADED_TABLES = {
 
 @dataclass(frozen=True)
 class RefreshConfig:
-    """Where a refresh reads and writes, which jobs it runs and how it retries them."""
+    """Where a refresh reads and writes, which jobs it runs, how many at once, and its retries."""
 
     data_dir: str
     output_dir: str | None = None
     jobs: Sequence[str] = tuple(STEPS)
+    parallel_jobs: int = 1
     retries: int = 1
     retry_delay_seconds: float = 300
 
@@ -99,6 +103,7 @@ class RunLog:
     """
 
     def __init__(self, runs: SharedPath, data_dir: str, jobs: list[str]):
+        self._lock = Lock()
         request = {"data_dir": data_dir, "jobs": jobs}
         number = max(map(int, runs.names()), default=0)
         self.folder = runs / f"{number:06d}"
@@ -111,8 +116,9 @@ class RunLog:
     def record(self, job: str | None, status: str, **details: object) -> None:
         now = datetime.datetime.now(datetime.UTC).isoformat()
         event = {"at": now, "job_name": job, "status": status, **details}
-        self.folder.publish_text(json.dumps(event), f"{len(self.events):06d}.json")
-        self.events.append(event)
+        with self._lock:
+            self.folder.publish_text(json.dumps(event), f"{len(self.events):06d}.json")
+            self.events.append(event)
         log.info("%s %s %s", job or "refresh", status, details or "")
 
     def is_done(self, job: str) -> bool:
@@ -137,7 +143,7 @@ def refresh_serving_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the staged case reports and rebuild all dashboard tables, resuming after a stop."""
-    return refresh(spark, RefreshConfig(data_dir, output_dir))
+    return refresh(spark, RefreshConfig(data_dir, output_dir, parallel_jobs=len(STEPS)))
 
 
 def refresh(spark: SparkSession, config: RefreshConfig) -> DataFrame:
@@ -150,12 +156,19 @@ def refresh(spark: SparkSession, config: RefreshConfig) -> DataFrame:
     jobs = [name for name in STEPS if name in config.jobs]
     _check_inputs_and_targets(spark, config.data_dir, warehouse, jobs)
     run_log = RunLog(warehouse.runs, str(config.data_dir), jobs)
-    for name in jobs:
+
+    def run_from(name: str) -> None:
         needed = STEPS[name].after
         if needed in jobs and not run_log.is_done(needed):
             run_log.record(name, BLOCKED, by=needed)
         elif not run_log.is_done(name):
             _run_with_retries(spark, config, warehouse, run_log, name)
+        for later in jobs:
+            if STEPS[later].after == name:
+                run_from(later)
+
+    independent = [name for name in jobs if STEPS[name].after not in jobs]
+    side_by_side(spark, (partial(run_from, name) for name in independent), config.parallel_jobs)
     if unfinished := [name for name in jobs if not run_log.is_done(name)]:
         raise RefreshError(f"not finished: {', '.join(unfinished)}; see {run_log.folder}")
     return run_log.summary()

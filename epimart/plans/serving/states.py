@@ -14,22 +14,20 @@ from epimart.sinks.loader import FeedLoader
 from epimart.sinks.tables import replace_table_as
 from epimart.sources import feeds
 from epimart.sources.inputs import loadable_lines, read_table, table_scan
-from epimart.storage.table import Table
 from epimart.storage.warehouse import Warehouse
 
 SNAPSHOT_FIGURES = ("last_update", "deaths", "recovered", "active", "confirmed")
 
 
 def india_latest_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cases: Table | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Serve the newest case counts of each Indian state, with its map code and population.
 
-    All reports that tie for a state's newest time are kept. The global case table is read through
-    the catalog: it is ``cases`` if given, and else the input table ``global_cases``.
+    All reports that tie for a state's newest time are kept.
     """
     warehouse = Warehouse(spark, output_dir)
-    reports = table_scan(warehouse, data_dir, "global_cases", loaded=cases)
+    reports = table_scan(warehouse, data_dir, "global_cases")
     snapshot = _newest_reports(reports, data_dir, INDIA, ["province_state"])
     return replace_table_as(snapshot, warehouse.serving("india_latest_snapshot"))
 
@@ -103,6 +101,10 @@ def state_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_doses_administered AS total_doses",
         "total_individuals_vaccinated AS people_vaccinated",
         "second_dose_administered AS people_fully_vaccinated",
+        "male_individuals_vaccinated AS men_vaccinated",
+        "female_individuals_vaccinated AS women_vaccinated",
+        "total_covaxin_administered AS covaxin_doses",
+        "total_covishield_administered AS covishield_doses",
     )
     us = read_table(spark, data_dir, "us_vaccinations").selectExpr(
         "location AS province_state",
@@ -110,6 +112,7 @@ def state_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_vaccinations AS total_doses",
         "people_vaccinated",
         "people_fully_vaccinated",
+        "total_distributed AS doses_shipped",
     )
     both = union_labelled({INDIA: india, US: us}, "country_region")
     return where_present(both, "province_state", "date")

@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from epimart.operators.aggregates import greatest_row, group_max, sums
 from epimart.operators.columns import slice_by_key, where_present
 from epimart.operators.joins import enrich_inner, lookup_left
+from epimart.operators.series import daily_max, daily_series
 from epimart.schemas import LOCATION, PLACE, STATE, VACCINATION_COUNTS
 from epimart.sources.inputs import read_table
 
 
 def confirmed_by_place(reports: DataFrame) -> DataFrame:
     """One row per place and ``report_date`` with a count: that day's greatest ``confirmed``."""
-    return group_max(where_present(reports, "confirmed"), [*PLACE, "report_date"], ["confirmed"])
+    return daily_series(where_present(reports, "confirmed"), PLACE, "report_date", ["confirmed"])
 
 
 def confirmed_by_area(reports: DataFrame, area: Sequence[str]) -> DataFrame:
     """Per named area and ``report_date``: ``confirmed`` summed over the places that reported."""
-    places = confirmed_by_place(where_present(reports, *area))
+    counted = where_present(reports, *area, "confirmed")
+    places = daily_max(counted, PLACE, "report_date", ["confirmed"])
     return places.groupBy(*area, "report_date").agg(*sums("confirmed"))
 
 

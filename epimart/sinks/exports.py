@@ -1,10 +1,12 @@
 """Text exports for readers outside Spark. Each returns its rows as read back from the files."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from epimart.concurrency import side_by_side
 from epimart.operators.columns import slice_by_key
 from epimart.operators.ordering import sort_by_key
 from epimart.sinks.tables import replace_table_as
@@ -30,4 +32,5 @@ def split_export(
 ) -> dict[str, DataFrame]:
     """Export all rows as ``<name>_all``, and the rows of each chosen key without the key column."""
     outputs = {"all": rows} | {label: slice_by_key(rows, key, v) for label, v in extracts.items()}
-    return {label: csv_export(outputs[label], warehouse, f"{name}_{label}") for label in outputs}
+    exports = (partial(csv_export, outputs[part], warehouse, f"{name}_{part}") for part in outputs)
+    return dict(zip(outputs, side_by_side(rows.sparkSession, exports)))

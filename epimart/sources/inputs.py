@@ -3,6 +3,10 @@
 It holds each input table as ``<name>.parquet``, a file or a folder of files. The raw feed files
 come either as the table ``staged_lines``, with one row per line, or as they were delivered, under
 ``landing/<feed>/``.
+
+``data_dir`` may list several folders, separated by commas; the first that has a table supplies it.
+A folder of a warehouse is allowed too, so that with ``mart/loaded,data`` a job reads what the loads
+have produced, and takes the other tables from ``data``.
 """
 
 import re
@@ -20,34 +24,37 @@ from epimart.storage.paths import SharedPath
 from epimart.storage.table import MissingTableError, Table
 from epimart.storage.warehouse import Warehouse
 
+LANDING_FOLDER = "landing"
 LOADABLE_SUFFIX = ".csv"
 FILE_NAME_DATES = ("MM-dd-yyyy", ISO_DATE)
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
-    return SharedPath(spark, str(data_dir)) / f"{name}.parquet"
+def input_folders(spark: SparkSession, data_dir: str) -> list[SharedPath]:
+    """The folders that ``data_dir`` lists. A mistyped one must not be passed over in silence."""
+    folders = [SharedPath(spark, folder) for folder in str(data_dir).split(",")]
+    if absent := [folder.uri for folder in folders if not folder.exists()]:
+        raise MissingTableError(f"there is no input folder at {', '.join(absent)}")
+    return folders
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema if it has one."""
-    schema = INPUT_TABLES[name]
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(table_path(spark, data_dir, name).uri)
-
+    """An input table, with its declared columns if it has any."""
+    source, schema = _find(spark, data_dir, name), INPUT_TABLES[name]
+    if isinstance(source, Table):
+        return source.read().select(*schema.names) if schema else source.read()
+    if source.name == LANDING_FOLDER:
+        return _delivered_lines(source, None)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(source.uri)
 
-def table_scan(
-    warehouse: Warehouse, data_dir: str, name: str, loaded: Table | None = None
-) -> DataFrame:
-    """Read a table by its name in the catalog's ``inputs`` schema, where SQL clients see it too.
 
-    That name is first pointed at the ``loaded`` table if one is given, and else at the input table.
-    """
+def table_scan(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
+    """Read an input table by a name in the catalog's ``inputs`` schema, which SQL clients see."""
     spark, view = warehouse.root.spark, warehouse.catalog_name("inputs", name)
-    if loaded:
-        loaded.publish_as(view)
+    source = _find(spark, data_dir, name)
+    if isinstance(source, Table):
+        source.publish_as(view)
     else:
-        files = table_path(spark, data_dir, name).absolute()
-        query = parquet_query(read_table(spark, data_dir, name).schema, files)
+        query = parquet_query(read_table(spark, data_dir, name).schema, source.absolute())
         publish_view(view, query, home=warehouse.root)
     return spark.table(view)
 
@@ -56,31 +63,32 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the files that appear in it."""
+    source = _find(spark, data_dir, name)
+    if isinstance(source, Table):
+        raise ValueError(f"{source.path} cannot be streamed: it also holds superseded files")
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's path must be a folder or a glob. As a glob, it may also be a single file.
-    return reader.parquet(table_path(spark, data_dir, "{" + name + "}").uri)
+    return reader.parquet((source.parent / ("{" + source.name + "}")).uri)
 
 
 def check_input(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail unless an input is there with its declared columns, which else would read as null."""
-    path = table_path(spark, data_dir, name)
-    if not path.exists():
-        if name == "staged_lines" and _landing_folder(spark, data_dir).exists():
-            return
-        raise MissingTableError(f"there is no input table at {path}")
-    stored = {column.name: column.dataType for column in spark.read.parquet(path.uri).schema}
+    source = _find(spark, data_dir, name)
+    is_parquet = isinstance(source, SharedPath) and source.name != LANDING_FOLDER
+    rows = spark.read.parquet(source.uri) if is_parquet else read_table(spark, data_dir, name)
+    stored = {column.name: column.dataType for column in rows.schema}
     wrong = [c.simpleString() for c in INPUT_TABLES[name] or () if stored.get(c.name) != c.dataType]
     if wrong:
-        raise SchemaError(f"{path} lacks the columns {', '.join(wrong)}")
+        raise SchemaError(f"the input table {name} lacks the columns {', '.join(wrong)}")
 
 
 def landed_lines(spark: SparkSession, data_dir: str, feed_name: str | None = None) -> DataFrame:
     """The lines of every file that waits to be loaded, strays included, or those of one feed."""
-    landing = _landing_folder(spark, data_dir)
-    if landing.exists() and not table_path(spark, data_dir, "staged_lines").exists():
-        return _delivered_lines(landing, feed_name)
+    source = _find(spark, data_dir, "staged_lines")
+    if isinstance(source, SharedPath) and source.name == LANDING_FOLDER:
+        return _delivered_lines(source, feed_name)
     lines = read_table(spark, data_dir, "staged_lines")
     return lines.where(F.col("feed") == feed_name) if feed_name else lines
 
@@ -97,8 +105,16 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return accepted_rows(parsed, feed.schema.names)
 
 
-def _landing_folder(spark: SparkSession, data_dir: str) -> SharedPath:
-    return SharedPath(spark, str(data_dir)) / "landing"
+def _find(spark: SparkSession, data_dir: str, name: str) -> SharedPath | Table:
+    """Where an input is: Parquet files, a landing folder or a table of a warehouse."""
+    for folder in input_folders(spark, data_dir):
+        if (files := folder / f"{name}.parquet").exists():
+            return files
+        if name == "staged_lines" and (folder / LANDING_FOLDER).exists():
+            return folder / LANDING_FOLDER
+        if (table := Table(folder / name)).newest():
+            return table
+    raise MissingTableError(f"there is no input table {name} in {data_dir}")
 
 
 def _delivered_lines(landing: SharedPath, feed_name: str | None) -> DataFrame:

@@ -13,7 +13,8 @@ from epimart.operators.columns import conform, harmonize_columns, rename_columns
 from epimart.operators.reshape import day_column, day_columns
 from epimart.schemas import COUNT, DECIMAL, INPUT_TABLES, TEXT, schema_of
 from epimart.sources.csv_files import csv_scan
-from epimart.sources.inputs import read_table, table_path
+from epimart.sources.inputs import read_table
+from epimart.storage.paths import SharedPath
 
 # Columns that publishers head in more than one way. Spark calls a nameless first column _c0.
 SPELLINGS = {"long_": ("long_", "long"), "row_no": ("row_no", "_c0")}
@@ -41,7 +42,7 @@ def import_publication(
     rows = rows.withColumns({name: F.lit(value) for name, value in constants.items()})
     schema = _series_schema(rows) if table == "case_series" else INPUT_TABLES[table] or rows.schema
     wanted = rows.select(*(name for name in rows.columns if name in schema.names))
-    path = table_path(spark, data_dir, table)
+    path = SharedPath(spark, str(data_dir)) / f"{table}.parquet"
     if path.exists():
         schema = read_table(spark, data_dir, table).schema
     conform(wanted, schema).write.mode("append").parquet(path.uri)

@@ -11,9 +11,10 @@ to end in the order of ``first_line``, are again one valid gzip file of the whol
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epimart.operators.series import so_far
 from epimart.schemas import COUNT, TEXT, schema_of
 from epimart.sources.lines import LINES_PER_BLOCK, join_by_file
 from epimart.storage.paths import SharedPath
@@ -45,7 +46,7 @@ class Stage:
         generation = self._generation()
         landings = _last_number(generation)
         if landings:
-            lines = join_by_file(lines, self._parts(ALL_PATHS).select("file_path"), "left_anti")
+            lines = join_by_file(lines, self._file_paths(), "left_anti")
             if lines.isEmpty():
                 return
         draft = generation.draft()
@@ -99,29 +100,31 @@ class Stage:
         files = spark.read.options(**_READ_OPTIONS).format("text").load(generation.uri)
         return _identify(_with_metadata(files), pattern)
 
+    def _file_paths(self) -> DataFrame:
+        """The source path of each stored part. Unlike the text reader, this one opens no file."""
+        reader = self.path.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = reader.load(self._generation().uri).select(F.col("path").alias("stored_path"))
+        return _identify(files, ALL_PATHS).select("file_path")
+
     def _cut_into_parts(self, lines: DataFrame) -> DataFrame:
-        """Each line with the folder names of its part; a part's lines are together and in order."""
-        block = F.floor((F.col("line_no") - 1) / self.lines_per_part)
-        in_block = Window.partitionBy("file_path", "feed", "file_date", "block").orderBy("line_no")
-        so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        """One row per part, with its folder names and its text. The two limits bound each group."""
+        block = ["block", "file_path", "feed", "file_date"]
         size = F.octet_length("line_text") + 1
-        piece = F.floor((F.sum(size).over(so_far) - size) / self.bytes_per_part)
-        starts_part = ~F.col("piece").eqNullSafe(F.lag("piece").over(in_block))
-        folder_names = F.struct(
-            _encode(F.col("feed")).alias("feed"),
-            _encode(F.regexp_extract("file_path", r"(?s)\A.*/", 0)).alias("folder"),
-            "file_date",
-            F.col("line_no").alias("first_line"),
-            _encode(F.substring_index("file_path", "/", -1)).alias("name"),
-        )
+        bytes_before = F.sum(size).over(so_far(block, "line_no")) - size
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
         return (
-            lines.withColumn("block", block)
-            .withColumn("piece", piece)
-            .withColumn("part", F.when(starts_part, folder_names))
-            .withColumn("part", F.last("part", ignorenulls=True).over(so_far))
-            .select("part.*", "line_no", "line_text")
-            .sortWithinPartitions(*_LEVELS, "line_no")
-            .drop("line_no")
+            lines.withColumn("block", F.floor((F.col("line_no") - 1) / self.lines_per_part))
+            .withColumn("piece", F.floor(bytes_before / self.bytes_per_part))
+            .groupBy(*block, "piece")
+            .agg(F.min("line_no").alias("first_line"), in_order.alias("lines"))
+            .select(
+                _encode(F.col("feed")).alias("feed"),
+                _encode(F.regexp_extract("file_path", r"(?s)\A.*/", 0)).alias("folder"),
+                "file_date",
+                "first_line",
+                _encode(F.substring_index("file_path", "/", -1)).alias("name"),
+                F.array_join("lines.line_text", "\n"),
+            )
         )
 
 

@@ -17,7 +17,8 @@ class KeyedTable:
     """A table that a stream keeps current. It is created empty if it is absent.
 
     Rows lie in a folder per month of ``time``, a column that is never null. A batch mostly changes
-    recent rows, and only the months in which something really changes are written again.
+    recent rows, and only the months in which something changes are written again. Where ``time`` is
+    part of the key, no other month is even read.
     """
 
     table: Table
@@ -32,7 +33,8 @@ class KeyedTable:
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``keys`` in all its columns, null equal to null."""
-        return join_null_safe(self.read(), keys, keys.columns, "left_semi")
+        stored = self.table.read(self._months_of(keys) if self.time in keys.columns else None)
+        return join_null_safe(stored, keys, keys.columns, "left_semi")
 
     def upsert(self, keys: DataFrame, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the only rows of ``keys``, all at once. A key without rows is removed.
@@ -48,7 +50,8 @@ class KeyedTable:
             return
         rows.persist()
         try:
-            months = self._months_that_differ(self.rows_for(keys), rows)
+            is_dated = self.time in keys.columns
+            months = self._months_of(keys if is_dated else _differences(self.rows_for(keys), rows))
             others = join_null_safe(self.table.read(months), keys, keys.columns, "left_anti")
             revised = rows.where(self._month().isin(months))
             self._replace_months(others.union(revised), months, batch)
@@ -58,17 +61,20 @@ class KeyedTable:
     def _month(self) -> Column:
         return F.trunc(F.to_date(self.time), "month").cast("string")
 
-    def _months_that_differ(self, old: DataFrame, new: DataFrame) -> list[str]:
-        is_new = F.col("_side") == "new"
-        return (
-            union_labelled({"old": old, "new": new}, "_side")
-            .groupBy(*self.schema.names)
-            .agg((F.count_if(is_new) != F.count_if(~is_new)).alias("_differs"))
-            .where("_differs")
-            .agg(F.collect_set(self._month()))
-            .first()[0]
-        )
+    def _months_of(self, rows: DataFrame) -> list[str]:
+        return rows.agg(F.collect_set(self._month())).first()[0]
 
     def _replace_months(self, rows: DataFrame, months: list[str], batch: int) -> None:
         dated = rows.withColumn("month", self._month())
         replace_partitions(dated, self.table, "month", months, batch)
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that do not occur equally often on both sides."""
+    is_new = F.col("_side") == "new"
+    return (
+        union_labelled({"old": old, "new": new}, "_side")
+        .groupBy(*new.columns)
+        .agg((F.count_if(is_new) != F.count_if(~is_new)).alias("_differs"))
+        .where("_differs")
+    )
