@@ -21,12 +21,20 @@ from epimart.streaming.runner import Pace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    request = _parser().parse_args(arguments)
+    parser = _parser()
+    request = parser.parse_args(arguments)
+    if request.command == "run":
+        if unknown := sorted(dict(request.set).keys() - _parameters(request.job).keys()):
+            parser.error(f"{request.job} has no parameter {', '.join(unknown)}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("epimart").setLevel(logging.INFO)
     if request.command == "list":
         for name, job in JOBS.items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    elif request.command == "describe":
+        print(inspect.getdoc(JOBS[request.job]))
+        for name, default in _parameters(request.job).items():
+            print(f"  --set {name}=...  (default: {default})")
     else:
         request.action(build_session(request.master), request)
 
@@ -35,13 +43,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epimart", description="Case and vaccination data jobs.")
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
     commands = parser.add_subparsers(dest="command", required=True)
-    assignments = {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
     commands.add_parser("list", help="show every job and what it does")
 
+    describe = commands.add_parser("describe", help="explain one job and its parameters")
+    describe.add_argument("job", choices=JOBS, metavar="JOB")
+
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--input", required=True, help="folder of the input tables")
+    run.add_argument("--input", required=True, help="input folder, or several with commas")
     run.add_argument("--output", required=True, help="root folder of the warehouse")
     run.add_argument("--set", **assignments, help="a parameter, such as until=2021-04-07")
     run.add_argument("--files-per-batch", type=int, help="for a stream: the most files in a batch")
@@ -60,13 +71,19 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--set", **assignments, help="a constant column, such as metric=deaths")
     importing.set_defaults(action=_import)
 
+    sql = commands.add_parser("sql", help="query the warehouse's tables")
+    sql.add_argument("statement", help="such as: SELECT * FROM mart_audit.global_cases")
+    sql.add_argument("--output", required=True, help="root folder of the warehouse")
+    sql.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
+    sql.set_defaults(action=_sql)
+
     superseded = commands.add_parser("superseded", help="list the folders that are no longer used")
     superseded.add_argument("--output", required=True, help="root folder of the warehouse")
     superseded.set_defaults(action=_superseded)
     return parser
 
 
-def _parameter(assignment: str) -> tuple[str, Any]:
+def _assignment(assignment: str) -> tuple[str, Any]:
     """Read a value as TOML, which knows numbers, booleans, dates and lists, or else as text."""
     name, _, text = assignment.partition("=")
     try:
@@ -75,6 +92,13 @@ def _parameter(assignment: str) -> tuple[str, Any]:
         return name, text
 
 
+def _parameters(job: str) -> dict[str, Any]:
+    """What ``--set`` may change in a job, with the defaults."""
+    declared = inspect.signature(JOBS[job]).parameters
+    built_in = ("spark", "data_dir", "output_dir", "pace")
+    return {name: declared[name].default for name in declared if name not in built_in}
+
+
 def _run(spark: SparkSession, request: argparse.Namespace) -> None:
     """Run a job. If it does not store its own result, that becomes a serving table of its name."""
     job, parameters = JOBS[request.job], dict(request.set)
@@ -97,6 +121,11 @@ def _import(spark: SparkSession, request: argparse.Namespace) -> None:
     import_publication(spark, request.csv, request.input, request.table, dict(request.set))
 
 
+def _sql(spark: SparkSession, request: argparse.Namespace) -> None:
+    Warehouse(spark, request.output).publish()
+    spark.sql(request.statement).show(request.show, truncate=False)
+
+
 def _superseded(spark: SparkSession, request: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, request.output)
     stages = [Stage(warehouse.stages / name) for name in warehouse.stages.names()]

@@ -1,299 +1,158 @@
 """Every job by its name, as the command line offers them."""
 
-from epimart.plans.cases.history import (
-    compact_case_history,
-    recode_country_names,
-    repair_cumulative_cases,
-    upsert_restated_reports,
-)
-from epimart.plans.cases.totals import (
-    case_fatality_ratio,
-    continent_world_cases,
-    country_daily_cases,
-    state_weekly_incidence,
-    top_countries_by_day,
-    top_states_by_day,
-    us_test_positivity,
-    world_case_totals,
-)
-from epimart.plans.cases.trends import (
-    approx_new_case_quantiles,
-    case_death_lag,
-    case_doubling_time,
-    surge_episodes,
-)
-from epimart.plans.cases.wide_series import (
-    reconcile_series_with_reports,
-    reports_to_wide_series,
-    wide_series_to_long,
-)
-from epimart.plans.doses.counts import (
-    approx_busiest_sites,
-    approx_people_vaccinated,
-    coverage_by_age_group,
-    dose_totals,
-    doses_to_daily_series,
-)
-from epimart.plans.feeds.inspection import (
-    country_file_dates,
-    header_drift_report,
-    infer_feed_schemas,
-    load_audit,
-    stage_gzip_files,
-)
-from epimart.plans.geography.hierarchy import location_hierarchy_doses
-from epimart.plans.geography.maps import case_map_grid, outbreak_clusters
-from epimart.plans.listings.lookups import (
-    case_reports_of_unlisted_countries,
-    case_reports_with_region,
-    coded_india_vaccinations,
-    country_lookup_entries,
-    recoded_vaccination_reports,
-)
-from epimart.plans.listings.reports import (
-    all_vaccination_reports,
-    country_case_reports,
-    country_series_totals,
-    hospital_load,
-    india_people_vaccinated,
-    india_vaccinations_in_common_terms,
-    input_table_sizes,
-    latest_vaccination_reports,
-    location_daily_figures,
-    reported_case_counts,
-    reporting_places,
-    series_without_coordinates,
-    state_last_updates,
-    us_course_completion,
-    us_vaccinations_in_order,
-    us_vaccinations_with_country,
-)
-from epimart.plans.listings.working_tables import (
-    export_case_reports,
-    export_state_codes,
-    india_case_table,
-    published_input,
-    restage_case_files,
-    us_history_in_feed_layout,
-    us_history_with_staged_reports,
-)
-from epimart.plans.loads.case_feeds import (
-    append_global_cases,
-    append_us_cases,
-    load_daily_reports,
-    reload_global_cases,
-    reload_india_cases,
-    reload_us_cases,
-)
-from epimart.plans.loads.vaccination_feeds import (
-    consolidate_country_files,
-    load_global_vaccinations,
-    load_locations,
-    load_vaccination_feeds,
-    load_vaccinations_by_age,
-    load_vaccinations_by_manufacturer,
-    reload_country_vaccinations,
-)
-from epimart.plans.models.curves import cluster_case_curves
-from epimart.plans.models.forecasts import forecast_confirmed_cases, project_vaccination_trend
-from epimart.plans.models.imputation import impute_people_vaccinated
-from epimart.plans.models.second_dose import predict_second_dose_return
-from epimart.plans.quality.lookups import (
-    countries_missing_from_lookup,
-    locations_missing_from_population,
-    resolve_recode_chains,
-    states_missing_from_codes,
-    suggest_country_recodes,
-)
-from epimart.plans.quality.reporting import backlog_spikes, place_freshness, reporting_gaps
-from epimart.plans.quality.rules import validate_case_reports, validate_vaccination_reports
-from epimart.plans.serving.charts import dashboard_chart_datasets
-from epimart.plans.serving.exports import (
-    country_chart_table,
-    country_extracts,
-    export_vaccinations_csv,
-    export_vaccinations_json,
-    state_chart_table,
-)
-from epimart.plans.serving.refresh import refresh_serving_tables
-from epimart.plans.serving.smoke import warehouse_smoke_check
-from epimart.plans.serving.states import (
-    india_latest_snapshot,
-    india_vaccination_mart,
-    latest_regional_snapshot,
-    state_dashboard_board,
-    us_vaccination_mart,
-)
-from epimart.plans.vaccinations.coverage import (
-    build_us_vaccination_metrics,
-    cases_with_vaccination_coverage,
-    continent_world_rollup,
-    flag_aggregate_rows,
-    india_vaccination_profile,
-    vaccination_milestones,
-    vaccinations_per_hundred,
-)
-from epimart.plans.vaccinations.daily import (
-    build_vaccinations_table,
-    daily_vaccinations_raw,
-    fill_daily_gaps,
-    smoothed_daily_vaccinations,
-    us_daily_vaccinations_raw,
-    us_smoothed_daily_vaccinations,
-)
-from epimart.plans.vaccinations.products import (
-    location_summary,
-    manufacturer_shares,
-    vaccine_list_history,
-    vaccine_reach,
-    vaccines_by_location,
-)
-from epimart.streaming.cases import (
-    stream_case_files,
-    stream_country_totals,
-    stream_india_case_files,
-    stream_india_cases_with_doses,
-    stream_latest_india_doses,
-    stream_latest_per_place,
-)
-from epimart.streaming.doses import (
-    stream_course_completions,
-    stream_daily_doses,
-    stream_site_sessions,
-)
-from epimart.streaming.vaccinations import stream_us_vaccination_mart, stream_vaccination_changes
+from epimart.plans.cases import history, totals, trends, wide_series
+from epimart.plans.doses import counts
+from epimart.plans.feeds import deliveries, inspection
+from epimart.plans.geography import hierarchy, maps
+from epimart.plans.listings import lookups as lookup_listings
+from epimart.plans.listings import reports, working_tables
+from epimart.plans.loads import case_feeds, vaccination_feeds
+from epimart.plans.models import curves, forecasts, imputation, nowcast, reproduction, second_dose
+from epimart.plans.quality import lookups, reporting, rules
+from epimart.plans.serving import charts, exports, refresh, smoke, states
+from epimart.plans.vaccinations import coverage, daily, products
+from epimart.streaming import cases as case_streams
+from epimart.streaming import doses as dose_streams
+from epimart.streaming import vaccinations as vaccination_streams
 
 _ALL = (
-    reload_global_cases,
-    append_global_cases,
-    reload_india_cases,
-    reload_us_cases,
-    append_us_cases,
-    load_daily_reports,
-    load_global_vaccinations,
-    load_vaccinations_by_age,
-    load_vaccinations_by_manufacturer,
-    load_locations,
-    load_vaccination_feeds,
-    consolidate_country_files,
-    reload_country_vaccinations,
-    stage_gzip_files,
-    load_audit,
-    infer_feed_schemas,
-    country_file_dates,
-    header_drift_report,
-    dashboard_chart_datasets,
-    country_extracts,
-    country_chart_table,
-    state_chart_table,
-    export_vaccinations_csv,
-    export_vaccinations_json,
-    refresh_serving_tables,
-    warehouse_smoke_check,
-    india_latest_snapshot,
-    latest_regional_snapshot,
-    india_vaccination_mart,
-    us_vaccination_mart,
-    state_dashboard_board,
-    upsert_restated_reports,
-    compact_case_history,
-    repair_cumulative_cases,
-    recode_country_names,
-    country_daily_cases,
-    world_case_totals,
-    continent_world_cases,
-    top_states_by_day,
-    top_countries_by_day,
-    case_fatality_ratio,
-    state_weekly_incidence,
-    us_test_positivity,
-    case_doubling_time,
-    surge_episodes,
-    case_death_lag,
-    approx_new_case_quantiles,
-    wide_series_to_long,
-    reports_to_wide_series,
-    reconcile_series_with_reports,
-    vaccinations_per_hundred,
-    flag_aggregate_rows,
-    continent_world_rollup,
-    vaccination_milestones,
-    cases_with_vaccination_coverage,
-    build_us_vaccination_metrics,
-    india_vaccination_profile,
-    daily_vaccinations_raw,
-    fill_daily_gaps,
-    smoothed_daily_vaccinations,
-    us_daily_vaccinations_raw,
-    us_smoothed_daily_vaccinations,
-    build_vaccinations_table,
-    vaccines_by_location,
-    location_summary,
-    vaccine_list_history,
-    manufacturer_shares,
-    vaccine_reach,
-    dose_totals,
-    doses_to_daily_series,
-    coverage_by_age_group,
-    approx_people_vaccinated,
-    approx_busiest_sites,
-    countries_missing_from_lookup,
-    locations_missing_from_population,
-    states_missing_from_codes,
-    suggest_country_recodes,
-    resolve_recode_chains,
-    place_freshness,
-    reporting_gaps,
-    backlog_spikes,
-    validate_case_reports,
-    validate_vaccination_reports,
-    location_hierarchy_doses,
-    case_map_grid,
-    outbreak_clusters,
-    cluster_case_curves,
-    forecast_confirmed_cases,
-    project_vaccination_trend,
-    impute_people_vaccinated,
-    predict_second_dose_return,
-    stream_case_files,
-    stream_india_case_files,
-    stream_latest_per_place,
-    stream_latest_india_doses,
-    stream_country_totals,
-    stream_india_cases_with_doses,
-    stream_daily_doses,
-    stream_course_completions,
-    stream_site_sessions,
-    stream_us_vaccination_mart,
-    stream_vaccination_changes,
-    coded_india_vaccinations,
-    case_reports_with_region,
-    case_reports_of_unlisted_countries,
-    country_lookup_entries,
-    recoded_vaccination_reports,
-    input_table_sizes,
-    country_case_reports,
-    reported_case_counts,
-    reporting_places,
-    state_last_updates,
-    series_without_coordinates,
-    country_series_totals,
-    location_daily_figures,
-    hospital_load,
-    us_course_completion,
-    us_vaccinations_in_order,
-    us_vaccinations_with_country,
-    india_vaccinations_in_common_terms,
-    india_people_vaccinated,
-    all_vaccination_reports,
-    latest_vaccination_reports,
-    published_input,
-    india_case_table,
-    us_history_in_feed_layout,
-    us_history_with_staged_reports,
-    export_case_reports,
-    export_state_codes,
-    restage_case_files,
+    case_feeds.reload_global_cases,
+    case_feeds.append_global_cases,
+    case_feeds.reload_india_cases,
+    case_feeds.reload_us_cases,
+    case_feeds.append_us_cases,
+    case_feeds.load_daily_reports,
+    vaccination_feeds.load_global_vaccinations,
+    vaccination_feeds.load_vaccinations_by_age,
+    vaccination_feeds.load_vaccinations_by_manufacturer,
+    vaccination_feeds.load_locations,
+    vaccination_feeds.load_vaccination_feeds,
+    vaccination_feeds.consolidate_country_files,
+    vaccination_feeds.reload_country_vaccinations,
+    inspection.stage_gzip_files,
+    inspection.load_audit,
+    inspection.infer_feed_schemas,
+    inspection.country_file_dates,
+    inspection.header_drift_report,
+    deliveries.feed_deliveries,
+    deliveries.resent_files,
+    charts.dashboard_chart_datasets,
+    exports.country_extracts,
+    exports.country_chart_table,
+    exports.state_chart_table,
+    exports.export_vaccinations_csv,
+    exports.export_vaccinations_json,
+    refresh.refresh_serving_tables,
+    smoke.warehouse_smoke_check,
+    states.india_latest_snapshot,
+    states.latest_regional_snapshot,
+    states.india_vaccination_mart,
+    states.us_vaccination_mart,
+    states.state_dashboard_board,
+    history.upsert_restated_reports,
+    history.compact_case_history,
+    history.repair_cumulative_cases,
+    history.recode_country_names,
+    history.restatement_impact,
+    history.unify_place_spellings,
+    totals.country_daily_cases,
+    totals.world_case_totals,
+    totals.continent_world_cases,
+    totals.top_states_by_day,
+    totals.top_countries_by_day,
+    totals.case_fatality_ratio,
+    totals.state_weekly_incidence,
+    totals.us_test_positivity,
+    trends.case_doubling_time,
+    trends.surge_episodes,
+    trends.case_death_lag,
+    trends.approx_new_case_quantiles,
+    wide_series.wide_series_to_long,
+    wide_series.reports_to_wide_series,
+    wide_series.reconcile_series_with_reports,
+    coverage.vaccinations_per_hundred,
+    coverage.flag_aggregate_rows,
+    coverage.continent_world_rollup,
+    coverage.vaccination_milestones,
+    coverage.cases_with_vaccination_coverage,
+    coverage.build_us_vaccination_metrics,
+    coverage.india_vaccination_profile,
+    coverage.continent_world_coverage,
+    daily.daily_vaccinations_raw,
+    daily.fill_daily_gaps,
+    daily.smoothed_daily_vaccinations,
+    daily.us_daily_vaccinations_raw,
+    daily.us_smoothed_daily_vaccinations,
+    daily.build_vaccinations_table,
+    products.vaccines_by_location,
+    products.location_summary,
+    products.vaccine_list_history,
+    products.manufacturer_shares,
+    products.vaccine_reach,
+    counts.dose_totals,
+    counts.doses_to_daily_series,
+    counts.coverage_by_age_group,
+    counts.approx_people_vaccinated,
+    counts.approx_busiest_sites,
+    lookups.countries_missing_from_lookup,
+    lookups.locations_missing_from_population,
+    lookups.states_missing_from_codes,
+    lookups.suggest_country_recodes,
+    lookups.resolve_recode_chains,
+    reporting.place_freshness,
+    reporting.reporting_gaps,
+    reporting.backlog_spikes,
+    rules.validate_case_reports,
+    rules.validate_vaccination_reports,
+    hierarchy.location_hierarchy_doses,
+    maps.case_map_grid,
+    maps.outbreak_clusters,
+    curves.cluster_case_curves,
+    forecasts.forecast_confirmed_cases,
+    forecasts.project_vaccination_trend,
+    imputation.impute_people_vaccinated,
+    second_dose.predict_second_dose_return,
+    nowcast.nowcast_daily_doses,
+    reproduction.state_reproduction_number,
+    case_streams.stream_case_files,
+    case_streams.stream_india_case_files,
+    case_streams.stream_latest_per_place,
+    case_streams.stream_latest_india_doses,
+    case_streams.stream_country_totals,
+    case_streams.stream_india_cases_with_doses,
+    dose_streams.stream_daily_doses,
+    dose_streams.stream_course_completions,
+    dose_streams.stream_site_sessions,
+    vaccination_streams.stream_us_vaccination_mart,
+    vaccination_streams.stream_vaccination_changes,
+    lookup_listings.coded_india_vaccinations,
+    lookup_listings.case_reports_with_region,
+    lookup_listings.case_reports_of_unlisted_countries,
+    lookup_listings.country_lookup_entries,
+    lookup_listings.recoded_vaccination_reports,
+    reports.input_table_sizes,
+    reports.country_case_reports,
+    reports.reported_case_counts,
+    reports.reporting_places,
+    reports.state_last_updates,
+    reports.series_without_coordinates,
+    reports.country_series_totals,
+    reports.location_daily_figures,
+    reports.hospital_load,
+    reports.us_course_completion,
+    reports.us_vaccinations_in_order,
+    reports.us_vaccinations_with_country,
+    reports.india_vaccinations_in_common_terms,
+    reports.india_people_vaccinated,
+    reports.all_vaccination_reports,
+    reports.latest_vaccination_reports,
+    working_tables.published_input,
+    working_tables.india_case_table,
+    working_tables.us_history_in_feed_layout,
+    working_tables.us_history_with_staged_reports,
+    working_tables.export_case_reports,
+    working_tables.export_state_codes,
+    working_tables.restage_case_files,
 )
 
 JOBS = {job.__name__: job for job in _ALL}

@@ -1,19 +1,26 @@
 """Joins between facts and lookups.
 
-The lookups grow with the facts, so none is broadcast on trust. Spark broadcasts a side whose size
-it finds below its threshold; a larger one is shuffled, and adaptive execution splits hot keys.
+The lookups grow with the facts, so none is broadcast on trust. Raw facts, of which one key may hold
+any share, are joined by ``join_spread``. Facts that are already reduced to a row per key or day
+have no hot keys, and an ordinary join can reuse their partitioning.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epimart.functions.names import quoted
 from epimart.operators.aggregates import count_rows, group_max
 from epimart.operators.columns import union_by_name, where_present
+from epimart.storage.scratch import compute_once
 
 BROADCAST_LIMIT_BYTES = 32 << 20
-SALTS = 4096
+# Keys are counted in this many hash buckets, which share this many salts by their size.
+BUCKETS = 65_536
+SALTS = 8_192
 
 
 def join_spread(
@@ -21,45 +28,50 @@ def join_spread(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
-    salt: Column | None = None,
+    *,
+    null_safe: bool = False,
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Join so that the facts of one key never have to meet in one task.
+    """An inner, left, semi or anti join in which the facts of one key never meet in one task.
 
-    The lookup is measured, and broadcast if it is within the limit. This matters for a lookup that
-    is filtered out of a large table, which Spark takes to be as large as that table until it has
-    begun to shuffle the facts. Beyond the limit the facts are spread by ``salt``, by default a hash
-    of the row, and each lookup row is copied to just those salts that occur with its key.
+    The lookup is measured, and broadcast if it is within the limit, so that the facts stay where
+    they are. Beyond the limit both sides are shuffled. The facts of hot keys are then salted by the
+    task that read them, which also parts exact copies, and their lookup rows go to every salt.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
-    if size <= limit_bytes:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn("_salt", F.xxhash64("*") % SALTS if salt is None else salt)
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    if _fits_broadcast(lookup, limit_bytes):
+        return _join(facts, F.broadcast(lookup), keys, how, null_safe)
+    salts = _salt_count(facts, keys)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, with null equal to null. The keys of the result are the left side's."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+    return _join(left, right, keys, how, null_safe=True)
 
 
 def enrich_inner(
     facts: DataFrame, dimension: DataFrame, key: str, dimension_key: str | None = None
 ) -> DataFrame:
     """Add a dimension's columns. Unmatched facts vanish, and a key listed twice doubles them."""
-    dimension = dimension.withColumnRenamed(dimension_key or key, "_dimension_key")
-    return facts.join(dimension, F.col(key) == F.col("_dimension_key")).drop("_dimension_key")
+    keyed = dimension.withColumnRenamed(dimension_key or key, key)
+    return join_spread(facts, keyed, [key], "inner")
 
 
 def lookup_left(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], default: str | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    default: str | None = None,
+    hot_keys: bool = False,
 ) -> DataFrame:
-    """Add a lookup's columns and keep every fact. Missing texts are ``default``, or else null."""
+    """Add a lookup's columns and keep every fact. Missing texts are ``default``, or else null.
+
+    Set ``hot_keys`` if nothing bounds the number of facts with one key.
+    """
+    joined = (join_spread if hot_keys else _join)(facts, lookup, keys, "left")
     added = [name for name in lookup.columns if name not in keys]
-    joined = facts.join(lookup, list(keys), "left").selectExpr(*facts.columns, *added)
     return joined if default is None else joined.fillna(default, added)
 
 
@@ -67,15 +79,15 @@ def unmatched_rows(
     facts: DataFrame, lookup: DataFrame, key: str, lookup_key: str | None = None
 ) -> DataFrame:
     """The facts whose lookup fails, including those with a null key."""
-    known = lookup.select(F.col(lookup_key or key).alias("_known"))
-    return facts.join(known, F.col(key) == F.col("_known"), "left_anti")
+    return join_spread(facts, lookup.select(lookup_key or key).toDF(key), [key], "left_anti")
 
 
 def missing_keys(
     facts: DataFrame, lookup: DataFrame, key: str, lookup_key: str | None = None
 ) -> DataFrame:
     """The distinct non-null keys of the facts that the lookup lacks, with their ``row_count``."""
-    return unmatched_rows(count_rows(where_present(facts, key), key), lookup, key, lookup_key)
+    known = lookup.select(lookup_key or key).toDF(key)
+    return count_rows(where_present(facts, key), key).join(known, key, "left_anti")
 
 
 def latest_per_key(
@@ -87,7 +99,8 @@ def latest_per_key(
     rows of a key to one task, and nothing bounds their number.
     """
     timed = where_present(rows, time, *([] if keep_null_keys else keys))
-    return join_null_safe(timed, group_max(timed, keys, [time]), [*keys, time], "left_semi")
+    newest = compute_once(group_max(timed, keys, [time]))
+    return join_spread(timed, newest, [*keys, time], "left_semi", null_safe=True)
 
 
 def as_of_join(
@@ -114,3 +127,38 @@ def as_of_join(
         .where(is_fact)
         .select(*facts.columns, "_last.*")
     )
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
+) -> DataFrame:
+    """The columns of the left side in their order, followed by the right side's other columns."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    pairs = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
+    equal = [own.eqNullSafe(other) if null_safe else own == other for own, other in pairs]
+    return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+
+
+def _fits_broadcast(lookup: DataFrame, limit_bytes: int) -> bool:
+    """Whether the session allows broadcasts, and the rows as text are within the limit.
+
+    Spark's own estimate would not do. It takes a lookup that is filtered out of a large table to be
+    as large as that table, and a well-compressed one to be as small as its files.
+    """
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return (size or 0) <= limit_bytes
+
+
+def _salt_count(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """How many salts a key needs; 1 unless it is hot. At most ``BUCKETS`` counts are collected."""
+    texts = ", ".join(f"string({quoted(key)})" for key in keys)
+    bucket = f"pmod(xxhash64({texts}), {BUCKETS})"
+    sizes = dict(facts.groupBy(F.expr(bucket)).count().collect())
+    total, hot = sum(sizes.values()), defaultdict(list)
+    for number, size in sizes.items():
+        if (salts := math.ceil(SALTS * size / total)) > 1:
+            hot[salts].append(str(number))
+    cases = (F.when(F.expr(f"{bucket} IN ({', '.join(hot[salts])})"), salts) for salts in hot)
+    return F.coalesce(*cases, F.lit(1))

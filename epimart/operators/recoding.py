@@ -1,12 +1,14 @@
 """Replacing names by a hand-kept list, and finding candidates for that list."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epimart.operators.aggregates import count_rows
 from epimart.operators.columns import where_present
-from epimart.operators.joins import join_spread
+from epimart.operators.joins import join_null_safe, join_spread
 
 NAMES_PER_BLOCK = 1000
 
@@ -35,6 +37,22 @@ def recode_values(rows: DataFrame, column: str, rules: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rarer spellings of a name of several parts, with their ``row_count`` and ``usual`` one.
+
+    Spellings belong together if they differ only in case, surrounding spaces or Unicode form. The
+    usual one has the most rows; of several such, it is the greatest.
+    """
+    folded = {f"_folded_{name}": F.collate(F.trim(name), "UNICODE_CI") for name in columns}
+    spellings = count_rows(rows, *columns).withColumns({**folded, "_own": F.struct(*columns)})
+    most_used = F.max(F.struct("row_count", "_own"))["_own"].alias("usual")
+    return (
+        join_null_safe(spellings, spellings.groupBy(*folded).agg(most_used), list(folded), "inner")
+        .where(F.col("_own") != F.col("usual"))
+        .select(*columns, "row_count", "usual")
+    )
+
+
 def nearest_names(
     rows: DataFrame, column: str, known: DataFrame, names_per_block: int = NAMES_PER_BLOCK
 ) -> DataFrame:

@@ -1,12 +1,13 @@
 """Upkeep of the case history: merging corrections, compacting, repairing and recoding it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.concurrency import side_by_side
 from epimart.operators.aggregates import greatest_row
 from epimart.operators.columns import union_by_name
-from epimart.operators.recoding import recode_rules, recode_values
+from epimart.operators.joins import join_spread
+from epimart.operators.recoding import recode_rules, recode_values, spelling_variants
 from epimart.operators.reshape import distinct_days
 from epimart.operators.series import change_since_previous, lower_to_later_values
 from epimart.plans.shared import confirmed_by_place
@@ -14,7 +15,7 @@ from epimart.schemas import CASE_COUNTS, GLOBAL_CASES, PLACE
 from epimart.sinks.loader import FeedLoader
 from epimart.sinks.tables import RowCountError, replace_partitions, replace_table_as
 from epimart.sources import feeds
-from epimart.sources.inputs import loadable_lines, read_table
+from epimart.sources.inputs import loadable_lines, read_feed, read_table
 from epimart.storage.warehouse import Warehouse
 
 REPORT_KEY = ("report_date", *PLACE)
@@ -69,6 +70,40 @@ def merge_reports(keyed: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the staged files would do to each country's figures, day by day.
+
+    This is ``upsert_restated_reports`` as a dry run, to catch a bad file before it moves the
+    charts. Of the history, only the days that the files speak of are read.
+    """
+    feed = feeds.GLOBAL_CASES
+    days = distinct_days(loadable_lines(spark, data_dir, feed.name), "file_date")
+    loaded = read_table(spark, data_dir, "global_cases").where(F.col("report_date").isin(days))
+    staged = read_feed(spark, data_dir, feed, "file_date").withColumns(
+        {"report_date": F.col("file_date"), "is_staged": F.lit(True)}
+    )
+    report = F.struct("last_update", "is_staged", *CASE_COUNTS)
+    loaded_report = F.when(~F.col("is_staged"), report)
+
+    def change(count: str) -> Column:
+        after, before = (F.zeroifnull(f"{side}.{count}") for side in ("after", "before"))
+        return F.sum(after - before).alias(f"{count}_change")
+
+    return (
+        union_by_name([loaded.withColumn("is_staged", F.lit(False)), staged])
+        .groupBy(*REPORT_KEY)
+        .agg(F.max(report).alias("after"), F.max(loaded_report).alias("before"))
+        .where("after.is_staged")
+        .groupBy("report_date", "country_region")
+        .agg(
+            F.count_if(F.col("before").isNull()).alias("places_inserted"),
+            F.count("before").alias("places_updated"),
+            change("confirmed"),
+            change("deaths"),
+        )
+    )
+
+
 def compact_case_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -122,6 +157,24 @@ def recode_country_names(
     return recode_values(named, "country_region", rules)
 
 
+def unify_place_spellings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The case reports with every place under its most frequent spelling.
+
+    A report that differs in case, spaces or Unicode form looks like a place of its own, whose
+    cases are then counted a second time. The spellings that were replaced go to an audit table.
+    """
+    reports = read_table(spark, data_dir, "global_cases")
+    audit = Warehouse(spark, output_dir).audit("place_spellings")
+    variants = replace_table_as(spelling_variants(reports, PLACE), audit)
+    return (
+        join_spread(reports, variants, PLACE, "left", null_safe=True)
+        .withColumns({part: F.coalesce(f"usual.{part}", part) for part in PLACE})
+        .select(*reports.columns)
+    )
+
+
 def _by_day(reports: DataFrame) -> DataFrame:
     """Gather a small day in one task, and so in one file, but split a large day among many."""
     return reports.hint("rebalance", "report_date")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epimart.functions.locations import INDIA
 from epimart.operators.aggregates import count_rows, group_concat
-from epimart.operators.joins import enrich_inner, lookup_left, unmatched_rows
+from epimart.operators.joins import lookup_left, unmatched_rows
 from epimart.operators.recoding import recode_rules, recode_values
 from epimart.plans.shared import country_facts, with_state_codes
 from epimart.schemas import COUNTRY
@@ -20,7 +20,7 @@ def coded_india_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_reports_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every case report with its country's region and flag, which are null where unknown."""
     reports = read_table(spark, data_dir, "global_cases")
-    return lookup_left(reports, country_facts(spark, data_dir), COUNTRY)
+    return lookup_left(reports, country_facts(spark, data_dir), COUNTRY, hot_keys=True)
 
 
 def case_reports_of_unlisted_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def country_lookup_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = read_table(spark, data_dir, "country_lookup")
     entries = group_concat(lookup, ["country_name"], ["region", "image_url"], "row_no", " | ")
     countries = count_rows(read_table(spark, data_dir, "global_cases"), *COUNTRY)
-    return enrich_inner(countries, entries, "country_region", "country_name")
+    return countries.join(entries.withColumnRenamed("country_name", *COUNTRY), *COUNTRY)
 
 
 def recoded_vaccination_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from epimart.operators.aggregates import maxima
 from epimart.operators.columns import union_by_name, where_present
-from epimart.operators.joins import join_null_safe
+from epimart.operators.joins import join_spread
 from epimart.operators.series import change_since_previous
 from epimart.plans.shared import with_location_facts
 from epimart.schemas import CASE_COUNTS, LOCATION, PLACE, VACCINATION_COUNTS
 from epimart.sinks.tables import RowCountError, replace_table_as
 from epimart.sources.inputs import read_table
-from epimart.storage.scratch import cut_lineage
+from epimart.storage.scratch import compute_once
 from epimart.storage.warehouse import Warehouse
 
 # Each rule for case reports, with the condition that breaks it. A null condition breaks nothing.
@@ -81,10 +81,7 @@ def validate_vaccination_reports(
 
 
 def _with_contested_times(reports: DataFrame) -> DataFrame:
-    """Add ``is_contested``, true where a place has issued different counts at the same time.
-
-    Such times are rare. They are written first, so that Spark knows their size before the join.
-    """
+    """Add ``is_contested``, true where a place has issued different counts at the same time."""
     issue = [*PLACE, "last_update"]
     contested = (
         where_present(reports, "last_update", "confirmed")
@@ -92,7 +89,7 @@ def _with_contested_times(reports: DataFrame) -> DataFrame:
         .agg((F.min("confirmed") < F.max("confirmed")).alias("is_contested"))
         .where("is_contested")
     )
-    return join_null_safe(reports, cut_lineage(contested), issue, "left")
+    return join_spread(reports, compute_once(contested), issue, "left", null_safe=True)
 
 
 def _scorecard(checked: DataFrame) -> DataFrame:

@@ -63,10 +63,12 @@ def known_values(reports: DataFrame, count: str = "total_vaccinations") -> DataF
     return observations(where_present(reports, count), [count])
 
 
-def with_location_facts(rows: DataFrame, data_dir: str, *facts: str) -> DataFrame:
+def with_location_facts(
+    rows: DataFrame, data_dir: str, *facts: str, hot_keys: bool = False
+) -> DataFrame:
     """Add columns of ``location_population``; they are null for a location that it lacks."""
     locations = read_table(rows.sparkSession, data_dir, "location_population")
-    return lookup_left(rows, locations.select("location", *facts), LOCATION)
+    return lookup_left(rows, locations.select("location", *facts), LOCATION, hot_keys=hot_keys)
 
 
 def state_populations(spark: SparkSession, data_dir: str) -> DataFrame:

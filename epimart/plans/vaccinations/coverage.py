@@ -9,7 +9,8 @@ from epimart.functions.locations import INDIA, US, is_aggregate_code, vaccinatio
 from epimart.functions.ratios import per_capita, per_hundred, ratio_metric
 from epimart.operators.aggregates import greatest_row, group_max, region_rollup, sums
 from epimart.operators.columns import where_present
-from epimart.operators.joins import as_of_join
+from epimart.operators.joins import as_of_join, join_null_safe
+from epimart.operators.series import accumulate, as_changes
 from epimart.plans.shared import (
     confirmed_by_area,
     known_values,
@@ -26,7 +27,7 @@ def vaccinations_per_hundred(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "country_vaccinations")
         .select("location", "date", *VACCINATION_COUNTS)
-        .transform(with_location_facts, data_dir, "population")
+        .transform(with_location_facts, data_dir, "population", hot_keys=True)
         .withColumns(per_hundred(*VACCINATION_COUNTS))
     )
 
@@ -36,7 +37,7 @@ def flag_aggregate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "country_vaccinations")
         .select("location", "date", "total_vaccinations")
-        .transform(with_location_facts, data_dir, "iso_code")
+        .transform(with_location_facts, data_dir, "iso_code", hot_keys=True)
         .withColumn("is_aggregate", is_aggregate_code("iso_code"))
     )
 
@@ -56,6 +57,35 @@ def continent_world_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_rollup(countries, levels, reporting, *sums(*VACCINATION_COUNTS))
 
 
+def continent_world_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vaccination totals and coverage of each continent and the world, for every calendar day.
+
+    Unlike in ``continent_world_rollup``, a country counts with its last known figures on days
+    without a report. The population is that of all listed countries, reporting or not.
+    """
+    area = ["level", "continent"]
+    locations = read_table(spark, data_dir, "location_population")
+    countries = locations.where(~is_aggregate_code("iso_code"))
+    populations = region_rollup(
+        countries.where(F.col("population") > 0),
+        {"continent": ["continent"], "world": []},
+        *sums("population"),
+    )
+    days = observations(read_table(spark, data_dir, "country_vaccinations"))
+    last_dates = group_max(days, LOCATION, ["date"]).join(countries, "location")
+    changes = region_rollup(
+        as_changes(days, LOCATION, "date", VACCINATION_COUNTS).join(countries, "location"),
+        {"continent": ["continent", "date"], "world": ["date"]},
+        *sums(*VACCINATION_COUNTS),
+    )
+    until = last_dates.agg(F.max("date")).scalar()
+    return (
+        accumulate(changes, area, "date", VACCINATION_COUNTS, until)
+        .transform(join_null_safe, populations, area, "left")
+        .withColumns(per_hundred(*VACCINATION_COUNTS))
+    )
+
+
 def vaccination_milestones(
     spark: SparkSession, data_dir: str, milestones: Sequence[int] = (1, 5, 10, 25, 50)
 ) -> DataFrame:

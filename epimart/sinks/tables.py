@@ -23,11 +23,16 @@ def check_schema(table: Table, schema: StructType) -> None:
 
 
 def ensure_table(table: Table, schema: StructType) -> None:
-    """Create the table empty if it is absent; otherwise check its schema."""
-    if table.newest():
-        check_schema(table, schema)
-    else:
+    """Create the table empty if it is absent; otherwise check its schema.
+
+    Its view is brought up to date too, in case the last run stopped just short of that.
+    """
+    if not table.newest():
         table.commit(None, schema, {})
+        return
+    check_schema(table, schema)
+    if table.view:
+        table.publish_as(table.view)
 
 
 def replace_table_as(

@@ -12,6 +12,7 @@ from epimart.operators.joins import join_spread
 from epimart.schemas import TEXT, SchemaError, schema_of
 from epimart.sources.feeds import CsvFormat, Feed, FieldCount
 from epimart.sources.lines import REASONS, accepted_rows, file_headers, parse_lines
+from epimart.storage.scratch import compute_once
 
 MAX_COLUMNS = 10_000
 
@@ -49,8 +50,9 @@ def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> Da
         F.count("*").alias("line_count"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = blocks.withColumn("shift", last_line_no - F.col("last_serial"))
-    numbered = join_spread(lines, shifts, ["file_path", "block"], "left", salt=F.col("block"))
+    shift = (last_line_no - F.col("last_serial")).alias("shift")
+    shifts = compute_once(blocks.select("file_path", "block", shift))
+    numbered = join_spread(lines, shifts, ["file_path", "block"], "left")
     return numbered.selectExpr("file_path", "serial + shift AS line_no", "landed_at", "line_text")
 
 

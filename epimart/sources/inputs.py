@@ -99,10 +99,13 @@ def loadable_lines(spark: SparkSession, data_dir: str, feed_name: str | None = N
     return lines.where(F.col("file_path").endswith(LOADABLE_SUFFIX))
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The typed rows that a load of the feed would accept, without writing anything."""
+def read_feed(spark: SparkSession, data_dir: str, feed: Feed, *origin: str) -> DataFrame:
+    """The typed rows that a load of the feed would accept, without writing anything.
+
+    ``origin`` names columns of the lines to keep as well, such as ``file_date``.
+    """
     parsed = parse_lines(loadable_lines(spark, data_dir, feed.name), feed)
-    return accepted_rows(parsed, feed.schema.names)
+    return accepted_rows(parsed, [*origin, *feed.schema.names])
 
 
 def _find(spark: SparkSession, data_dir: str, name: str) -> SharedPath | Table:

@@ -17,14 +17,13 @@ from epimart.functions.parsing import parse_value
 from epimart.operators.joins import join_spread
 from epimart.schemas import DATE, TIME
 from epimart.sources.feeds import CsvFormat, Feed, FieldCount
+from epimart.storage.scratch import compute_once
 
 LOADED = "loaded"
 SKIPPED = "skipped"
 # The reasons to reject a line, in the order in which they are tried.
 REASONS = BAD_QUOTE, BAD_FIELD_COUNT, BAD_VALUE = ("bad_quote", "bad_field_count", "bad_value")
 
-LINES_PER_BLOCK = 250_000
-
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's typed columns and a ``verdict`` to each line.
@@ -94,8 +93,7 @@ def without_accepted_text(parsed: DataFrame) -> DataFrame:
 
 def join_by_file(lines: DataFrame, files: DataFrame, how: str) -> DataFrame:
     """Join lines with facts about their files, keeping a large file spread over many tasks."""
-    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
-    return join_spread(lines, files, ["file_path"], how, salt=block)
+    return join_spread(lines, files, ["file_path"], how)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -124,7 +122,8 @@ def _bind(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
     by_header = [feed for feed in feeds if feed.csv_format.header_names]
     if by_header:
-        lines = join_by_file(lines, _layouts(lines, by_header), "left")
+        layouts = compute_once(_layouts(lines, by_header).hint("rebalance"))
+        lines = join_by_file(lines, layouts, "left")
     dialects = {(feed.csv_format.separator, feed.csv_format.quoting) for feed in feeds}
     return (
         lines.withColumn("_text", line_content(F.col("line_text")))

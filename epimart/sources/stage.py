@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from epimart.operators.series import so_far
 from epimart.schemas import COUNT, TEXT, schema_of
-from epimart.sources.lines import LINES_PER_BLOCK, join_by_file
+from epimart.sources.lines import join_by_file
 from epimart.storage.paths import SharedPath
 from epimart.storage.table import empty_frame
 
@@ -34,7 +34,7 @@ class Stage:
     """A landing area on shared storage. The two limits bound what one task writes or reads."""
 
     path: SharedPath
-    lines_per_part: int = LINES_PER_BLOCK
+    lines_per_part: int = 250_000
     bytes_per_part: int = 16 << 20
 
     def reset(self) -> None:

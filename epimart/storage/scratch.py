@@ -27,6 +27,14 @@ def scratch_folder(spark: SparkSession) -> SharedPath:
     return shared_folder(spark) / f"epimart_{uuid.uuid4().hex[:16]}"
 
 
+def compute_once(rows: DataFrame) -> DataFrame:
+    """Checkpoint a small result of a large scan in the shared folder, so that it can be reused."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder.uri)
+    return rows.checkpoint()
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 

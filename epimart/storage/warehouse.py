@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,7 @@ from epimart.storage.paths import SharedPath
 from epimart.storage.scratch import scratch_folder
 from epimart.storage.table import Table
 
-TABLE_AREAS = ("loaded", "curated", "serving", "quarantine", "audit", "exports")
+TABLE_AREAS = ("loaded", "curated", "serving", "quarantine", "audit")
 
 
 class Warehouse:
@@ -59,8 +60,13 @@ class Warehouse:
         prefix = re.sub(r"[^a-z0-9]+", "_", self.root.name.lower())
         return f"{prefix}_{area}.{name}"
 
-    def tables(self) -> list[Table]:
+    def tables(self, areas: Sequence[str] = (*TABLE_AREAS, "exports")) -> list[Table]:
         """Every table and export that has a committed version."""
-        folders = [self.root / area for area in TABLE_AREAS]
+        folders = [self.root / area for area in areas]
         tables = [Table(folder / name) for folder in folders for name in folder.names()]
         return [table for table in tables if table.newest()]
+
+    def publish(self) -> None:
+        """Give every table its name in the catalog, as a session without a metastore needs."""
+        for table in self.tables(TABLE_AREAS):
+            table.publish_as(self.catalog_name(table.path.parent.name, table.path.name))

@@ -34,6 +34,9 @@ def test_case_lines_carry_every_place_forward_and_maps_add_up_to_them(spark):
         for figure in ("confirmed", "deaths", "total_doses", "people_vaccinated"):
             line = charts[dashboard, f"{figure}_line"]
             assert sum(charts[dashboard, f"{figure}_map"].values()) == line[max(line)] > 0
+            assert charts[dashboard, f"{figure}_headline"] == {None: line[max(line)]}
+    assert {board for board, chart in charts if chart.startswith("covaxin_doses")} == {"India"}
+    assert {board for board, chart in charts if chart.startswith("share_doses_used")} == {"US"}
 
 
 def test_overlapping_areas_and_repeats_are_not_counted_twice(spark, data_dir):

@@ -6,6 +6,7 @@ from epimart.cli import main
 from epimart.jobs import JOBS
 from epimart.plans.serving.exports import country_chart_table, state_chart_table
 from epimart.schemas import SchemaError
+from epimart.sinks.tables import replace_table_as
 from tests.support import rows_of, sample_dir
 
 
@@ -16,6 +17,20 @@ def test_every_job_is_listed_with_a_description(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_a_job_explains_its_parameters_and_refuses_others(capsys):
+    main(["describe", "outbreak_clusters"])
+    assert "--set min_cases=...  (default: 50)" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["run", "outbreak_clusters", "--input=in", "--output=out", "--set=cases=1"])
+    assert "outbreak_clusters has no parameter cases" in capsys.readouterr().err
+
+
+def test_tables_of_any_area_can_be_queried(spark, warehouse, output_dir, capsys):
+    replace_table_as(spark.range(7), warehouse.quarantine("things"))
+    main(["sql", "SELECT sum(id) AS n FROM mart_quarantine.things", "--output", output_dir])
+    assert "|21 |" in capsys.readouterr().out
+
+
 def test_a_result_is_stored_and_its_earlier_version_listed(spark, warehouse, output_dir, capsys):
     folders = ["--input", sample_dir("sf0.001"), "--output", output_dir]
     for count in (3, 2):

@@ -9,6 +9,8 @@ from epimart.operators.reshape import day_column
 from epimart.plans.models.curves import cluster_case_curves
 from epimart.plans.models.forecasts import forecast_confirmed_cases
 from epimart.plans.models.imputation import impute_people_vaccinated
+from epimart.plans.models.nowcast import nowcast_daily_doses
+from epimart.plans.models.reproduction import serial_interval, state_reproduction_number
 from epimart.plans.models.second_dose import predict_second_dose_return, score_first_doses
 from epimart.schemas import DOSE_RECORDS, SERIES
 from epimart.sql_definitions import sql_definition
@@ -34,9 +36,9 @@ def test_the_forecast_halves_the_error_of_assuming_no_change(spark, warehouse, o
     forecast = rows_of(forecast_confirmed_cases(spark, source, output_dir))
     last = {key[:3]: value for key, value in values.items() if key[3] == day(24, month=3)}
     assert {row[:5] for row in forecast} == {
-        (*place, day(number, month=3), value) for place, value in last.items() for number in range(
-            25, 32
-        )
+        (*place, day(number, month=3), value)
+        for place, value in last.items()
+        for number in range(25, 32)
     }
     tested = np.array([(*row[4:], values[row[:4]]) for row in forecast if row[:4] in values])
     no_change_error, error = np.median(np.abs(tested[:, :2] - tested[:, 2:]), axis=0)
@@ -195,3 +197,51 @@ def test_the_people_of_wednesdays_influence_no_estimate(spark, tmp_path):
     assert found == estimates(None)
     assert [row[3] for row in found[:20]] == pytest.approx([1000 - 9 * n for n in range(20)])
     assert [0 < estimate <= doses for _, _, doses, estimate in found[20:]] == [True, True]
+
+
+def test_the_nowcast_makes_up_for_most_records_that_arrive_later(spark):
+    source, today = sample_dir("sf0.01"), day(15, month=3)
+    final = run_sql(sql_definition("stream_daily_doses"), source).to_pandas()
+    given = final[final.date <= today].doses.sum()
+    nowcast = nowcast_daily_doses(spark, source, as_of=today).toPandas()
+    assert nowcast.date.max() == today
+    assert abs(nowcast.estimated_doses.sum() - given) < (given - nowcast.reported_doses.sum()) / 2
+
+
+def test_a_nowcast_without_settled_days_changes_nothing(spark, data_dir):
+    doses = [
+        {"dose_id": 1, "given_at": moment(2), "received_at": moment(1)},
+        {"dose_id": 2, "given_at": moment(2), "received_at": moment(9)},
+        {"dose_id": 3, "received_at": moment(1)},
+    ]
+    add_rows(data_dir, "dose_records", doses * 2)
+    assert rows_of(nowcast_daily_doses(spark, data_dir)) == [(None, day(2), 1, 1, 1)]
+
+
+def test_reproduction_numbers_match_the_renewal_equation(spark, data_dir):
+    new_cases = {
+        "growing": np.round(100 * 1.1 ** np.arange(30)),
+        "quiet": np.zeros(30),
+        "steady": np.full(30, 1000),
+        "too young": np.full(20, 5),
+    }
+    reports = [
+        {"province_state": state, "report_date": day(number), "confirmed": int(total)}
+        for state, cases in new_cases.items()
+        for number, total in enumerate(np.cumsum([7, *cases]))
+        if not (state == "steady" and number in (11, 12))
+    ]
+    odd = [{"province_state": "quiet", "report_date": day(5)}, {"report_date": day(5)}]
+    add_rows(data_dir, "global_cases", [{"country_region": "X", **r} for r in reports * 2 + odd])
+    weights = serial_interval(4.7, 2.9)
+    assert np.dot(weights, range(1, 15)) == pytest.approx(4.7, abs=0.15)
+    found = state_reproduction_number(spark, data_dir).toPandas().sort_values("date")
+    assert set(found.province_state) == {"growing", "quiet", "steady"}
+    for state, estimates in found.groupby("province_state"):
+        cases, week = new_cases[state], np.ones(7)
+        infectious = np.convolve(cases[:-1], weights, "valid")
+        shape = 1 + np.convolve(cases[14:], week, "valid")
+        rate = 0.2 + np.convolve(infectious, week, "valid")
+        assert list(estimates.date) == [day(number) for number in range(21, 31)]
+        assert list(estimates.reproduction_number) == pytest.approx(shape / rate)
+        assert list(estimates.standard_error) == pytest.approx(np.sqrt(shape) / rate)

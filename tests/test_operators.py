@@ -9,18 +9,20 @@ from epimart.operators.aggregates import greatest_row, group_concat, region_roll
 from epimart.operators.columns import drop_columns, harmonize_columns, rename_columns
 from epimart.operators.joins import as_of_join, join_spread, latest_per_key, missing_keys
 from epimart.operators.ordering import top_regions_by_day
-from epimart.operators.recoding import nearest_names, recode_rules, recode_values
+from epimart.operators.recoding import nearest_names, recode_rules, recode_values, spelling_variants
 from epimart.operators.reshape import to_long, to_wide
 from epimart.operators.series import (
     carried_totals,
     daily_change_raw,
+    daily_max,
+    daily_series,
     lower_to_later_values,
     smooth_7day,
     spread_over_gaps,
     weekly_changes,
 )
 from epimart.schemas import SchemaError
-from tests.support import day, frame, rows_of
+from tests.support import day, frame, in_order, rows_of
 
 SERIES = "k string, date date, total long"
 
@@ -69,8 +71,11 @@ def test_missing_keys_are_counted_and_null_is_none_of_them(spark):
 def test_a_spread_join_equals_a_plain_one(spark, how, limit_bytes):
     facts = spark.range(60).selectExpr("nullif(least(id % 9, 4), 0) AS k", "id")
     lookup = frame(spark, "k long, v string", [(1, "a"), (4, "b"), (4, "c"), (7, "d"), (None, "e")])
-    spread = join_spread(facts, lookup, ["k"], how, F.col("id") % 5, limit_bytes)
+    spread = join_spread(facts, lookup, ["k"], how, limit_bytes=limit_bytes)
     assert rows_of(spread) == rows_of(facts.join(lookup, "k", how))
+    null_safe = join_spread(facts, lookup, ["k"], how, null_safe=True, limit_bytes=limit_bytes)
+    plain = facts.join(lookup.toDF("other", "v"), F.expr("k <=> other"), how).drop("other")
+    assert rows_of(null_safe) == rows_of(plain)
 
 
 def test_an_as_of_join_never_looks_ahead(spark):
@@ -174,6 +179,31 @@ def test_raw_spread_and_smoothed_daily_figures(spark):
     ]
 
 
+@pytest.mark.parametrize("reduce", [daily_max, daily_series])
+def test_reports_are_reduced_to_their_days_even_before_1970(spark, reduce):
+    chance = random.Random(3)
+    dates = [None, *map(day, range(1, 12)), *map(day, range(-18635, -18620))]
+    reports = [
+        (chance.choice(["a", None]), chance.choice(dates), chance.choice([None, None, -1, 5]))
+        for _ in range(90)
+    ]
+    expected = {
+        (key, date, max((r[2] for r in reports if r[:2] == (key, date) and r[2]), default=None))
+        for key, date, _ in reports
+        if date
+    }
+    days = reduce(frame(spark, SERIES, reports), ["k"], "date", ["total"])
+    assert rows_of(days) == in_order(expected)
+
+
+def test_case_spaces_and_unicode_form_make_variants_but_accents_do_not(spark):
+    composed, decomposed = "R\u00e9o", "Re\u0301o"
+    names = [composed, composed, decomposed, composed.upper(), f" {composed}", "Reo", None, ""]
+    rows = frame(spark, "state string, district string", [(name, None) for name in names])
+    variants = spelling_variants(rows, rows.columns).selectExpr("state", "usual.state AS usual")
+    assert rows_of(variants) == sorted((name, composed) for name in names[2:5])
+
+
 def test_a_silent_member_keeps_counting_with_its_last_total(spark):
     reports = [("a", day(1), None), ("a", day(2), 10), ("b", day(2), 1), ("b", day(4), 0)]
     rows = frame(spark, SERIES, reports).withColumn("g", F.lit(1))

@@ -77,6 +77,12 @@ def test_first_rows_are_picked_before_the_shuffle(spark, name):
     assert re.search(r"row_number\(\), \d+, Partial", job_plan(spark, name))
 
 
+def test_doses_and_people_are_counted_from_one_scan(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    plan = job_plan(spark, "doses_to_daily_series")
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -118,5 +124,18 @@ def test_a_hot_key_is_salted_without_adaptive_execution(spark, skewed, configure
     assert largest_share(joined) < 0.1
 
 
+def test_exact_copies_are_salted_and_still_match_once(spark, skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    lookup = spark.range(ROWS).selectExpr("int(id) AS k", "-id AS population")
+    joined = join_spread(skewed.drop("v"), lookup, ["k"], "left")
+    assert largest_share(joined) < 0.1
+    assert joined.where("population = -k").count() == joined.count() == ROWS
+
+
+def test_newest_rows_are_picked_without_shuffling_the_facts(skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    assert shuffles(plan_of(latest_per_key(skewed, ["k"], "t"))) == 0
+
+
 def test_copies_of_one_row_are_sorted_by_many_tasks(skewed):
     assert largest_share(sort_by_key(skewed.drop("v"), "k")) < 0.1

@@ -1,6 +1,7 @@
 """Checks, retries and resumption of the refresh."""
 
 import json
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -78,6 +79,23 @@ def test_a_failure_blocks_only_dependants_and_the_next_run_resumes(spark, config
     assert calls[5:] == list(JOBS)
 
 
+def test_a_job_that_waits_for_its_retry_holds_up_only_its_dependants(
+    spark, config, stand_ins, monkeypatch
+):
+    calls, _ = stand_ins({LOAD: 1})
+    meeting, extract = threading.Barrier(2, timeout=30), STEPS[EXTRACTS].run
+
+    def extract_during_the_pause(*arguments):
+        meeting.wait()
+        return extract(*arguments)
+
+    monkeypatch.setitem(STEPS, EXTRACTS, replace(STEPS[EXTRACTS], run=extract_during_the_pause))
+    monkeypatch.setattr(refreshing, "sleep", lambda seconds: meeting.wait())
+    summary = refresh(spark, replace(config, parallel_jobs=2))
+    assert [name for name in calls if name != EXTRACTS] == [LOAD, LOAD, SNAPSHOT]
+    assert rows_of(summary, "job_name", "attempts") == [(LOAD, 2), (EXTRACTS, 1), (SNAPSHOT, 1)]
+
+
 def test_nothing_is_written_if_an_input_or_target_is_wrong(spark, config, data_dir, warehouse):
     with pytest.raises(MissingTableError, match="input"):
         refresh(spark, replace(config, data_dir=str(data_dir)))

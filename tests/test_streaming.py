@@ -10,8 +10,13 @@ import pytest
 
 from epimart.jobs import JOBS
 from epimart.sql_definitions import sql_definition
+from epimart.storage.table import Table
 from epimart.streaming.cases import stream_case_files, stream_latest_per_place
-from epimart.streaming.doses import stream_course_completions, stream_site_sessions
+from epimart.streaming.doses import (
+    stream_course_completions,
+    stream_daily_doses,
+    stream_site_sessions,
+)
 from epimart.streaming.runner import Pace
 from epimart.streaming.vaccinations import stream_vaccination_changes
 from tests.support import (
@@ -124,6 +129,26 @@ def test_months_without_changes_are_not_written_again(spark, data_dir, warehouse
     assert after["2021-03-01"] != before["2021-03-01"]
 
 
+def test_a_table_keyed_by_day_reads_only_the_months_of_a_batch(
+    spark, data_dir, output_dir, monkeypatch
+):
+    def dose_on(number):
+        dose = {"dose_id": number, "given_at": moment(number), "received_at": moment(number)}
+        add_rows(data_dir, "dose_records", [dose])
+        return stream_daily_doses(spark, data_dir, output_dir)
+
+    def recorded_read(table, months=None, read=Table.read):
+        reads.append(months)
+        return read(table, months)
+
+    dose_on(1)
+    reads = []
+    monkeypatch.setattr(Table, "read", recorded_read)
+    assert rows_of(dose_on(40), "date", "doses") == [(day(1), 1), (day(40), 1)]
+    *for_the_batch, _for_the_result = reads
+    assert for_the_batch == [["2021-02-01"]]
+
+
 def test_a_running_stream_picks_up_files_that_land_later(spark, data_dir, warehouse, output_dir):
     target = warehouse.loaded("streamed_global_cases")
 

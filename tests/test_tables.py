@@ -1,5 +1,6 @@
 """Tables change all at once, and earlier files are never touched."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -109,6 +110,14 @@ def test_the_catalog_follows_a_serving_table(spark, tmp_path):
     assert spark.table("team_s_mart_serving.things").dtypes == table.read().dtypes
 
 
+def test_a_view_that_missed_a_commit_catches_up_on_the_next_run(spark, warehouse):
+    table = warehouse.serving("things")
+    ensure_table(table, SCHEMA)
+    append_by_name(spark.range(1), replace(table, view=None))
+    ensure_table(table, SCHEMA)
+    assert rows_of(spark.table(table.view)) == [(0, None)]
+
+
 def test_a_temporary_copy_removes_its_own_folder_only(spark):
     with temporary_copy(spark.range(3), spark) as copy:
         folder = Path(copy.inputFiles()[0].removeprefix("file://")).parent
