@@ -35,6 +35,7 @@ def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> Da
     Returns ``file_path``, ``line_no``, ``landed_at`` and ``line_text``. A large file is read in
     many blocks, and a first pass counts the lines of each block to number those of the next.
     """
+    _pin_file_splits(spark)
     files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     if pattern:
         files = files.where(F.col("_metadata.file_path").rlike(rf"\A(?:{pattern})\z"))
@@ -46,14 +47,18 @@ def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> Da
         F.col("value").alias("line_text"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    blocks = lines.groupBy("file_path", "block").agg(
-        F.count("*").alias("line_count"), F.max("serial").alias("last_serial")
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    blocks = compute_once(
+        lines.groupBy("file_path", "block")
+        .agg(F.min("serial").alias("first_serial"), F.max("serial").alias("last_serial"))
+        .withColumn("last_line_no", F.expr("sum(last_serial - first_serial + 1)").over(in_file))
+    )
+    is_as_counted = F.expr("serial BETWEEN first_serial AND last_serial")
+    changed = F.raise_error(F.format_string("%s was read differently the second time", "file_path"))
+    line_no = F.when(is_as_counted, F.expr("last_line_no - last_serial + serial"))
+    return join_spread(lines, blocks, ["file_path", "block"], "left").select(
+        "file_path", line_no.otherwise(changed).alias("line_no"), "landed_at", "line_text"
     )
-    last_line_no = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("block"))
-    shift = (last_line_no - F.col("last_serial")).alias("shift")
-    shifts = compute_once(blocks.select("file_path", "block", shift))
-    numbered = join_spread(lines, shifts, ["file_path", "block"], "left")
-    return numbered.selectExpr("file_path", "serial + shift AS line_no", "landed_at", "line_text")
 
 
 def load_csv(spark: SparkSession, path: str, feed: Feed, pattern: str | None = None) -> DataFrame:
@@ -89,6 +94,13 @@ def csv_glob_scan(
     return accepted_rows(checked, list(columns)).toDF(*schema.names)
 
 
+def _pin_file_splits(spark: SparkSession) -> None:
+    """Make all scans cut files alike. By default that depends on how many executors are alive."""
+    setting = "spark.sql.files.minPartitionNum"
+    if not spark.conf.get(setting, None):
+        spark.conf.set(setting, str(spark.sparkContext.defaultParallelism))
+
+
 def _text_schema(lines: DataFrame) -> StructType:
     names = file_headers(lines).select(F.explode(split_fields(F.col("header"))).alias("name"))
     found = names.where(F.col("name") != "").distinct().take(MAX_COLUMNS + 1)

@@ -1,6 +1,7 @@
 """The CSV feeds: their columns, their named formats and how they write dates."""
 
 import enum
+import string
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -25,9 +26,14 @@ def exact_name(name: Column) -> Column:
     return name
 
 
+def lower_case_name(name: Column) -> Column:
+    """Column names are ASCII, which spares each executor the seconds that Unicode tables take."""
+    return F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def snake_case_name(name: Column) -> Column:
     """``Male(Individuals Vaccinated)`` becomes ``male_individuals_vaccinated``."""
-    return F.translate(F.lower(name), " ()", "__")
+    return F.translate(lower_case_name(name), " ()", "__")
 
 
 @dataclass(frozen=True)
@@ -47,7 +53,7 @@ class CsvFormat:
 STRICT = CsvFormat(FieldCount.EXACT)
 RAGGED = CsvFormat(FieldCount.ANY)
 BY_HEADER = CsvFormat(FieldCount.NO_EXTRA, exact_name)
-BY_HEADER_IN_ANY_CASE = CsvFormat(FieldCount.NO_EXTRA, F.lower)
+BY_HEADER_IN_ANY_CASE = CsvFormat(FieldCount.NO_EXTRA, lower_case_name)
 BY_HEADER_IN_WORDS = CsvFormat(FieldCount.NO_EXTRA, snake_case_name)
 
 

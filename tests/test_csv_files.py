@@ -44,6 +44,17 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, c
     assert lines == sorted([(number, str(number)) for number in range(1, 1001)] * 3)
 
 
+def test_line_numbers_are_right_or_refused_when_the_cluster_changes(spark, tmp_path, configure):
+    for name in "abcdef":
+        write(tmp_path / f"{name}.csv", "".join(f"{number}\n" for number in range(1, 50)))
+    lines = read_lines(spark, str(tmp_path))
+    configure({"spark.sql.leafNodeDefaultParallelism": "1"})
+    assert lines.where("line_no = int(line_text)").count() == 6 * 49
+    configure({"spark.sql.files.maxPartitionBytes": "50"})
+    with pytest.raises(Exception, match="read differently"):
+        rows_of(lines.select("line_no"))
+
+
 def test_a_pattern_picks_files_by_their_whole_path(spark, tmp_path):
     for name in ("a.csv.gz", "b.csv", "c.csv.gz.bak"):
         write(tmp_path / name, f"name,n\n{name},1\nbroken\n")

@@ -1,5 +1,7 @@
 """Every job that has a SQL definition gives the same rows as DuckDB does with it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -18,11 +20,25 @@ def messy_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, messy_dir, request):
+    """The future result of each selected job. A few run at once, since one leaves cores idle."""
+
+    def result_of(name):
+        return JOBS[name](spark, messy_dir).toArrow()
+
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(result_of, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, messy_dir, name):
+def test_job_matches_its_definition(results, messy_dir, name):
     expected = run_sql(sql_definition(name), messy_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, messy_dir).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize(
