@@ -161,7 +161,10 @@ def smooth_7day(
     series: DataFrame, keys: Sequence[str], date: str, value: str, into: str, days: int = 7
 ) -> DataFrame:
     """Add the trailing mean of a value, over those of the last ``days`` days that have one."""
-    return series.withColumn(into, F.avg(value).over(calendar_days(keys, date, 1 - days, 0)))
+    trailing = calendar_days(keys, date, 1 - days, 0)
+    # Unlike avg, sum adds counts exactly, so a huge typing error cancels against its correction.
+    mean = F.try_divide(F.sum(value).over(trailing), F.count(value).over(trailing))
+    return series.withColumn(into, mean)
 
 
 def as_changes(

@@ -17,12 +17,15 @@ from epimart.storage.scratch import compute_once
 MAX_COLUMNS = 10_000
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read well-formed CSV files that share one header. Without a schema, types are inferred.
 
-    A malformed line or a file with another header is an error; ``load_csv`` is for those.
+    A malformed line or a file with another header is an error; ``load_csv`` is for those. Turn off
+    ``multi_line`` if no quoted field holds a line feed, so that a large file can be split.
     """
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST")
+    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", multiLine=multi_line)
     rows = reader.csv(path, schema, inferSchema=schema is None)
     # Spark's comparison of headers trips over a nameless column, and one file doesn't need it.
     return reader.csv(path, rows.schema, enforceSchema=len(rows.inputFiles()) == 1)

@@ -7,6 +7,8 @@ Folder names carry what a load must know about a file, so reading the stage need
 A source file becomes one gzip file. Since gzip cannot be split, only a very large one is cut
 between lines into several parts, which are written and read by different tasks. Its parts, put end
 to end in the order of ``first_line``, are again one valid gzip file of the whole.
+
+The rare path that is too long for folder names is staged under its digest, and kept in a table.
 """
 
 from dataclasses import dataclass
@@ -14,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epimart.operators.aggregates import sums
+from epimart.operators.recoding import recode_values
 from epimart.operators.series import so_far
 from epimart.schemas import COUNT, TEXT, schema_of
 from epimart.sources.lines import join_by_file
@@ -27,6 +31,8 @@ _LEVELS = ("feed", "folder", "file_date", "first_line", "name")
 _PART_PATH = "".join(f"/{level}=([^/]*)" for level in _LEVELS) + r"/[^/]*\z"
 _PART = schema_of(stored_path=TEXT, gzip_bytes=COUNT, content=TEXT)
 _READ_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true"}
+_MAX_NAME_BYTES = 240
+_DIGEST_FOLDER = "long-path"
 
 
 @dataclass(frozen=True)
@@ -52,22 +58,31 @@ class Stage:
         draft = generation.draft()
         writer = self._cut_into_parts(lines).write.partitionBy(*_LEVELS)
         writer.text(draft.uri, compression="gzip", lineSep="\n")
+        if any((draft / feed / f"folder={_DIGEST_FOLDER}~2F").exists() for feed in draft.names()):
+            paths = lines.select(_staged_path(), "file_path").toDF("old_name", "new_name")
+            shortened = paths.where("old_name <> new_name").distinct()
+            shortened.write.parquet(self._long_paths().uri, mode="append")
         if draft.names():
             generation.publish(draft, f"landing={landings + 1:06d}")
 
     def read(self, pattern: str = LOADABLE_PATHS) -> DataFrame:
         """The numbered lines of the files whose whole source path matches a regular expression."""
-        return _lines_of(self._parts(pattern))
+        return self.with_source_paths(_lines_of(self._parts(pattern)), pattern)
 
-    def stream(
-        self, pattern: str = LOADABLE_PATHS, files_per_batch: int | None = None
-    ) -> DataFrame:
-        """As ``read``, but as a stream that also picks up later landings."""
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The loadable lines of these and later landings. Pass batches to ``with_source_paths``."""
         reader = self.path.spark.readStream.options(**_READ_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         files = reader.format("text").load(self._generation().uri)
-        return _lines_of(_identify(_with_metadata(files), pattern))
+        return _lines_of(_identify(_with_metadata(files), LOADABLE_PATHS))
+
+    def with_source_paths(self, rows: DataFrame, pattern: str = LOADABLE_PATHS) -> DataFrame:
+        """Put long paths back in place of their digests, and keep those that match the pattern."""
+        if not self._long_paths().names():
+            return rows
+        long_paths = self.path.spark.read.parquet(self._long_paths().uri).distinct()
+        return recode_values(rows, "file_path", long_paths).where(_path_matches(pattern))
 
     def manifest(self) -> DataFrame:
         """One row per staged file, measured from what is stored."""
@@ -75,13 +90,12 @@ class Stage:
         line_count = raw_bytes - F.octet_length(F.replace("content", F.lit("\n")))
         return (
             self._parts(ALL_PATHS)
+            .withColumns({"line_count": line_count, "raw_bytes": raw_bytes})
             .groupBy("file_path")
-            .agg(
-                F.sum(line_count).alias("line_count"),
-                F.sum(raw_bytes).alias("raw_bytes"),
-                _path_matches(LOADABLE_PATHS).alias("loadable"),
-                F.sum("gzip_bytes").alias("gzip_bytes"),
-            )
+            .agg(*sums("line_count", "raw_bytes", "gzip_bytes"))
+            .transform(self.with_source_paths, ALL_PATHS)
+            .withColumn("loadable", _path_matches(LOADABLE_PATHS))
+            .select("file_path", "line_count", "raw_bytes", "loadable", "gzip_bytes")
         )
 
     def superseded(self) -> list[SharedPath]:
@@ -93,6 +107,9 @@ class Stage:
             self.reset()
         return self.path / self.path.names()[-1]
 
+    def _long_paths(self) -> SharedPath:
+        return self.path / "_long_paths" / "by_digest"
+
     def _parts(self, pattern: str) -> DataFrame:
         spark, generation = self.path.spark, self._generation()
         if not generation.names():
@@ -104,7 +121,7 @@ class Stage:
         """The source path of each stored part. Unlike the text reader, this one opens no file."""
         reader = self.path.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         files = reader.load(self._generation().uri).select(F.col("path").alias("stored_path"))
-        return _identify(files, ALL_PATHS).select("file_path")
+        return self.with_source_paths(_identify(files, ALL_PATHS).select("file_path"), ALL_PATHS)
 
     def _cut_into_parts(self, lines: DataFrame) -> DataFrame:
         """One row per part, with its folder names and its text. The two limits bound each group."""
@@ -117,6 +134,7 @@ class Stage:
             .withColumn("piece", F.floor(bytes_before / self.bytes_per_part))
             .groupBy(*block, "piece")
             .agg(F.min("line_no").alias("first_line"), in_order.alias("lines"))
+            .withColumn("file_path", _staged_path())
             .select(
                 _encode(F.col("feed")).alias("feed"),
                 _encode(F.regexp_extract("file_path", r"(?s)\A.*/", 0)).alias("folder"),
@@ -143,6 +161,17 @@ def _decode(name: Column) -> Column:
     return F.url_decode(F.translate(name, "~@", "%"))
 
 
+def _staged_path() -> Column:
+    path = F.col("file_path")
+    digest = F.concat(F.lit(f"{_DIGEST_FOLDER}/"), F.sha2(path, 256))
+    needs_digest = (F.length(_encode(path)) > _MAX_NAME_BYTES) | _looks_like_digest()
+    return F.when(needs_digest, digest).otherwise(path)
+
+
+def _looks_like_digest() -> Column:
+    return F.col("file_path").startswith(f"{_DIGEST_FOLDER}/")
+
+
 def _path_matches(pattern: str) -> Column:
     return F.col("file_path").rlike(rf"(?s)\A(?:{pattern})\z")
 
@@ -164,7 +193,7 @@ def _identify(parts: DataFrame, pattern: str) -> DataFrame:
             "file_date": level["file_date"].cast("date"),
             "first_line": level["first_line"].cast("long"),
         }
-    ).where(_path_matches(pattern))
+    ).where(_path_matches(pattern) | _looks_like_digest())
 
 
 def _lines_of(parts: DataFrame) -> DataFrame:

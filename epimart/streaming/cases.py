@@ -58,9 +58,12 @@ def stream_feed(
     def land_new_files() -> None:
         loader.stage.land(landed_lines(spark, data_dir, feed.name))
 
+    def store(batch: DataFrame, number: int) -> None:
+        loader.append(loader.stage.with_source_paths(batch), number)
+
     land_new_files()
-    lines = loader.stage.stream(files_per_batch=pace.files_per_batch)
-    run_stream(lines, loader.append, warehouse, name, pace, every_interval=land_new_files)
+    lines = loader.stage.stream(pace.files_per_batch)
+    run_stream(lines, store, warehouse, name, pace, every_interval=land_new_files)
     return loader.target.read()
 
 

@@ -36,6 +36,11 @@ def test_types_are_inferred_and_doubled_quotes_undone(spark, tmp_path):
     assert rows_of(rows) == [('say "hi", you', 1, day(2))]
 
 
+def test_a_quoted_field_may_hold_a_line_feed(spark, tmp_path):
+    write(tmp_path / "a.csv", '\ufeffname,n\r\n"two\nlines",1\r\n')
+    assert rows_of(csv_scan(spark, str(tmp_path / "a.csv")), "name", "n") == [("two\nlines", 1)]
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
     for name in ("a.csv", "sub/b.csv", "c.csv.gz"):

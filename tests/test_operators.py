@@ -204,6 +204,12 @@ def test_case_spaces_and_unicode_form_make_variants_but_accents_do_not(spark):
     assert rows_of(variants) == sorted((name, composed) for name in names[2:5])
 
 
+def test_a_huge_error_and_its_correction_cancel_in_the_mean(spark):
+    changes = [("a", day(1), 1), ("a", day(2), 2**60), ("a", day(3), 2 - 2**60)]
+    means = smooth_7day(frame(spark, SERIES, changes), ["k"], "date", "total", into="mean")
+    assert rows_of(means, "date", "mean")[-1] == (day(3), 1)
+
+
 def test_a_silent_member_keeps_counting_with_its_last_total(spark):
     reports = [("a", day(1), None), ("a", day(2), 10), ("b", day(2), 1), ("b", day(4), 0)]
     rows = frame(spark, SERIES, reports).withColumn("g", F.lit(1))

@@ -11,6 +11,7 @@ from epimart.schemas import STAGED_LINES
 from epimart.sources.stage import ALL_PATHS, Stage
 from epimart.sql_definitions import sql_definition
 from epimart.storage.paths import SharedPath
+from epimart.streaming.cases import stream_case_files
 from tests.support import (
     add_rows,
     assert_same_rows,
@@ -62,6 +63,22 @@ def test_any_path_survives_the_trip(spark, stage):
     assert len(stored_files(stage)) == len(paths)
 
 
+def test_paths_too_long_for_a_folder_name_are_landed_once_and_streamed(
+    spark, stage, data_dir, output_dir
+):
+    paths = ["f/a.csv", "f/" + "d/" * 200 + "x.csv", "f/" + "長" * 60 + ".csv", "f/" + "n" * 400]
+    lines = frame(spark, STAGED_LINES, [row for path in paths for row in file_lines(path, ["a"])])
+    for _ in range(2):
+        stage.land(lines)
+    assert len(stored_files(stage)) == len(paths)
+    assert rows_of(stage.read(), "file_path") == [(path,) for path in paths[:3]]
+    assert (paths[3], False) in rows_of(stage.manifest(), "file_path", "loadable")
+    for path in paths[2:]:
+        add_rows(data_dir, "staged_lines", file_lines(f"global_cases/{path}", ["header", "A"]))
+    loaded = stream_case_files(spark, data_dir, output_dir)
+    assert rows_of(loaded, "file_path") == [(f"global_cases/{paths[2]}",)]
+
+
 def test_a_large_file_is_cut_into_bounded_parts_that_join_up_again(spark, stage):
     stage = Stage(stage.path, lines_per_part=40, bytes_per_part=300)
     texts = [f"{number}," + "x" * (number % 17) for number in range(150)]
