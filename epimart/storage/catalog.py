@@ -22,7 +22,9 @@ def parquet_query(schema: StructType, root: SharedPath, folders: Collection[str]
     select = f"SELECT {', '.join(columns)} FROM parquet."
     if not folders:
         return select + quoted(root.uri)
-    chosen = root / ("{" + ",".join(folders) + "}")
+    # Spark logs a harmless stack trace for every glob, so a single folder is named as it is.
+    names = ",".join(folders)
+    chosen = root / (names if len(folders) == 1 else "{" + names + "}")
     return f"{select}{quoted(chosen.uri)} WITH (basePath = {_text(root.uri)})"
 
 

@@ -15,6 +15,7 @@ from epimart.plans.doses.courses import course_doses, longest_course
 from epimart.schemas import COUNT, DATE, SMALL_COUNT, TEXT, TIME, schema_of
 from epimart.sinks.tables import append_by_name
 from epimart.sources.inputs import stream_table
+from epimart.storage.scratch import compute_once
 from epimart.storage.warehouse import Warehouse
 from epimart.streaming.keyed_table import KeyedTable
 from epimart.streaming.runner import CATCH_UP, Pace, run_stateful_stream
@@ -71,7 +72,7 @@ def stream_course_completions(
 
     def store(doses: DataFrame, number: int) -> None:
         append_by_name(doses, dose_log, number)
-        persons = doses.select("person_id").distinct()
+        persons = compute_once(doses.select("person_id").distinct())
         logged = dose_log.read()
         histories = join_spread(logged, persons, ["person_id"], "left_semi")
         completions.upsert(persons, completed_courses(histories, longest_course(logged)), number)
