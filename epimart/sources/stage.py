@@ -58,11 +58,8 @@ class Stage:
         draft = generation.draft()
         writer = self._cut_into_parts(lines).write.partitionBy(*_LEVELS)
         writer.text(draft.uri, compression="gzip", lineSep="\n")
-        if any((draft / feed / f"folder={_DIGEST_FOLDER}~2F").exists() for feed in draft.names()):
-            paths = lines.select(_staged_path(), "file_path").toDF("old_name", "new_name")
-            shortened = paths.where("old_name <> new_name").distinct()
-            shortened.write.parquet(self._long_paths().uri, mode="append")
         if draft.names():
+            self._keep_long_paths(lines, draft)
             generation.publish(draft, f"landing={landings + 1:06d}")
 
     def read(self, pattern: str = LOADABLE_PATHS) -> DataFrame:
@@ -110,6 +107,14 @@ class Stage:
     def _long_paths(self) -> SharedPath:
         return self.path / "_long_paths" / "by_digest"
 
+    def _keep_long_paths(self, lines: DataFrame, landing: SharedPath) -> None:
+        """If a landing has files under digests, note which paths those stand for."""
+        folders = (landing / feed / f"folder={_DIGEST_FOLDER}~2F" for feed in landing.names())
+        if any(folder.exists() for folder in folders):
+            paths = lines.select(_staged_path(), "file_path").toDF("old_name", "new_name")
+            shortened = paths.where("old_name <> new_name").distinct()
+            shortened.write.parquet(self._long_paths().uri, mode="append")
+
     def _parts(self, pattern: str) -> DataFrame:
         spark, generation = self.path.spark, self._generation()
         if not generation.names():
