@@ -3,6 +3,8 @@
 ``bounds`` always holds the position at which each list starts, and then the end of the last.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -56,6 +58,15 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def distinct_per_list(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of each list, and their bounds."""
+    values = values.copy()
+    for start, end in pairwise(bounds.tolist()):
+        values[start:end].sort()
+    firsts = run_starts(values, owners(bounds))
+    return values[firsts], np.searchsorted(firsts, bounds)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, and their bounds."""
     values = values.cast(pa.large_binary())

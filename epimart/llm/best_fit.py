@@ -61,7 +61,7 @@ def plan_best_fit(counts: Mapping[int, int], capacity: int) -> Iterator[Step]:
 def follow_plan(
     items: DataFrame, size: str, order: Sequence[str], steps: Sequence[Step]
 ) -> DataFrame:
-    """Each stored row as ``item``, with its ``bin`` and ``offset`` there, by its rank in its size."""
+    """Each stored row as ``item``, with the ``bin`` and ``offset`` of its rank in its size."""
     plan = pa.Table.from_pylist(
         [step._asdict() for step in steps], pa.schema(dict.fromkeys(Step._fields, pa.int64()))
     )

@@ -7,11 +7,17 @@ runs can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.llm.decontamination import find_leaks
+from epimart.llm.language_id import identify_languages, train_language_model
+from epimart.llm.near_duplicates import Similarity, group_near_duplicates
 from epimart.llm.packing import cut_pieces, place_pieces
 from epimart.llm.quality_rules import judge_repetition
+from epimart.llm.repeated_spans import remove_repeated_spans
 from epimart.llm.secret_scan import LITERAL, PATTERNS, find_secrets
 from epimart.llm.sharding import assign_shards
+from epimart.llm.site_quality import score_with_sites
 from epimart.llm.tables import read_corpus_table, text_digest
+from epimart.llm.text_classifier import train_classifier
 from epimart.llm.token_files import read_documents, write_token_files
 from epimart.llm.tokenizing import tokenizer_path
 from epimart.storage.scratch import scratch_folder
@@ -43,6 +49,18 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each document whether it holds benchmark items, which ones, and how much of one."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+    )
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -52,6 +70,12 @@ def packed_pieces(
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:
+    """Give each document the least id among those that it is linked with by 80% of its shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, Similarity(shingle_words))
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list each document's secrets, with a digest of those that the patterns find."""
 
@@ -84,6 +108,39 @@ def stored_tokens(
     return read_documents(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for quality and toxicity, and keep those that are good and not toxic.
+
+    These documents have no URL. Their source stands for the host and its language sections for the
+    paths.
+    """
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    classifiers = {name: train_classifier(docs, labels, name) for name in ("quality", "toxic")}
+    return score_with_sites(docs, classifiers, F.col("source"), F.col("lang")).select(
+        "doc_id",
+        F.expr("quality.score >= 0.5 AND toxic.score <= 0.5").alias("kept"),
+        F.col("quality.score").alias("quality_score"),
+        F.col("toxic.score").alias("toxic_score"),
+        "host",
+        "path",
+        "quality.evidence",
+        "quality.host_rate",
+        "quality.path_rate",
+    )
+
+
+def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
+    sizes = F.transform("removed", lambda span: span.end - span.start)
+    return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition counts and verdict; ``base_failed`` covers the two word rules."""
     judged = judge_repetition(read_corpus_table(spark, data_dir, "documents"))
@@ -93,3 +150,16 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, base_failed.alias("base_failed"), "kept", *rest).withColumn(
         "failed_rules", F.array_join("failed_rules", ",")
     )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language, having learned from all but a held-out quarter of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    return identify_languages(docs, train_language_model(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("lang").alias("lang_pred"),
+        "score",
+        F.size("segments").alias("n_segments"),
+    )

@@ -66,17 +66,12 @@ def rank_within(rows: DataFrame, key: str, order: Sequence[str], name: str) -> D
     if they are all equal, and each task's numbers are shifted by the counts of the tasks before it.
     """
     sorting = [F.col("row")[column].asc_nulls_last() for column in (key, *order)]
+    stretch = F.struct(F.col("row")[key].alias("key"), F.spark_partition_id().alias("task"))
     in_order = store(
         rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie"))
         .repartitionByRange(*sorting, "tie")
         .sortWithinPartitions(*sorting)
-        .select(
-            "row",
-            F.struct(F.col("row")[key].alias("key"), F.spark_partition_id().alias("task")).alias(
-                "stretch"
-            ),
-            F.monotonically_increasing_id().alias("place"),
-        )
+        .select("row", stretch.alias("stretch"), F.monotonically_increasing_id().alias("place"))
     )
     so_far = F.sum("count").over(Window.partitionBy("stretch.key").orderBy("stretch.task"))
     shifts = (

@@ -27,7 +27,7 @@ PIECES_PER_CALL = 4096
 # The first UTF-8 bytes of all control and white space characters.
 _MAY_START_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # A tokenizer that encodes this text differently in pieces is given whole texts.
-_PROBE = "It's one of the  tests,\nisn't it?\n\n No.. \tÉté e\u0301 1234 5.\r\n\"A, b\";\n  c:\u00a0 d.e "
+_PROBE = "It's a  test,\nisn't it?\n\n No.. \tÉté e\u0301 1234 5.\r\n\"A, b\";\n  c:\u00a0 d.e "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
