@@ -81,6 +81,8 @@ class TextEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_texts and len(data):
             is_cut[:-2] = is_any_of(data[:-1], " \n") & self._starts_word[data[1:]]
+            # White space at the end of a text does not lead the first word of the next.
+            is_cut[text_bounds - 1] = False
             is_cut[1:-1] |= is_between(data[:-1], "a", "z") & is_any_of(data[1:], ".,;:!?")
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
