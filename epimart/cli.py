@@ -129,6 +129,6 @@ def _sql(spark: SparkSession, request: argparse.Namespace) -> None:
 def _superseded(spark: SparkSession, request: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, request.output)
     stages = [Stage(warehouse.stages / name) for name in warehouse.stages.names()]
-    for owner in [*warehouse.tables(), *stages]:
-        for folder in owner.superseded():
-            print(folder)
+    folders = [folder for owner in [*warehouse.tables(), *stages] for folder in owner.superseded()]
+    for folder in [*folders, *warehouse.superseded_exports()]:
+        print(folder)

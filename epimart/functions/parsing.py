@@ -19,6 +19,7 @@ ISO_DATE = "yyyy-MM-dd"
 # Counts that have passed through a floating-point column are written as "6.0".
 WHOLE_NUMBER = r"\A-?[0-9]+(\.0)?\z"
 PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+GROUPED_NUMBER = r"\A-?[0-9]{1,3}(,[0-9]{3})++(\.0)?\z"
 
 # The symbols of a date or time format, each with the part it stands for and its digits.
 _FORMAT_SYMBOLS = {
@@ -41,6 +42,11 @@ def parse_count(text: Column, kind: DataType = COUNT) -> Column:
     return F.when(text.rlike(WHOLE_NUMBER), digits.try_cast(kind.simpleString()))
 
 
+def without_grouping(text: Column) -> Column:
+    """``1,204`` becomes ``1204``. Text that is not a count with well-placed commas stays."""
+    return F.when(text.rlike(GROUPED_NUMBER), F.replace(text, F.lit(","))).otherwise(text)
+
+
 def parse_decimal(text: Column) -> Column:
     """A plain decimal number, without exponent or thousands separators."""
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))

@@ -1,14 +1,14 @@
 """Chains, hierarchies and connected areas of any depth.
 
 Each loop takes a number of steps that is logarithmic in the depth, keeps about one row per node
-or edge, and writes that state to the shared folder after every step. No list of all the pairs of
-connected nodes is ever built.
+or edge, and writes that state to the shared folder after every step, in place of the one before. No
+list of all the pairs of connected nodes is ever built.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.storage.scratch import cut_lineage
+from epimart.storage.scratch import successive_copies
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     hop = links.select("node", "target", F.lit(1).cast("long").alias("hops"))
     paths = hop.withColumn("is_open", F.lit(True))
-    open_before = None
+    open_before, next_state = None, successive_copies(links.sparkSession)
     while True:
         ahead = paths.select(
             F.col("node").alias("target"), F.struct("target", "hops", "is_open").alias("ahead")
@@ -30,7 +30,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
             F.coalesce("ahead.is_open", F.lit(False)).alias("is_open"),
         )
-        paths = cut_lineage(extended)
+        paths = next_state(extended)
         still_open = paths.where("is_open").count()
         # Every step closes a node of each chain that has an end, so what stays open is circular.
         if still_open in (0, open_before):
@@ -55,12 +55,13 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("members"),
         F.col("weight").alias("total"),
     )
-    state = cut_lineage(start)
+    next_state = successive_copies(nodes.sparkSession)
+    state = next_state(start)
     reach, climbing, climbing_before = 1, _count_climbing(state), None
     # Only nodes that lead into a cycle never stop climbing. They are done once they have passed
     # as many nodes as there are of them.
     while climbing and (climbing != climbing_before or reach < climbing):
-        state = cut_lineage(_double_reach(state))
+        state = next_state(_double_reach(state))
         reach, climbing, climbing_before = reach * 2, _count_climbing(state), climbing
     if climbing:
         state = _settle_cycles(state)
@@ -119,8 +120,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
+    next_state = successive_copies(edges.sparkSession)
     while True:
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = next_state(_small_star(_large_star(links)))
         if links.where("moved").isEmpty():
             break
     ends = F.explode(F.array("high", "low"))

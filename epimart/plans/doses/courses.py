@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.operators.columns import where_present
+from epimart.operators.joins import join_spread
 from epimart.operators.ordering import first_rows
+from epimart.operators.series import so_far
+from epimart.storage.scratch import compute_once
 
 DOSE_ORDER = ("given_at", "dose_id")
 USUAL_LONGEST_COURSE = 10
@@ -46,13 +49,20 @@ def course_doses(doses: DataFrame, longest: int) -> DataFrame:
     """
     in_order = Window.partitionBy("person_id").orderBy(*DOSE_ORDER)
     number = F.col("dose_no")
-    return (
-        leading_doses(doses, longest)
+    usual = (
+        leading_doses(doses, min(longest, USUAL_LONGEST_COURSE))
         .withColumn("first", F.first(F.struct(*doses.columns)).over(in_order))
         .withColumn("starts", number == 1)
         .withColumn("completes", number.eqNullSafe(F.col("first.doses_required")))
         .where(F.col("starts") | F.col("completes"))
+        .drop("dose_no")
     )
+    if longest <= USUAL_LONGEST_COURSE:
+        return usual
+    is_long = F.col("starts") & (F.col("doses_required") > USUAL_LONGEST_COURSE)
+    firsts = compute_once(usual.where(is_long).select("person_id", "first"))
+    marks = {"starts": F.lit(False), "completes": F.lit(True)}
+    return usual.unionByName(_last_of_long_courses(doses, firsts).withColumns(marks))
 
 
 def longest_course(records: DataFrame) -> int:
@@ -64,3 +74,26 @@ def longest_course(records: DataFrame) -> int:
         complete = persons.where(F.col("dose_count") >= F.col("doses_required"))
         longest = complete.agg(F.max("doses_required")).first()[0] or 1
     return max(longest, 1)
+
+
+def _last_of_long_courses(doses: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The completing dose of each person in ``firsts``, found by counting and without sorting.
+
+    Counts per day say on which day it lies, counts within that day at what time, and counts within
+    that time at what id. Only these counts are put in order.
+    """
+    person = ["person_id"]
+    rows = join_spread(doses, firsts, person, "inner")
+    rows = rows.withColumn("wanted", F.col("first.doses_required"))
+    for step in ("to_date(given_at)", "given_at", "shiftright(dose_id, 16)", "dose_id"):
+        rows = rows.withColumn("step", F.expr(step))
+        before = F.sum("count").over(so_far(person, "step")) - F.col("count")
+        holding = compute_once(
+            rows.groupBy(*person, "wanted", "step")
+            .count()
+            .withColumn("wanted", F.col("wanted") - before)
+            .where("wanted BETWEEN 1 AND count")
+            .drop("count")
+        )
+        rows = compute_once(join_spread(rows.drop("wanted"), holding, [*person, "step"], "inner"))
+    return rows.drop("step", "wanted")

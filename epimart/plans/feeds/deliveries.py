@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from epimart.functions.fields import line_content
 from epimart.operators.joins import join_null_safe
 from epimart.operators.series import complete_calendar
+from epimart.sources.feeds import ALL_FEEDS
 from epimart.sources.inputs import loadable_lines
+from epimart.sources.lines import LOADED, classify_lines
 
 
 def feed_deliveries(spark: SparkSession, data_dir: str, due_days: int = 1) -> DataFrame:
@@ -37,13 +39,14 @@ def feed_deliveries(spark: SparkSession, data_dir: str, due_days: int = 1) -> Da
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that repeat lines of an earlier file of their feed, wholly or in part.
 
-    Loads know a file by its path, so each such line is loaded twice. A line is traced only to the
-    file that delivered it first, and only its digest is shuffled.
+    Loads know a file by its path, so each such line is loaded twice. Lines that they reject, such
+    as a header repeated within a file, don't count. A line is traced only to the file that
+    delivered it first, and only its digest is shuffled.
     """
     text, line = line_content(F.col("line_text")), ["feed", "digest"]
     deliveries = (
-        loadable_lines(spark, data_dir)
-        .where((F.col("line_no") != 1) & (text != ""))
+        classify_lines(loadable_lines(spark, data_dir), ALL_FEEDS)
+        .where(F.col("verdict") == LOADED)
         .groupBy("feed", F.unhex(F.md5(text)).alias("digest"), "file_path")
         .agg(F.min("landed_at").alias("landed_at"))
     )

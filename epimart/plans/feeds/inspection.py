@@ -20,7 +20,7 @@ from epimart.sources.lines import (
     rejected_lines,
     without_accepted_text,
 )
-from epimart.sources.stage import Stage
+from epimart.sources.stage import WholeFileStage
 from epimart.storage.warehouse import Warehouse
 
 # A type is inferred if at least this many of every hundred values fit it.
@@ -30,12 +30,12 @@ FITTING_PERCENT = 95
 def stage_gzip_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reset: bool = False
 ) -> DataFrame:
-    """Land every raw file gzipped, under its feed, and return the manifest of the stage.
+    """Land every raw file as one gzip file, under its feed, and return the stage's manifest.
 
     A file that is staged already is not landed again, unless ``reset`` starts the stage afresh.
     """
     warehouse = Warehouse(spark, output_dir)
-    stage = Stage(warehouse.stages / "raw_files")
+    stage = WholeFileStage(warehouse.stages / "raw_files")
     if reset:
         stage.reset()
     stage.land(landed_lines(spark, data_dir))

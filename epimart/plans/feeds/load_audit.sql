@@ -1,20 +1,8 @@
-WITH lines AS (
-    SELECT line FROM ($global_case_lines)
-    UNION ALL SELECT line FROM ($india_case_lines)
-    UNION ALL SELECT line FROM ($us_case_lines)
-    UNION ALL SELECT line FROM ($india_vaccination_lines)
-    UNION ALL SELECT line FROM ($global_vaccination_lines)
-    UNION ALL SELECT line FROM ($us_vaccination_lines)
-    UNION ALL SELECT line FROM ($country_file_lines)
-    UNION ALL SELECT line FROM ($age_group_lines)
-    UNION ALL SELECT line FROM ($manufacturer_lines)
-    UNION ALL SELECT line FROM ($location_lines)
-)
 SELECT line.file_path AS file_path, line.feed AS feed,
     count(*) FILTER (line.verdict <> 'skipped') AS lines_read,
     count(*) FILTER (line.verdict = 'loaded') AS lines_loaded,
     count(*) FILTER (line.verdict = 'bad_quote') AS bad_quote,
     count(*) FILTER (line.verdict = 'bad_field_count') AS bad_field_count,
     count(*) FILTER (line.verdict = 'bad_value') AS bad_value
-FROM lines
+FROM ($line_verdicts)
 GROUP BY ALL

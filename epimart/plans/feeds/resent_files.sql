@@ -2,7 +2,8 @@ WITH lines AS (
     SELECT feed, file_path, regexp_replace(line_text, '\r\z', '') AS text,
         min(landed_at) AS landed_at
     FROM staged_lines
-    WHERE ends_with(file_path, '.csv') AND line_no <> 1 AND text <> ''
+    SEMI JOIN (SELECT unnest(line) FROM ($line_verdicts) WHERE line.verdict = 'loaded')
+        USING (file_path, line_no)
     GROUP BY ALL
 ), traced AS (
     SELECT *,

@@ -7,9 +7,10 @@ from epimart.operators.columns import union_labelled
 from epimart.plans.listings.reports import country_case_reports
 from epimart.schemas import US_VACCINATIONS
 from epimart.sinks.exports import csv_export, split_export
-from epimart.sinks.tables import append_by_name, ensure_table, replace_table_as, truncate_reload
+from epimart.sinks.loader import FeedLoader
+from epimart.sinks.tables import ensure_table, replace_table_as, truncate_reload
 from epimart.sources import feeds
-from epimart.sources.inputs import landed_lines, read_feed, read_table, table_scan
+from epimart.sources.inputs import landed_lines, read_table, table_scan
 from epimart.sources.stage import Stage
 from epimart.storage.warehouse import Warehouse
 
@@ -47,15 +48,12 @@ def us_history_with_staged_reports(
 ) -> DataFrame:
     """Append the staged US vaccination reports to a copy of the history.
 
-    The history is copied once. Each run replaces the staged rows that the run before appended.
+    The history is copied once, each file is appended once, and rejected lines are quarantined.
     """
-    table = Warehouse(spark, output_dir).curated("us_vaccinations_to_date")
-    if not table.newest():
-        replace_table_as(read_table(spark, data_dir, "us_vaccinations"), table)
-    staged = read_feed(spark, data_dir, feeds.US_VACCINATIONS)
-    shared_columns = [name for name in staged.columns if name in US_VACCINATIONS.names]
-    append_by_name(staged.select(*shared_columns), table, batch=1)
-    return table.read()
+    warehouse, name = Warehouse(spark, output_dir), "us_vaccinations_to_date"
+    if not warehouse.loaded(name).newest():
+        replace_table_as(read_table(spark, data_dir, "us_vaccinations"), warehouse.loaded(name))
+    return FeedLoader(warehouse, feeds.US_VACCINATIONS, name, US_VACCINATIONS).append_from(data_dir)
 
 
 def export_case_reports(

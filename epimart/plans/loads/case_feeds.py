@@ -1,6 +1,8 @@
 """Loads of the daily case reports."""
 
 import datetime
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from epimart.sinks.loader import FeedLoader
 from epimart.sinks.tables import replace_table_as
 from epimart.sources import feeds
 from epimart.sources.inputs import landed_lines, loadable_lines, read_table
-from epimart.sources.lines import join_by_file
+from epimart.sources.lines import LOADED, join_by_file
 from epimart.storage.warehouse import Warehouse
 
 GLOBAL_CASES_TABLE = "global_cases"
@@ -36,6 +38,35 @@ def reload_global_cases(
     return loader.reload(landed_lines(spark, data_dir, feed.name), staged=True)
 
 
+def replay_quarantined_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    null_words: Sequence[str] = ("unknown", "pending", "-"),
+    grouped_digits: bool = True,
+    reload: bool = True,
+) -> DataFrame:
+    """Win back rejected global daily reports by reading the quarantine with a wider format.
+
+    ``null_words`` stand for a missing time or number, and ``grouped_digits`` allows counts such as
+    ``1,204``. Recovered lines move to the table of ``reload_global_cases``, which runs first unless
+    ``reload`` is off. Returns every line that was in the quarantine, with its ``outcome``.
+    """
+    warehouse, feed = Warehouse(spark, output_dir), feeds.GLOBAL_CASES
+    if reload:
+        reload_global_cases(spark, data_dir, warehouse.root.uri)
+    wider = replace(feed.csv_format, null_words=tuple(null_words), grouped_digits=grouped_digits)
+    loader = FeedLoader(warehouse, feed, GLOBAL_REPORTS_TABLE, GLOBAL_CASES)
+    is_recovered = F.col("verdict") == LOADED
+    return loader.replay(replace(feed, csv_format=wider)).select(
+        "file_path",
+        "line_no",
+        F.when(is_recovered, "recovered").otherwise(F.col("verdict")).alias("outcome"),
+        F.col("file_date").alias("report_date"),
+        *(F.when(is_recovered, F.col(name)).alias(name) for name in feed.schema.names),
+    )
+
+
 def append_global_cases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -49,7 +80,7 @@ def append_global_cases(
     if not target.newest():
         replace_table_as(read_table(spark, data_dir, "global_cases"), target)
     loader = FeedLoader(warehouse, feed, GLOBAL_CASES_TABLE, GLOBAL_CASES)
-    return loader.append_new_files(loadable_lines(spark, data_dir, feed.name), staged=True)
+    return loader.append_from(data_dir, staged=True)
 
 
 def reload_india_cases(
@@ -83,9 +114,9 @@ def append_us_cases(
     feed = feeds.US_CASES
     schema = schema_of(schema_of(file_path=TEXT, load_run=SMALL_COUNT), feed.schema)
     loader = FeedLoader(Warehouse(spark, output_dir), feed, "us_cases", schema)
-    lines = loadable_lines(spark, data_dir, feed.name)
-    loader.append_new_files(_files_landed_before(lines, backfill_cutoff), staged=True)
-    return loader.append_new_files(lines, staged=True)
+    backfill = _files_landed_before(loader.new_lines(data_dir), backfill_cutoff)
+    loader.append_new_files(backfill, staged=True)
+    return loader.append_from(data_dir, staged=True)
 
 
 def load_daily_reports(

@@ -45,7 +45,7 @@ def load_locations(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse, feed = Warehouse(spark, output_dir), feeds.LOCATIONS
     cleaned = warehouse.export("cleaned_locations", GZIPPED_CSV)
     loader = FeedLoader(warehouse, feed, feed.name, copy_to=cleaned)
-    return loader.append_new_files(loadable_lines(spark, data_dir, feed.name))
+    return loader.append_from(data_dir)
 
 
 def load_vaccination_feeds(
@@ -75,7 +75,7 @@ def consolidate_country_files(
     if any(map(warehouse.root.is_inside, input_folders(spark, data_dir))):
         raise ValueError(f"the output {warehouse.root} lies inside the input folder {data_dir}")
     loader = FeedLoader(warehouse, feed, "countries", copy_to=warehouse.export("countries"))
-    return loader.append_new_files(loadable_lines(spark, data_dir, feed.name))
+    return loader.append_from(data_dir)
 
 
 def reload_country_vaccinations(
@@ -98,4 +98,4 @@ def _append_through_stage(
     spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed
 ) -> DataFrame:
     loader = FeedLoader(Warehouse(spark, output_dir), feed, feed.name)
-    return loader.append_new_files(loadable_lines(spark, data_dir, feed.name), staged=True)
+    return loader.append_from(data_dir, staged=True)

@@ -1,19 +1,21 @@
 """Checks of single reports against the rules of their feeds."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.operators.aggregates import maxima
-from epimart.operators.columns import union_by_name, where_present
+from epimart.operators.columns import where_present
 from epimart.operators.joins import join_spread
 from epimart.operators.series import change_since_previous
 from epimart.plans.shared import with_location_facts
 from epimart.schemas import CASE_COUNTS, LOCATION, PLACE, VACCINATION_COUNTS
-from epimart.sinks.tables import RowCountError, replace_table_as
+from epimart.sinks.tables import RowCountError, replace_table_as, written_by_outcome
 from epimart.sources.inputs import read_table
 from epimart.storage.scratch import compute_once
 from epimart.storage.warehouse import Warehouse
 
+_ISSUE = (*PLACE, "last_update")
+
 # Each rule for case reports, with the condition that breaks it. A null condition breaks nothing.
 CASE_RULES = {
     "missing_field": "country_region IS NULL OR last_update IS NULL OR confirmed IS NULL",
@@ -30,26 +32,33 @@ def validate_case_reports(
 ) -> DataFrame:
     """Split the case reports into valid and quarantined ones, and score each country on each rule.
 
-    A quarantined row is stored once, with all the rules that it breaks.
+    A quarantined row is stored once, with all the rules that it breaks. One scan finds the
+    conflicts and counts the input, and a second marks the rows and writes both tables.
     """
     warehouse = Warehouse(spark, output_dir)
     reports = read_table(spark, data_dir, "global_cases")
-    marked = _with_contested_times(reports)
-    fails = F.expr(" OR ".join(f"({condition}) IS TRUE" for condition in CASE_RULES.values()))
+    issues = compute_once(_count_by_contested_issue(reports))
+    contested = issues.where("issue IS NOT NULL").selectExpr("issue.*", "true AS is_contested")
     broken = F.array(*(F.when(F.expr(condition), name) for name, condition in CASE_RULES.items()))
-    failing = replace_table_as(
-        marked.where(fails).select(*reports.columns, F.array_compact(broken).alias("broken_rules")),
-        warehouse.quarantine("case_reports"),
+    marked = (
+        join_spread(reports, contested, _ISSUE, "left", null_safe=True)
+        .select(*reports.columns, F.array_compact(broken).alias("broken_rules"))
+        .withColumn("outcome", F.expr("if(size(broken_rules) = 0, 'passed', 'failed')"))
     )
-
-    def check_total(written: DataFrame) -> None:
-        expected, found = reports.count(), union_by_name([written, failing]).count()
+    tables = {
+        "failed": (warehouse.quarantine("case_reports"), marked.drop("outcome").schema),
+        "passed": (warehouse.curated("valid_case_reports"), reports.schema),
+    }
+    with written_by_outcome(marked, warehouse.root) as written:
+        scores = compute_once(_count_failures(written.rows))
+        expected, found = (rows.agg(F.sum("rows_checked")).first()[0] for rows in (issues, scores))
         if found != expected:
             raise RowCountError(f"{found} of {expected} reports are accounted for")
-
-    valid = marked.where(~fails).select(*reports.columns)
-    passing = replace_table_as(valid, warehouse.curated("valid_case_reports"), check=check_total)
-    return _scorecard(union_by_name([passing, failing]))
+        for outcome, (table, schema) in tables.items():
+            table.commit(table.newest(), schema, {outcome: table.adopt(written.folder(outcome))})
+    return scores.unpivot(
+        ["country_region", "rows_checked"], list(CASE_RULES), "rule_name", "rows_failed"
+    ).select("country_region", "rule_name", "rows_checked", "rows_failed")
 
 
 def validate_vaccination_reports(
@@ -80,25 +89,17 @@ def validate_vaccination_reports(
     return replace_table_as(findings, Warehouse(spark, output_dir).audit("vaccination_findings"))
 
 
-def _with_contested_times(reports: DataFrame) -> DataFrame:
-    """Add ``is_contested``, true where a place has issued different counts at the same time."""
-    issue = [*PLACE, "last_update"]
-    contested = (
-        where_present(reports, "last_update", "confirmed")
-        .groupBy(*issue)
-        .agg((F.min("confirmed") < F.max("confirmed")).alias("is_contested"))
-        .where("is_contested")
+def _count_by_contested_issue(reports: DataFrame) -> DataFrame:
+    """The rows of each place and time with different counts, and of all others under null."""
+    is_contested = F.col("last_update").isNotNull() & (F.min("confirmed") < F.max("confirmed"))
+    return (
+        reports.groupBy(*_ISSUE)
+        .agg(F.when(is_contested, F.struct(*_ISSUE)).alias("issue"), F.count("*").alias("rows"))
+        .groupBy("issue")
+        .agg(F.sum("rows").alias("rows_checked"))
     )
-    return join_spread(reports, compute_once(contested), issue, "left", null_safe=True)
-
 
-def _scorecard(checked: DataFrame) -> DataFrame:
-    def failures(rule: str) -> Column:
-        return F.count_if(F.array_contains("broken_rules", rule)).alias(rule)
 
-    return (
-        checked.groupBy("country_region")
-        .agg(F.count("*").alias("rows_checked"), *map(failures, CASE_RULES))
-        .unpivot(["country_region", "rows_checked"], list(CASE_RULES), "rule_name", "rows_failed")
-        .select("country_region", "rule_name", "rows_checked", "rows_failed")
-    )
+def _count_failures(marked: DataFrame) -> DataFrame:
+    failures = (F.count_if(F.array_contains("broken_rules", r)).alias(r) for r in CASE_RULES)
+    return marked.groupBy("country_region").agg(F.count("*").alias("rows_checked"), *failures)

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+FILE_SPLITS = "spark.sql.files.minPartitionNum"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,4 +32,9 @@ def build_session(
     builder = SparkSession.builder.appName("epimart").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    # Raw lines are numbered in two scans, which must cut files alike. By default the cuts depend on
+    # how many executors are alive.
+    if not spark.conf.get(FILE_SPLITS, None):
+        spark.conf.set(FILE_SPLITS, str(spark.sparkContext.defaultParallelism))
+    return spark

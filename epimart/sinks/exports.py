@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from epimart.concurrency import side_by_side
 from epimart.operators.columns import slice_by_key
 from epimart.operators.ordering import sort_by_key
-from epimart.sinks.tables import replace_table_as
 from epimart.storage.formats import JSON_LINES
 from epimart.storage.warehouse import Warehouse
 
@@ -19,12 +18,12 @@ def csv_export(
 ) -> DataFrame:
     """Replace a CSV export. With ``order_by``, rows ascend across its files taken in name order."""
     ordered = sort_by_key(rows, *order_by) if order_by else rows
-    return replace_table_as(ordered, warehouse.export(name))
+    return warehouse.export(name).replace(ordered)
 
 
 def json_export(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Replace an export that has one JSON document per line."""
-    return replace_table_as(rows, warehouse.export(name, JSON_LINES))
+    return warehouse.export(name, JSON_LINES).replace(rows)
 
 
 def split_export(

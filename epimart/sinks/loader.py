@@ -7,33 +7,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epimart.sinks.tables import append_by_name, ensure_table, keep_labels, truncate_reload
+from epimart.functions.names import cast_to, quoted
+from epimart.operators.aggregates import sums
+from epimart.schemas import COUNT, DATE, TEXT, schema_of
+from epimart.sinks.tables import ensure_table, keep_labels, written_by_outcome
 from epimart.sources.feeds import Feed
-from epimart.sources.lines import (
-    accepted_rows,
-    audit_by_file,
-    join_by_file,
-    parse_lines,
-    rejected_lines,
-    without_accepted_text,
-)
+from epimart.sources.inputs import loadable_lines
+from epimart.sources.lines import LOADED, SKIPPED, audit_by_file, join_by_file, parse_lines
 from epimart.sources.stage import Stage
+from epimart.storage.export import Export
 from epimart.storage.table import Table
 from epimart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+REJECTED = "rejected"
+REJECTED_LINES = schema_of(
+    feed=TEXT, file_path=TEXT, file_date=DATE, line_no=COUNT, line_text=TEXT, reason=TEXT
+)
+# The kinds of run. A replay's quarantine and audit stand for those of all the runs before it.
+_RELOAD, _APPEND, _REPLAY = "reload", "batch", "replay"
+
 
 class FeedLoader:
     """Fills the loaded table ``name``, next to a quarantine and an audit table of the same name.
 
     The target is created if it is absent, and else must have the expected schema: the feed's,
-    unless ``schema`` is given, which may add ``file_path``, ``report_date`` and ``load_run``. With
-    ``copy_to``, accepted rows also go to that export.
+    unless ``schema`` is given, which may leave columns out or add ``file_path``, ``report_date``
+    and ``load_run``. With ``copy_to``, appended rows also go to that export.
 
-    Runs are numbered. A run counts only once the target, which is written last, has it; until then
-    the next run takes the same number and replaces what it left. The audit of the runs that count
-    is the record of which files are loaded, so a stop at any point loses and doubles nothing.
+    Lines are parsed once and written once, sorted by their outcome into folders that the target and
+    the quarantine then take over. The audit is counted from those files.
+
+    Runs are numbered. A run counts only once the target, which is committed last, has it; until
+    then the next run takes the same number and replaces what it left. The audit of the runs that
+    count is the record of which files are loaded, so a stop at any point loses and doubles nothing.
     """
 
     def __init__(
@@ -42,7 +50,7 @@ class FeedLoader:
         feed: Feed,
         name: str,
         schema: StructType | None = None,
-        copy_to: Table | None = None,
+        copy_to: Export | None = None,
     ):
         self.feed = feed
         self.schema = schema or feed.schema
@@ -58,52 +66,118 @@ class FeedLoader:
 
         With ``staged``, the stage is reset, and the files are landed in it and read from there.
         """
-        self._store(self._restaged(lines) if staged else lines, self._next_run(), truncate_reload)
+        self._store(self._parse(lines, staged), _RELOAD, self._next_run())
         return self.target.read()
 
-    def append_new_files(self, lines: DataFrame, staged: bool = False) -> DataFrame:
-        """Append the files, known by their paths, that no run has loaded. Returns the target."""
+    def loaded_files(self) -> DataFrame | None:
+        """The ``file_path`` of every loaded file, or None before the first run."""
         version = self.target.current()
-        if version.last_batch is not None:
-            loaded = self.audit.read(labels=version.folders).select("file_path")
+        if version.last_batch is None:
+            return None
+        return self.audit.read(labels=version.folders).select("file_path")
+
+    def new_lines(self, data_dir: str) -> DataFrame:
+        """The lines of the feed's files in an input folder, without opening the loaded ones."""
+        return loadable_lines(self.target.path.spark, data_dir, self.feed.name, self.loaded_files())
+
+    def append_from(self, data_dir: str, staged: bool = False) -> DataFrame:
+        """Append the files, known by their paths, that no run has loaded. Returns the target."""
+        return self._append_any(self.new_lines(data_dir), staged)
+
+    def append_new_files(self, lines: DataFrame, staged: bool = False) -> DataFrame:
+        """As ``append_from``, for lines from anywhere."""
+        if (loaded := self.loaded_files()) is not None:
             lines = join_by_file(lines, loaded, "left_anti")
-            if lines.isEmpty():
-                log.info("%s has no new files", self.target.path)
-                return self.target.read()
-        self.append(self._restaged(lines) if staged else lines, self._next_run())
-        return self.target.read()
+        return self._append_any(lines, staged)
 
     def append(self, lines: DataFrame, run: int) -> None:
         """Append lines as the given run or stream batch. Doing so again replaces them."""
-        self._store(lines, run, append_by_name)
+        self._store(parse_lines(lines, self.feed), _APPEND, run)
+
+    def replay(self, widened: Feed) -> DataFrame:
+        """Move the quarantined lines that a wider format accepts to the target, and recount them.
+
+        Returns all the lines that were in the quarantine, as that format parses them.
+        """
+        if widened.csv_format.header_names:
+            raise ValueError("a quarantined line is kept without the header of its file")
+        self._drop_stale_records()
+        rejected, audit = self.quarantine.read(), self.audit.read()
+        file, counts = audit.columns[:2], audit.columns[2:]
+        withdrawn = audit_by_file(rejected.withColumnRenamed("reason", "verdict"))
+        withdrawn = withdrawn.withColumns({count: -F.col(count) for count in counts})
+
+        def recounted(replayed: DataFrame) -> DataFrame:
+            return audit.union(withdrawn).union(replayed).groupBy(*file).agg(*sums(*counts))
+
+        parsed = parse_lines(rejected.drop("reason"), widened)
+        self._store(parsed, _REPLAY, self._next_run(), recounted)
+        return parsed
 
     def _next_run(self) -> int:
         return (self.target.current().last_batch or 0) + 1
 
-    def _restaged(self, lines: DataFrame) -> DataFrame:
+    def _append_any(self, lines: DataFrame, staged: bool) -> DataFrame:
+        if (run := self._next_run()) > 1 and lines.isEmpty():
+            log.info("%s has no new files", self.target.path)
+        else:
+            self._store(self._parse(lines, staged), _APPEND, run)
+        return self.target.read()
+
+    def _parse(self, lines: DataFrame, staged: bool) -> DataFrame:
+        if not staged:
+            return parse_lines(lines, self.feed)
         self.stage.reset()
         self.stage.land(lines)
-        return self.stage.read()
+        return parse_lines(self.stage.read(), self.feed, headers=lines)
 
     def _store(
-        self, lines: DataFrame, run: int, write: Callable[[DataFrame, Table, int], None]
+        self,
+        parsed: DataFrame,
+        kind: str,
+        run: int,
+        recount: Callable[[DataFrame], DataFrame] = lambda audit: audit,
     ) -> None:
-        parsed = without_accepted_text(parse_lines(lines, self.feed)).persist()
-        try:
-            origin = {"report_date": F.col("file_date"), "load_run": F.lit(run)}
-            accepted = accepted_rows(parsed.withColumns(origin), self.schema.names)
-            records = [
-                (self.quarantine, rejected_lines(parsed)),
-                (self.audit, audit_by_file(parsed)),
-            ]
-            if self.copy_to:
-                records.append((self.copy_to, accepted))
-            for table, rows in records:
-                append_by_name(rows, table, run)
-            write(accepted, self.target, run)
-        finally:
-            parsed.unpersist()
-        runs = self.target.current().folders
-        for table, _ in records:
-            keep_labels(table, runs)
+        label = f"{kind}-{run}"
+        with written_by_outcome(self._to_write(parsed, run), self.target.path) as written:
+            audit = recount(audit_by_file(written.rows.withColumnRenamed("reason", "verdict")))
+            counted = self.audit.write(audit)
+            rejected = self.quarantine.adopt(written.folder(REJECTED))
+            accepted = self.target.adopt(written.folder(LOADED))
+        _add(self.quarantine, REJECTED_LINES, label, rejected)
+        _add(self.audit, audit.schema, label, counted)
+        if self.copy_to:
+            self.copy_to.add_run(self.target.read_folder(accepted, self.schema), run)
+        base = self.target.current()
+        earlier = {} if kind == _RELOAD else base.folders
+        self.target.commit(base, base.schema, {**earlier, label: accepted}, run)
+        self._drop_stale_records()
         log.info("%s has run %d; its line counts are in %s", self.target.path, run, self.audit.path)
+
+    def _to_write(self, parsed: DataFrame, run: int) -> DataFrame:
+        """The columns of the target and the quarantine. Only rejected lines keep their text."""
+        is_rejected = f"verdict NOT IN ('{LOADED}', '{SKIPPED}')"
+        derived = {
+            "report_date": "file_date",
+            "load_run": str(run),
+            "line_no": f"if({is_rejected}, line_no, NULL)",
+            "line_text": f"if({is_rejected}, line_text, NULL)",
+            "reason": "verdict",
+        }
+        columns = {column.name: column for column in schema_of(self.schema, REJECTED_LINES)}
+        return parsed.selectExpr(
+            *(cast_to(column, derived.get(name, quoted(name))) for name, column in columns.items()),
+            f"if({is_rejected}, '{REJECTED}', verdict) AS outcome",
+        )
+
+    def _drop_stale_records(self) -> None:
+        """Keep the quarantine and audit of the runs that count, from the last replay on."""
+        runs = list(self.target.current().folders)
+        first = max((n for n, label in enumerate(runs) if label.startswith(_REPLAY)), default=0)
+        for table in (self.quarantine, self.audit):
+            keep_labels(table, set(runs[first:]))
+
+
+def _add(table: Table, schema: StructType, label: str, folder: str) -> None:
+    base = table.newest()
+    table.commit(base, schema, {**(base.folders if base else {}), label: folder})

@@ -1,6 +1,8 @@
 """The ways in which a job changes a table. Each takes effect at once, or not at all."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from epimart.operators.columns import conform
 from epimart.schemas import SchemaError
+from epimart.storage.paths import SharedPath
+from epimart.storage.scratch import temporary_folder
 from epimart.storage.table import Table
 
 
@@ -15,6 +19,25 @@ class RowCountError(RuntimeError):
     """What a job wrote does not account for all the rows that it read."""
 
 
+@dataclass(frozen=True)
+class Outcomes:
+    """Rows that lie in one folder for each value of their ``outcome``."""
+
+    rows: DataFrame
+    path: SharedPath
+
+    def folder(self, outcome: str) -> SharedPath:
+        return self.path / f"outcome={outcome}"
+
+
+@contextmanager
+def written_by_outcome(rows: DataFrame, near: SharedPath) -> Iterator[Outcomes]:
+    """Write rows for several tables in one pass. Each table adopts its folder within the block."""
+    with temporary_folder(near) as draft:
+        rows.write.parquet(draft.uri, partitionBy="outcome")
+        yield Outcomes(near.spark.read.schema(rows.schema).parquet(draft.uri), draft)
+
+
 def check_schema(table: Table, schema: StructType) -> None:
     """Fail unless the table exists with exactly these columns and types."""
     found, expected = table.current().schema.simpleString(), schema.simpleString()

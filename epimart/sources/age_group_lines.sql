@@ -8,7 +8,7 @@ WITH bound AS (
     FROM ($csv_lines)
     WHERE feed = 'by_age'
 )
-SELECT struct_pack(file_path, feed, file_date, header, verdict) AS line,
+SELECT struct_pack(file_path, line_no, feed, file_date, header, verdict) AS line,
     texts[1] AS location,
     times[2]::DATE AS date,
     texts[3] AS age_group,

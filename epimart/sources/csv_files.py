@@ -14,8 +14,6 @@ from epimart.sources.feeds import CsvFormat, Feed, FieldCount
 from epimart.sources.lines import REASONS, accepted_rows, file_headers, parse_lines
 from epimart.storage.scratch import compute_once
 
-MAX_COLUMNS = 10_000
-
 
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
@@ -31,14 +29,13 @@ def csv_scan(
     return reader.csv(path, rows.schema, enforceSchema=len(rows.inputFiles()) == 1)
 
 
-def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
-    """The numbered lines of all text files at or below ``path``, which may be a glob.
+def read_lines(spark: SparkSession, path: str | list[str], pattern: str | None = None) -> DataFrame:
+    """The numbered lines of all text files at or below ``path``, which may be a glob or a list.
 
     ``pattern`` is a regular expression for a file's whole path; other files are never opened.
     Returns ``file_path``, ``line_no``, ``landed_at`` and ``line_text``. A large file is read in
     many blocks, and a first pass counts the lines of each block to number those of the next.
     """
-    _pin_file_splits(spark)
     files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     if pattern:
         files = files.where(F.col("_metadata.file_path").rlike(rf"\A(?:{pattern})\z"))
@@ -74,14 +71,16 @@ def csv_glob_scan(
     path: str,
     schema: StructType | None = None,
     time_formats: Sequence[str] = (ISO_DATE,),
+    max_columns: int = 10_000,
 ) -> DataFrame:
     """Stack the files that match a glob, each read by its own header. A bad line is an error.
 
     Spark's own reader would bind every file by the header of the first. Without a schema, the
-    result has a text column for each name in any header, in alphabetical order.
+    result has a text column for each name in any header, in alphabetical order. More than
+    ``max_columns`` names are an error, as they mostly mean that the files have no headers.
     """
     lines = read_lines(spark, path).withColumn("feed", F.lit("files"))
-    schema = schema or _text_schema(lines)
+    schema = schema or _text_schema(lines, max_columns)
 
     # Columns are parsed under numbers, since a header may use any name, even one of a line's own.
     def numbered(name: Column) -> Column:
@@ -97,16 +96,9 @@ def csv_glob_scan(
     return accepted_rows(checked, list(columns)).toDF(*schema.names)
 
 
-def _pin_file_splits(spark: SparkSession) -> None:
-    """Make all scans cut files alike. By default that depends on how many executors are alive."""
-    setting = "spark.sql.files.minPartitionNum"
-    if not spark.conf.get(setting, None):
-        spark.conf.set(setting, str(spark.sparkContext.defaultParallelism))
-
-
-def _text_schema(lines: DataFrame) -> StructType:
+def _text_schema(lines: DataFrame, max_columns: int) -> StructType:
     names = file_headers(lines).select(F.explode(split_fields(F.col("header"))).alias("name"))
-    found = names.where(F.col("name") != "").distinct().take(MAX_COLUMNS + 1)
-    if not 0 < len(found) <= MAX_COLUMNS:
-        raise SchemaError(f"the headers must name between 1 and {MAX_COLUMNS} columns")
+    found = names.where(F.col("name") != "").distinct().take(max_columns + 1)
+    if not 0 < len(found) <= max_columns:
+        raise SchemaError(f"the headers must name between 1 and {max_columns} columns")
     return schema_of(**{name: TEXT for name in sorted(row.name for row in found)})

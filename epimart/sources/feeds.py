@@ -42,12 +42,17 @@ class CsvFormat:
 
     Line 1 is never data. With ``header_names``, which turns a name in that line into a column
     name, each file's fields are bound by its own header. Without, they are bound by position.
+
+    In a column that is not text, each of ``null_words`` means that there is no value. With
+    ``grouped_digits``, a count may have a comma before every three digits.
     """
 
     field_count: FieldCount
     header_names: Callable[[Column], Column] | None = None
     separator: str = ","
     quoting: bool = True
+    null_words: tuple[str, ...] = ()
+    grouped_digits: bool = False
 
 
 STRICT = CsvFormat(FieldCount.EXACT)

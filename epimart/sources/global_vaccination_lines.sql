@@ -8,7 +8,7 @@ WITH bound AS (
     FROM ($csv_lines)
     WHERE feed = 'vaccinations'
 )
-SELECT struct_pack(file_path, feed, file_date, header, verdict) AS line,
+SELECT struct_pack(file_path, line_no, feed, file_date, header, verdict) AS line,
     texts[1] AS location,
     texts[2] AS iso_code,
     times[3]::DATE AS date,

@@ -8,7 +8,7 @@ WITH bound AS (
     FROM ($csv_lines)
     WHERE feed = 'india_cases'
 )
-SELECT struct_pack(file_path, feed, file_date, header, verdict) AS line,
+SELECT struct_pack(file_path, line_no, feed, file_date, header, verdict) AS line,
     texts[1] AS province_state,
     texts[2] AS country_region,
     times[3] AS last_update,

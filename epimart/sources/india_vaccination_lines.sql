@@ -18,7 +18,7 @@ WITH bound AS (
     FROM ($csv_lines)
     WHERE feed = 'india_vaccinations'
 )
-SELECT struct_pack(file_path, feed, file_date, header, verdict) AS line,
+SELECT struct_pack(file_path, line_no, feed, file_date, header, verdict) AS line,
     times[1]::DATE AS updated_on,
     texts[2] AS state,
     counts[3] AS total_doses_administered,

@@ -11,17 +11,17 @@ have produced, and takes the other tables from ``data``.
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.functions.parsing import ISO_DATE, normalize_date
 from epimart.schemas import INPUT_TABLES, STAGED_LINES, SchemaError
 from epimart.sources.csv_files import read_lines
 from epimart.sources.feeds import Feed
-from epimart.sources.lines import accepted_rows, parse_lines
+from epimart.sources.lines import accepted_rows, join_by_file, parse_lines
 from epimart.storage.catalog import parquet_query, publish_view
 from epimart.storage.paths import SharedPath
-from epimart.storage.table import MissingTableError, Table
+from epimart.storage.table import MissingTableError, Table, empty_frame
 from epimart.storage.warehouse import Warehouse
 
 LANDING_FOLDER = "landing"
@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if isinstance(source, Table):
         return source.read().select(*schema.names) if schema else source.read()
     if source.name == LANDING_FOLDER:
-        return _delivered_lines(source, None)
+        return _delivered_lines(source)
     return (spark.read.schema(schema) if schema else spark.read).parquet(source.uri)
 
 
@@ -84,18 +84,26 @@ def check_input(spark: SparkSession, data_dir: str, name: str) -> None:
         raise SchemaError(f"the input table {name} lacks the columns {', '.join(wrong)}")
 
 
-def landed_lines(spark: SparkSession, data_dir: str, feed_name: str | None = None) -> DataFrame:
-    """The lines of every file that waits to be loaded, strays included, or those of one feed."""
+def landed_lines(
+    spark: SparkSession, data_dir: str, feed_name: str | None = None, known: DataFrame | None = None
+) -> DataFrame:
+    """The lines of every file that waits to be loaded, strays included, or those of one feed.
+
+    The files whose ``file_path`` is in ``known`` are left out. Raw ones are not even opened.
+    """
     source = _find(spark, data_dir, "staged_lines")
     if isinstance(source, SharedPath) and source.name == LANDING_FOLDER:
-        return _delivered_lines(source, feed_name)
+        return _delivered_lines(source, feed_name, known)
     lines = read_table(spark, data_dir, "staged_lines")
-    return lines.where(F.col("feed") == feed_name) if feed_name else lines
+    lines = lines.where(F.col("feed") == feed_name) if feed_name else lines
+    return lines if known is None else join_by_file(lines, known, "left_anti")
 
 
-def loadable_lines(spark: SparkSession, data_dir: str, feed_name: str | None = None) -> DataFrame:
+def loadable_lines(
+    spark: SparkSession, data_dir: str, feed_name: str | None = None, known: DataFrame | None = None
+) -> DataFrame:
     """As ``landed_lines``, without strays such as half-sent ``.csv.tmp`` files."""
-    lines = landed_lines(spark, data_dir, feed_name)
+    lines = landed_lines(spark, data_dir, feed_name, known)
     return lines.where(F.col("file_path").endswith(LOADABLE_SUFFIX))
 
 
@@ -120,17 +128,32 @@ def _find(spark: SparkSession, data_dir: str, name: str) -> SharedPath | Table:
     raise MissingTableError(f"there is no input table {name} in {data_dir}")
 
 
-def _delivered_lines(landing: SharedPath, feed_name: str | None) -> DataFrame:
+def _delivered_lines(
+    landing: SharedPath, feed_name: str | None = None, known: DataFrame | None = None
+) -> DataFrame:
     """Raw files as ``staged_lines``. A file is dated by its name, or else by its arrival."""
-    depth = len(re.split("/+", landing.absolute().uri))
+    spark, depth = landing.spark, len(re.split("/+", landing.absolute().uri))
     root = rf"(?:[^/]+/+){{{depth}}}"
-    feed_folder = re.escape(feed_name) if feed_name else "[^/]+"
-    relative = F.regexp_replace("file_path", rf"\A{root}", "")
+
+    def relative(url: str) -> Column:
+        below_root = F.regexp_replace(url, rf"\A{root}", "")
+        return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("file_path")
+
+    folder = landing / feed_name if feed_name else landing
+    paths = [folder.uri] if folder.exists() else []
+    if paths and known is not None:
+        # Unlike the text reader, this one opens no file. Spark holds such a list of paths anyway.
+        listed = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        named = listed.select("path", relative("_metadata.file_path"))
+        new_files = named.join(known, "file_path", "left_anti").collect()
+        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.path) for file in new_files]
+    if not paths:
+        return empty_frame(spark, STAGED_LINES)
     date_in_name = F.regexp_extract("file_path", r"([0-9]+-[0-9]+-[0-9]+)[^/]*\z", 1)
     file_date = F.coalesce(normalize_date(date_in_name, FILE_NAME_DATES), F.to_date("landed_at"))
     return (
-        read_lines(landing.spark, landing.uri, f"{root}{feed_folder}/.*")
-        .withColumn("file_path", F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))))
+        read_lines(spark, paths, f"{root}[^/]+/.*")
+        .withColumn("file_path", relative("file_path"))
         .withColumns({"feed": F.substring_index("file_path", "/", 1), "file_date": file_date})
         .select(*STAGED_LINES.names)
     )

@@ -10,12 +10,13 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from epimart.functions.fields import has_unclosed_quote, header_content, line_content, split_fields
 from epimart.functions.names import quoted
-from epimart.functions.parsing import parse_value
+from epimart.functions.parsing import parse_value, without_grouping
 from epimart.operators.joins import join_spread
-from epimart.schemas import DATE, TIME
+from epimart.schemas import COUNT, DATE, SMALL_COUNT, TEXT, TIME
 from epimart.sources.feeds import CsvFormat, Feed, FieldCount
 from epimart.storage.scratch import compute_once
 
@@ -25,10 +26,11 @@ SKIPPED = "skipped"
 REASONS = BAD_QUOTE, BAD_FIELD_COUNT, BAD_VALUE = ("bad_quote", "bad_field_count", "bad_value")
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def parse_lines(lines: DataFrame, feed: Feed, headers: DataFrame | None = None) -> DataFrame:
     """Add the feed's typed columns and a ``verdict`` to each line.
 
     The verdict is ``loaded``, ``skipped`` for a header or blank line, or one of ``REASONS``.
+    ``headers`` may be another copy of the lines, in which the first ones are cheaper to find.
     """
     texts = _texts(feed)
     typed = {
@@ -43,7 +45,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     # The generator keeps later filters above the parsing. Pushed below it, a filter on the verdict
     # would split the line again for every field that it looks at.
     result = F.inline(F.array(F.struct(*map(quoted, typed), verdict.alias("verdict"))))
-    with_values = _bind(lines, [feed]).withColumns({**typed, "_given": given})
+    with_values = _bind(lines, [feed], headers).withColumns({**typed, "_given": given})
     return with_values.select(*lines.columns, result)
 
 
@@ -109,7 +111,7 @@ def files_with_unknown_columns(lines: DataFrame, feed: Feed) -> DataFrame:
     return files.where(F.size("unknown_columns") > 0)
 
 
-def _bind(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def _bind(lines: DataFrame, feeds: Sequence[Feed], headers: DataFrame | None = None) -> DataFrame:
     """Add each line's ``_text``, its ``_fields``, its expected ``_width`` and its file's layout."""
 
     def fields(feed: Feed) -> Column:
@@ -122,8 +124,8 @@ def _bind(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
     by_header = [feed for feed in feeds if feed.csv_format.header_names]
     if by_header:
-        layouts = compute_once(_layouts(lines, by_header).hint("rebalance"))
-        lines = join_by_file(lines, layouts, "left")
+        layouts = _layouts(lines if headers is None else headers, by_header)
+        lines = join_by_file(lines, compute_once(layouts.hint("rebalance")), "left")
     dialects = {(feed.csv_format.separator, feed.csv_format.quoting) for feed in feeds}
     return (
         lines.withColumn("_text", line_content(F.col("line_text")))
@@ -162,7 +164,13 @@ def _texts(feed: Feed) -> list[Column]:
         own, former = f"get(_fields, {position})", feed.former_names.get(name)
         return f"if({own} <> '', {own}, {text(former)})" if former else own
 
-    return [F.expr(text(name)) for name in feed.schema.names]
+    def plain(text: Column, kind: DataType) -> Column:
+        if feed.csv_format.null_words and kind != TEXT:
+            text = F.when(~text.isin(*feed.csv_format.null_words), text)
+        is_grouped = feed.csv_format.grouped_digits and kind in (COUNT, SMALL_COUNT)
+        return without_grouping(text) if is_grouped else text
+
+    return [plain(F.expr(text(column.name)), column.dataType) for column in feed.schema]
 
 
 def _verdict(feeds: Sequence[Feed], has_misfit: Column) -> Column:

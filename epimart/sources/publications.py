@@ -9,16 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epimart.operators.columns import conform, harmonize_columns, rename_columns, require_columns
+from epimart.operators.columns import (
+    conform,
+    harmonize_columns,
+    rename_columns,
+    require_columns,
+    union_by_name,
+)
+from epimart.operators.joins import join_spread
 from epimart.operators.reshape import day_column, day_columns
 from epimart.schemas import COUNT, DECIMAL, INPUT_TABLES, TEXT, schema_of
 from epimart.sources.csv_files import csv_scan
 from epimart.sources.inputs import read_table
+from epimart.storage.export import replacing
 from epimart.storage.paths import SharedPath
 
 # Columns that publishers head in more than one way. Spark calls a nameless first column _c0.
 SPELLINGS = {"long_": ("long_", "long"), "row_no": ("row_no", "_c0")}
 
+# Each published file holds the series of one kind.
+SERIES_KIND = ("series_scope", "metric")
 _SERIES_PLACE = schema_of(
     series_scope=TEXT,
     metric=TEXT,
@@ -36,23 +46,48 @@ def import_publication(
     """Add the rows of a well-formed CSV file to an input table, which is created if it is absent.
 
     Columns that the table doesn't have are left out, and those that the file lacks are null, unless
-    ``constants`` gives them. A wide series needs its ``series_scope`` and ``metric`` that way.
+    ``constants`` gives them. A wide series needs its ``series_scope`` and ``metric`` that way. It
+    replaces the earlier series of that scope and metric, and may bring new days.
     """
-    rows = read_publication(spark, csv_path)
-    rows = rows.withColumns({name: F.lit(value) for name, value in constants.items()})
-    schema = _series_schema(rows) if table == "case_series" else INPUT_TABLES[table] or rows.schema
-    wanted = rows.select(*(name for name in rows.columns if name in schema.names))
     path = SharedPath(spark, str(data_dir)) / f"{table}.parquet"
-    if path.exists():
-        schema = read_table(spark, data_dir, table).schema
-    conform(wanted, schema).write.mode("append").parquet(path.uri)
+    stored = read_table(spark, data_dir, table) if path.exists() else None
+    if table == "case_series":
+        with replacing(path) as draft:
+            edition = read_series_file(spark, csv_path, constants)
+            with_edition(stored, edition).write.parquet(draft.uri)
+        return
+    rows = _with_names(csv_scan(spark, csv_path), constants)
+    schema = INPUT_TABLES[table] or rows.schema
+    wanted = rows.select(*(name for name in rows.columns if name in schema.names))
+    conform(wanted, schema if stored is None else stored.schema).write.parquet(path.uri, "append")
+
+
+def read_series_file(spark: SparkSession, path: str, constants: Mapping[str, Any]) -> DataFrame:
+    """A wide series with as many days as its header has. Names always stay text."""
+    as_text = spark.read.csv(path, header=True, escape='"', multiLine=True).schema
+    rows = _with_names(csv_scan(spark, path, as_text), constants)
+    require_columns(rows, SERIES_KIND)
+    # A count may be written as 6.0, which only a decimal takes.
+    counts = (f"CAST({name} AS DECIMAL(20)) AS {name}" for name in day_columns(rows))
+    place = (name for name in _SERIES_PLACE.names if name in rows.columns)
+    return conform(rows.selectExpr(*place, *counts), _series_schema(rows))
+
+
+def with_edition(stored: DataFrame | None, edition: DataFrame) -> DataFrame:
+    """The stored series, with those of the edition's scopes and metrics replaced by the edition."""
+    if stored is None:
+        return edition
+    kinds = edition.select(*SERIES_KIND).distinct()
+    others = join_spread(stored, kinds, SERIES_KIND, "left_anti", null_safe=True)
+    both = union_by_name([edition, others])
+    return conform(both, _series_schema(both))
 
 
-def read_publication(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file with inferred types, and with its headers turned into column names."""
-    rows = csv_scan(spark, path)
+def _with_names(rows: DataFrame, constants: Mapping[str, Any]) -> DataFrame:
+    """Turn a file's headers into column names, and add constant columns."""
     named = rename_columns(rows, {header: _column_name(header) for header in rows.columns})
-    return harmonize_columns(named, SPELLINGS)
+    literals = {name: F.lit(value) for name, value in constants.items()}
+    return harmonize_columns(named, SPELLINGS).withColumns(literals)
 
 
 def _column_name(header: str) -> str:
@@ -63,5 +98,4 @@ def _column_name(header: str) -> str:
 
 
 def _series_schema(rows: DataFrame) -> StructType:
-    require_columns(rows, ["series_scope", "metric"])
     return schema_of(_SERIES_PLACE, **dict.fromkeys(day_columns(rows), COUNT))

@@ -6,22 +6,26 @@ Folder names carry what a load must know about a file, so reading the stage need
 
 A source file becomes one gzip file. Since gzip cannot be split, only a very large one is cut
 between lines into several parts, which are written and read by different tasks. Its parts, put end
-to end in the order of ``first_line``, are again one valid gzip file of the whole.
+to end in the order of ``first_line``, are again one valid gzip file of the whole, which is what a
+``WholeFileStage`` keeps.
 
 The rare path that is too long for folder names is staged under its digest, and kept in a table.
 """
 
+import gzip
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from epimart.operators.aggregates import sums
 from epimart.operators.recoding import recode_values
-from epimart.operators.series import so_far
+from epimart.operators.series import so_far, timeline
 from epimart.schemas import COUNT, TEXT, schema_of
 from epimart.sources.lines import join_by_file
 from epimart.storage.paths import SharedPath
+from epimart.storage.scratch import temporary_folder
 from epimart.storage.table import empty_frame
 
 LOADABLE_PATHS = r".*\.csv"
@@ -30,7 +34,7 @@ ALL_PATHS = r".*"
 _LEVELS = ("feed", "folder", "file_date", "first_line", "name")
 _PART_PATH = "".join(f"/{level}=([^/]*)" for level in _LEVELS) + r"/[^/]*\z"
 _PART = schema_of(stored_path=TEXT, gzip_bytes=COUNT, content=TEXT)
-_READ_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true"}
+_EMPTY_GZIP = gzip.compress(b"", mtime=0)
 _MAX_NAME_BYTES = 240
 _DIGEST_FOLDER = "long-path"
 
@@ -50,29 +54,28 @@ class Stage:
     def land(self, lines: DataFrame) -> None:
         """Add the files that the stage does not hold yet. They appear together or not at all."""
         generation = self._generation()
-        landings = _last_number(generation)
-        if landings:
-            lines = join_by_file(lines, self._file_paths(), "left_anti")
+        if (staged := self.file_paths()) is not None:
+            lines = join_by_file(lines, staged, "left_anti")
             if lines.isEmpty():
                 return
-        draft = generation.draft()
-        writer = self._cut_into_parts(lines).write.partitionBy(*_LEVELS)
-        writer.text(draft.uri, compression="gzip", lineSep="\n")
-        if draft.names():
-            self._keep_long_paths(lines, draft)
-            generation.publish(draft, f"landing={landings + 1:06d}")
+        with temporary_folder(generation) as landing:
+            writer = self._in_parts(lines).write.partitionBy(*_LEVELS)
+            writer.text(landing.uri, compression="gzip", lineSep="\n")
+            if landing.names():
+                self._keep_long_paths(lines, landing)
+                self._finish(landing)
+                generation.publish(landing, f"landing={_last_number(generation) + 1:06d}")
 
     def read(self, pattern: str = LOADABLE_PATHS) -> DataFrame:
         """The numbered lines of the files whose whole source path matches a regular expression."""
-        return self.with_source_paths(_lines_of(self._parts(pattern)), pattern)
+        return self.with_source_paths(_lines_of(_identify(self._parts(), pattern)), pattern)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The loadable lines of these and later landings. Pass batches to ``with_source_paths``."""
-        reader = self.path.spark.readStream.options(**_READ_OPTIONS)
+        reader = self.path.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        files = reader.format("text").load(self._generation().uri)
-        return _lines_of(_identify(_with_metadata(files), LOADABLE_PATHS))
+        return _lines_of(_identify(_unpacked(reader, self._generation()), LOADABLE_PATHS))
 
     def with_source_paths(self, rows: DataFrame, pattern: str = LOADABLE_PATHS) -> DataFrame:
         """Put long paths back in place of their digests, and keep those that match the pattern."""
@@ -83,17 +86,14 @@ class Stage:
 
     def manifest(self) -> DataFrame:
         """One row per staged file, measured from what is stored."""
-        raw_bytes = F.octet_length("content")
-        line_count = raw_bytes - F.octet_length(F.replace("content", F.lit("\n")))
-        return (
-            self._parts(ALL_PATHS)
-            .withColumns({"line_count": line_count, "raw_bytes": raw_bytes})
-            .groupBy("file_path")
-            .agg(*sums("line_count", "raw_bytes", "gzip_bytes"))
-            .transform(self.with_source_paths, ALL_PATHS)
-            .withColumn("loadable", _path_matches(LOADABLE_PATHS))
-            .select("file_path", "line_count", "raw_bytes", "loadable", "gzip_bytes")
-        )
+        return self._describe(_measure(self._parts()))
+
+    def file_paths(self) -> DataFrame | None:
+        """The ``file_path`` of everything staged, found without opening a file; None if nothing."""
+        if not self._generation().names():
+            return None
+        files = _identify(_packed(self._generation()), ALL_PATHS)
+        return self.with_source_paths(files.select("file_path"), ALL_PATHS)
 
     def superseded(self) -> list[SharedPath]:
         """The generations that a reset has left behind, for a retention policy."""
@@ -115,41 +115,118 @@ class Stage:
             shortened = paths.where("old_name <> new_name").distinct()
             shortened.write.parquet(self._long_paths().uri, mode="append")
 
-    def _parts(self, pattern: str) -> DataFrame:
+    def _parts(self) -> DataFrame:
         spark, generation = self.path.spark, self._generation()
         if not generation.names():
-            return _identify(empty_frame(spark, _PART), pattern)
-        files = spark.read.options(**_READ_OPTIONS).format("text").load(generation.uri)
-        return _identify(_with_metadata(files), pattern)
-
-    def _file_paths(self) -> DataFrame:
-        """The source path of each stored part. Unlike the text reader, this one opens no file."""
-        reader = self.path.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        files = reader.load(self._generation().uri).select(F.col("path").alias("stored_path"))
-        return self.with_source_paths(_identify(files, ALL_PATHS).select("file_path"), ALL_PATHS)
-
-    def _cut_into_parts(self, lines: DataFrame) -> DataFrame:
-        """One row per part, with its folder names and its text. The two limits bound each group."""
+            return empty_frame(spark, _PART)
+        return _unpacked(spark.read, generation)
+
+    def _describe(self, sizes: DataFrame) -> DataFrame:
+        return (
+            self.with_source_paths(sizes, ALL_PATHS)
+            .withColumn("loadable", _path_matches(LOADABLE_PATHS))
+            .select("file_path", "line_count", "raw_bytes", "loadable", "gzip_bytes")
+        )
+
+    def _in_parts(self, lines: DataFrame) -> DataFrame:
+        """The lines in the order of writing, each with the folder names of its part.
+
+        They stream through sorts that can spill, so no task ever holds a part in memory.
+        """
         block = ["block", "file_path", "feed", "file_date"]
         size = F.octet_length("line_text") + 1
         bytes_before = F.sum(size).over(so_far(block, "line_no")) - size
-        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+        starts_part = F.col("piece") > F.lag("piece", 1, -1).over(timeline(block, "line_no"))
+        path = _staged_path()
+        levels = F.struct(
+            _encode(F.col("feed")).alias("feed"),
+            _encode(F.regexp_extract(path, r"(?s)\A.*/", 0)).alias("folder"),
+            "file_date",
+            F.col("line_no").alias("first_line"),
+            _encode(F.substring_index(path, "/", -1)).alias("name"),
+        )
+        part = F.last(F.when(starts_part, levels), ignorenulls=True).over(so_far(block, "line_no"))
         return (
             lines.withColumn("block", F.floor((F.col("line_no") - 1) / self.lines_per_part))
             .withColumn("piece", F.floor(bytes_before / self.bytes_per_part))
-            .groupBy(*block, "piece")
-            .agg(F.min("line_no").alias("first_line"), in_order.alias("lines"))
-            .withColumn("file_path", _staged_path())
-            .select(
-                _encode(F.col("feed")).alias("feed"),
-                _encode(F.regexp_extract("file_path", r"(?s)\A.*/", 0)).alias("folder"),
-                "file_date",
-                "first_line",
-                _encode(F.substring_index("file_path", "/", -1)).alias("name"),
-                F.array_join("lines.line_text", "\n"),
-            )
+            .select(part.alias("part"), "line_no", "line_text")
+            .select("part.*", "line_no", "line_text")
+            .sortWithinPartitions(*_LEVELS, "line_no")
+            .drop("line_no")
         )
 
+    def _finish(self, landing: SharedPath) -> None:
+        """Called for a landing whose parts are written, before it appears in the stage."""
+
+
+@dataclass(frozen=True)
+class WholeFileStage(Stage):
+    """A stage for other systems, in which even the largest source file is a single gzip file.
+
+    Its parts are still compressed in parallel, and one task then only copies their bytes.
+    """
+
+    def manifest(self) -> DataFrame:
+        """One row per staged file, as it was measured when it landed."""
+        generation = self._generation()
+        if not generation.names():
+            return self._describe(_measure(empty_frame(self.path.spark, _PART)))
+        return self._describe(self.path.spark.read.parquet(_sizes(generation / "landing=*").uri))
+
+    def _parts(self) -> DataFrame:
+        raise TypeError("whole gzip files cannot be read in parallel; load from a Stage instead")
+
+    def _finish(self, landing: SharedPath) -> None:
+        spark, parts = self.path.spark, F.col("parts")
+        padding = F.when(parts > 1, parts * len(_EMPTY_GZIP)).otherwise(0)
+        sizes = _measure(_unpacked(spark.read, landing))
+        sizes = sizes.withColumn("gzip_bytes", F.col("gzip_bytes") + padding)
+        sizes.write.parquet(_sizes(landing).uri)
+        large_files = spark.read.parquet(_sizes(landing).uri).where(parts > 1)
+        if not large_files.isEmpty():
+            _join_parts(landing, large_files.select("file_path"))
+
+
+def _join_parts(landing: SharedPath, files: DataFrame) -> None:
+    """Put one file in place of the parts of each of ``files``, in a landing of this run.
+
+    Spark has no writer for raw bytes, and its text writer ends every row with a separator. So each
+    part is followed by an empty gzip member, whose last byte, a zero, is that separator.
+    """
+    parts = join_by_file(_identify(_packed(landing), ALL_PATHS), files, "left_semi")
+    rows = parts.select(
+        F.sha2("file_path", 256).alias("file"),
+        "first_line",
+        "stored_path",
+        F.concat("content", F.lit(_EMPTY_GZIP[:-1])).cast("string").alias("content"),
+    )
+    in_order = rows.repartition("file").sortWithinPartitions("file", "first_line")
+    stored_paths = F.sort_array(F.array_agg(F.struct("first_line", "stored_path")))["stored_path"]
+    with temporary_folder(landing) as joined:
+        in_order.select("file", "content").write.partitionBy("file").text(joined.uri, lineSep="\0")
+        for file, paths in rows.groupBy("file").agg(stored_paths).collect():
+            folder = joined / f"file={file}"
+            whole = folder / folder.names()[0]
+            for number, path in enumerate(paths):
+                folder.publish(SharedPath(landing.spark, path), f"part-{number}")
+            first = SharedPath(landing.spark, paths[0])
+            first.parent.publish(whole, first.name)
+
+
+def _sizes(landing: SharedPath) -> SharedPath:
+    return landing / "_sizes" / "by_file"
+
+
+def _measure(parts: DataFrame) -> DataFrame:
+    raw_bytes = F.octet_length("content")
+    line_count = raw_bytes - F.octet_length(F.replace("content", F.lit("\n")))
+    return (
+        _identify(parts, ALL_PATHS)
+        .withColumns({"line_count": line_count, "raw_bytes": raw_bytes})
+        .groupBy("file_path")
+        .agg(*sums("line_count", "raw_bytes", "gzip_bytes"), F.count("*").alias("parts"))
+    )
+
 
 def _last_number(folder: SharedPath) -> int:
     """The greatest number among sub-folders named like ``landing=000003``, or 0."""
@@ -181,10 +258,17 @@ def _path_matches(pattern: str) -> Column:
     return F.col("file_path").rlike(rf"(?s)\A(?:{pattern})\z")
 
 
-def _with_metadata(files: DataFrame) -> DataFrame:
+def _unpacked(reader: DataFrameReader | DataStreamReader, folder: SharedPath) -> DataFrame:
+    files = reader.text(folder.uri, wholetext=True, recursiveFileLookup=True)
     return files.select("_metadata.file_path", "_metadata.file_size", "value").toDF(*_PART.names)
 
 
+def _packed(folder: SharedPath) -> DataFrame:
+    """The stored parts as they are. A file is opened only if its ``content`` is used."""
+    files = folder.spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
+    return files.select(F.col("path").alias("stored_path"), "content")
+
+
 def _identify(parts: DataFrame, pattern: str) -> DataFrame:
     """Read each part's source off its stored path. Spark filters on that before opening a file."""
     level = {

@@ -1,5 +1,6 @@
-"""The file formats of tables and exports."""
+"""The file formats of exports."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -13,7 +14,6 @@ class FileFormat:
     read_options: Mapping[str, str] = field(default_factory=dict)
 
 
-PARQUET = FileFormat("parquet")
 JSON_LINES = FileFormat("json")
 
 # Spark's defaults would trim values, escape quotes with a backslash and drop microseconds.
@@ -31,8 +31,8 @@ CSV = FileFormat(
     "csv",
     # A file that may hold quoted line feeds cannot be split when it is read, hence the bound.
     write_options={**_CSV_DIALECT, "maxRecordsPerFile": "2000000"},
-    # An empty field is always null. With this noncharacter as the null value, "" is not.
-    read_options={**_CSV_DIALECT, "multiLine": "true", "nullValue": "\ufdd0"},
+    # An empty field is always null. With a null value that no data holds, "" is not.
+    read_options={**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex},
 )
 
 GZIPPED_CSV = replace(CSV, write_options={**CSV.write_options, "compression": "gzip"})

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +38,26 @@ def compute_once(rows: DataFrame) -> DataFrame:
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    This is for the steps of a loop, and for results that are used several times. The written table
-    survives the loss of any executor and, unlike a checkpoint, gives the optimizer a true size.
+    This is for results that are used several times. The written table survives the loss of any
+    executor and, unlike a checkpoint, gives the optimizer a true size.
     """
     return _copy(rows, scratch_folder(rows.sparkSession))
 
 
+def successive_copies(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """``cut_lineage`` for the steps of a loop: each copy is removed once the next is written."""
+    folders: list[SharedPath] = []
+
+    def next_copy(rows: DataFrame) -> DataFrame:
+        folders.append(scratch_folder(spark))
+        copy = _copy(rows, folders[-1])
+        if len(folders) > 1:
+            _remove(folders.pop(0))
+        return copy
+
+    return next_copy
+
+
 @contextmanager
 def temporary_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """As ``cut_lineage``, read by ``spark``. The folder made for the copy is removed afterwards."""
@@ -51,10 +65,27 @@ def temporary_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     try:
         yield _copy(rows, folder)
     finally:
-        file_system, path = folder.hadoop()
-        file_system.delete(path, True)
+        _remove(folder)
+
+
+@contextmanager
+def temporary_folder(parent: SharedPath) -> Iterator[SharedPath]:
+    """An unused path, hidden from readers of ``parent``. What is left there is removed afterwards.
+
+    Lying on the same file system, anything in it can be published in ``parent`` by a rename.
+    """
+    hidden = parent.draft()
+    try:
+        yield hidden / "files"
+    finally:
+        _remove(hidden)
 
 
 def _copy(rows: DataFrame, folder: SharedPath) -> DataFrame:
     rows.write.parquet(folder.uri)
     return folder.spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+def _remove(own_folder: SharedPath) -> None:
+    file_system, path = own_folder.hadoop()
+    file_system.delete(path, True)

@@ -10,6 +10,7 @@ a small numbered JSON file then says which folders make up the table::
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -18,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from epimart.functions.names import quoted
 from epimart.storage import catalog
-from epimart.storage.formats import PARQUET, FileFormat
 from epimart.storage.paths import SharedPath
 
 
@@ -47,20 +47,34 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of files with numbered versions, for one writer at a time and any readers.
+    """A folder of Parquet files with numbered versions, for one writer at a time and any readers.
 
     With a ``view`` name, of the form ``schema.table``, every new version is also published in the
     session's catalog.
     """
 
     path: SharedPath
-    file_format: FileFormat = PARQUET
     view: str | None = None
 
     def newest(self) -> Version | None:
-        """The current version, or None if the table does not exist."""
-        names = (self.path / "_versions").names()
-        return self._load(names[-1]) if names else None
+        """The current version, or None if the table does not exist.
+
+        Versions are numbered without gaps, so the last is found by bisection and not by listing.
+        """
+
+        def is_free(number: int) -> bool:
+            return not self._record(number).exists()
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        return self.version(number) if number else None
+
+    def version(self, number: int) -> Version:
+        record = json.loads(self._record(number).read_text())
+        schema = StructType.fromJson(record["schema"])
+        return Version(number, schema, record["folders"], record["last_batch"])
 
     def current(self) -> Version:
         """The current version of a table that has to exist."""
@@ -71,16 +85,26 @@ class Table:
 
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or only those under the given labels. Later writes don't alter them."""
-        version = self.current()
+        return self.read_version(self.current(), labels)
+
+    def read_version(self, version: Version, labels: Iterable[str] | None = None) -> DataFrame:
+        """As ``read``, for any version whose folders are still there."""
         chosen = version.folders if labels is None else version.folders.keys() & set(labels)
         folders = sorted((self.path / version.folders[label]).uri for label in chosen)
         return self._scan(folders, version.schema)
 
     def write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder, unseen by readers until committed, and return its name."""
-        folder = f"write=w{uuid.uuid4().hex[:16]}"
-        writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
-        writer.save((self.path / folder).uri, partitionBy=partition_by)
+        folder = _new_folder_name()
+        rows.write.parquet((self.path / folder).uri, partitionBy=partition_by)
+        return folder
+
+    def adopt(self, files: SharedPath) -> str:
+        """As ``write``, for a folder that this run has written elsewhere, or left out as empty."""
+        folder = _new_folder_name()
+        files.make_folder()
+        self.path.make_folder()
+        self.path.publish(files, folder)
         return folder
 
     def read_folder(self, folder: str, schema: StructType) -> DataFrame:
@@ -102,13 +126,13 @@ class Table:
         if batch is None and base:
             batch = base.last_batch
         record = {"schema": schema.jsonValue(), "folders": dict(folders), "last_batch": batch}
-        number = base.number + 1 if base else 1
-        (self.path / "_versions").publish_text(json.dumps(record), f"{number:08d}.json")
+        file = self._record(base.number + 1 if base else 1)
+        file.parent.publish_text(json.dumps(record), file.name)
         if self.view:
             self.publish_as(self.view)
 
     def publish_as(self, view: str) -> None:
-        """Point the catalog view ``schema.table`` at the current version of this Parquet table."""
+        """Point the catalog view ``schema.table`` at the current version of this table."""
         version = self.current()
         if version.folders:
             query = catalog.parquet_query(version.schema, self.path, version.folders.values())
@@ -121,18 +145,15 @@ class Table:
         in_use = {folder.partition("/")[0] for folder in self.current().folders.values()}
         return [self.path / name for name in self.path.names() if name not in in_use]
 
-    def _load(self, name: str) -> Version:
-        record = json.loads((self.path / "_versions" / name).read_text())
-        return Version(
-            number=int(name.removesuffix(".json")),
-            schema=StructType.fromJson(record["schema"]),
-            folders=record["folders"],
-            last_batch=record["last_batch"],
-        )
+    def _record(self, number: int) -> SharedPath:
+        return self.path / "_versions" / f"{number:08d}.json"
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self.path.spark, schema)
-        reader = self.path.spark.read.format(self.file_format.name).schema(schema)
-        reader = reader.options(**self.file_format.read_options, basePath=self.path.uri)
-        return reader.load(folders).selectExpr(*map(quoted, schema.names))
+        reader = self.path.spark.read.schema(schema).option("basePath", self.path.uri)
+        return reader.parquet(*folders).selectExpr(*map(quoted, schema.names))
+
+
+def _new_folder_name() -> str:
+    return f"write=w{uuid.uuid4().hex[:16]}"

@@ -2,10 +2,10 @@
 
 import re
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from epimart.storage.export import SUPERSEDED, Export
 from epimart.storage.formats import CSV, FileFormat
 from epimart.storage.paths import SharedPath
 from epimart.storage.scratch import scratch_folder
@@ -26,6 +26,7 @@ class Warehouse:
         self.stages = self.root / "stages"
         self.checkpoints = self.root / "checkpoints"
         self.runs = self.root / "runs"
+        self.exports = self.root / "exports"
 
     def loaded(self, name: str) -> Table:
         """Typed rows as the feeds sent them."""
@@ -47,9 +48,14 @@ class Warehouse:
         """Counts, findings and error measures about a job's work."""
         return Table(self.root / "audit" / name)
 
-    def export(self, name: str, file_format: FileFormat = CSV) -> Table:
+    def export(self, name: str, file_format: FileFormat = CSV) -> Export:
         """Text files for readers outside Spark."""
-        return Table(self.root / "exports" / name, file_format)
+        return Export(self.exports / name, file_format)
+
+    def superseded_exports(self) -> list[SharedPath]:
+        """The exports that later ones have replaced, for a retention policy."""
+        attic = self.exports / SUPERSEDED
+        return [attic / name for name in attic.names()]
 
     def new_model_path(self, name: str) -> SharedPath:
         """An unused folder for a trained model, so that earlier models stay as they are."""
@@ -60,13 +66,13 @@ class Warehouse:
         prefix = re.sub(r"[^a-z0-9]+", "_", self.root.name.lower())
         return f"{prefix}_{area}.{name}"
 
-    def tables(self, areas: Sequence[str] = (*TABLE_AREAS, "exports")) -> list[Table]:
-        """Every table and export that has a committed version."""
-        folders = [self.root / area for area in areas]
+    def tables(self) -> list[Table]:
+        """Every table that has a committed version."""
+        folders = [self.root / area for area in TABLE_AREAS]
         tables = [Table(folder / name) for folder in folders for name in folder.names()]
         return [table for table in tables if table.newest()]
 
     def publish(self) -> None:
         """Give every table its name in the catalog, as a session without a metastore needs."""
-        for table in self.tables(TABLE_AREAS):
+        for table in self.tables():
             table.publish_as(self.catalog_name(table.path.parent.name, table.path.name))

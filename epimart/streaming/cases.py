@@ -56,7 +56,7 @@ def stream_feed(
     loader = FeedLoader(warehouse, feed, name, schema_of(schema_of(file_path=TEXT), schema))
 
     def land_new_files() -> None:
-        loader.stage.land(landed_lines(spark, data_dir, feed.name))
+        loader.stage.land(landed_lines(spark, data_dir, feed.name, loader.stage.file_paths()))
 
     def store(batch: DataFrame, number: int) -> None:
         loader.append(loader.stage.with_source_paths(batch), number)
@@ -93,7 +93,7 @@ def stream_latest_per_key(
 
     The snapshot itself is the state. Tied rows have no bound, so they could not be one state value.
     """
-    snapshot = KeyedTable(warehouse.serving(name), stream.schema, time)
+    snapshot = KeyedTable(warehouse.serving(name), stream.schema, time, keys)
 
     def store(batch: DataFrame, number: int) -> None:
         changed = batch.select(*keys).distinct()
@@ -110,8 +110,8 @@ def stream_country_totals(
 ) -> DataFrame:
     """Keep each country's headline totals current, counting each place's newest report."""
     warehouse = Warehouse(spark, output_dir)
-    places = KeyedTable(warehouse.curated("place_figures"), PLACE_FIGURES, "last_update")
-    totals = KeyedTable(warehouse.serving("country_totals"), COUNTRY_TOTALS, "last_update")
+    places = KeyedTable(warehouse.curated("place_figures"), PLACE_FIGURES, "last_update", COUNTRY)
+    totals = KeyedTable(warehouse.serving("country_totals"), COUNTRY_TOTALS, "last_update", COUNTRY)
 
     def store(changed: DataFrame, number: int) -> None:
         places.upsert(changed.select(*PLACE), changed, number)

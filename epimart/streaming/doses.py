@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from epimart.operators.aggregates import sums
 from epimart.operators.columns import where_present
-from epimart.operators.joins import join_spread
 from epimart.operators.series import number_runs, timeline
 from epimart.plans.doses.courses import course_doses, longest_course
 from epimart.schemas import COUNT, DATE, SMALL_COUNT, TEXT, TIME, schema_of
-from epimart.sinks.tables import append_by_name
 from epimart.sources.inputs import stream_table
-from epimart.storage.scratch import compute_once
+from epimart.storage.scratch import compute_once, temporary_copy
 from epimart.storage.warehouse import Warehouse
 from epimart.streaming.keyed_table import KeyedTable
 from epimart.streaming.runner import CATCH_UP, Pace, run_stateful_stream
@@ -23,6 +21,15 @@ from epimart.streaming.runner import CATCH_UP, Pace, run_stateful_stream
 LATE_AFTER = "INTERVAL 72 HOURS"
 SESSION_GAP = "INTERVAL 60 MINUTES"
 
+PERSON, SITE = ("person_id",), ("site_id",)
+PERSONAL_DOSES = schema_of(
+    dose_id=COUNT,
+    person_id=COUNT,
+    given_at=TIME,
+    location=TEXT,
+    vaccine=TEXT,
+    doses_required=SMALL_COUNT,
+)
 DAILY_DOSES = schema_of(location=TEXT, date=DATE, doses=COUNT, late_doses=COUNT)
 COMPLETIONS = schema_of(
     person_id=COUNT,
@@ -67,19 +74,16 @@ def stream_course_completions(
     logged, and the row of each person in a batch is worked out again or withdrawn.
     """
     warehouse, name = Warehouse(spark, output_dir), "course_completions"
-    dose_log = warehouse.curated("personal_doses")
-    completions = KeyedTable(warehouse.serving(name), COMPLETIONS, "completed_at")
+    dose_log = KeyedTable(warehouse.curated("personal_doses"), PERSONAL_DOSES, "given_at", PERSON)
+    completions = KeyedTable(warehouse.serving(name), COMPLETIONS, "completed_at", PERSON)
 
     def store(doses: DataFrame, number: int) -> None:
-        append_by_name(doses, dose_log, number)
-        persons = compute_once(doses.select("person_id").distinct())
-        logged = dose_log.read()
-        histories = join_spread(logged, persons, ["person_id"], "left_semi")
-        completions.upsert(persons, completed_courses(histories, longest_course(logged)), number)
-
-    doses = _new_doses(spark, data_dir, pace, "person_id", "given_at").select(
-        "dose_id", "person_id", "given_at", "location", "vaccine", "doses_required"
-    )
+        dose_log.append(doses, number)
+        persons = compute_once(doses.select(*PERSON).distinct())
+        with temporary_copy(dose_log.rows_for(persons), spark) as histories:
+            completions.upsert(persons, completed_courses(histories), number)
+
+    doses = _new_doses(spark, data_dir, pace, "person_id", "given_at").select(*PERSONAL_DOSES.names)
     run_stateful_stream(doses, store, warehouse, name, pace)
     return completions.read()
 
@@ -93,8 +97,8 @@ def stream_site_sessions(
     and hour. However busy a site is, only its hours are put in order.
     """
     warehouse, name = Warehouse(spark, output_dir), "site_sessions"
-    hours = KeyedTable(warehouse.curated("site_hours"), SITE_HOURS, "date")
-    sessions = KeyedTable(warehouse.serving(name), SESSIONS, "session_start")
+    hours = KeyedTable(warehouse.curated("site_hours"), SITE_HOURS, "date", SITE)
+    sessions = KeyedTable(warehouse.serving(name), SESSIONS, "session_start", SITE)
 
     def store(changed: DataFrame, number: int) -> None:
         hours.upsert(changed.select("site_id", "date", "hour"), changed, number)
@@ -114,9 +118,9 @@ def stream_site_sessions(
     return sessions.read()
 
 
-def completed_courses(doses: DataFrame, longest: int) -> DataFrame:
+def completed_courses(doses: DataFrame) -> DataFrame:
     """One row per person whose distinct doses include the one that completes the course."""
-    completing = course_doses(doses, longest).where("completes")
+    completing = course_doses(doses, longest_course(doses)).where("completes")
     return completing.selectExpr(
         "person_id",
         "first.vaccine AS vaccine",
@@ -129,12 +133,11 @@ def completed_courses(doses: DataFrame, longest: int) -> DataFrame:
 
 def sessions_of(hours: DataFrame) -> DataFrame:
     """Unite a site's busy hours into sessions wherever the pause between them is short enough."""
-    site = ["site_id"]
-    previous_end = F.lag("last_at").over(timeline(site, "first_at"))
+    previous_end = F.lag("last_at").over(timeline(SITE, "first_at"))
     continues = F.col("first_at") <= previous_end + F.expr(SESSION_GAP)
     return (
-        number_runs(hours, site, "first_at", continues, into="session")
-        .groupBy(*site, "session")
+        number_runs(hours, SITE, "first_at", continues, into="session")
+        .groupBy(*SITE, "session")
         .agg(
             F.min("first_at").alias("session_start"),
             F.max("last_at").alias("session_end"),

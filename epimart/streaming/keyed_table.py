@@ -1,5 +1,6 @@
-"""Replacing some keys' rows in a table, batch after batch."""
+"""Tables in which a batch finds and replaces the rows of its keys without reading the others."""
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epimart.operators.columns import union_labelled
-from epimart.operators.joins import join_null_safe
+from epimart.operators.joins import join_spread
 from epimart.sinks.tables import ensure_table, replace_partitions
+from epimart.storage.scratch import compute_once, temporary_copy
 from epimart.storage.table import Table
 
 
@@ -16,14 +18,17 @@ from epimart.storage.table import Table
 class KeyedTable:
     """A table that a stream keeps current. It is created empty if it is absent.
 
-    Rows lie in a folder per month of ``time``, a column that is never null. A batch mostly changes
-    recent rows, and only the months in which something changes are written again. Where ``time`` is
-    part of the key, no other month is even read.
+    Rows lie in a folder per month of ``time``, a column that is never null, and per hash bucket of
+    the columns ``bucket_by``, such as ``2021-03-01_5-of-8``. A batch reads only the buckets of its
+    keys, and only their months if ``time`` is part of the key. It writes only the folders in which
+    something changes. Like a stream's state, the table keeps as many buckets as there were shuffle
+    partitions at its first batch.
     """
 
     table: Table
     schema: StructType
     time: str
+    bucket_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         ensure_table(self.table, self.schema)
@@ -33,40 +38,74 @@ class KeyedTable:
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``keys`` in all its columns, null equal to null."""
-        stored = self.table.read(self._months_of(keys) if self.time in keys.columns else None)
-        return join_null_safe(stored, keys, keys.columns, "left_semi")
+        labels = self._labels_for(keys)
+        stored = self.table.read(labels)
+        return _match(stored, keys, "left_semi") if labels else stored
 
     def upsert(self, keys: DataFrame, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the only rows of ``keys``, all at once. A key without rows is removed.
 
         Nothing happens if the table already contains the batch.
         """
-        version = self.table.current()
-        if version.last_batch is not None and batch <= version.last_batch:
+        if self._contains(batch):
             return
         rows = rows.select(*self.schema.names)
-        if not version.folders:
-            self._replace_months(rows, [], batch)
+        if not self.table.current().folders:
+            self._replace(rows, [], batch)
             return
-        rows.persist()
-        try:
-            is_dated = self.time in keys.columns
-            months = self._months_of(keys if is_dated else _differences(self.rows_for(keys), rows))
-            others = join_null_safe(self.table.read(months), keys, keys.columns, "left_anti")
-            revised = rows.where(self._month().isin(months))
-            self._replace_months(others.union(revised), months, batch)
-        finally:
-            rows.unpersist()
-
-    def _month(self) -> Column:
-        return F.trunc(F.to_date(self.time), "month").cast("string")
-
-    def _months_of(self, rows: DataFrame) -> list[str]:
-        return rows.agg(F.collect_set(self._month())).first()[0]
-
-    def _replace_months(self, rows: DataFrame, months: list[str], batch: int) -> None:
-        dated = rows.withColumn("month", self._month())
-        replace_partitions(dated, self.table, "month", months, batch)
+        keys = compute_once(keys)
+        with temporary_copy(rows, rows.sparkSession) as rows:
+            changed = keys if self.time in keys.columns else _differences(self.rows_for(keys), rows)
+            labels = _distinct(changed, self._label())
+            others = _match(self.table.read(labels), keys, "left_anti")
+            self._replace(others.union(rows.where(self._label().isin(labels))), labels, batch)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch's rows in folders of their own, for a log that is never upserted."""
+        if self._contains(batch):
+            return
+        base = self.table.current()
+        labelled = self._labelled(rows.select(*self.schema.names))
+        written = self.table.partitions(self.table.write(labelled, partition_by="label"))
+        added = {f"{label}_batch-{batch}": folder for label, folder in written.items()}
+        self.table.commit(base, base.schema, {**base.folders, **added}, batch)
+
+    def _contains(self, batch: int) -> bool:
+        last_batch = self.table.current().last_batch
+        return last_batch is not None and batch <= last_batch
+
+    def _labels_for(self, keys: DataFrame) -> list[str]:
+        if not (stored := self.table.current().folders):
+            return []
+        if self.time in keys.columns:
+            return _distinct(keys, self._label())
+        buckets = set(_distinct(keys, self._bucket()))
+        return [label for label in stored if label.split("_")[1] in buckets]
+
+    def _label(self) -> Column:
+        month = F.trunc(F.to_date(self.time), "month").cast("string")
+        return F.concat_ws("_", month, self._bucket()) if self.bucket_by else month
+
+    def _bucket(self) -> Column:
+        stored = (label.split("_")[1].split("-of-")[1] for label in self.table.current().folders)
+        count = next(stored, None) or self.table.path.spark.conf.get("spark.sql.shuffle.partitions")
+        number = F.pmod(F.xxhash64(*self.bucket_by), F.lit(int(count)))
+        return F.concat(number.cast("string"), F.lit(f"-of-{count}"))
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        """A small folder is gathered in one task, and so in one file. A large one is split."""
+        return rows.withColumn("label", self._label()).hint("rebalance", "label")
+
+    def _replace(self, rows: DataFrame, labels: Collection[str], batch: int) -> None:
+        replace_partitions(self._labelled(rows), self.table, "label", labels, batch)
+
+
+def _match(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return join_spread(stored, keys, keys.columns, how, null_safe=True)
+
+
+def _distinct(rows: DataFrame, label: Column) -> list[str]:
+    return rows.agg(F.collect_set(label)).first()[0]
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

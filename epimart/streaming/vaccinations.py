@@ -52,7 +52,7 @@ def stream_vaccination_changes(
     worked out again from its stored totals whenever it reports.
     """
     warehouse, name = Warehouse(spark, output_dir), "vaccination_changes"
-    changes = KeyedTable(warehouse.serving(name), VACCINATION_CHANGES, "date")
+    changes = KeyedTable(warehouse.serving(name), VACCINATION_CHANGES, "date", LOCATION)
 
     def store(batch: DataFrame, number: int) -> None:
         locations = batch.select(*LOCATION).distinct()

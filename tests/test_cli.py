@@ -48,7 +48,7 @@ def test_a_refresh_runs_from_its_configuration_file(tmp_path, warehouse, output_
     lines = [f'{name} = "{value}"' for name, value in settings.items()]
     (tmp_path / "refresh.toml").write_text("\n".join([*lines, 'jobs = ["state_chart_table"]']))
     main(["refresh", str(tmp_path / "refresh.toml")])
-    assert [table.path.name for table in warehouse.tables()] == ["state_chart"]
+    assert warehouse.exports.names() == ["state_chart"]
 
 
 def test_chart_tables_come_straight_from_published_files(spark, tmp_path, data_dir):
@@ -64,5 +64,10 @@ def test_chart_tables_come_straight_from_published_files(spark, tmp_path, data_d
     import_file("country_lookup", ',Country Name,region,Image URL\n0,X,"North, Far",x.png\n')
     assert rows_of(country_chart_table(spark, data_dir)) == [("X", 3, 4, "North, Far", "x.png")]
     assert rows_of(state_chart_table(spark, data_dir)) == [("S", 5, 6)]
+    restated = "Province/State,Country/Region,1/22/20,1/23/20,1/24/20\n007,X,2,5.0,9\n"
+    for _ in range(2):
+        import_file("case_series", restated, "--set=series_scope=global", "--set=metric=confirmed")
+    assert rows_of(country_chart_table(spark, data_dir)) == [("X", 2, 5, 9, "North, Far", "x.png")]
+    assert rows_of(state_chart_table(spark, data_dir)) == [("S", 5, 6, 0)]
     with pytest.raises(SchemaError, match="series_scope"):
         import_file("case_series", counties)

@@ -18,16 +18,22 @@ def test_a_day_with_only_a_stray_file_is_a_missed_delivery(spark, data_dir):
     ]
 
 
-def test_a_resent_line_is_traced_to_its_first_file_only(spark, data_dir):
+def test_a_resent_line_that_loads_is_traced_to_its_first_file_only(spark, data_dir):
+    feed, header = "global_cases", "Admin2,State,Country,Last_Update"
+
+    def sent(path, landed, *lines):
+        return file_lines(path, [header, *lines, header], landed_at=moment(landed))
+
     lines = [
-        *file_lines("f/z.csv", ["header", "a", "b\r", "", "c"], landed_at=moment(1)),
-        *file_lines("f/again.csv", ["header", "b", "a", "a", "", "d"], landed_at=moment(2)),
-        *file_lines("f/more.csv", ["header", "a", "d"], landed_at=moment(3)),
-        *file_lines("other/1.csv", ["header", "a"], landed_at=moment(4)),
+        *sent(f"{feed}/z.csv", 1, "a", "b\r", "", "c"),
+        *sent(f"{feed}/again.csv", 2, "b", "a", "a", "", "d"),
+        *sent(f"{feed}/more.csv", 3, "a", "d"),
+        *sent(f"{feed}/new.csv", 3, "e"),
+        *sent("india_cases/1.csv", 4, "a"),
     ]
     add_rows(data_dir, "staged_lines", lines)
     assert rows_of(resent_files(spark, data_dir)) == [
-        ("f", "f/again.csv", "f/z.csv", 2),
-        ("f", "f/more.csv", "f/again.csv", 1),
-        ("f", "f/more.csv", "f/z.csv", 1),
+        (feed, f"{feed}/again.csv", f"{feed}/z.csv", 2),
+        (feed, f"{feed}/more.csv", f"{feed}/again.csv", 1),
+        (feed, f"{feed}/more.csv", f"{feed}/z.csv", 1),
     ]

@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from epimart.operators import graphs
 from epimart.operators.graphs import connected_components, follow_chains, subtree_totals
 from epimart.plans.geography.maps import with_touching_cluster
+from epimart.storage import scratch
 from tests.support import frame, rows_of
 
 
@@ -43,15 +43,16 @@ def flood(start, neighbours):
 
 @pytest.fixture
 def steps(monkeypatch):
-    """The tables that a loop has written, one per step."""
-    written, cut_lineage = [], graphs.cut_lineage
+    """The tables that a loop has written, one per step. Only the last may be left at the end."""
+    written, scratch_folder = [], scratch.scratch_folder
 
-    def recording(rows):
-        written.append(cut_lineage(rows))
+    def recording(spark):
+        written.append(scratch_folder(spark))
         return written[-1]
 
-    monkeypatch.setattr(graphs, "cut_lineage", recording)
-    return written
+    monkeypatch.setattr(scratch, "scratch_folder", recording)
+    yield written
+    assert [folder for folder in written if folder.exists()] == written[-1:]
 
 
 def test_chains_end_where_a_walk_ends(spark, steps):

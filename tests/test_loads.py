@@ -6,7 +6,13 @@ from pathlib import Path
 import pytest
 
 from epimart.plans.cases.history import compact_case_history, upsert_restated_reports
-from epimart.plans.loads.case_feeds import append_global_cases, append_us_cases, reload_global_cases
+from epimart.plans.listings.working_tables import us_history_with_staged_reports
+from epimart.plans.loads.case_feeds import (
+    append_global_cases,
+    append_us_cases,
+    reload_global_cases,
+    replay_quarantined_lines,
+)
 from epimart.plans.loads.vaccination_feeds import (
     consolidate_country_files,
     load_locations,
@@ -18,6 +24,7 @@ from epimart.sinks.loader import FeedLoader
 from epimart.sinks.tables import RowCountError, ensure_table
 from epimart.sources.feeds import STRICT, Feed
 from epimart.storage.table import Table
+from epimart.streaming.cases import stream_case_files
 from tests.support import add_rows, day, file_lines, frame, moment, rows_of
 
 NUMBERS = Feed("numbers", schema_of(n=COUNT), STRICT)
@@ -113,7 +120,7 @@ def test_country_files_are_consolidated_or_refused(spark, data_dir, warehouse, o
         ("A", day(2), None),
         ("B", None, 6),
     ]
-    assert rows_of(warehouse.export("countries").read()) == rows_of(rows)
+    assert rows_of(warehouse.export("countries").read(rows.schema)) == rows_of(rows)
     assert rows_of(reload_country_vaccinations(spark, data_dir, output_dir), "location") == [("A",)]
     refused = warehouse.quarantine("refused_country_files").read()
     assert rows_of(refused) == [("country_data/s/b.csv", ["total_boosters"])]
@@ -185,3 +192,50 @@ def test_a_compaction_that_loses_rows_is_not_published(
     table = warehouse.curated("compact_case_history")
     assert rows_of(table.read(), "report_date", "copies") == [(day(1), 2), (day(2), 1)]
     assert sorted(table.current().folders) == ["2021-01-01", "2021-01-02"]
+
+
+def test_a_delivery_stays_after_its_file_is_archived(spark, tmp_path, warehouse, output_dir):
+    for name in "AB":
+        add_rows(tmp_path / name, "us_vaccinations", [{"location": "History"}])
+        lines = ["date,location", f"1/2/2021,{name}", f"never,{name}"]
+        add_rows(tmp_path / name, "staged_lines", file_lines(f"us_vaccinations/{name}.csv", lines))
+    for name in "ABB":
+        rows = us_history_with_staged_reports(spark, tmp_path / name, output_dir)
+    assert rows_of(rows, "location", "date") == [("A", day(2)), ("B", day(2)), ("History", None)]
+    rejected = warehouse.quarantine("us_vaccinations_to_date").read()
+    assert rows_of(rejected, "line_text") == [("never,A",), ("never,B",)]
+
+
+@pytest.mark.parametrize("job", [append_global_cases, stream_case_files])
+def test_a_loaded_raw_file_is_never_opened_again(spark, data_dir, output_dir, job):
+    add_rows(data_dir, "global_cases", [])
+    folder = data_dir / "landing" / "global_cases"
+    folder.mkdir(parents=True)
+    first, second = folder / "04-01-2021.csv", folder / "late [2] {a,b} 50%+.csv"
+    first.write_text("header\nA\n")
+    job(spark, data_dir, output_dir)
+    # With a wrong checksum beside it, opening the file is an error.
+    (folder / f".{first.name}.crc").write_bytes(b"crc\0\0\0\2\0bad!")
+    second.write_text("header\nB\n")
+    for _ in range(2):
+        assert rows_of(job(spark, data_dir, output_dir), "admin2") == [("A",), ("B",)]
+    with pytest.raises(Exception, match="Checksum"):
+        spark.read.text(str(first)).collect()
+
+
+@pytest.mark.parametrize("commit", [1, 2, 3, 4])
+def test_a_replay_that_stops_anywhere_moves_each_line_once(
+    spark, data_dir, warehouse, output_dir, stopped_at_commit, commit
+):
+    counts = [1, '"1,204"', "pending", '"12,04"', '"5', "Unknown"]
+    add_rows(data_dir, "staged_lines", case_file("1.csv", *(("-", 2, n) for n in counts)))
+    reload_global_cases(spark, data_dir, output_dir)
+    with stopped_at_commit(commit, after=True):
+        replay_quarantined_lines(spark, data_dir, output_dir, reload=False)
+    replay_quarantined_lines(spark, data_dir, output_dir, reload=False)
+    name = "global_daily_reports"
+    loaded = rows_of(warehouse.loaded(name).read(), "province_state", "confirmed")
+    assert loaded == [("-", None), ("-", 1), ("-", 1204)]
+    rejected = rows_of(warehouse.quarantine(name).read(), "line_no", "reason")
+    assert rejected == [(5, "bad_value"), (6, "bad_quote"), (7, "bad_value")]
+    assert rows_of(warehouse.audit(name).read().drop("file_path", "feed")) == [(6, 3, 1, 0, 2)]

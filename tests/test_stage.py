@@ -2,13 +2,15 @@
 
 import gzip
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
 
 from epimart.plans.feeds.inspection import stage_gzip_files
 from epimart.schemas import STAGED_LINES
-from epimart.sources.stage import ALL_PATHS, Stage
+from epimart.sources.stage import ALL_PATHS, Stage, WholeFileStage
 from epimart.sql_definitions import sql_definition
 from epimart.storage.paths import SharedPath
 from epimart.streaming.cases import stream_case_files
@@ -129,3 +131,49 @@ def test_the_job_resets_the_stage_on_request(spark, tmp_path, output_dir):
     stage_gzip_files(spark, tmp_path / "monday", output_dir)
     manifest = stage_gzip_files(spark, tmp_path / "tuesday", output_dir, reset=True)
     assert rows_of(manifest, "file_path", "loadable") == [("f/b.CSV", False)]
+
+
+def test_whole_files_are_joined_from_parts_byte_for_byte(spark, stage):
+    stage = WholeFileStage(stage.path, lines_per_part=2)
+    files = {"f/big é.csv": AWKWARD_LINES * 4, "f/" + "n" * 400: AWKWARD_LINES, "f/small": ["a"]}
+    rows = [row for path, lines in files.items() for row in file_lines(path, lines)]
+    stage.land(frame(spark, STAGED_LINES, rows[::-1]))
+    sizes = {gzip.decompress(p.read_bytes()): p.stat().st_size for p in stored_files(stage)}
+    assert len(stored_files(stage)) == len(files)
+    assert rows_of(stage.manifest().drop("loadable")) == [
+        (path, len(lines), len(content_of(lines)), sizes[content_of(lines)])
+        for path, lines in files.items()
+    ]
+
+
+def test_the_job_leaves_one_gzip_file_however_long_the_source(spark, data_dir, output_dir):
+    lines = list(map(str, range(Stage.lines_per_part + 1)))
+    add_rows(data_dir, "staged_lines", file_lines("f/long.csv", lines))
+    assert rows_of(stage_gzip_files(spark, data_dir, output_dir), "line_count") == [(len(lines),)]
+    [stored] = Path(output_dir).rglob("*.gz")
+    assert gzip.decompress(stored.read_bytes()) == content_of(lines)
+
+
+LAND_IN_ONE_TASK = """
+import sys
+from epimart.session import build_session
+from epimart.sources.stage import Stage
+from epimart.storage.paths import SharedPath
+
+settings = {"spark.driver.memory": "512m", "spark.sql.shuffle.partitions": "1"}
+spark = build_session("local[1]", settings)
+lines = spark.range(600_000).selectExpr(
+    "concat('f/', id % 60, '.csv') AS file_path", "id DIV 60 + 1 AS line_no", "'f' AS feed",
+    "DATE '2021-01-01' AS file_date", "concat(repeat('x', 999), id) AS line_text",
+)
+Stage(SharedPath(spark, sys.argv[1])).land(lines)
+"""
+
+
+def test_one_task_lands_more_text_than_its_heap_holds(stage):
+    command = [sys.executable, "-c", LAND_IN_ONE_TASK, stage.path.uri]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    assert len(stored_files(stage)) == 60
+    [first] = [path for path in stored_files(stage) if path.parent.name == "name=0.csv"]
+    expected = ("x" * 999 + str(number) for number in range(0, 600_000, 60))
+    assert gzip.decompress(first.read_bytes()) == content_of(expected)

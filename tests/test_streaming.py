@@ -120,7 +120,8 @@ def test_months_without_changes_are_not_written_again(spark, data_dir, warehouse
         add_rows(data_dir, "country_vaccinations", rows)
         changes = stream_vaccination_changes(spark, data_dir, output_dir)
         folders = warehouse.serving("vaccination_changes").current().folders
-        return rows_of(changes, "date", "new_doses"), folders
+        months = {label.partition("_")[0]: folder for label, folder in folders.items()}
+        return rows_of(changes, "date", "new_doses"), months
 
     _, before = observe((1, 10), (70, 40))
     changes, after = observe((40, 25), (1, 3))
@@ -149,6 +150,44 @@ def test_a_table_keyed_by_day_reads_only_the_months_of_a_batch(
     assert for_the_batch == [["2021-02-01"]]
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "key"),
+    [
+        ("stream_latest_per_place", "global_cases", "admin2"),
+        ("stream_latest_india_doses", "india_vaccinations", "state"),
+        ("stream_country_totals", "global_cases", "country_region"),
+        ("stream_vaccination_changes", "country_vaccinations", "location"),
+        ("stream_course_completions", "dose_records", "person_id"),
+        ("stream_site_sessions", "dose_records", "site_id"),
+    ],
+)
+def test_a_batch_with_one_key_reads_one_bucket(
+    spark, data_dir, output_dir, monkeypatch, name, table, key
+):
+    def report(numbers, when):
+        values = {
+            **dict.fromkeys(("report_date", "date", "updated_on"), day(when)),
+            **dict.fromkeys(("last_update", "given_at"), moment(when)),
+            **dict.fromkeys(("confirmed", "total_vaccinations", "total_doses_administered"), when),
+            "doses_required": 1,
+        }
+        kind = int if key.endswith("_id") else str
+        rows = [{**values, "dose_id": 100 * when + n, key: kind(n)} for n in numbers]
+        add_rows(data_dir, table, rows)
+        return JOBS[name](spark, data_dir, output_dir)
+
+    def recorded_read(table, labels=None, read=Table.read):
+        reads.append(labels)
+        return read(table, labels)
+
+    assert len(report(range(30), 1).inputFiles()) > 4
+    reads = []
+    monkeypatch.setattr(Table, "read", recorded_read)
+    assert report([7], 2).select(key).distinct().count() == 30
+    *for_the_batch, _for_the_result = reads
+    assert len({label for labels in for_the_batch for label in labels}) == 1
+
+
 def test_a_running_stream_picks_up_files_that_land_later(spark, data_dir, warehouse, output_dir):
     target = warehouse.loaded("streamed_global_cases")
 

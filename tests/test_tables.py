@@ -16,6 +16,7 @@ from epimart.sinks.tables import (
     replace_table_as,
     truncate_reload,
 )
+from epimart.storage.paths import SharedPath
 from epimart.storage.scratch import shared_folder, temporary_copy
 from epimart.storage.table import MissingTableError
 from epimart.storage.warehouse import Warehouse
@@ -134,3 +135,17 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///work"})).uri == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_the_newest_of_many_versions_is_found_with_few_lookups(table, monkeypatch):
+    ensure_table(table, SCHEMA)
+    folder = Path(table.path.uri.removeprefix("file:"), "_versions")
+    lookups, exists = [], SharedPath.exists
+    monkeypatch.setattr(SharedPath, "exists", lambda path: lookups.append(path) or exists(path))
+    monkeypatch.delattr(SharedPath, "names")
+    for number in range(2, 8_641):
+        (folder / f"{number:08d}.json").write_text((folder / "00000001.json").read_text())
+        if number < 20 or number == 8_640:
+            lookups.clear()
+            assert table.newest().number == number
+    assert len(lookups) < 30
