@@ -11,13 +11,13 @@ US = "US"
 US_LOCATION = "United States"
 
 # The codes of subnational areas, continents and the world start with this prefix, and so do those
-# of the countries that have no ISO code.
+# of the countries that have no ISO code. Jobs take the codes of those as ``country_codes``.
 AGGREGATE_PREFIX = "OWID_"
 COUNTRIES_WITH_PREFIX = ("OWID_ZZZ",)
 
 
 def is_aggregate_code(
-    code: str, prefix: str = AGGREGATE_PREFIX, countries: Sequence[str] = COUNTRIES_WITH_PREFIX
+    code: str, countries: Sequence[str] = COUNTRIES_WITH_PREFIX, prefix: str = AGGREGATE_PREFIX
 ) -> Column:
     """Whether a code stands for an area that overlaps countries; null for a null code."""
     return F.col(code).startswith(prefix) & ~F.col(code).isin(*countries)

@@ -1,6 +1,6 @@
 """Every job by its name, as the command line offers them."""
 
-from epimart.plans.cases import history, totals, trends, wide_series
+from epimart.plans.cases import editions, history, totals, trends, wide_series
 from epimart.plans.doses import counts
 from epimart.plans.feeds import deliveries, inspection
 from epimart.plans.geography import hierarchy, maps
@@ -9,7 +9,7 @@ from epimart.plans.listings import reports, working_tables
 from epimart.plans.loads import case_feeds, vaccination_feeds
 from epimart.plans.models import curves, forecasts, imputation, nowcast, reproduction, second_dose
 from epimart.plans.quality import lookups, reporting, rules
-from epimart.plans.serving import charts, exports, refresh, smoke, states
+from epimart.plans.serving import charts, exports, refresh, release, smoke, states
 from epimart.plans.vaccinations import coverage, daily, products
 from epimart.streaming import cases as case_streams
 from epimart.streaming import doses as dose_streams
@@ -17,6 +17,7 @@ from epimart.streaming import vaccinations as vaccination_streams
 
 _ALL = (
     case_feeds.reload_global_cases,
+    case_feeds.replay_quarantined_lines,
     case_feeds.append_global_cases,
     case_feeds.reload_india_cases,
     case_feeds.reload_us_cases,
@@ -42,6 +43,7 @@ _ALL = (
     exports.state_chart_table,
     exports.export_vaccinations_csv,
     exports.export_vaccinations_json,
+    release.publish_vaccination_dataset,
     refresh.refresh_serving_tables,
     smoke.warehouse_smoke_check,
     states.india_latest_snapshot,
@@ -67,6 +69,7 @@ _ALL = (
     trends.surge_episodes,
     trends.case_death_lag,
     trends.approx_new_case_quantiles,
+    editions.load_series_edition,
     wide_series.wide_series_to_long,
     wide_series.reports_to_wide_series,
     wide_series.reconcile_series_with_reports,
@@ -84,6 +87,7 @@ _ALL = (
     daily.us_daily_vaccinations_raw,
     daily.us_smoothed_daily_vaccinations,
     daily.build_vaccinations_table,
+    daily.build_us_vaccinations_table,
     products.vaccines_by_location,
     products.location_summary,
     products.vaccine_list_history,

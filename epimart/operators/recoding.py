@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epimart.operators.aggregates import count_rows
 from epimart.operators.columns import where_present
 from epimart.operators.joins import join_null_safe, join_spread
 
@@ -37,14 +36,17 @@ def recode_values(rows: DataFrame, column: str, rules: DataFrame) -> DataFrame:
     )
 
 
-def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def spelling_variants(
+    rows: DataFrame, columns: Sequence[str], weight: Column | int = 1
+) -> DataFrame:
     """The rarer spellings of a name of several parts, with their ``row_count`` and ``usual`` one.
 
     Spellings belong together if they differ only in case, surrounding spaces or Unicode form. The
-    usual one has the most rows; of several such, it is the greatest.
+    usual one has the most rows, each counted by its ``weight``; ties go to the greatest.
     """
     folded = {f"_folded_{name}": F.collate(F.trim(name), "UNICODE_CI") for name in columns}
-    spellings = count_rows(rows, *columns).withColumns({**folded, "_own": F.struct(*columns)})
+    counted = rows.groupBy(*columns).agg(F.sum(F.lit(weight)).alias("row_count"))
+    spellings = counted.withColumns({**folded, "_own": F.struct(*columns)})
     most_used = F.max(F.struct("row_count", "_own"))["_own"].alias("usual")
     return (
         join_null_safe(spellings, spellings.groupBy(*folded).agg(most_used), list(folded), "inner")
@@ -60,7 +62,8 @@ def nearest_names(
 
     ``known`` has one column of names. Case and surrounding spaces are ignored, and ties go to the
     smallest name. The search is exact: names are packed into blocks of bounded size, each block
-    yields only its best name for a row, and the best of those wins.
+    yields only its best name for a row, and the best of those wins. The blocks go to the tasks that
+    hold the rows, by a measured broadcast or by salting.
     """
 
     def comparable(name: str) -> Column:
@@ -75,11 +78,15 @@ def nearest_names(
     entry = F.struct("name", comparable("name").alias("comparable"))
     block = F.pmod(F.hash("name"), F.lit(block_count)).alias("_block")
     blocks = names.groupBy(block).agg(F.collect_set(entry).alias("_entries"))
-    probes = rows.withColumn("_comparable", comparable(column)).withColumn(
-        "_block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1)))
+    # Few bytes make much work here, so the rows are spread over a fixed number of tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = (
+        rows.repartition(tasks, column)
+        .withColumn("_comparable", comparable(column))
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     )
     return (
-        probes.join(blocks, "_block", "left")
+        join_spread(probes, blocks, ["_block"], "left")
         .groupBy(*rows.columns)
         .agg(F.min(F.array_min(F.transform("_entries", scored))).alias("_best"))
         .select(*rows.columns, "_best.suggested_name", "_best.distance")

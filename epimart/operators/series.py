@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from epimart.operators.aggregates import sums
 from epimart.operators.columns import where_present
 
+# A total of this size does not truly change by this factor from one report to the next.
+SETTLED_TOTAL, FAR_OFF = 50, 5.0
+
 
 def daily_max(
     reports: DataFrame, keys: Sequence[str], date: str, columns: Sequence[str]
@@ -101,6 +104,23 @@ def weekly_changes(
     )
 
 
+def drop_isolated_errors(
+    series: DataFrame, keys: Sequence[str], date: str, total: str
+) -> DataFrame:
+    """Leave out each total that dips below the one before it or spikes above the one after it.
+
+    Such a row is a swap or a typing error if its neighbours agree with each other; a lasting fall
+    is a revision, and stays. The last total has nothing after it, and so is left out only if it is
+    off from the one before by about an order of magnitude.
+    """
+    value, days = F.col(total), timeline(keys, date)
+    before, after = F.lag(total).over(days), F.lead(total).over(days)
+    is_isolated = (before <= after) & ~value.between(before, after)
+    is_far_off = (before >= SETTLED_TOTAL) & ~value.between(before / FAR_OFF, before * FAR_OFF)
+    is_error = F.when(after.isNull(), is_far_off).otherwise(is_isolated)
+    return series.withColumn("_is_error", is_error).where("_is_error IS NOT TRUE").drop("_is_error")
+
+
 def lower_to_later_values(
     series: DataFrame, keys: Sequence[str], date: str, total: str, into: str
 ) -> DataFrame:
@@ -132,16 +152,18 @@ def complete_calendar(
 
 
 def spread_over_gaps(
-    series: DataFrame, keys: Sequence[str], date: str, total: str, into: str
+    series: DataFrame, keys: Sequence[str], date: str, total: str, into: str, trim: bool = True
 ) -> DataFrame:
     """Give every day from a key's first known total to its last an even share of the change.
 
     The change between two known totals is spread over the days after the earlier one, up to and
-    including the later one. The first day has no share.
+    including the later one. The first day has no share, and nor have the days before the first
+    total and after the last, which are left out unless ``trim`` is off.
     """
     days = timeline(keys, date)
     known = F.when(F.col(total).isNotNull(), F.struct(date, total))
     before, after = F.col("_before"), F.col("_after")
+    is_between_totals = F.coalesce("_before", "_known").isNotNull() & after.isNotNull()
     return (
         complete_calendar(series, keys, date)
         .withColumn("_known", known)
@@ -151,7 +173,7 @@ def spread_over_gaps(
                 "_after": F.coalesce("_known", F.expr("lead(_known) IGNORE NULLS").over(days)),
             }
         )
-        .where(F.coalesce("_before", "_known").isNotNull() & after.isNotNull())
+        .where(is_between_totals if trim else F.lit(True))
         .withColumn(into, (after[total] - before[total]) / F.datediff(after[date], before[date]))
         .drop("_known", "_before", "_after")
     )

@@ -1,9 +1,11 @@
 """Case counts added up by state, country, region and for the world."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.functions.locations import is_aggregate_code
+from epimart.functions.locations import COUNTRIES_WITH_PREFIX, is_aggregate_code
 from epimart.functions.ratios import per_capita, ratio_metric
 from epimart.operators.aggregates import (
     greatest_row,
@@ -74,14 +76,16 @@ def world_case_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def continent_world_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def continent_world_cases(
+    spark: SparkSession, data_dir: str, country_codes: Sequence[str] = COUNTRIES_WITH_PREFIX
+) -> DataFrame:
     """New cases and deaths of the combined table by continent and for the world, on each date.
 
     Only countries are summed, since its other locations overlap them.
     """
     counts = ["new_cases", "new_deaths"]
     rows = where_present(read_table(spark, data_dir, "combined_daily"), "location", "date")
-    countries = rows.where(~is_aggregate_code("iso_code"))
+    countries = rows.where(~is_aggregate_code("iso_code", country_codes))
     days = group_max(countries, ["continent", "location", "date"], counts)
     levels = {"continent": ["continent", "date"], "world": ["date"]}
     return region_rollup(days, levels, *sums(*counts))

@@ -28,16 +28,20 @@ def cluster_case_curves(
     output_dir: str | None = None,
     clusters: int = 4,
     step_days: int = 10,
+    first_day: datetime.date | None = None,
+    last_day: datetime.date | None = None,
 ) -> DataFrame:
     """Group places by the timing of their case waves, whatever their size, with k-means.
 
-    A curve's shape is the share of its whole growth that falls in each period of ``step_days``.
+    A curve's shape is the share of its whole growth that falls in each period of ``step_days``,
+    the last of which may be shorter. The days default to the first and last of the series.
     ``distance`` is how far a shape lies from the mean of its cluster; those means are written too.
     """
     series = slice_by_key(read_table(spark, data_dir, "case_series"), "metric", "confirmed")
     days = list(day_columns(series).values())
-    offsets = range(0, (days[-1] - days[0]).days + 1, step_days)
-    marks = [day_column(days[0] + datetime.timedelta(days=offset)) for offset in offsets]
+    first_day, last_day = first_day or days[0], last_day or days[-1]
+    offsets = [*range(0, (last_day - first_day).days, step_days), (last_day - first_day).days]
+    marks = [day_column(first_day + datetime.timedelta(days=offset)) for offset in offsets]
     assigned = _with_cluster_id(cut_lineage(_shapes(series, marks)), clusters)
     mean_shape = F.array(*(F.expr(f"avg(shape[{index}])") for index in range(len(marks) - 1)))
     summary = assigned.groupBy("cluster_id").agg(

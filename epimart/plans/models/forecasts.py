@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epimart.operators.joins import join_null_safe
-from epimart.operators.series import lower_to_later_values, so_far, spread_over_gaps
+from epimart.operators.series import (
+    drop_isolated_errors,
+    lower_to_later_values,
+    so_far,
+    spread_over_gaps,
+    timeline,
+)
 from epimart.plans.shared import confirmed_by_place, known_values
 from epimart.schemas import PLACE
 from epimart.sinks.tables import replace_table_as
 from epimart.sources.inputs import read_table
 from epimart.storage.warehouse import Warehouse
 
-HISTORY_DAYS = 28
 # Waves turn, so only this share of the last weekly growth is expected to go on.
 DAMPING = 0.5
 # A weekly change beyond this factor is more often a backlog or a typing error than a trend.
@@ -50,20 +55,27 @@ def forecast_confirmed_cases(
 
 
 def damped_trend_forecast(reports: DataFrame, last_day: datetime.date, days: int) -> DataFrame:
-    """Go on at each place's pace of the last week, with part of its growth since the one before."""
+    """Go on at each place's pace of the last week, with part of its growth since the one before.
+
+    The pace of those weeks rests on the last report before them, however old that is.
+    """
     age = F.datediff(F.lit(last_day), "report_date")
-    first_day = last_day - datetime.timedelta(days=HISTORY_DAYS)
+    last_confirmed = F.max(F.when(age == 0, F.col("confirmed"))).over(Window.partitionBy(*PLACE))
     paces = (
-        confirmed_by_place(reports.where(F.col("report_date").between(first_day, last_day)))
+        confirmed_by_place(reports.where(F.col("report_date") <= last_day))
+        .withColumn("last_confirmed", last_confirmed)
+        .where(F.col("last_confirmed").isNotNull())
+        .transform(drop_isolated_errors, PLACE, "report_date", "confirmed")
+        .withColumn("next_age", F.lead(age, 1, 0).over(timeline(PLACE, "report_date")))
+        .where(F.col("next_age") < 14)
         .transform(lower_to_later_values, PLACE, "report_date", "confirmed", into="confirmed")
         .transform(spread_over_gaps, PLACE, "report_date", "confirmed", into="new_cases")
         .groupBy(*PLACE)
         .agg(
-            F.max(F.when(age == 0, F.col("confirmed"))).alias("last_confirmed"),
+            F.max("last_confirmed").alias("last_confirmed"),
             F.avg(F.when(age < 7, F.col("new_cases"))).alias("last_week"),
             F.avg(F.when(age.between(7, 13), F.col("new_cases"))).alias("week_before"),
         )
-        .where(F.col("last_confirmed").isNotNull())
     )
     # One case a day is added to both weeks, so that tiny counts don't pass for steep trends.
     earlier = F.coalesce("week_before", "last_week", F.lit(0.0)) + 1

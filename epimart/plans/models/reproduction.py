@@ -5,6 +5,8 @@ Reproduction Numbers During Epidemics" (2013), which needs only sums over window
 """
 
 import math
+from bisect import bisect_left
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from epimart.operators.columns import where_present
 from epimart.operators.series import (
     calendar_days,
     complete_calendar,
+    drop_isolated_errors,
     lower_to_later_values,
     spread_over_gaps,
     timeline,
@@ -22,24 +25,31 @@ from epimart.plans.shared import confirmed_by_place
 from epimart.schemas import PLACE, STATE
 from epimart.sources.inputs import read_table
 
-INFECTIOUS_DAYS = 14
+# The serial interval is followed for as many days as hold this share of a case's infections.
+INTERVAL_SHARE = 0.99
 WINDOW_DAYS = 7
 # A gamma prior with mean 5 and standard deviation 5, which a dozen cases outweigh.
 PRIOR_SHAPE, PRIOR_RATE = 1.0, 0.2
 
 
 def state_reproduction_number(
-    spark: SparkSession, data_dir: str, interval_mean: float = 4.7, interval_deviation: float = 2.9
+    spark: SparkSession,
+    data_dir: str,
+    interval_mean: float = 4.7,
+    interval_deviation: float = 2.9,
+    min_cases: int = 12,
 ) -> DataFrame:
     """Each state's reproduction number over the week up to each day; above 1, cases are growing.
 
-    The parameters describe the days from one case to those it causes. A state has rows once it has
-    three weeks of new cases behind it. With few cases, the ``standard_error`` is large.
+    The interval is the days from one case to those it causes. A state has rows once it has a whole
+    interval and a week of new cases behind it, three weeks by default. The number is null if fewer
+    than ``min_cases`` earlier cases were infectious in the week, as it would only echo the prior.
     """
     reports = where_present(read_table(spark, data_dir, "global_cases"), *STATE)
     new_cases = (
         confirmed_by_place(reports)
         .withColumnRenamed("report_date", "date")
+        .transform(drop_isolated_errors, PLACE, "date", "confirmed")
         .transform(lower_to_later_values, PLACE, "date", "confirmed", into="confirmed")
         .transform(spread_over_gaps, PLACE, "date", "confirmed", into="new_cases")
         .transform(where_present, "new_cases")
@@ -52,7 +62,7 @@ def state_reproduction_number(
     weights = enumerate(serial_interval(interval_mean, interval_deviation), start=1)
     infectious = sum(F.lag("new_cases", ago).over(days) * weight for ago, weight in weights)
     shape = F.col("weekly_cases") + PRIOR_SHAPE
-    rate = F.col("weekly_infectious") + PRIOR_RATE
+    rate = F.when(F.col("weekly_infectious") >= min_cases, F.col("weekly_infectious") + PRIOR_RATE)
     return (
         where_present(new_cases.withColumn("infectious", infectious), "infectious")
         .withColumns(
@@ -76,5 +86,8 @@ def state_reproduction_number(
 def serial_interval(mean: float, deviation: float) -> list[float]:
     """The share of a case's infections that show 1, 2 and more days after it: a gamma curve."""
     shape, scale = (mean / deviation) ** 2, deviation**2 / mean
-    curve = [day ** (shape - 1) * math.exp(-day / scale) for day in range(1, INFECTIOUS_DAYS + 1)]
+    days = range(1, math.ceil(mean + 10 * deviation) + 1)
+    logarithms = [(shape - 1) * math.log(day) - day / scale for day in days]
+    curve = [math.exp(logarithm - max(logarithms)) for logarithm in logarithms]
+    curve = curve[: bisect_left(list(accumulate(curve)), INTERVAL_SHARE * sum(curve)) + 1]
     return [height / sum(curve) for height in curve]

@@ -10,11 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.functions.locations import INDIA, US, is_aggregate_code, vaccination_location
+from epimart.functions.locations import (
+    COUNTRIES_WITH_PREFIX,
+    INDIA,
+    US,
+    is_aggregate_code,
+    vaccination_location,
+)
 from epimart.functions.ratios import per_capita, ratio_metric
 from epimart.operators.aggregates import group_max, region_rollup, sums
 from epimart.operators.columns import slice_by_key, union_by_name, where_present
 from epimart.operators.series import accumulate, as_changes, calendar_days, daily_series, timeline
+from epimart.plans.serving.place_names import PlaceNames, learn_place_names
 from epimart.plans.serving.states import state_vaccinations
 from epimart.schemas import CASE_COUNTS, PLACE
 from epimart.sinks.tables import replace_table_as
@@ -43,16 +50,24 @@ _DAILY_FLOWS = {"new_cases": "confirmed", "new_deaths": "deaths", "new_doses": "
 
 
 def dashboard_chart_datasets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    country_codes: Sequence[str] = COUNTRIES_WITH_PREFIX,
 ) -> DataFrame:
     """Precompute the headlines, line charts and maps of cases and vaccinations for each dashboard.
 
     A place that skips a report counts with its last known figures, so lines don't dip on such days.
     One pass sums the places' changes both by day, for the lines, and by area, for the maps; each
-    map therefore adds up to its headline and to the last point of its line.
+    map therefore adds up to its headline and to the last point of its line. Spelling variants and
+    former names of a place count as that place.
     """
-    areas = _areas(spark, data_dir)
-    sources = [_case_changes(spark, data_dir), _vaccination_changes(spark, data_dir, areas)]
+    names = learn_place_names(spark, data_dir)
+    areas = _areas(spark, data_dir, names, country_codes)
+    sources = [
+        _case_changes(spark, data_dir, names),
+        _vaccination_changes(spark, data_dir, names, areas),
+    ]
     changes = region_rollup(union_by_name(sources), {"day": _DAY, "area": _AREA}, *sums(*_TOTALS))
     with temporary_copy(changes, spark) as summed:
         by_day = slice_by_key(summed, "level", "day").drop("area")
@@ -102,7 +117,7 @@ def _as_charts(figures: DataFrame, keys: Sequence[str], kind: str) -> DataFrame:
     return where_present(figures.unpivot(list(keys), values, "chart", "value"), "value")
 
 
-def _case_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _case_changes(spark: SparkSession, data_dir: str, names: PlaceNames) -> DataFrame:
     """Each place's changes: under its country for the world, under its state for India and US."""
     country = F.col("country_region")
     worldwide = F.struct(
@@ -111,7 +126,7 @@ def _case_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     national = F.struct(country.alias("dashboard"), F.col("province_state").alias("area"))
     boards = F.when(country.isin(INDIA, US), F.array(worldwide, national))
     return (
-        read_table(spark, data_dir, "global_cases")
+        names.rename_places(read_table(spark, data_dir, "global_cases"))
         .withColumnRenamed("report_date", "date")
         .transform(daily_series, PLACE, "date", CASE_COUNTS)
         .transform(as_changes, PLACE, "date", CASE_COUNTS)
@@ -119,15 +134,19 @@ def _case_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _vaccination_changes(spark: SparkSession, data_dir: str, areas: DataFrame) -> DataFrame:
+def _vaccination_changes(
+    spark: SparkSession, data_dir: str, names: PlaceNames, areas: DataFrame
+) -> DataFrame:
     """Each area's changes. Those that overlap others, such as continents, would count twice."""
-    national = state_vaccinations(spark, data_dir).withColumnsRenamed(
-        {"country_region": "dashboard", "province_state": "area"}
+    national = (
+        state_vaccinations(spark, data_dir)
+        .withColumnsRenamed({"country_region": "dashboard", "province_state": "area"})
+        .transform(names.usual, "area")
     )
     worldwide = (
         where_present(read_table(spark, data_dir, "country_vaccinations"), "location", "date")
-        .withColumnsRenamed({"location": "area", "total_vaccinations": "total_doses"})
-        .withColumn("dashboard", F.lit(WORLD))
+        .withColumnRenamed("total_vaccinations", "total_doses")
+        .transform(_on_world_map, names)
     )
     is_whole_board = F.col("area").isin(F.col("dashboard"), vaccination_location("dashboard"))
     return (
@@ -139,19 +158,25 @@ def _vaccination_changes(spark: SparkSession, data_dir: str, areas: DataFrame) -
     )
 
 
-def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def _areas(
+    spark: SparkSession, data_dir: str, names: PlaceNames, country_codes: Sequence[str]
+) -> DataFrame:
     """Each listed area of a dashboard: its code, its population and whether it overlaps others."""
     states = (
         read_table(spark, data_dir, "state_codes")
         .where(F.col("country_region").isin(INDIA, US))
         .withColumnsRenamed({"country_region": "dashboard", "province_state": "area"})
-        .transform(group_max, _AREA, ["code", "population"])
+        .transform(names.usual, "area")
     )
-    locations = read_table(spark, data_dir, "location_population").select(
-        F.lit(WORLD).alias("dashboard"),
-        F.col("location").alias("area"),
-        F.col("iso_code").alias("code"),
-        "population",
-        is_aggregate_code("iso_code").alias("overlaps"),
+    overlaps = is_aggregate_code("iso_code", country_codes)
+    locations = (
+        read_table(spark, data_dir, "location_population")
+        .withColumns({"code": F.col("iso_code"), "overlaps": overlaps})
+        .transform(_on_world_map, names)
     )
-    return union_by_name([states, locations])
+    return group_max(union_by_name([states, locations]), _AREA, ["code", "population", "overlaps"])
+
+
+def _on_world_map(rows: DataFrame, names: PlaceNames) -> DataFrame:
+    placed = {"dashboard": F.lit(WORLD), "area": vaccination_location("location")}
+    return names.current_country(rows, "location").withColumns(placed)

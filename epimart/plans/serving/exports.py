@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from epimart.functions.locations import INDIA, US_LOCATION
 from epimart.operators.aggregates import group_sum_wide
-from epimart.operators.columns import drop_columns, union_labelled, where_present
+from epimart.operators.columns import drop_columns, rename_columns, union_labelled, where_present
 from epimart.operators.joins import lookup_left
+from epimart.operators.recoding import recode_rules, recode_values
 from epimart.operators.reshape import day_columns
 from epimart.plans.shared import confirmed_series, country_facts, observations, with_location_facts
 from epimart.schemas import VACCINATION_COUNTS
@@ -80,27 +81,45 @@ def country_extracts(
 
 
 def country_chart_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, unknown: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    unknown: str | None = None,
+    recode: bool = False,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Export one row per named country and one column per day of confirmed cases, for a bar race.
 
     A day without any count is 0. ``region`` and ``image_url`` are ``unknown`` where the lookup has
-    none, and the countries without a region are listed in an audit table.
+    none, and the countries without a region are listed in an audit table. With ``recode``, names
+    are first replaced as ``country_recodes`` says. A ``date_format`` such as ``%d %b %Y`` heads the
+    days with the labels that the chart's frames are to show.
     """
     warehouse = Warehouse(spark, output_dir)
-    totals = _confirmed_by_day_column(spark, data_dir, "global", "country_region")
+    series = confirmed_series(spark, data_dir, "global")
+    if recode:
+        rules = recode_rules(read_table(spark, data_dir, "country_recodes"))
+        series = recode_values(series, "country_region", rules)
+    totals = _sum_day_columns(series, "country_region")
     chart = lookup_left(totals, country_facts(spark, data_dir), ["country_region"], unknown)
-    written = csv_export(chart, warehouse, "country_chart")
+    written = csv_export(_with_day_labels(chart, date_format), warehouse, "country_chart")
     unplaced = written.where(F.col("region").eqNullSafe(unknown)).select("country_region")
     replace_table_as(unplaced, warehouse.audit("countries_without_region"))
     return written
 
 
 def state_chart_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
-    """Export one row per named US state and one column per day of its counties' confirmed cases."""
-    chart = _confirmed_by_day_column(spark, data_dir, "us", "province_state")
+    """Export one row per named US state and one column per day of its counties' confirmed cases.
+
+    A ``date_format`` such as ``%d %b %Y`` heads the days with readable labels.
+    """
+    totals = _sum_day_columns(confirmed_series(spark, data_dir, "us"), "province_state")
+    chart = _with_day_labels(totals, date_format)
     return csv_export(chart, Warehouse(spark, output_dir), "state_chart")
 
 
@@ -120,17 +139,28 @@ def export_vaccinations_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish one JSON document per location, with one observation per date, and read it back."""
+    documents = location_documents(read_table(spark, data_dir, "country_vaccinations"), data_dir)
+    return json_export(documents, Warehouse(spark, output_dir), "vaccination_documents")
+
+
+def location_documents(reports: DataFrame, data_dir: str) -> DataFrame:
+    """The rows of ``export_vaccinations_json`` for any vaccination reports."""
     observation = F.struct("date", *VACCINATION_COUNTS)
-    documents = (
-        observations(read_table(spark, data_dir, "country_vaccinations"))
+    return (
+        observations(reports)
         .groupBy("location")
         .agg(F.sort_array(F.collect_list(observation)).alias("observations"))
         .transform(with_location_facts, data_dir, "iso_code")
         .select("location", "iso_code", "observations")
     )
-    return json_export(documents, Warehouse(spark, output_dir), "vaccination_documents")
 
 
-def _confirmed_by_day_column(spark: SparkSession, data_dir: str, scope: str, key: str) -> DataFrame:
-    series = where_present(confirmed_series(spark, data_dir, scope), key)
-    return group_sum_wide(series, [key], list(day_columns(series)))
+def _sum_day_columns(series: DataFrame, key: str) -> DataFrame:
+    return group_sum_wide(where_present(series, key), [key], list(day_columns(series)))
+
+
+def _with_day_labels(chart: DataFrame, date_format: str | None) -> DataFrame:
+    if not date_format:
+        return chart
+    labels = {name: day.strftime(date_format) for name, day in day_columns(chart).items()}
+    return rename_columns(chart, labels)

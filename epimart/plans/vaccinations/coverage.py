@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.functions.locations import INDIA, US, is_aggregate_code, vaccination_location
+from epimart.functions.locations import (
+    COUNTRIES_WITH_PREFIX,
+    INDIA,
+    US,
+    is_aggregate_code,
+    vaccination_location,
+)
 from epimart.functions.ratios import per_capita, per_hundred, ratio_metric
 from epimart.operators.aggregates import greatest_row, group_max, region_rollup, sums
 from epimart.operators.columns import where_present
@@ -32,17 +38,24 @@ def vaccinations_per_hundred(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flag_aggregate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the reports of subnational areas, continents and the world, which sums must skip."""
+def flag_aggregate_rows(
+    spark: SparkSession, data_dir: str, country_codes: Sequence[str] = COUNTRIES_WITH_PREFIX
+) -> DataFrame:
+    """Mark the reports of subnational areas, continents and the world, which sums must skip.
+
+    ``country_codes`` are those of true countries that look like the codes of such areas.
+    """
     return (
         read_table(spark, data_dir, "country_vaccinations")
         .select("location", "date", "total_vaccinations")
         .transform(with_location_facts, data_dir, "iso_code", hot_keys=True)
-        .withColumn("is_aggregate", is_aggregate_code("iso_code"))
+        .withColumn("is_aggregate", is_aggregate_code("iso_code", country_codes))
     )
 
 
-def continent_world_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def continent_world_rollup(
+    spark: SparkSession, data_dir: str, country_codes: Sequence[str] = COUNTRIES_WITH_PREFIX
+) -> DataFrame:
     """The counts that countries reported on each date, summed by continent and for the world.
 
     Nothing is carried forward; ``countries_reporting`` says how complete a day is.
@@ -50,14 +63,16 @@ def continent_world_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = (
         observations(read_table(spark, data_dir, "country_vaccinations"))
         .transform(with_location_facts, data_dir, "iso_code", "continent")
-        .where(~is_aggregate_code("iso_code"))
+        .where(~is_aggregate_code("iso_code", country_codes))
     )
     levels = {"continent": ["continent", "date"], "world": ["date"]}
     reporting = F.count("*").alias("countries_reporting")
     return region_rollup(countries, levels, reporting, *sums(*VACCINATION_COUNTS))
 
 
-def continent_world_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def continent_world_coverage(
+    spark: SparkSession, data_dir: str, country_codes: Sequence[str] = COUNTRIES_WITH_PREFIX
+) -> DataFrame:
     """Vaccination totals and coverage of each continent and the world, for every calendar day.
 
     Unlike in ``continent_world_rollup``, a country counts with its last known figures on days
@@ -65,7 +80,7 @@ def continent_world_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     area = ["level", "continent"]
     locations = read_table(spark, data_dir, "location_population")
-    countries = locations.where(~is_aggregate_code("iso_code"))
+    countries = locations.where(~is_aggregate_code("iso_code", country_codes))
     populations = region_rollup(
         countries.where(F.col("population") > 0),
         {"continent": ["continent"], "world": []},

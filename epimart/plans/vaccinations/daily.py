@@ -1,10 +1,19 @@
 """Daily figures from cumulative dose totals that are reported at irregular intervals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from epimart.functions.ratios import per_capita, per_hundred
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from epimart.functions.locations import US
+from epimart.functions.ratios import per_capita, per_hundred, ratio_metric
 from epimart.operators.series import daily_change_raw, smooth_7day, spread_over_gaps
-from epimart.plans.shared import known_values, observations, with_location_facts
+from epimart.plans.shared import (
+    known_values,
+    observations,
+    with_location_facts,
+    with_state_population,
+)
 from epimart.schemas import LOCATION, VACCINATION_COUNTS
 from epimart.sinks.tables import replace_table_as
 from epimart.sources import feeds
@@ -47,15 +56,45 @@ def build_vaccinations_table(
     It has the columns of the published feed, derived here from the raw observations, and a row for
     every day from a location's first known dose total to its last.
     """
+    table = vaccination_table(read_table(spark, data_dir, "country_vaccinations"), data_dir)
+    return replace_table_as(table, Warehouse(spark, output_dir).serving("vaccinations"))
+
+
+def build_us_vaccinations_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Serve the full US table, with daily, smoothed, per-capita and supply figures per state.
+
+    It has a row for every day from a state's first report to its last, even if those have no
+    counts. Federal bodies have no population, so they have no rates.
+    """
+    counts = (*VACCINATION_COUNTS, "total_distributed")
+    days = observations(read_table(spark, data_dir, "us_vaccinations"), counts)
     table = (
-        _with_smoothed_doses(observations(read_table(spark, data_dir, "country_vaccinations")))
+        _with_smoothed_doses(days, trim=False)
+        .transform(_with_raw_change)
+        .transform(with_state_population, data_dir, US, "location")
+        .withColumns(_rates(counts))
+        .withColumn("share_doses_used", ratio_metric("total_vaccinations", "total_distributed"))
+        .select(*feeds.US_VACCINATIONS.schema.names)
+    )
+    return replace_table_as(table, Warehouse(spark, output_dir).serving("us_vaccinations"))
+
+
+def vaccination_table(reports: DataFrame, data_dir: str) -> DataFrame:
+    """The rows of ``build_vaccinations_table`` for any vaccination reports."""
+    return (
+        _with_smoothed_doses(observations(reports))
         .transform(_with_raw_change)
         .transform(with_location_facts, data_dir, "iso_code", "population")
-        .withColumns(per_hundred(*VACCINATION_COUNTS))
-        .withColumn("daily_vaccinations_per_million", per_capita("daily_vaccinations", 1_000_000))
+        .withColumns(_rates(VACCINATION_COUNTS))
         .select(*feeds.VACCINATIONS.schema.names)
     )
-    return replace_table_as(table, Warehouse(spark, output_dir).serving("vaccinations"))
+
+
+def _rates(counts: Sequence[str]) -> dict[str, Column]:
+    per_million = per_capita("daily_vaccinations", 1_000_000)
+    return {**per_hundred(*counts), "daily_vaccinations_per_million": per_million}
 
 
 def _with_raw_change(totals: DataFrame) -> DataFrame:
@@ -64,10 +103,10 @@ def _with_raw_change(totals: DataFrame) -> DataFrame:
     )
 
 
-def _with_daily_doses(totals: DataFrame) -> DataFrame:
-    return spread_over_gaps(totals, LOCATION, "date", "total_vaccinations", into="daily_doses")
+def _with_daily_doses(totals: DataFrame, trim: bool = True) -> DataFrame:
+    return spread_over_gaps(totals, LOCATION, "date", "total_vaccinations", "daily_doses", trim)
 
 
-def _with_smoothed_doses(totals: DataFrame) -> DataFrame:
-    days = _with_daily_doses(totals)
-    return smooth_7day(days, LOCATION, "date", "daily_doses", into="daily_vaccinations")
+def _with_smoothed_doses(totals: DataFrame, trim: bool = True) -> DataFrame:
+    days = smooth_7day(_with_daily_doses(totals, trim), LOCATION, "date", "daily_doses", "mean")
+    return days.withColumn("daily_vaccinations", F.expr("if(daily_doses IS NULL, NULL, mean)"))

@@ -34,9 +34,15 @@ def location_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Serve each location's vaccines used so far, and the date and source of its last report."""
+    summary = summarize_locations(read_table(spark, data_dir, "country_vaccinations"), data_dir)
+    return replace_table_as(summary, Warehouse(spark, output_dir).serving("location_summary"))
+
+
+def summarize_locations(reports: DataFrame, data_dir: str) -> DataFrame:
+    """The rows of ``location_summary`` for any vaccination reports."""
     last_point = F.max(F.struct("date", "source_url"))
-    summary = (
-        explode_list(_dated_reports(spark, data_dir), "vaccine", keep_empty=True)
+    return (
+        explode_list(where_present(reports, "location", "date"), "vaccine", keep_empty=True)
         .groupBy("location")
         .agg(
             packed_set("vaccine").alias("vaccines"),
@@ -46,7 +52,6 @@ def location_summary(
         .transform(with_location_facts, data_dir, "iso_code")
         .select("location", "iso_code", "vaccines", "last_observation_date", "source_website")
     )
-    return replace_table_as(summary, Warehouse(spark, output_dir).serving("location_summary"))
 
 
 def vaccine_list_history(

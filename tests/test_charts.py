@@ -1,10 +1,13 @@
 """The chart datasets against plain sums in Python."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
 
 from epimart.plans.serving.charts import dashboard_chart_datasets
+from epimart.schemas import INPUT_TABLES, PLACE
 from epimart.sql_definitions import sql_definition
 from tests.support import add_rows, day, rows_of, run_sql, sample_dir
 
@@ -18,8 +21,15 @@ def points_of(datasets):
     return charts
 
 
-def test_case_lines_carry_every_place_forward_and_maps_add_up_to_them(spark):
-    source = sample_dir("sf0.001")
+def test_case_lines_carry_every_place_forward_and_maps_add_up_to_them(spark, data_dir):
+    source = data_dir
+    for table in INPUT_TABLES.keys() - {"country_recodes"}:
+        rows = pq.read_table(f"{sample_dir('sf0.001')}/{table}.parquet").to_pylist()
+        if table == "global_cases":
+            # Stray spellings are rare, and have a test of their own.
+            uses = Counter(map(itemgetter(*PLACE), rows))
+            rows = [row for row in rows if uses[itemgetter(*PLACE)(row)] > 10]
+        add_rows(source, table, rows)
     charts = points_of(dashboard_chart_datasets(spark, source))
     reports = sorted(
         rows_of(run_sql(sql_definition("confirmed_by_place"), source)), key=lambda r: r[3]
@@ -83,3 +93,26 @@ def test_overlapping_areas_and_repeats_are_not_counted_twice(spark, data_dir):
     assert charts["India", "total_doses_map"] == {"T": 7}
     assert charts["US", "confirmed_per_100k_map"] == {"S": pytest.approx(2000)}
     assert ("S", "US-S") in rows_of(datasets, "area", "code")
+
+
+def test_a_report_resent_under_another_name_changes_no_chart(spark, data_dir):
+    def send(country, state):
+        place = {"country_region": country, "province_state": state}
+        add_rows(data_dir, "global_cases", [{**place, "report_date": day(1), "confirmed": 10}])
+        doses = {"location": country, "date": day(1), "total_vaccinations": 5}
+        add_rows(data_dir, "country_vaccinations", [doses])
+
+    for table in ("india_vaccinations", "us_vaccinations"):
+        add_rows(data_dir, table, [])
+    add_rows(data_dir, "state_codes", [{"country_region": "India", "province_state": "Goa"}])
+    add_rows(data_dir, "location_population", [{"location": "Côte", "iso_code": "XCO"}])
+    renames = [("Oldest", "Older"), ("Older", "Côte"), ("India", "Elsewhere")]
+    add_rows(data_dir, "country_recodes", [{"old_name": a, "new_name": b} for a, b in renames])
+    send("Côte", None)
+    send("India", "Goa")
+    before = rows_of(dashboard_chart_datasets(spark, data_dir))
+    assert ("World", "confirmed_headline", None, None, None, 20) in before
+    for country in ("côte ", "Co\u0302te", "Co\u0302te", "OLDEST"):
+        send(country, None)
+    send("india", " GOA")
+    assert rows_of(dashboard_chart_datasets(spark, data_dir)) == before

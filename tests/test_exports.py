@@ -12,19 +12,24 @@ from epimart.plans.serving.exports import (
     export_vaccinations_csv,
     export_vaccinations_json,
 )
+from epimart.plans.serving.release import publish_vaccination_dataset
 from epimart.schemas import SchemaError
-from tests.support import add_rows, arrow_schema, day, in_order, rows_of, sample_dir
+from epimart.sinks.exports import csv_export
+from epimart.storage.export import Export
+from tests.support import add_rows, arrow_schema, day, file_lines, in_order, rows_of, sample_dir
 
 # Made-up values that CSV writers and readers tend to mangle.
 AWKWARD_TEXTS = [
     *("a,b", '"', '""', '"a"', 'a""b', '",', "\\", '\\"', "a\\", "\\n", " a ", " ", "\t", "#a"),
     *("\n", "a\nb", "a\r\nb", "a\r", "\ra", "\n\n", "NA", "null", "é区😀", "\ufeffa", "a\x00b"),
+    "\ufdd0",
     "https://health.example/?q=" + 'x,"\\' * 5000,
 ]
 
 
-def current_files(table):
-    return sorted(Path(uri.removeprefix("file://")) for uri in table.read().inputFiles())
+def current_files(export):
+    """What a reader that knows nothing but the export's path would find."""
+    return sorted(Path(export.path.uri.removeprefix("file:")).rglob("*.csv"))
 
 
 def records_of(path):
@@ -104,3 +109,58 @@ def test_the_chart_table_sums_states_and_keeps_unlisted_countries(
     chart = country_chart_table(spark, data_dir, output_dir, unknown)
     assert rows_of(chart, *names, "region") == [("X", 3, 0, "First"), ("Y", 5, 6, unknown)]
     assert rows_of(warehouse.audit("countries_without_region").read()) == [("Y",)]
+
+
+def test_the_chart_table_can_recode_names_and_label_its_days(spark, data_dir, output_dir):
+    kind = {"series_scope": "global", "metric": "confirmed", "d20201201": 2}
+    add_rows(data_dir, "case_series", [kind | {"country_region": name} for name in ("Old", "New")])
+    add_rows(data_dir, "country_recodes", [{"old_name": "Old", "new_name": "New"}])
+    add_rows(data_dir, "country_lookup", [{"row_no": 1, "country_name": "New", "region": "R"}])
+    chart = country_chart_table(spark, data_dir, output_dir, recode=True, date_format="%d.%m.%Y")
+    assert rows_of(chart, "country_region", "01.12.2020", "region") == [("New", 4, "R")]
+
+
+def test_a_stop_in_mid_write_leaves_the_earlier_export(spark, warehouse):
+    for count in (3, 2):
+        csv_export(spark.range(count), warehouse, "numbers", ["id"])
+    with pytest.raises(Exception, match="half way"):
+        failing = spark.range(99).where("assert_true(id < 50, 'half way') IS NULL")
+        csv_export(failing, warehouse, "numbers")
+    files = current_files(warehouse.export("numbers"))
+    assert [record["id"] for path in files for record in records_of(path)] == ["0", "1"]
+    [earlier] = warehouse.superseded_exports()
+    assert spark.read.csv(earlier.uri, header=True).count() == 3
+
+
+def test_a_release_is_replaced_whole_or_not_at_all(spark, data_dir, output_dir, monkeypatch):
+    def send(number, line):
+        lines = ["total_vaccinations,location,date,vaccine", line]
+        add_rows(data_dir, "staged_lines", file_lines(f"country_data/{number}.csv", lines))
+
+    def published():
+        files = Path(output_dir, "exports", "vaccination_release").rglob("part-*")
+        return {path: path.read_text() for path in files}
+
+    def failing_create(export, rows, create=Export.create):
+        if export.path.name == "series":
+            raise OSError("simulated stop")
+        create(export, rows)
+
+    history = [("A", day(1), 10, "X"), ("A", day(3), 99, "Y"), ("B", day(2), None, None)]
+    names = ("location", "date", "total_vaccinations", "vaccine")
+    add_rows(data_dir, "country_vaccinations", [dict(zip(names, row)) for row in history])
+    add_rows(data_dir, "location_population", [{"location": "A", "population": 200}])
+    send(1, "30,A,3/1/2021,Z")
+    assert rows_of(publish_vaccination_dataset(spark, data_dir, output_dir)) == [
+        ("A", "X, Z", day(3), 2, 3, 30, 15, 10),
+        ("B", "", day(2), 1, 0, None, None, None),
+    ]
+    before = published()
+    send(2, "50,A,4/1/2021,")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated stop"):
+        patch.setattr(Export, "create", failing_create)
+        publish_vaccination_dataset(spark, data_dir, output_dir)
+    assert published() == before
+    overview = publish_vaccination_dataset(spark, data_dir, output_dir)
+    assert rows_of(overview, "table_days", "total_vaccinations") == [(0, None), (4, 50)]
+    assert not published().keys() & before.keys()

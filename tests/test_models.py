@@ -218,30 +218,67 @@ def test_a_nowcast_without_settled_days_changes_nothing(spark, data_dir):
     assert rows_of(nowcast_daily_doses(spark, data_dir)) == [(None, day(2), 1, 1, 1)]
 
 
-def test_reproduction_numbers_match_the_renewal_equation(spark, data_dir):
+def simulated_epidemic(reproduction_number, first_cases, days=60):
+    """Daily cases when each infects a Poisson number of others after a gamma-distributed delay."""
+    chance, cases = np.random.default_rng(1), np.zeros(2 * days, int)
+    cases[:5] = first_cases
+    for today in range(days):
+        infected = chance.poisson(reproduction_number * cases[today])
+        delays = chance.gamma((4.7 / 2.9) ** 2, 2.9**2 / 4.7, infected)
+        np.add.at(cases, today + np.clip(np.round(delays), 1, days).astype(int), 1)
+    return cases[:days]
+
+
+def test_reproduction_numbers_are_those_of_simulated_epidemics(spark, data_dir):
+    truth = {"growing": 1.3, "shrinking": 0.8, "steady": 1.0}
     new_cases = {
-        "growing": np.round(100 * 1.1 ** np.arange(30)),
-        "quiet": np.zeros(30),
-        "steady": np.full(30, 1000),
-        "too young": np.full(20, 5),
+        "growing": simulated_epidemic(1.3, 2_000),
+        "shrinking": simulated_epidemic(0.8, 20_000),
+        "steady": np.full(60, 1000),
+        "quiet": np.zeros(60),
+        "too young": np.full(15, 500),
     }
+    # A swapped count, a tenfold typing error, a swap in the last report, and two missing days.
+    errors = {("steady", 30): 101, ("steady", 40): 400_070, ("steady", 60): 9}
     reports = [
-        {"province_state": state, "report_date": day(number), "confirmed": int(total)}
+        {"province_state": state, "report_date": day(n), "confirmed": errors.get((state, n), total)}
         for state, cases in new_cases.items()
-        for number, total in enumerate(np.cumsum([7, *cases]))
-        if not (state == "steady" and number in (11, 12))
+        for n, total in enumerate(np.cumsum([7, *cases], dtype=int).tolist())
+        if not (state == "steady" and n in (11, 12))
     ]
     odd = [{"province_state": "quiet", "report_date": day(5)}, {"report_date": day(5)}]
     add_rows(data_dir, "global_cases", [{"country_region": "X", **r} for r in reports * 2 + odd])
-    weights = serial_interval(4.7, 2.9)
-    assert np.dot(weights, range(1, 15)) == pytest.approx(4.7, abs=0.15)
-    found = state_reproduction_number(spark, data_dir).toPandas().sort_values("date")
-    assert set(found.province_state) == {"growing", "quiet", "steady"}
-    for state, estimates in found.groupby("province_state"):
-        cases, week = new_cases[state], np.ones(7)
-        infectious = np.convolve(cases[:-1], weights, "valid")
-        shape = 1 + np.convolve(cases[14:], week, "valid")
-        rate = 0.2 + np.convolve(infectious, week, "valid")
-        assert list(estimates.date) == [day(number) for number in range(21, 31)]
-        assert list(estimates.reproduction_number) == pytest.approx(shape / rate)
-        assert list(estimates.standard_error) == pytest.approx(np.sqrt(shape) / rate)
+    estimates = state_reproduction_number(spark, data_dir).toPandas()
+    found = dict(list(estimates.groupby("province_state")))
+    assert found.keys() == {*truth, "quiet"}
+    assert found["quiet"].reproduction_number.isna().all()
+    for state, number in truth.items():
+        assert len(found[state]) >= 38
+        assert found[state].reproduction_number.to_numpy() == pytest.approx(number, abs=0.04)
+
+
+@pytest.mark.parametrize(("mean", "deviation"), [(4.7, 2.9), (15, 9), (30, 1)])
+def test_the_serial_interval_keeps_its_mean_however_long(mean, deviation):
+    shares = serial_interval(mean, deviation)
+    assert np.dot(shares, np.arange(len(shares)) + 1) == pytest.approx(mean, rel=0.03)
+
+
+def test_a_forecast_uses_a_report_of_any_age_and_ignores_swapped_counts(spark, data_dir):
+    steady = {ago: 30_000 - 100 * ago for ago in range(20)}
+    histories = {"old": {0: 30_000, 200: 10_000}, "swapped": steady | {3: 101}}
+    reports = [
+        {"admin2": name, "report_date": day(24 - ago, month=3), "confirmed": value}
+        for name, history in histories.items()
+        for ago, value in history.items()
+    ]
+    add_rows(data_dir, "global_cases", reports)
+    last = forecast_confirmed_cases(spark, data_dir).where("day(forecast_date) = 31")
+    assert rows_of(last, "admin2", "predicted_confirmed") == [("old", 30_700), ("swapped", 30_700)]
+
+
+def test_curves_include_a_last_period_that_is_shorter(spark, data_dir):
+    counts = {day_column(day(-30 + offset)): offset for offset in range(121)}
+    add_rows(data_dir, "case_series", [{"series_scope": "us", "metric": "confirmed", **counts}])
+    assert rows_of(cluster_case_curves(spark, data_dir, step_days=50), "growth") == [(120,)]
+    january = cluster_case_curves(spark, data_dir, first_day=day(1), last_day=day(25))
+    assert rows_of(january, "growth") == [(24,)]

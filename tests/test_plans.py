@@ -2,7 +2,8 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from epimart.jobs import JOBS
 from epimart.operators.joins import join_spread, latest_per_key, lookup_left
 from epimart.operators.ordering import sort_by_key
+from epimart.operators.recoding import nearest_names
+from epimart.plans.doses.courses import course_doses
 from epimart.sources import feeds
 from epimart.sources.inputs import read_feed
-from tests.support import sample_dir
+from tests.support import rows_of, sample_dir
 
 # As on a cluster where nothing is small enough to broadcast and a hot partition is huge.
 AS_IF_LARGE = {
@@ -46,6 +49,27 @@ def largest_share(rows):
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
+@contextmanager
+def rows_read(spark):
+    """For each stage that runs in the block, the rows its tasks read from files and shuffles."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    yield stages
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = metrics.taskList(stage, 0, 1_000)
+        measured = [tasks.apply(number).taskMetrics().get() for number in range(tasks.size())]
+        reads = [(task.inputMetrics(), task.shuffleReadMetrics()) for task in measured]
+        stages.append([(files.recordsRead(), shuffle.recordsRead()) for files, shuffle in reads])
+
+
+def most_shuffled_into_a_task(stages):
+    return max(shuffled for tasks in stages for _, shuffled in tasks)
+
+
 @pytest.fixture
 def skewed(spark, configure):
     """Rows of which a third have the same key and time."""
@@ -139,3 +163,32 @@ def test_newest_rows_are_picked_without_shuffling_the_facts(skewed, configure):
 
 def test_copies_of_one_row_are_sorted_by_many_tasks(skewed):
     assert largest_share(sort_by_key(skewed.drop("v"), "k")) < 0.1
+
+
+def test_a_busy_person_with_a_very_long_course_stays_spread(spark, configure):
+    configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "16"})
+    doses = spark.range(ROWS, numPartitions=16).selectExpr(
+        "id AS dose_id",
+        "if(id % 3 = 0, 0, id) AS person_id",
+        "make_timestamp_ntz(2021, 1, 1, 0, int(id % 2), 0) AS given_at",
+        "if(id % 3 = 0, 1001, 2) AS doses_required",
+    )
+    with rows_read(spark) as stages:
+        completing = rows_of(course_doses(doses, 1001).where("completes"), "person_id", "dose_id")
+    assert completing == [(0, 6_000)]
+    assert most_shuffled_into_a_task(stages) < 0.15 * ROWS
+
+
+def test_distances_to_a_short_list_of_names_are_spread(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    words, names = (spark.range(count).selectExpr("string(id) AS word") for count in (8_000, 20))
+    with rows_read(spark) as stages:
+        assert len(rows_of(nearest_names(words, "word", names))) == 8_000
+    assert most_shuffled_into_a_task(stages) < 0.5 * 8_000
+
+
+def test_validation_reads_the_reports_twice_and_its_output_once(spark):
+    size = spark.read.parquet(f"{sample_dir('sf0.001')}/global_cases.parquet").count()
+    with rows_read(spark) as stages:
+        JOBS["validate_case_reports"](spark, sample_dir("sf0.001")).collect()
+    assert sum(read for tasks in stages for read, _ in tasks) < 3.1 * size
