@@ -21,6 +21,8 @@ BROADCAST_LIMIT_BYTES = 32 << 20
 # Keys are counted in this many hash buckets, which share this many salts by their size.
 BUCKETS = 65_536
 SALTS = 8_192
+# Each salt costs a copy of the key's lookup rows, which fewer facts than this are not worth.
+ROWS_PER_SALT = 500
 
 
 def join_spread(
@@ -158,7 +160,7 @@ def _salt_count(facts: DataFrame, keys: Sequence[str]) -> Column:
     sizes = dict(facts.groupBy(F.expr(bucket)).count().collect())
     total, hot = sum(sizes.values()), defaultdict(list)
     for number, size in sizes.items():
-        if (salts := math.ceil(SALTS * size / total)) > 1:
+        if (salts := math.ceil(size / max(total / SALTS, ROWS_PER_SALT))) > 1:
             hot[salts].append(str(number))
     cases = (F.when(F.expr(f"{bucket} IN ({', '.join(hot[salts])})"), salts) for salts in hot)
     return F.coalesce(*cases, F.lit(1))
