@@ -10,6 +10,7 @@ from epimart.operators.columns import where_present
 from epimart.operators.joins import join_null_safe, join_spread
 
 NAMES_PER_BLOCK = 1000
+SALTS_PER_TASK = 4
 
 
 def recode_rules(recodes: DataFrame) -> DataFrame:
@@ -62,8 +63,8 @@ def nearest_names(
 
     ``known`` has one column of names. Case and surrounding spaces are ignored, and ties go to the
     smallest name. The search is exact: names are packed into blocks of bounded size, each block
-    yields only its best name for a row, and the best of those wins. The blocks go to the tasks that
-    hold the rows, by a measured broadcast or by salting.
+    yields only its best name for a row, and the best of those wins. The rows are spread by a salt,
+    and every salt gets a copy of the blocks.
     """
 
     def comparable(name: str) -> Column:
@@ -78,15 +79,18 @@ def nearest_names(
     entry = F.struct("name", comparable("name").alias("comparable"))
     block = F.pmod(F.hash("name"), F.lit(block_count)).alias("_block")
     blocks = names.groupBy(block).agg(F.collect_set(entry).alias("_entries"))
-    # Few bytes make much work here, so the rows are spread over a fixed number of tasks.
+    # Few bytes make much work here, so the number of tasks is not left to adaptive execution.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts, keys = SALTS_PER_TASK * tasks, ["_block", "_salt"]
+    copies = blocks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     probes = (
-        rows.repartition(tasks, column)
-        .withColumn("_comparable", comparable(column))
+        rows.withColumn("_comparable", comparable(column))
+        .withColumn("_salt", F.pmod(F.hash(column), F.lit(salts)))
         .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     )
     return (
-        join_spread(probes, blocks, ["_block"], "left")
+        probes.repartition(tasks, *keys)
+        .join(copies, keys, "left")
         .groupBy(*rows.columns)
         .agg(F.min(F.array_min(F.transform("_entries", scored))).alias("_best"))
         .select(*rows.columns, "_best.suggested_name", "_best.distance")

@@ -85,7 +85,8 @@ def _last_of_long_courses(doses: DataFrame, firsts: DataFrame) -> DataFrame:
     person = ["person_id"]
     rows = join_spread(doses, firsts, person, "inner")
     rows = rows.withColumn("wanted", F.col("first.doses_required"))
-    for step in ("to_date(given_at)", "given_at", "shiftright(dose_id, 16)", "dose_id"):
+    id_ranges = (f"shiftright(dose_id, {bits})" for bits in (20, 10, 0))
+    for step in ("to_date(given_at)", "given_at", *id_ranges):
         rows = rows.withColumn("step", F.expr(step))
         before = F.sum("count").over(so_far(person, "step")) - F.col("count")
         holding = compute_once(

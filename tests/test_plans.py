@@ -184,7 +184,9 @@ def test_distances_to_a_short_list_of_names_are_spread(spark, configure):
     words, names = (spark.range(count).selectExpr("string(id) AS word") for count in (8_000, 20))
     with rows_read(spark) as stages:
         assert len(rows_of(nearest_names(words, "word", names))) == 8_000
-    assert most_shuffled_into_a_task(stages) < 0.5 * 8_000
+    # Distances are worked out in the one stage that receives both the words and the names.
+    [joining] = [tasks for tasks in stages if sum(shuffled for _, shuffled in tasks) > 8_000]
+    assert most_shuffled_into_a_task([joining]) < 0.35 * 8_000
 
 
 def test_validation_reads_the_reports_twice_and_its_output_once(spark):

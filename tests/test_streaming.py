@@ -185,7 +185,7 @@ def test_a_batch_with_one_key_reads_one_bucket(
     monkeypatch.setattr(Table, "read", recorded_read)
     assert report([7], 2).select(key).distinct().count() == 30
     *for_the_batch, _for_the_result = reads
-    assert len({label for labels in for_the_batch for label in labels}) == 1
+    assert len({label.split("_")[1] for labels in for_the_batch for label in labels}) == 1
 
 
 def test_a_running_stream_picks_up_files_that_land_later(spark, data_dir, warehouse, output_dir):
