@@ -26,7 +26,7 @@ _TERM = re.compile(
                   | "(?P<double>(?:[^"\\\n]|\\.)*+)"
                   | '(?P<single>(?:[^'\\\n]|\\.)*+)'
                   | `(?P<template>[^`\n]*+)`)
-    | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;<>()\[\]{}&])++)(?![(\[])
+    | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;<>()\[\]{}&])++)
     """,
     re.VERBOSE,
 )
@@ -61,27 +61,33 @@ def assignments(text: str) -> Iterator[Assignment]:
     if not any(sign in text for sign in ("=", ":", "</", "#define")):
         return
     known: dict[str, Constant] = {}
-    end_of_bare_word = 0
+    consumed = 0
     for target in _TARGET.finditer(text):
-        if target.end() <= end_of_bare_word:
+        if target.end() <= consumed:
             continue
         name = next(filter(None, target.group("attribute", "element", "macro", "variable")))
-        terms = list(_terms(text, target.end()))
-        is_bare = bool(terms) and all(term.lastgroup == "bare" for term in terms)
-        # After a colon, a bare word with more words behind it is the start of a sentence.
-        is_prose = (
-            is_bare and target["sign"] == ":" and not _END_OF_STATEMENT.match(text, terms[-1].end())
-        )
-        if is_bare:
-            end_of_bare_word = terms[-1].end()
-        if not terms or is_prose:
+        if terms := list(_terms(text, target.end())):
+            # A quoted text, such as a connection string, may hold assignments of its own.
+            consumed = terms[-1].end() if _is_bare(terms[-1]) else terms[-1].start()
+        if not terms or not _is_constant(target, terms):
             known.pop(_last_part(name), None)
             continue
         parts = tuple(_evaluate(term, known) for term in terms)
         value = "".join(part.value for part in parts)[:DESCRIBED_CHARS]
         known[_last_part(name)] = constant = Constant(value, sources=parts)
-        is_literal_word = is_bare and any(part.literals for part in parts)
-        yield Assignment(name, constant, is_quoted=not is_literal_word)
+        is_bare_word = all(map(_is_bare, terms)) and any(part.literals for part in parts)
+        yield Assignment(name, constant, is_quoted=not is_bare_word)
+
+
+def _is_bare(term: re.Match) -> bool:
+    return term.lastgroup == "bare"
+
+
+def _is_constant(target: re.Match, terms: list[re.Match]) -> bool:
+    """A bare word is no constant if it is called or indexed, or starts a sentence after a colon."""
+    text, end = target.string, terms[-1].end()
+    is_prose = target["sign"] == ":" and not _END_OF_STATEMENT.match(text, end)
+    return not (_is_bare(terms[-1]) and (is_prose or text.startswith(("(", "["), end)))
 
 
 def _terms(text: str, position: int) -> Iterator[re.Match]:
@@ -95,7 +101,7 @@ def _terms(text: str, position: int) -> Iterator[re.Match]:
 def _evaluate(term: re.Match, known: dict[str, Constant]) -> Constant:
     """A bare word may be a sum of known names. Any other term is a literal that may quote them."""
     content = term[term.lastgroup]
-    if term.lastgroup == "bare":
+    if _is_bare(term):
         named = tuple(known.get(_last_part(name.lstrip("$"))) for name in content.split("+"))
         if all(named):
             return Constant("".join(source.value for source in named), sources=named)

@@ -64,6 +64,13 @@ def test_constants_that_double_at_every_step_stay_cheap():
     assert found(text) == [("literal", "x9Kq7!")]
 
 
+@pytest.mark.parametrize(
+    "text", ["a=" * 100_000 + "f(", "a= + " * 50_000 + '"x"', "z" * 10**6], ids=len
+)
+def test_endless_statements_are_read_once(text):
+    assert found(text) == []
+
+
 def test_positions_are_code_points_anywhere_in_the_text(spark):
     long_text = prose(1, 200_000)
     rows = [(1, "é🙂 token=abcdef"), (2, f"{long_text} pwd='x9Kq7!'"), *ODD_ROWS]
