@@ -9,16 +9,17 @@ from epimart.functions.fields import has_unclosed_quote, line_content, split_fie
 from epimart.functions.parsing import PLAIN_NUMBER, WHOLE_NUMBER, normalize_date
 from epimart.operators.aggregates import count_rows
 from epimart.schemas import TEXT, schema_of
-from epimart.sinks.tables import replace_table_as
+from epimart.sinks.tables import replace_table_as, written_by_outcome
 from epimart.sources.feeds import ALL_FEEDS, COUNTRY_DATA
 from epimart.sources.inputs import landed_lines, loadable_lines, read_feed
 from epimart.sources.lines import (
+    REJECTED,
     audit_by_file,
     classify_lines,
     file_headers,
     join_by_file,
     rejected_lines,
-    without_accepted_text,
+    with_outcome,
 )
 from epimart.sources.stage import WholeFileStage
 from epimart.storage.warehouse import Warehouse
@@ -45,13 +46,12 @@ def stage_gzip_files(
 def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every line of every staged file: loaded, or rejected and why."""
     warehouse = Warehouse(spark, output_dir)
-    classified = classify_lines(loadable_lines(spark, data_dir), ALL_FEEDS)
-    lines = without_accepted_text(classified).persist()
-    try:
-        replace_table_as(rejected_lines(lines), warehouse.quarantine("all_feeds"))
-        return replace_table_as(audit_by_file(lines), warehouse.audit("all_feeds"))
-    finally:
-        lines.unpersist()
+    quarantine = warehouse.quarantine("all_feeds")
+    lines = classify_lines(loadable_lines(spark, data_dir), ALL_FEEDS)
+    with written_by_outcome(with_outcome(lines), quarantine.path) as written:
+        audit = replace_table_as(audit_by_file(written.rows), warehouse.audit("all_feeds"))
+        written.replace(quarantine, rejected_lines(lines).schema, REJECTED)
+    return audit
 
 
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

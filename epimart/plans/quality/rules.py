@@ -45,17 +45,14 @@ def validate_case_reports(
         .select(*reports.columns, F.array_compact(broken).alias("broken_rules"))
         .withColumn("outcome", F.expr("if(size(broken_rules) = 0, 'passed', 'failed')"))
     )
-    tables = {
-        "failed": (warehouse.quarantine("case_reports"), marked.drop("outcome").schema),
-        "passed": (warehouse.curated("valid_case_reports"), reports.schema),
-    }
+    failing_schema = marked.drop("outcome").schema
     with written_by_outcome(marked, warehouse.root) as written:
         scores = compute_once(_count_failures(written.rows))
         expected, found = (rows.agg(F.sum("rows_checked")).first()[0] for rows in (issues, scores))
         if found != expected:
             raise RowCountError(f"{found} of {expected} reports are accounted for")
-        for outcome, (table, schema) in tables.items():
-            table.commit(table.newest(), schema, {outcome: table.adopt(written.folder(outcome))})
+        written.replace(warehouse.quarantine("case_reports"), failing_schema, "failed")
+        written.replace(warehouse.curated("valid_case_reports"), reports.schema, "passed")
     return scores.unpivot(
         ["country_region", "rows_checked"], list(CASE_RULES), "rule_name", "rows_failed"
     ).select("country_region", "rule_name", "rows_checked", "rows_failed")

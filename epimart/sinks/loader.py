@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epimart.functions.names import cast_to, quoted
+from epimart.functions.names import quoted
 from epimart.operators.aggregates import sums
 from epimart.schemas import COUNT, DATE, TEXT, schema_of
 from epimart.sinks.tables import ensure_table, keep_labels, written_by_outcome
 from epimart.sources.feeds import Feed
 from epimart.sources.inputs import loadable_lines
-from epimart.sources.lines import LOADED, SKIPPED, audit_by_file, join_by_file, parse_lines
+from epimart.sources.lines import (
+    LOADED,
+    REJECTED,
+    audit_by_file,
+    join_by_file,
+    parse_lines,
+    with_outcome,
+)
 from epimart.sources.stage import Stage
 from epimart.storage.export import Export
 from epimart.storage.table import Table
@@ -21,7 +28,6 @@ from epimart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-REJECTED = "rejected"
 REJECTED_LINES = schema_of(
     feed=TEXT, file_path=TEXT, file_date=DATE, line_no=COUNT, line_text=TEXT, reason=TEXT
 )
@@ -140,7 +146,7 @@ class FeedLoader:
     ) -> None:
         label = f"{kind}-{run}"
         with written_by_outcome(self._to_write(parsed, run), self.target.path) as written:
-            audit = recount(audit_by_file(written.rows.withColumnRenamed("reason", "verdict")))
+            audit = recount(audit_by_file(written.rows))
             counted = self.audit.write(audit)
             rejected = self.quarantine.adopt(written.folder(REJECTED))
             accepted = self.target.adopt(written.folder(LOADED))
@@ -155,20 +161,9 @@ class FeedLoader:
         log.info("%s has run %d; its line counts are in %s", self.target.path, run, self.audit.path)
 
     def _to_write(self, parsed: DataFrame, run: int) -> DataFrame:
-        """The columns of the target and the quarantine. Only rejected lines keep their text."""
-        is_rejected = f"verdict NOT IN ('{LOADED}', '{SKIPPED}')"
-        derived = {
-            "report_date": "file_date",
-            "load_run": str(run),
-            "line_no": f"if({is_rejected}, line_no, NULL)",
-            "line_text": f"if({is_rejected}, line_text, NULL)",
-            "reason": "verdict",
-        }
-        columns = {column.name: column for column in schema_of(self.schema, REJECTED_LINES)}
-        return parsed.selectExpr(
-            *(cast_to(column, derived.get(name, quoted(name))) for name, column in columns.items()),
-            f"if({is_rejected}, '{REJECTED}', verdict) AS outcome",
-        )
+        origin = {"report_date": F.col("file_date"), "load_run": F.lit(run)}
+        names = dict.fromkeys([*self.schema.names, *REJECTED_LINES.names, "verdict", "outcome"])
+        return with_outcome(parsed).withColumns(origin).selectExpr(*map(quoted, names))
 
     def _drop_stale_records(self) -> None:
         """Keep the quarantine and audit of the runs that count, from the last replay on."""

@@ -29,6 +29,10 @@ class Outcomes:
     def folder(self, outcome: str) -> SharedPath:
         return self.path / f"outcome={outcome}"
 
+    def replace(self, table: Table, schema: StructType, outcome: str) -> None:
+        """Make the rows of one outcome the whole table, by moving their folder."""
+        table.commit(table.newest(), schema, {outcome: table.adopt(self.folder(outcome))})
+
 
 @contextmanager
 def written_by_outcome(rows: DataFrame, near: SharedPath) -> Iterator[Outcomes]:

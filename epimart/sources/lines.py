@@ -22,6 +22,7 @@ from epimart.storage.scratch import compute_once
 
 LOADED = "loaded"
 SKIPPED = "skipped"
+REJECTED = "rejected"
 # The reasons to reject a line, in the order in which they are tried.
 REASONS = BAD_QUOTE, BAD_FIELD_COUNT, BAD_VALUE = ("bad_quote", "bad_field_count", "bad_value")
 
@@ -87,10 +88,20 @@ def audit_by_file(parsed: DataFrame) -> DataFrame:
     )
 
 
-def without_accepted_text(parsed: DataFrame) -> DataFrame:
-    """Keep the raw text of rejected lines only, which makes parsed lines cheap to cache."""
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    """Make judged lines ready to be written, with a ``reason`` and an ``outcome``.
+
+    The outcome is ``loaded``, ``skipped`` or ``rejected``. Only rejected lines keep their number
+    and their text.
+    """
     is_rejected = F.col("verdict").isin(*REASONS)
-    return parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text")))
+    return parsed.withColumns(
+        {
+            **{name: F.when(is_rejected, F.col(name)) for name in ("line_no", "line_text")},
+            "reason": F.col("verdict"),
+            "outcome": F.when(is_rejected, REJECTED).otherwise(F.col("verdict")),
+        }
+    )
 
 
 def join_by_file(lines: DataFrame, files: DataFrame, how: str) -> DataFrame:
