@@ -107,10 +107,10 @@ def _evaluate(term: re.Match, known: dict[str, Constant]) -> Constant:
             return Constant("".join(source.value for source in named), sources=named)
     sources = []
 
-    def insert(reference: re.Match) -> str:
-        if source := known.get(reference[reference.lastindex]):
+    def insert(mention: re.Match) -> str:
+        if source := known.get(mention[mention.lastindex]):
             sources.append(source)
-        return source.value if source else reference[0]
+        return source.value if source else mention[0]
 
     value = _INTERPOLATION.sub(insert, content)
     has_own_text = bool(_INTERPOLATION.sub("", content))

@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -114,20 +115,20 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, monkeypatch):
         (5, f"{config} db_pwd = 'x9Kq7!'"),
         *ODD_ROWS,
     ]
-    folder, handed_on, store = write_inputs(spark, data_dir, rows), [], corpus_pipeline.store
+    folder, received = write_inputs(spark, data_dir, rows), []
 
-    def recording(docs):
-        handed_on.append(store(docs))
-        return handed_on[-1]
+    def recording(stage, spark, docs, folder):
+        assert_columns_untouched(docs, spark.read.parquet(f"{folder}/documents.parquet"))
+        received.append(rows_of(docs, "doc_id"))
+        return stage(spark, docs, folder)
 
-    monkeypatch.setattr(corpus_pipeline, "store", recording)
+    stages = [(name, partial(recording, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     pieces = rows_of(corpus_pipeline.run(spark, folder), "doc_id", "start", "ids")
 
     odd = [None, 9004, 9005, 9006, 9007, 9007]
     survivors = [[1, 3, 4, 5, 9006, *odd], [1, 4, 5, *odd], [1, 5, *odd], [1, 5, *odd]]
-    for docs, ids in zip(handed_on, survivors):
-        assert rows_of(docs, "doc_id") == in_order(zip(ids))
-        assert_columns_untouched(docs, spark.read.parquet(f"{folder}/documents.parquet"))
+    assert received[1:] == [in_order(zip(ids)) for ids in survivors]
     final = {rows[0], (5, f"{config} db_pwd = '<SECRET>'"), *ODD_ROWS[3:]}
     tokenizer = load(WORD_BPE)
     encoded = [(n, [*tokenizer.encode(text, add_special_tokens=False).ids, 0]) for n, text in final]
