@@ -42,7 +42,7 @@ def join_spread(
     """
     if _fits_broadcast(lookup, limit_bytes):
         return _join(facts, F.broadcast(lookup), keys, how, null_safe)
-    salts = _salt_count(facts, keys)
+    salts = salt_count(facts, keys)
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
@@ -153,7 +153,7 @@ def _fits_broadcast(lookup: DataFrame, limit_bytes: int) -> bool:
     return (size or 0) <= limit_bytes
 
 
-def _salt_count(facts: DataFrame, keys: Sequence[str]) -> Column:
+def salt_count(facts: DataFrame, keys: Sequence[str]) -> Column:
     """How many salts a key needs; 1 unless it is hot. At most ``BUCKETS`` counts are collected."""
     texts = ", ".join(f"string({quoted(key)})" for key in keys)
     bucket = f"pmod(xxhash64({texts}), {BUCKETS})"

@@ -43,16 +43,18 @@ def flood(start, neighbours):
 
 @pytest.fixture
 def steps(monkeypatch):
-    """The tables that a loop has written, one per step. Only the last may be left at the end."""
-    written, scratch_folder = [], scratch.scratch_folder
+    """The size of the table that each step of a loop wrote. Only the last may be left."""
+    sizes, folders, copy = [], [], scratch._copy
 
-    def recording(spark):
-        written.append(scratch_folder(spark))
-        return written[-1]
+    def recording(rows, folder):
+        written = copy(rows, folder)
+        sizes.append(written.count())
+        folders.append(folder)
+        return written
 
-    monkeypatch.setattr(scratch, "scratch_folder", recording)
-    yield written
-    assert [folder for folder in written if folder.exists()] == written[-1:]
+    monkeypatch.setattr(scratch, "_copy", recording)
+    yield sizes
+    assert [folder for folder in folders if folder.exists()] == folders[-1:]
 
 
 def test_chains_end_where_a_walk_ends(spark, steps):
@@ -87,7 +89,7 @@ def test_components_of_a_long_shuffled_path_and_of_random_edges(spark, steps):
     expected = [(node, min(flood(node, neighbours.get))) for node in sorted(neighbours)]
     assert rows_of(connected_components(frame(spark, "a int, b int", edges))) == expected
     assert len(steps) <= 12
-    assert max(step.count() for step in steps) <= len(edges)
+    assert max(steps) <= len(edges)
 
 
 def test_cells_touch_by_side_or_corner(spark):

@@ -3,6 +3,7 @@
 import json
 import threading
 from dataclasses import replace
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from epimart.plans.serving.refresh import STEPS, RefreshConfig, RefreshError, re
 from epimart.schemas import TEXT, SchemaError, schema_of
 from epimart.sinks.tables import ensure_table
 from epimart.sql_definitions import sql_definition
+from epimart.storage.export import Export
 from epimart.storage.table import MissingTableError, Table
 from tests.support import rows_of, run_sql, sample_dir
 
@@ -111,17 +113,19 @@ def test_nothing_is_written_if_an_input_or_target_is_wrong(spark, config, data_d
 def test_a_refresh_that_is_killed_again_and_again_ends_like_an_unbroken_one(
     spark, config, monkeypatch
 ):
-    config, commit = replace(config, jobs=tuple(STEPS)), Table.commit
+    config = replace(config, jobs=tuple(STEPS))
     kills = {"audit/global_cases", "serving/india_vaccination_mart", "exports/combined_india"}
 
-    def commit_then_die(table, *arguments):
-        commit(table, *arguments)
-        name = f"{table.path.parent.name}/{table.path.name}"
+    def change_then_die(output, change, *arguments):
+        result = change(output, *arguments)
+        name = f"{output.path.parent.name}/{output.path.name}"
         if name in kills:
             kills.remove(name)
             raise SystemExit
+        return result
 
-    monkeypatch.setattr(Table, "commit", commit_then_die)
+    monkeypatch.setattr(Table, "commit", partialmethod(change_then_die, Table.commit))
+    monkeypatch.setattr(Export, "replace", partialmethod(change_then_die, Export.replace))
     while kills:
         with pytest.raises(SystemExit):
             refresh(spark, config)
