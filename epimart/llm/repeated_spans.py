@@ -46,7 +46,8 @@ STEP_BYTES = 1 << 16
 BLOCK_BYTES = 1 << 17
 
 _LAST_ID = 2**63 - 1
-_STRETCHES = "piece long, start int, windows int, anchor long, occurrences int"
+_STRETCHES = "piece long, start int, windows int, anchor long, uses long, bytes long"
+_ANCHOR_TOTALS = ("uses", "bytes")
 _DEALT = "bucket long, is_crowded boolean, doc long, tie long, offset long, content binary"
 _FINDINGS = "doc long, tie long, offset long, end long, content binary"
 
@@ -120,26 +121,33 @@ def _find_repeats(rows: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
 def _shared_stretches(
     pieces: DataFrame, window: int, anchor_bytes: int, bucket_bytes: int
 ) -> Iterator[DataFrame]:
-    """For each ``piece``, its ``stretches`` whose anchor occurs twice, each with its bucket."""
+    """For each ``piece``, its ``stretches`` whose anchor occurs twice, each with its bucket.
+
+    Only the first stretch of an anchor in a batch is shuffled to find that out. The others are
+    known to share it, so a frequent anchor brings at most one row per batch to a task.
+    """
     cut = partial(_cut_stretches, window=window, anchor_bytes=anchor_bytes)
+    totals = {name: F.sum(name).over(Window.partitionBy("anchor")) for name in _ANCHOR_TOTALS}
     with ExitStack() as cleanup:
-        with stored(map_batches(pieces.select("piece", "content"), cut, _STRETCHES)) as stretches:
-            salts = F.ceil(F.sum(F.col("windows") + window - 1) / bucket_bytes).alias("salts")
-            counted = stretches.groupBy("anchor").agg(F.sum("occurrences").alias("total"), salts)
-            with stored(counted.where("total > 1").drop("total")) as shared:
-                salt = F.pmod(F.xxhash64("piece", "start"), F.col("salts"))
-                stretch = F.struct(
-                    "start",
-                    "windows",
-                    F.xxhash64("anchor", salt).alias("bucket"),
-                    (F.col("salts") > 1).alias("is_crowded"),
-                )
-                per_piece = attach(stretches, shared, "anchor").groupBy("piece")
-                wanted = per_piece.agg(F.collect_list(stretch).alias("stretches"))
-                wanted = cleanup.enter_context(stored(wanted))
+        with (
+            stored(map_batches(pieces.select("piece", "content"), cut, _STRETCHES)) as stretches,
+            stored(stretches.where("uses > 0").withColumns(totals).where("uses > 1")) as firsts,
+        ):
+            shared = firsts.union(stretches.where("uses = 0"))
+            salts = F.ceil(F.col("bytes") / bucket_bytes).alias("salts")
+            crowded = firsts.select("anchor", salts).where("salts > 1").distinct()
+            wanted = _buckets_by_piece(attach(shared, crowded, "anchor", "left"))
+            wanted = cleanup.enter_context(stored(wanted))
         yield wanted
 
 
+def _buckets_by_piece(stretches: DataFrame) -> DataFrame:
+    salt = F.pmod(F.xxhash64("piece", "start"), F.col("salts"))
+    bucket, is_crowded = F.xxhash64("anchor", salt), F.col("salts").isNotNull()
+    stretch = F.struct("start", "windows", bucket.alias("bucket"), is_crowded.alias("is_crowded"))
+    return stretches.groupBy("piece").agg(F.collect_list(stretch).alias("stretches"))
+
+
 def _sort_buckets(pieces: DataFrame, window: int) -> DataFrame:
     """The repeated byte ranges, and with their ``content`` the ranges to be dealt again."""
     texts = pieces.select("doc", "tie", "offset", "content", "stretches")
@@ -183,26 +191,40 @@ def _without(content: Column, spans: Column) -> Column:
 
 
 def _cut_stretches(batches: Batches, window: int, anchor_bytes: int) -> Batches:
-    """Describe the runs of windows with one anchor, and how often the anchor occurs in each."""
+    """The stretches of each batch. An anchor's first one carries its totals, and the others 0."""
     for batch in batches:
-        data, bounds = flat_bytes(batch["content"])
-        for first in range(0, len(data) - window + 1, STEP_BYTES):
-            hashes = _substring_hashes(data[first : first + STEP_BYTES + window - 1], anchor_bytes)
-            chosen = _leftmost_minima(hashes, window - anchor_bytes + 1)
-            # A run also ends where a piece starts, and where windows no longer fit into it.
-            edges = np.concatenate([bounds, bounds - window + 1]) - first
-            starts = np.union1d(run_starts(chosen), edges[(edges > 0) & (edges < len(chosen))])
-            pieces = np.searchsorted(bounds, first + starts, side="right") - 1
-            fits, anchors = first + starts + window <= bounds[pieces + 1], hashes[chosen[starts]]
-            merged = run_starts(anchors, pieces, fits)
-            stretches = {
-                "piece": batch["piece"].take(pieces[merged]),
-                "start": (first + starts - bounds[pieces])[merged].astype(np.int32),
-                "windows": np.diff(starts[merged], append=len(chosen)).astype(np.int32),
-                "anchor": anchors[merged].view(np.int64),
-                "occurrences": np.diff(merged, append=len(starts)).astype(np.int32),
-            }
-            yield pa.record_batch(stretches).filter(fits[merged])
+        stretches = pa.concat_batches(list(_runs_of_anchors(batch, window, anchor_bytes)))
+        anchors = stretches["anchor"].to_numpy()
+        _, firsts, numbers = np.unique(anchors, return_index=True, return_inverse=True)
+        for name in _ANCHOR_TOTALS:
+            totals = np.bincount(firsts[numbers], stretches[name].to_numpy(), len(anchors))
+            stretches = stretches.drop_columns(name).append_column(name, totals.astype(np.int64))
+        yield stretches
+
+
+def _runs_of_anchors(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> Batches:
+    """Describe the runs of windows with one anchor, and at how many places each ``uses`` it."""
+    data, bounds = flat_bytes(pieces["content"])
+    # A run also ends where a piece starts, and where windows no longer fit into it.
+    edges = np.concatenate([bounds, bounds - window + 1])
+    for first in range(0, len(data) - window + 1, STEP_BYTES):
+        hashes = _substring_hashes(data[first : first + STEP_BYTES + window - 1], anchor_bytes)
+        chosen = _leftmost_minima(hashes, window - anchor_bytes + 1)
+        own_edges = edges[(edges > first) & (edges < first + len(chosen))] - first
+        starts = np.union1d(run_starts(chosen), own_edges)
+        owner = np.searchsorted(bounds, first + starts, side="right") - 1
+        fits, anchors = first + starts + window <= bounds[owner + 1], hashes[chosen[starts]]
+        merged = run_starts(anchors, owner, fits)
+        windows = np.diff(starts[merged], append=len(chosen))
+        stretches = {
+            "piece": pieces["piece"].take(owner[merged]),
+            "start": (first + starts - bounds[owner])[merged].astype(np.int32),
+            "windows": windows.astype(np.int32),
+            "anchor": anchors[merged].view(np.int64),
+            "uses": np.diff(merged, append=len(starts)),
+            "bytes": windows + window - 1,
+        }
+        yield pa.record_batch(stretches).filter(fits[merged])
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
