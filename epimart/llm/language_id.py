@@ -38,7 +38,7 @@ AFFIX_BYTES = (1, 2, 3, 4)
 NGRAM_BYTES = (2, 3)
 # A longer text is labelled as several chains, one after the other.
 CHAIN_WORDS = 256
-LONGEST_RUN = 64
+LONGEST_RUN, LONGEST_RUN_BYTES = 64, 1024
 RUNS_PER_CHAIN = 3
 RUNS_PER_BATCH = 96
 
@@ -190,7 +190,8 @@ def _sample_runs(docs: DataFrame, counts: dict[str, int], training: LanguageTrai
         .withColumn("runs", F.ceil(training.runs / F.count("*").over(Window.partitionBy("lang"))))
     )
     cut = partial(_cut_runs, shards=training.shards)
-    return map_batches(drawn, cut, "lang string, text string, shard long")
+    runs = map_batches(drawn, cut, "lang string, text binary, shard long")
+    return runs.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
 def _cut_runs(batches: Batches, shards: int) -> Batches:
@@ -205,13 +206,12 @@ def _cut_runs(batches: Batches, shards: int) -> Batches:
             sizes = np.minimum((LONGEST_RUN**for_size).astype(np.int64), words.counts[text])
             firsts = words.bounds[text] + (for_place * (words.counts[text] - sizes + 1)).astype(int)
             starts = words.starts[firsts]
-            lengths = words.ends[firsts + sizes - 1] - starts
-            content = binaries(words.data[ranges(starts, lengths)], bounds_of(lengths))
+            # A text without spaces is a single word, so the bytes of a run are bounded too.
+            lengths = np.minimum(words.ends[firsts + sizes - 1] - starts, LONGEST_RUN_BYTES)
             yield pa.record_batch(
                 {
                     "lang": batch["lang"][part].take(text),
-                    # A text without spaces is a single word, which has to be bounded too.
-                    "text": pc.utf8_slice_codeunits(content.cast(pa.string()), 0, 16 * LONGEST_RUN),
+                    "text": binaries(words.data[ranges(starts, lengths)], bounds_of(lengths)),
                     "shard": (for_shard * shards).astype(np.int64),
                 }
             )

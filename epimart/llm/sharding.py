@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epimart.functions.names import quoted
 from epimart.llm.best_fit import follow_plan, plan_best_fit
 from epimart.llm.tables import attach, rank_within, stored
 
@@ -37,7 +38,7 @@ def assign_shards(
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")
-    carried = F.struct(*(rows[f"`{name}`"] for name in rows.drop("shard", "slot").columns))
+    carried = F.struct(*map(quoted, rows.drop("shard", "slot").columns))
     members = rows.select(
         F.struct(group.alias("key")).alias("group"),
         size.cast("long").alias("size"),

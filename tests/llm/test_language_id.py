@@ -77,6 +77,13 @@ def test_a_model_without_examples_determines_nothing(spark):
     assert rows_of(identify_languages(docs, train_language_model(docs))) == [(1, "und", 0.0, [])]
 
 
+def test_an_endless_word_can_be_learned_from(spark):
+    rows = [(1, "東京都" * 200_000, "ja"), (2, prose(2, 50), "aa")]
+    docs = documents(spark, rows, ", lang string")
+    found = identify_languages(docs, train_language_model(docs, TRAINING))
+    assert rows_of(found, "doc_id", "lang") == [(1, "ja"), (2, "aa")]
+
+
 def test_too_many_labels_are_refused(spark):
     docs = documents(spark, [(n, "word", str(n)) for n in range(4)], ", lang string")
     with pytest.raises(ValueError, match="more than 3 languages"):
