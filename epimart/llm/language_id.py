@@ -223,9 +223,9 @@ def _build_lexicon(runs: DataFrame, size: int) -> Lexicon:
         return lists(words.hashes.view(np.int64), words.bounds)
 
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    word = F.explode(from_texts(runs.sparkSession, hashed, "array<long>"))
     listed = (
-        runs.select("lang", from_texts(runs.sparkSession, hashed, "array<long>").alias("words"))
-        .select("lang", F.explode("words").alias("word"))
+        runs.select("lang", word.alias("word"))
         .groupBy("lang", "word")
         .count()
         .where("count > 2")

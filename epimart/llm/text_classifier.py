@@ -114,8 +114,7 @@ def _find_cues(examples: DataFrame) -> np.ndarray:
     )
     ratio = F.log((yes / positives + 2 / total) / (no / negatives + 2 / total))
     found = (
-        examples.select("label", buckets.alias("buckets"))
-        .select("label", F.explode("buckets").alias("bucket"))
+        examples.select("label", F.explode(buckets).alias("bucket"))
         .groupBy("bucket")
         .agg(ratio.alias("ratio"), surprise.alias("surprise"))
         .where((F.col("surprise") >= MIN_G_STATISTIC) & (F.abs("ratio") >= MIN_LOG_RATIO))
