@@ -60,16 +60,15 @@ def whole_text() -> Column:
 
 
 def from_texts(
-    spark: SparkSession,
-    compute: Callable[[pa.Array], pa.Array],
-    result_type: str,
-    slice_bytes: int = SLICE_BYTES,
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """A column that ``compute`` works out from slices of whole texts, one value for each."""
     ship_library(spark)
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slice_bounds(texts, slice_bytes)])
+        values = [compute(texts[part]) for part in slice_bounds(texts)]
+        _release_memory()
+        return pa.concat_arrays(values)
 
     return F.arrow_udf(over_slices, result_type)(whole_text())
 
@@ -77,7 +76,12 @@ def from_texts(
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    def over_batches(batches: Batches) -> Batches:
+        yield from compute(batches)
+        _release_memory()
+
+    return rows.mapInArrow(over_batches, schema)
 
 
 def sum_arrays(
@@ -113,3 +117,9 @@ def sum_arrays(
     for at, content in map_batches(partial, add_across_tasks, schema).collect():
         result[at : at + SUMMED_BLOCK] = np.frombuffer(content)
     return result.reshape(shape)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would else keep the most that any of these has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

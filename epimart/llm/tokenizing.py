@@ -14,15 +14,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from epimart.llm.arrays import binaries, bounds_of, flat_bytes, ranges, sums
+from epimart.llm.arrays import binaries, bounds_of, flat_bytes, ranges, span_hashes, sums
 from epimart.llm.words import is_any_of, is_between
 from epimart.storage.paths import SharedPath
 
 # Lists of ids travel as binary values, which ``np.frombuffer(value, TOKEN_ID)`` reads.
 TOKEN_ID = np.dtype("<u4")
-ENCODED_SLICE_BYTES = 4 << 20
-REMEMBERED_BYTES = 8 << 20
-PIECES_PER_CALL = 4096
+ENCODED_SLICE_BYTES = 2 << 20
+REMEMBERED_BYTES = 11 << 20
+PIECES_PER_CALL = 512
 
 # The first UTF-8 bytes of all control and white space characters.
 _MAY_START_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -55,8 +55,10 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._remembered_bytes = tokenizer, remembered_bytes
-        self._pieces = pa.array([], pa.binary())
-        self._ids, self._id_bounds = np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
+        # The empty piece with the hash 0 gives every search among the sorted hashes a candidate.
+        self._pieces = pa.array([b""])
+        self._hashes, self._numbers = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        self._ids, self._id_bounds = np.empty(0, TOKEN_ID), np.zeros(2, np.int64)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._starts_word = np.ones(256, bool)
         self._starts_word[[*_MAY_START_SPACE, *(token.encode()[0] for token in added)]] = False
@@ -88,26 +90,41 @@ class TextEncoder:
         return np.flatnonzero(is_cut)
 
     def _look_up(self, pieces: pa.Array) -> np.ndarray:
-        """The number of each piece among the remembered ones, to which new ones are added."""
-        known = len(self._pieces)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        self._pieces = coded.dictionary
+        """The number of each piece among the remembered ones, to which new ones are added.
+
+        A hash finds the candidate, and the bytes decide.
+        """
+        coded = pc.dictionary_encode(pieces)
+        data, bounds = flat_bytes(coded.dictionary)
+        hashes = span_hashes(data, bounds[:-1], bounds[1:])
+        numbers = self._numbers[np.searchsorted(self._hashes, hashes, side="right") - 1]
+        differs = pc.not_equal(self._pieces.take(numbers), coded.dictionary)
+        new = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+        new = new[np.argsort(hashes[new])]
+        numbers[new] = len(self._pieces) + np.arange(len(new))
+        places = np.searchsorted(self._hashes, hashes[new], side="right")
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._numbers = np.insert(self._numbers, places, numbers[new])
+        self._learn(coded.dictionary.take(new))
+        return numbers[coded.indices.to_numpy()]
+
+    def _learn(self, pieces: pa.Array) -> None:
         ids, lengths = [self._ids], [np.diff(self._id_bounds)]
-        for first in range(known, len(self._pieces), PIECES_PER_CALL):
-            new = self._pieces[first : first + PIECES_PER_CALL].cast(pa.string())
+        for first in range(0, len(pieces), PIECES_PER_CALL):
+            texts = pieces[first : first + PIECES_PER_CALL].cast(pa.string())
             encodings = self._tokenizer.encode_batch_fast(
-                new.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
+                texts.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
             )
             encoded = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
             ids.append(encoded.values.to_numpy())
             lengths.append(encoded.value_lengths().to_numpy())
+        self._pieces = pa.concat_arrays([self._pieces, pieces], pa.system_memory_pool())
         self._ids, self._id_bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
-        return coded.indices.to_numpy()[known:]
 
     def _forget(self) -> None:
         """Keep the pieces that came first, among which are the frequent ones."""
-        _, bounds = flat_bytes(self._pieces)
-        if bounds[-1] > self._remembered_bytes:
-            kept = int(np.searchsorted(bounds, self._remembered_bytes * 3 // 4, side="right")) - 1
+        if self._pieces.nbytes > self._remembered_bytes:
+            kept = 1 + int(0.75 * len(self._pieces) * self._remembered_bytes / self._pieces.nbytes)
             self._pieces, self._id_bounds = self._pieces[:kept], self._id_bounds[: kept + 1]
-            self._ids = self._ids[: self._id_bounds[-1]]
+            self._ids, is_kept = self._ids[: self._id_bounds[-1]], self._numbers < kept
+            self._hashes, self._numbers = self._hashes[is_kept], self._numbers[is_kept]
