@@ -13,6 +13,9 @@ only decide where a suffix goes; what is removed is decided on the bytes.
 
 A crowded anchor is split over several buckets. The windows that come first in each of these are
 dealt again, with the whole window as the anchor, until no bucket is crowded.
+
+Whole texts are shuffled only once, to collapse copies. They are then stored in hash buckets, and
+what is found out about them is brought to where they lie.
 """
 
 from collections.abc import Iterator
@@ -35,6 +38,7 @@ from epimart.llm.arrays import (
     ranges,
     run_starts,
 )
+from epimart.llm.bucketing import store_bucketed
 from epimart.llm.suffix_array import repeats_earlier
 from epimart.llm.tables import attach, store, stored, text_digest
 from epimart.llm.tasks import Batches, map_batches, slice_bounds
@@ -73,48 +77,62 @@ def remove_repeated_spans(
         text_digest(),
         F.coalesce("text", F.lit("")).cast("binary").alias("content"),
     )
-    n_bytes = F.length("content").cast("long")
-    findings = _find_repeats(rows.where(n_bytes >= min_bytes), min_bytes, bucket_bytes)
-    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), n_bytes.alias("end")))
-    removed = F.when(F.col("doc") > F.col("first_doc"), everything).otherwise(F.col("spans"))
-    return attach(rows, findings, "digest", "left").select(
-        "doc_id",
-        n_bytes.alias("n_bytes"),
-        F.coalesce(removed, F.array()).alias("removed"),
-        _without(F.col("content"), removed).alias("kept"),
+    texts = store_bucketed(_distinct_texts(rows), "digest")
+    repeats = _find_repeats(texts.where(F.col("n_bytes") >= min_bytes), min_bytes, bucket_bytes)
+    cut = (
+        texts.join(repeats, "digest", "left")
+        .withColumn("removed", F.coalesce("spans", F.array()))
+        .withColumn("kept", _without(F.col("content"), F.col("spans")))
     )
+    copies = _results_of_copies(rows, cut.where("copies > 1"), min_bytes)
+    return cut.where("copies = 1").select(*copies.columns).union(copies)
 
 
-def _find_repeats(rows: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """For texts with copies or repeats: ``digest``, ``first_doc`` and its ``spans`` to cut."""
-    distinct = (
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """Each text once, as a ``piece`` of the first document that has it."""
+    return (
         rows.groupBy("digest")
         .agg(
+            F.min("doc_id").alias("doc_id"),
             F.min("doc").alias("doc"),
             F.count("*").alias("copies"),
             F.any_value("content").alias("content"),
         )
         .withColumns({"tie": F.xxhash64("content"), "offset": F.lit(0).cast("long")})
+        .withColumn("n_bytes", F.length("content").cast("long"))
+        .withColumn("piece", F.monotonically_increasing_id())
+    )
+
+
+def _results_of_copies(rows: DataFrame, originals: DataFrame, min_bytes: int) -> DataFrame:
+    """The rows of texts that occur several times. All but the first lose everything, if long."""
+    firsts = store(originals.selectExpr("digest", "doc AS first_doc", "n_bytes", "removed", "kept"))
+    is_gone = (F.col("doc") > F.col("first_doc")) & (F.col("n_bytes") >= min_bytes)
+    everything = F.expr("array(named_struct('start', 0L, 'end', n_bytes))")
+    return attach(rows.drop("content"), firsts, "digest").select(
+        "doc_id",
+        "n_bytes",
+        F.when(is_gone, everything).otherwise(F.col("removed")).alias("removed"),
+        F.when(is_gone, F.lit(b"")).otherwise(F.col("kept")).alias("kept"),
     )
+
+
+def _find_repeats(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    """The ``digest`` and the ``spans`` to cut of each distinct text that has repeats."""
     with ExitStack() as cleanup:
 
-        def numbered(rows: DataFrame) -> DataFrame:
-            pieces = rows.withColumn("piece", F.monotonically_increasing_id())
-            return cleanup.enter_context(stored(pieces))
-
-        pieces = texts = numbered(distinct)
-        anchor_bytes, repeats = min(ANCHOR_BYTES, window), []
-        while not repeats or not pieces.isEmpty():
-            with _shared_stretches(pieces, window, anchor_bytes, bucket_bytes) as wanted:
-                found = numbered(_sort_buckets(pieces.join(wanted, "piece"), window))
-            repeats.append(found.where("content IS NULL"))
-            pieces, anchor_bytes = found.where("content IS NOT NULL"), window
-        spans = _maximal_spans(reduce(DataFrame.union, repeats))
-        return store(
-            texts.join(spans, ["doc", "tie"], "left")
-            .where("copies > 1 OR spans IS NOT NULL")
-            .select("digest", F.col("doc").alias("first_doc"), "spans")
-        )
+        def sort(pieces: DataFrame) -> DataFrame:
+            found, number = _sort_buckets(pieces, window), F.monotonically_increasing_id()
+            return cleanup.enter_context(stored(found.withColumn("piece", number)))
+
+        with _shared_stretches(texts, window, min(ANCHOR_BYTES, window), bucket_bytes) as wanted:
+            by_digest = wanted.join(texts.select("piece", "digest"), "piece").drop("piece")
+            passes = [sort(texts.join(by_digest, "digest"))]
+        while not (pieces := passes[-1].where("content IS NOT NULL")).isEmpty():
+            with _shared_stretches(pieces, window, window, bucket_bytes) as wanted:
+                passes.append(sort(pieces.join(wanted, "piece")))
+        spans = _maximal_spans(reduce(DataFrame.union, passes).where("content IS NULL"))
+        return store(spans.join(texts, ["doc", "tie"]).select("digest", "spans"))
 
 
 @contextmanager
