@@ -8,6 +8,7 @@ list of all the pairs of connected nodes is ever built.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epimart.operators.joins import join_salted
 from epimart.storage.scratch import successive_copies
 
 
@@ -115,14 +116,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(a, b)`` its ``component``'s least node.
 
     This alternates the two star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), until every component is a star with its least node in the middle.
+    Beyond" (2014), until every component is a star with its least node in the middle. That node may
+    have any share of the links, so both steps salt it. The edges should be cheap to read again.
     """
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
     next_state = successive_copies(edges.sparkSession)
     while True:
-        links = next_state(_small_star(_large_star(links)))
+        links = next_state(_small_star(_large_star(links), links))
         if links.where("moved").isEmpty():
             break
     ends = F.explode(F.array("high", "low"))
@@ -131,18 +133,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to its own least neighbour, if that is lower still."""
-    least = links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("least"))
-    return links.join(least, F.col("low").eqNullSafe(F.col("via")), "left").select(
+    least = _least_neighbours(links).withColumnRenamed("high", "low")
+    return join_salted(links, least, ["low"], "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Tie each node's other lower neighbours to the least of them, in place of the node itself."""
-    least = links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("least"))
+def _small_star(links: DataFrame, before: DataFrame) -> DataFrame:
+    """Tie each node's other lower neighbours to the least of them, in place of the node itself.
+
+    The links from ``before`` the large star have the same higher ends, and need no join to count.
+    """
     is_other = F.col("low") != F.col("least")
     return (
-        links.join(least, F.col("high").eqNullSafe(F.col("via")))
+        join_salted(links, _least_neighbours(links), ["high"], "inner", counted=before)
         .select(
             F.when(is_other, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("least").alias("low"),
@@ -151,3 +155,7 @@ def _small_star(links: DataFrame) -> DataFrame:
         .groupBy("high", "low")
         .agg(F.bool_or("moved").alias("moved"))
     )
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("least"))

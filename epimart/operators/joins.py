@@ -37,12 +37,30 @@ def join_spread(
     """An inner, left, semi or anti join in which the facts of one key never meet in one task.
 
     The lookup is measured, and broadcast if it is within the limit, so that the facts stay where
-    they are. Beyond the limit both sides are shuffled. The facts of hot keys are then salted by the
-    task that read them, which also parts exact copies, and their lookup rows go to every salt.
+    they are. Beyond the limit, this is ``join_salted``. Measuring reads the lookup once more, so a
+    costly one should come from ``compute_once``.
     """
     if _fits_broadcast(lookup, limit_bytes):
         return _join(facts, F.broadcast(lookup), keys, how, null_safe)
-    salts = _salt_count(facts, keys)
+    return join_salted(facts, lookup, keys, how, null_safe=null_safe)
+
+
+def join_salted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    null_safe: bool = False,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """``join_spread`` by a shuffle of both sides, for a lookup that is as large as the facts.
+
+    The facts of hot keys are salted by the task that read them, which also parts exact copies, and
+    their lookup rows go to every salt. ``counted`` may name rows that have the facts' keys and are
+    cheaper to read; the hot keys are then found there.
+    """
+    salts = _salt_count(facts if counted is None else counted, keys)
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")

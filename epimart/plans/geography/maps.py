@@ -86,7 +86,7 @@ def with_touching_cluster(cells: DataFrame) -> DataFrame:
     )
     edges = from_below.join(runs, ["cell_y", "cell_x"]).selectExpr("a", "node AS b").distinct()
     return (
-        runs.join(connected_components(edges), "node", "left")
+        runs.join(connected_components(cut_lineage(edges)), "node", "left")
         .withColumn("cluster", F.coalesce("component", "node"))
         .select(*cells.columns, "cluster.*")
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epimart.jobs import JOBS
+from epimart.operators.graphs import connected_components
 from epimart.operators.joins import join_spread, latest_per_key, lookup_left
 from epimart.operators.ordering import sort_by_key
 from epimart.operators.recoding import nearest_names
@@ -179,6 +180,19 @@ def test_a_busy_person_with_a_very_long_course_stays_spread(spark, configure):
     assert most_shuffled_into_a_task(stages) < 0.15 * ROWS
 
 
+@pytest.mark.parametrize("hub", [-1, 2 * ROWS], ids=["least", "greatest"])
+def test_a_node_with_a_third_of_the_links_stays_spread(spark, configure, hub):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.files.minPartitionNum": "32"})
+    edges = spark.range(ROWS, numPartitions=32).selectExpr(
+        "id AS a", f"if(id % 3 = 0, {hub}, id + {ROWS}) AS b"
+    )
+    with rows_read(spark) as stages:
+        sizes = connected_components(edges).groupBy("component").count()
+        assert rows_of(sizes.where("count > 2")) == [(min(hub, 0), ROWS // 3 + 1)]
+    assert most_shuffled_into_a_task(stages) < 0.15 * ROWS
+
+
 def test_distances_to_a_short_list_of_names_are_spread(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     words, names = (spark.range(count).selectExpr("string(id) AS word") for count in (8_000, 20))
