@@ -14,7 +14,7 @@ from epimart.plans.vaccinations.products import summarize_locations
 from epimart.sources.inputs import read_table
 from epimart.storage.export import Export, replacing
 from epimart.storage.formats import CSV, JSON_LINES
-from epimart.storage.scratch import temporary_copy
+from epimart.storage.scratch import compute_once, temporary_copy
 from epimart.storage.warehouse import Warehouse
 
 RELEASE = "vaccination_release"
@@ -39,7 +39,7 @@ def publish_vaccination_dataset(
     warehouse, day = Warehouse(spark, output_dir), ["location", "date"]
     history = read_table(spark, data_dir, "country_vaccinations")
     sent = consolidate_country_files(spark, data_dir, warehouse.root.uri).select(*history.columns)
-    standing = join_spread(history, sent.select(*day).distinct(), day, "left_anti")
+    standing = join_spread(history, compute_once(sent.select(*day).distinct()), day, "left_anti")
     release = warehouse.exports / RELEASE
     with temporary_copy(sent.union(standing), spark) as reports, replacing(release) as draft:
         rows = {name: build(reports, data_dir) for name, (_, build) in OUTPUTS.items()}

@@ -23,6 +23,7 @@ from epimart.sources.csv_files import csv_scan
 from epimart.sources.inputs import read_table
 from epimart.storage.export import replacing
 from epimart.storage.paths import SharedPath
+from epimart.storage.scratch import compute_once
 
 # Columns that publishers head in more than one way. Spark calls a nameless first column _c0.
 SPELLINGS = {"long_": ("long_", "long"), "row_no": ("row_no", "_c0")}
@@ -77,7 +78,7 @@ def with_edition(stored: DataFrame | None, edition: DataFrame) -> DataFrame:
     """The stored series, with those of the edition's scopes and metrics replaced by the edition."""
     if stored is None:
         return edition
-    kinds = edition.select(*SERIES_KIND).distinct()
+    kinds = compute_once(edition.select(*SERIES_KIND).distinct())
     others = join_spread(stored, kinds, SERIES_KIND, "left_anti", null_safe=True)
     both = union_by_name([edition, others])
     return conform(both, _series_schema(both))
