@@ -23,6 +23,7 @@ from epimart.llm.sketches import band_keys, shingle_sets, sketch_sets
 from epimart.llm.tables import attach, store, stored, text_digest
 from epimart.llm.tasks import from_texts
 from epimart.operators.graphs import connected_components
+from epimart.operators.joins import join_salted
 
 
 @dataclass(frozen=True)
@@ -168,7 +169,7 @@ def _shingle_sets(docs: DataFrame, texts: DataFrame, similarity: Similarity) ->
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     for side in ("a", "b"):
-        pairs = attach(pairs, sets.toDF(side, f"set_{side}"), side)
+        pairs = join_salted(pairs, sets.toDF(side, f"set_{side}"), [side], "inner")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     is_link = similarity.is_reached(shared, F.size("set_a"), F.size("set_b"))
     return pairs.where(is_link).select("a", "b")
