@@ -2,7 +2,7 @@
 
 Each loop takes a number of steps that is logarithmic in the depth, keeps about one row per node
 or edge, and writes that state to the shared folder after every step, in place of the one before. No
-list of all the pairs of connected nodes is ever built.
+list of all the pairs of connected nodes is ever built, and a node that many point to is salted.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
         ahead = paths.select(
             F.col("node").alias("target"), F.struct("target", "hops", "is_open").alias("ahead")
         )
-        extended = paths.join(ahead, "target", "left").select(
+        extended = join_salted(paths, ahead, ["target"], "left").select(
             "node",
             F.coalesce("ahead.target", "target").alias("target"),
             (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
@@ -48,7 +48,7 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
     unlisted parent ends a path. A node on a cycle is reached by every node that leads into it.
     """
     listed = nodes.select(F.col("node").alias("parent"), F.col("node").alias("ancestor"))
-    start = nodes.join(listed, "parent", "left").select(
+    start = _look_up(nodes, listed, "parent").select(
         "node",
         "weight",
         "ancestor",
@@ -69,6 +69,13 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
     return state.select("node", "weight", "members", "total")
 
 
+def _look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A salted left join. Rows without a key, in the end nearly all, are not shuffled for it."""
+    has_key = F.col(key).isNotNull()
+    joined = join_salted(rows.where(has_key), lookup, [key], "left")
+    return joined.unionByName(rows.where(~has_key), allowMissingColumns=True)
+
+
 def _count_climbing(state: DataFrame) -> int:
     return state.where(F.col("ancestor").isNotNull()).count()
 
@@ -84,8 +91,8 @@ def _double_reach(state: DataFrame) -> DataFrame:
     lower_levels = F.struct(*(F.try_sum(name).alias(name) for name in ("members", "total")))
     below = state.groupBy(F.col("ancestor").alias("node")).agg(lower_levels.alias("below"))
     return (
-        state.join(below, "node", "left")
-        .join(above, "ancestor", "left")
+        _look_up(state, above, "ancestor")
+        .join(below, "node", "left")
         .select(
             "node",
             "weight",
@@ -103,7 +110,7 @@ def _settle_cycles(state: DataFrame) -> DataFrame:
     By now every remaining ancestor lies on a cycle, and the least node it has passed names it.
     """
     cycle_names = state.selectExpr("node AS ancestor", "least_passed AS cycle")
-    feeding = state.join(cycle_names, "ancestor")
+    feeding = join_salted(state, cycle_names, ["ancestor"], "inner")
     whole = F.struct(F.count("*").alias("members"), F.sum("weight").alias("total"))
     cycle_totals = feeding.groupBy("cycle").agg(whole.alias("whole"))
     on_cycle = feeding.select(F.col("ancestor").alias("node"), "cycle").distinct()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epimart.jobs import JOBS
-from epimart.operators.graphs import connected_components
+from epimart.operators.graphs import connected_components, follow_chains, subtree_totals
 from epimart.operators.joins import join_spread, latest_per_key, lookup_left
 from epimart.operators.ordering import sort_by_key
 from epimart.operators.recoding import nearest_names
@@ -27,6 +27,13 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "64",
 }
+# Without adaptive execution, only the library's own salts can split a hot key.
+UNAIDED = {
+    **AS_IF_LARGE,
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.files.minPartitionNum": "32",
+}
 ROWS = 60_000
 
 
@@ -182,8 +189,7 @@ def test_a_busy_person_with_a_very_long_course_stays_spread(spark, configure):
 
 @pytest.mark.parametrize("hub", [-1, 2 * ROWS], ids=["least", "greatest"])
 def test_a_node_with_a_third_of_the_links_stays_spread(spark, configure, hub):
-    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
-    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.files.minPartitionNum": "32"})
+    configure(UNAIDED)
     edges = spark.range(ROWS, numPartitions=32).selectExpr(
         "id AS a", f"if(id % 3 = 0, {hub}, id + {ROWS}) AS b"
     )
@@ -193,6 +199,27 @@ def test_a_node_with_a_third_of_the_links_stays_spread(spark, configure, hub):
     assert most_shuffled_into_a_task(stages) < 0.15 * ROWS
 
 
+def test_a_parent_of_a_third_of_the_nodes_and_all_the_roots_stay_spread(spark, configure):
+    configure(UNAIDED)
+    nodes = spark.range(ROWS, numPartitions=32).selectExpr(
+        "id AS node", "if(id % 3 = 1, 0L, NULL) AS parent", "2L AS weight"
+    )
+    with rows_read(spark) as stages:
+        found = rows_of(subtree_totals(nodes).where("members > 1"), "node", "members", "total")
+    assert found == [(0, 20_001, 40_002)]
+    assert most_shuffled_into_a_task(stages) < 0.15 * ROWS
+
+
+def test_a_target_of_a_third_of_the_chains_stays_spread(spark, configure):
+    configure(UNAIDED)
+    links = spark.range(ROWS, numPartitions=32).selectExpr(
+        "id AS node", "if(id % 3 = 0, -1, -id - 1) AS target"
+    )
+    with rows_read(spark) as stages:
+        assert follow_chains(links).where("target = -1 AND hops = 1").count() == ROWS // 3
+    assert most_shuffled_into_a_task(stages) < 0.15 * ROWS
+
+
 def test_distances_to_a_short_list_of_names_are_spread(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     words, names = (spark.range(count).selectExpr("string(id) AS word") for count in (8_000, 20))
