@@ -2,18 +2,24 @@
 
 It knows no language in particular. It looks for what they share: a name, a sign such as ``=`` or
 ``:``, and a value made of quoted texts, bare words and earlier names, perhaps joined by ``+``.
+Setters, calls such as ``getenv(name, default)`` and the password fields of URLs name a value too.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+# Every assignment holds one of these, so a text without them need not be lexed.
+SIGNS = ("=", ":", "</", '("', "('", "#define", "ENV ")
+
 _NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
 _TARGET = re.compile(
     rf"""
       \b(?:name|key)=["'](?P<attribute>{_NAME})["'][ \t]++value=
     | <(?P<element>{_NAME})>(?=[^<\n]++</)
-    | \#define[ \t]++(?P<macro>{_NAME})[ \t]++
+    | (?:\#define|(?m:^)ENV)[ \t]++(?P<macro>{_NAME})[ \t]++(?![=:])
+    | \b(?:(?:get|put|set)\w*+|define)\(["'](?P<argument>{_NAME})["'],\s*+
+    | \bset(?P<setter>[A-Z_]\w*+)\(
     | (?<![A-Za-z0-9_.-])[.-]{{0,2}}(?P<variable>{_NAME})["']?\]?
       (?::[ \t]*+[&A-Za-z_][A-Za-z0-9_\[\]]*+(?=[ \t]++=[ \t]))?
       [ \t]*+(?P<sign>:=|=>|=(?!=)|:(?![:/]))[ \t]*+
@@ -31,6 +37,13 @@ _TERM = re.compile(
     re.VERBOSE,
 )
 _JOINER = re.compile(r"[ \t]*+(?:\+|\|\||\.(?=[ \t]*+[\"'$]))\s*+|[ \t]++(?=[\"'])")
+_OPENING = re.compile(r"\(\s*+(?=[bfru]{0,2}[\"'])")
+_JOINER_IN_BRACKETS = re.compile(r"\s*+(?:\+\s*+|(?=[bfru]{0,2}[\"']))")
+_CLOSING = re.compile(r"\s*+\)")
+# YAML's sign that a value follows on indented lines, and those lines.
+_INDENTED_SIGN = re.compile(r"[|>][+-]?[ \t]*+\r?\n(?=(?P<indent> ++))")
+_INDENTED = re.compile(r"( ++)(?P<lines>[^\r\n]*+(?:[\r\n]++\1[^\r\n]*+)*+)")
+_URL_PASSWORD = re.compile(r"://[^\s:/@]*+:(?P<password>[^\s/@\"']++)@")
 _INTERPOLATION = re.compile(r"\$?\{(\w++)\}|\$(\w++)")
 _END_OF_STATEMENT = re.compile(r"[ \t]*+(?:[,;}#\r\n]|\Z)")
 
@@ -57,24 +70,29 @@ class Assignment:
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """Every name that is given a constant, in order. A name means its latest earlier value."""
-    if not any(sign in text for sign in ("=", ":", "</", "#define")):
+    """Every name that is given a constant. A name in a value means its latest earlier value."""
+    if not any(sign in text for sign in SIGNS):
         return
+    for password in _URL_PASSWORD.finditer(text):
+        yield Assignment("password", _evaluate(password, {}), is_quoted=True)
     known: dict[str, Constant] = {}
     consumed = 0
     for target in _TARGET.finditer(text):
         if target.end() <= consumed:
             continue
-        name = next(filter(None, target.group("attribute", "element", "macro", "variable")))
-        if terms := list(_terms(text, target.end())):
+        in_call = target["argument"] or target["setter"]
+        declared = target.group("attribute", "element", "macro", "variable")
+        # A call names a value, but gives none to a variable of that name.
+        name, scope = (in_call, {}) if in_call else (next(filter(None, declared)), known)
+        if terms := _value_terms(target):
             # A quoted text, such as a connection string, may hold assignments of its own.
             consumed = terms[-1].end() if _is_bare(terms[-1]) else terms[-1].start()
         if not terms or not _is_constant(target, terms):
-            known.pop(_last_part(name), None)
+            scope.pop(_last_part(name), None)
             continue
         parts = tuple(_evaluate(term, known) for term in terms)
         value = "".join(part.value for part in parts)[:DESCRIBED_CHARS]
-        known[_last_part(name)] = constant = Constant(value, sources=parts)
+        scope[_last_part(name)] = constant = Constant(value, sources=parts)
         is_bare_word = all(map(_is_bare, terms)) and any(part.literals for part in parts)
         yield Assignment(name, constant, is_quoted=not is_bare_word)
 
@@ -90,10 +108,22 @@ def _is_constant(target: re.Match, terms: list[re.Match]) -> bool:
     return not (_is_bare(terms[-1]) and (is_prose or text.startswith(("(", "["), end)))
 
 
-def _terms(text: str, position: int) -> Iterator[re.Match]:
+def _value_terms(target: re.Match) -> list[re.Match]:
+    """The terms after a target: indented lines, a sum in brackets or a plain sum."""
+    text, position = target.string, target.end()
+    if sign := _INDENTED_SIGN.match(text, position):
+        column = target.start() - text.rfind("\n", 0, target.start()) - 1
+        return [_INDENTED.match(text, sign.end())] if len(sign["indent"]) > column else []
+    if opening := _OPENING.match(text, position):
+        terms = list(_terms(text, opening.end(), _JOINER_IN_BRACKETS))
+        return terms if terms and _CLOSING.match(text, terms[-1].end()) else []
+    return list(_terms(text, position, _JOINER))
+
+
+def _terms(text: str, position: int, joiners: re.Pattern) -> Iterator[re.Match]:
     while term := _TERM.match(text, position):
         yield term
-        if not (joiner := _JOINER.match(text, term.end())):
+        if not (joiner := joiners.match(text, term.end())):
             return
         position = joiner.end()
 

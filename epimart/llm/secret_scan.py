@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.llm.assignments import Assignment, Constant, assignments
+from epimart.llm.assignments import SIGNS, Assignment, Constant, assignments
 from epimart.llm.tasks import from_texts
 
 # Each kind of secret with its pattern, whose last group is the secret, and that group's least size.
@@ -49,7 +49,7 @@ DESCRIPTIVE_NAME = re.compile(
 )
 # Values that stand in for a secret.
 PLACEHOLDER = re.compile(
-    r"none|null|nil|true|false|undefined|change_?me|example|todo|your[ _-].*"
+    r"none|null|nil|true|false|undefined|change_?me|example|password|todo|your[ _-].*"
     r"|<.*>|\[.*\]|\$?\{.*\}|%\(.*\)s|\$[a-z_]+|(.)\1*",
     re.IGNORECASE,
 )
@@ -57,7 +57,7 @@ SHORTEST_SECRET = 6
 STRONG_BITS = 80
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_ANY_SIGN = r"[=:]|</|#define|AKIA|[0-9a-f]{24}"
+_ANY_SIGN = "|".join([*map(re.escape, SIGNS), "AKIA", "[0-9a-f]{24}"])
 _SPANS = "array<struct<kind: string, start: long, end: long, name: string, score: double>>"
 _SPAN = pa.struct(
     {

@@ -48,6 +48,18 @@ def test_patterns(text, expected):
         ('a = "x9!"\nb := a + "Kq7"\nuser = "admin1"\nself.pwd = b', ["x9!", "Kq7"]),
         ('HEAD=x9Kq\nTAIL="7!z"\nDB_PASS="${HEAD}$TAIL"', ["x9Kq", "7!z"]),
         ('a = "old v4lue"\na = "new v4lue"\npwd = a', ["new v4lue"]),
+        ('pwd = (\n    "x9!"\n    "Kq7"\n)', ["x9!", "Kq7"]),
+        ("tls:\n  private_key: |\n    l1ne one\n    two\n  port: 1", ["l1ne one\n    two"]),
+        ("app.ini: |-\n  user = admin1\n  pwd = x9Kq7!\n", ["x9Kq7!"]),
+        ("FROM base\nENV DB_PASS x9Kq7!\nENV PORT 808080", ["x9Kq7!"]),
+        ('ENV = "x9Kq7!"\npwd = ENV', ["x9Kq7!"]),
+        ('value = os.getenv("DB_PASS", "x9Kq7!")', ["x9Kq7!"]),
+        ('a = "x9Kq7!"; login.setUser("admin1"); login.setPassword(a)', ["x9Kq7!"]),
+        ('a = "x9Kq7!"; options.get("a", "other v4lue"); pwd = a', ["x9Kq7!"]),
+        ("DB_URL=postgres://app:x9Kq7!@db.example:5432/main", ["x9Kq7!"]),
+        ("ftp://user:password@a.example ftp://u:${PW}@a.example http://a.example:808080/@b", []),
+        ('passwords = ("primary", "fallback"); fields = pair("password", "username")', []),
+        ("  pwd: |\n  colour: turqu0ise", []),
         ('a = "old v4lue"\na = read()\npwd = a', []),
         ('greeting = "hello th3re"; key = "colour"', []),
         ('pwd = "changeme"; pass = "${UNSET}"; passphrase = "********"', []),
@@ -65,7 +77,16 @@ def test_constants_that_double_at_every_step_stay_cheap():
 
 
 @pytest.mark.parametrize(
-    "text", ["a=" * 100_000 + "f(", "a= + " * 50_000 + '"x"', "z" * 10**6], ids=len
+    "text",
+    [
+        "a=" * 100_000 + "f(",
+        "a= + " * 50_000 + '"x"',
+        "z" * 10**6,
+        " a: |\n" * 50_000,
+        'a=("' * 60_000,
+        "://a:" * 70_000,
+    ],
+    ids=len,
 )
 def test_endless_statements_are_read_once(text):
     assert found(text) == []
@@ -84,6 +105,12 @@ def test_positions_are_code_points_anywhere_in_the_text(spark):
     )
 
 
+def test_secrets_are_found_in_texts_without_an_equals_sign_or_a_colon(spark):
+    rows = [(1, "ENV DB_PASS x9Kq7!"), (2, "define('DB_PASS', 'x9Kq7!')"), (3, 'setPwd("x9Kq7!")')]
+    masked = mask_secrets(documents(spark, rows), mask="*")
+    assert rows_of(masked, "doc_id", "text") == [(n, t.replace("x9Kq7!", "*")) for n, t in rows]
+
+
 def test_masking_merges_overlaps_and_leaves_other_rows_alone(spark):
     rows = [(1, f'{HEX} and token = "{HEX}!x" end'), *ODD_ROWS]
     docs = documents(spark, [(*row, -1) for row in rows], ", n_chars long")
