@@ -11,6 +11,9 @@ from epimart.llm.arrays import flat_bytes, owners, span_hashes
 
 # Characters beyond ASCII that are neither letters, marks nor digits.
 _WIDE_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
+# Scripts that are written without spaces, with about two and about four characters to a word.
+_UNSPACED_SYLLABLES = r"[\p{Han}\p{Hiragana}\p{Katakana}ー]"
+_UNSPACED_LETTERS = r"[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,16 @@ def plain_words(texts: pa.Array) -> Words:
     return _runs(data, byte_bounds, in_word)
 
 
+def fine_words(texts: pa.Array) -> Words:
+    """As ``plain_words``, but in scripts without spaces each character stands alone."""
+    return _set_apart(texts, f"{_UNSPACED_SYLLABLES}|{_UNSPACED_LETTERS}")
+
+
+def estimate_word_counts(texts: pa.Array) -> np.ndarray:
+    """The number of plain words, with a clause in a script without spaces counted by its length."""
+    return _set_apart(texts, f"{_UNSPACED_SYLLABLES}{{1,2}}|{_UNSPACED_LETTERS}{{1,4}}").counts
+
+
 def is_between(data: np.ndarray, low: str, high: str) -> np.ndarray:
     return (data >= ord(low)) & (data <= ord(high))
 
@@ -68,6 +81,10 @@ def is_any_of(data: np.ndarray, characters: str) -> np.ndarray:
     return np.logical_or.reduce([data == ord(character) for character in characters])
 
 
+def _set_apart(texts: pa.Array, pattern: str) -> Words:
+    return plain_words(pc.replace_substring_regex(texts, f"({pattern})", r" \1 "))
+
+
 def _terminated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))
 
