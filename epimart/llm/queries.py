@@ -13,7 +13,7 @@ from epimart.llm.near_duplicates import Similarity, group_near_duplicates
 from epimart.llm.packing import cut_pieces, place_pieces
 from epimart.llm.quality_rules import judge_repetition
 from epimart.llm.repeated_spans import remove_repeated_spans
-from epimart.llm.secret_scan import LITERAL, PATTERNS, find_secrets
+from epimart.llm.secret_scan import KINDS, LITERAL, PATTERNS, find_secrets
 from epimart.llm.sharding import assign_shards
 from epimart.llm.site_quality import score_with_sites
 from epimart.llm.tables import read_corpus_table, text_digest
@@ -77,13 +77,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and list each document's secrets, with a digest of those that the patterns find."""
+    """Count and list each document's secrets, with a digest of those that the patterns find.
+
+    Each is listed by its whole match, so ``token = abcdef`` starts at the keyword.
+    """
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long")
 
+    def whole_match(span: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), span.kind).alias("rank")
+        start, end = span.match_start.alias("start"), span.end.alias("end")
+        return F.struct(start, rank, end, span.kind.alias("kind"))
+
     def listed(spans: Column) -> Column:
-        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        matches = F.sort_array(F.transform(spans, whole_match))
+        texts = F.transform(matches, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(texts, ",")
 
     by_pattern = F.filter("secrets", lambda span: span.kind != LITERAL)

@@ -58,7 +58,10 @@ STRONG_BITS = 80
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _ANY_SIGN = "|".join([*map(re.escape, SIGNS), "AKIA", "[0-9a-f]{24}"])
-_SPANS = "array<struct<kind: string, start: long, end: long, name: string, score: double>>"
+_SPANS = (
+    "array<struct<kind: string, start: long, end: long, name: string, score: double,"
+    " match_start: long>>"
+)
 _SPAN = pa.struct(
     {
         "kind": pa.string(),
@@ -66,6 +69,7 @@ _SPAN = pa.struct(
         "end": pa.int64(),
         "name": pa.string(),
         "score": pa.float64(),
+        "match_start": pa.int64(),
     }
 )
 
@@ -76,6 +80,7 @@ class Span(NamedTuple):
     end: int
     name: str | None
     score: float
+    match_start: int
 
 
 def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -83,7 +88,8 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
     A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``score``.
     One of kind ``literal`` also has the ``name`` it is assigned to; it is reported unless a pattern
-    has found exactly the same characters. Secrets may overlap.
+    has found exactly the same characters. Secrets may overlap. ``match_start`` is where the whole
+    match begins: at the keyword for the kind ``assign``, and else at ``start``.
 
     A null or empty text has none. Every row is scanned alone and whole, whatever its id.
     """
@@ -109,7 +115,7 @@ def mask_secrets(docs: DataFrame, mask: str = "<SECRET>", min_score: float = 0.5
 def secret_spans(text: str, min_score: float) -> list[Span]:
     """The secrets of one text."""
     spans = [
-        Span(kind, *match.span(pattern.groups), None, 1.0)
+        Span(kind, *match.span(pattern.groups), None, 1.0, match.start())
         for kind, (pattern, least) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least
@@ -118,7 +124,7 @@ def secret_spans(text: str, min_score: float) -> list[Span]:
     for assignment in assignments(text):
         if (score := _score(assignment)) >= min_score:
             found = set(_literals(assignment.constant, traced)) - taken
-            spans += [Span(LITERAL, *literal, assignment.name, score) for literal in found]
+            spans += [Span(LITERAL, at, end, assignment.name, score, at) for at, end in found]
             taken |= found
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 

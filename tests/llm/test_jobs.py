@@ -69,7 +69,7 @@ def test_reports_hold_checksums_of_the_real_outputs(spark, data_dir):
         (2, 1, 0, "bytes", 1, 0, None),
     ]
     assert rows_of(queries.secret_report(spark, folder)) == [
-        (1, 1, 0, 0, sha256("assign:8:14"), "assign:8:14,literal:20:26"),
+        (1, 1, 0, 0, sha256("assign:2:14"), "assign:2:14,literal:20:26"),
         (2, 0, 0, 0, sha256(""), ""),
     ]
     assert rows_of(queries.repeated_span_report(spark, folder)) == [
@@ -85,6 +85,20 @@ def test_reports_hold_checksums_of_the_real_outputs(spark, data_dir):
     ]
 
 
+def test_secrets_are_listed_by_their_whole_matches_in_that_order(spark, data_dir):
+    # These keys are made up for the test.
+    rows = [
+        (1, f'🙂 "API_Key": "{"0f" * 12}" AKIA{"X7" * 8}'),
+        (2, "token=short secret = 'abcdef!x9'"),
+    ]
+    base = ["assign:3:38,hex:14:38,access:40:60", "assign:12:28"]
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in base]
+    assert rows_of(queries.secret_report(spark, write_inputs(spark, data_dir, rows))) == [
+        (1, 1, 1, 1, digests[0], base[0]),
+        (2, 1, 0, 0, digests[1], f"{base[1]},literal:22:31"),
+    ]
+
+
 def test_held_out_languages_of_the_samples_are_predicted(spark):
     found = queries.language_predictions(spark, sample_dir("sf0.01")).toArrow()
     rows = found.join(sample("documents"), "doc_id").to_pylist()
