@@ -10,8 +10,9 @@ A leak must not make its own words look common, however often it occurs. So the
 by their frequency in the benchmark. Texts that resemble an item by these weights are *suspects*,
 and the check weighs words by their frequency in all other texts and the benchmark together.
 
-The corpus is never shuffled for this. It is read for its word frequencies, for a sample, and once
-for each block of the benchmark, which is broadcast. Only the suspects are stored and read again.
+The corpus is never shuffled for this. It is read once for its word frequencies. For each block of
+the benchmark, which is broadcast, it is read twice to fit the space and once to search it. Only the
+suspects are stored and read again.
 """
 
 import math
@@ -39,7 +40,6 @@ from epimart.llm.latent_space import (
     Passages,
     count_corpus,
     fit_latent_space,
-    sample_passages,
     terms_of,
 )
 from epimart.llm.tables import attach, store, stored, text_digest
@@ -49,7 +49,6 @@ from epimart.llm.words import Words, estimate_word_counts, fine_words, plain_wor
 
 CLOSING_WORDS = 8
 COMPARED_PASSAGES = 512
-FITTING_TASKS = 4
 # No longer than a block, so that every such run of an item lies within one of its passages.
 QUOTE_WORDS = 13
 
@@ -78,8 +77,8 @@ class LeakSearch:
     and no weight on the number of copies of a leak. A quote of ``QUOTE_WORDS`` or more consecutive
     words that are as rare as that is a leak whatever its overlap.
 
-    The space of ``rank`` dimensions is fitted on the benchmark and on at most ``sample_passages``
-    passages of the corpus. About ``block_passages`` of the benchmark are searched for at a time.
+    The space of ``rank`` dimensions is fitted on the benchmark and on every passage of the corpus.
+    About ``block_passages`` of the benchmark are searched for at a time.
     """
 
     rank: int = 128
@@ -89,7 +88,6 @@ class LeakSearch:
     answer_share: float = 0.7
     evidence_bits: float = 48
     min_item_words: int = 6
-    sample_passages: int = 10_000
     block_passages: int = 8_192
 
 
@@ -330,10 +328,9 @@ def _leaking_texts(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) ->
     with (
         stored(map_batches(items, cut, _QUERIES).distinct()) as queries,
         stored(map_batches(items, pick, items.schema).distinct()) as exact_items,
-        stored(sample_passages(docs, corpus.n_documents, search.sample_passages)) as sample,
     ):
         finders = chain(
-            (_prepare(block, sample, own.weights, search) for block in _blocks(queries, search)),
+            (_prepare(block, docs, corpus, own, search) for block in _blocks(queries, search)),
             (_prepare_exact(block, search) for block in _blocks(exact_items, search)),
         )
         for finder in filter(None, finders):
@@ -351,18 +348,15 @@ def _blocks(rows: DataFrame, search: LeakSearch) -> Iterator[DataFrame]:
 
 
 def _prepare(
-    queries: DataFrame, sample: DataFrame, weights: np.ndarray, search: LeakSearch
+    queries: DataFrame, docs: DataFrame, corpus: CorpusCounts, own: CorpusCounts, search: LeakSearch
 ) -> _Finder | None:
-    """Fit a space over the words of a block, in which it weighs as much as a full sample."""
+    """Fit a space over the words of a block, in which it weighs no less than the whole corpus."""
     if not len(table := queries.toArrow()):
         return None
     [block] = table.combine_chunks().to_batches()
     terms = flat_bytes(block["terms"])[0].view(np.int32).reshape(-1, PASSAGE_WORDS)
-    weighted = queries.select("terms", F.lit(1.0).alias("weight")).union(
-        sample.select("terms", F.lit(len(block) / search.sample_passages))
-    )
-    passages, vocabulary = weighted.coalesce(FITTING_TASKS), np.setdiff1d(terms, [NO_WORD])
-    space = fit_latent_space(passages, vocabulary, weights, search.rank)
+    corpus_weight, weights = len(block) / max(corpus.n_blocks, len(block)), own.weights
+    space = fit_latent_space(terms, docs, corpus_weight, weights, search.rank)
     runs = RunIndex(dict(enumerate(map(_hashes, block["words"]))), QUOTE_WORDS)
     return _Finder(block, space.embed(terms), space, runs, _Rarity(weights), search)
 

@@ -4,7 +4,7 @@ Words are hashed to a fixed number of terms. A passage is two consecutive blocks
 starts at every block, so any run of up to a block's length lies wholly within a passage.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -14,9 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.llm.arrays import binaries, bounds_of, flat_bytes, lists, owners, ranges
-from epimart.llm.tables import lottery
-from epimart.llm.tasks import Batches, from_texts, slice_bounds, sum_arrays, whole_text
+from epimart.llm.arrays import binaries, bounds_of, owners, ranges
+from epimart.llm.tasks import Batches, slice_bounds, sum_arrays, whole_text
 from epimart.llm.words import Words, plain_words
 
 TERMS = 1 << 20
@@ -28,7 +27,9 @@ IMAGINED_BLOCKS = 1_000
 # A larger vocabulary shares these columns, which bounds the size of a model.
 MAX_COLUMNS = 1 << 15
 OVERSAMPLING = 8
-ROWS_PER_PRODUCT = 2048
+# So many running sums of word vectors stay in the processor's cache.
+LISTS_PER_SUM = 384
+ROWS_PER_PIECE = 32
 
 
 @dataclass(frozen=True)
@@ -142,68 +143,128 @@ def count_corpus(docs: DataFrame) -> CorpusCounts:
     return CorpusCounts(counts, int(n_documents), int(n_blocks))
 
 
-def sample_passages(docs: DataFrame, n_documents: int, at_most: int) -> DataFrame:
-    """The ``terms`` of one passage each from at most so many documents, chosen by their text."""
-
-    def pick(texts: pa.Array) -> pa.Array:
-        passages = Passages(plain_words(texts))
-        counts = np.diff(passages.bounds)
-        middles = (passages.bounds[:-1] + counts // 2)[counts > 0]
-        return lists(passages.packed_terms().take(middles), bounds_of(counts > 0))
-
-    drawn = docs.where(lottery("doc_id", "text") < at_most / max(n_documents, 1))
-    picked = from_texts(docs.sparkSession, pick, "array<binary>")
-    passages = drawn.select(F.explode(picked).alias("terms")).distinct()
-    return passages.orderBy(lottery("terms")).limit(at_most)
-
-
 def fit_latent_space(
-    passages: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int
+    anchors: np.ndarray, docs: DataFrame, corpus_weight: float, weights: np.ndarray, rank: int
 ) -> LatentSpace:
-    """Factor the TF-IDF matrix A of stored ``passages`` (``terms``, ``weight``) over a vocabulary.
+    """Factor the TF-IDF matrix A of the ``anchors`` and of every passage of every document.
+
+    The anchors are a bounded number of passages, a row of terms each, and their words are the
+    vocabulary. Their rows of A have the squared length 1, and the documents' ``corpus_weight``.
 
-    This is the range finder of Halko, Martinsson and Tropp (2011). Tasks multiply their rows of A
-    with a random basis and then with its orthonormal image. Only fixed-size sums are collected.
+    This is the range finder of Halko, Martinsson and Tropp (2011), in two scans of the documents.
+    Tasks multiply their rows of A with a random basis and then with its orthonormal image. A is
+    never stored, and only fixed-size sums are collected.
 
     Word vectors are scaled to the words' IDF, so that the rare words, which identify a passage
     best, don't fade because the leading singular vectors hardly involve them.
     """
+    vocabulary = np.setdiff1d(anchors, [NO_WORD])
     n_columns = min(len(vocabulary), MAX_COLUMNS)
     columns = np.full(TERMS + 1, n_columns, np.uint16)
     columns[vocabulary] = np.arange(len(vocabulary)) % n_columns
-
-    def gram_times(basis: np.ndarray) -> np.ndarray:
-        factors = passages.sparkSession.sparkContext.broadcast((columns, weights, basis))
-        product = sum_arrays(passages, partial(_gram_products, factors=factors), basis.shape)
+    idf = np.zeros(n_columns + 1, np.float32)
+    np.maximum.at(idf, columns[vocabulary], weights[vocabulary])
+    own = _TfIdf(columns[anchors].reshape(-1, BLOCK_WORDS), 2 * np.arange(len(anchors)), idf)
+    texts = docs.select(whole_text().alias("text"))
+
+    def over_all_rows(product: Callable, basis: np.ndarray) -> np.ndarray:
+        of_anchors = product(own, basis)
+        factors = docs.sparkSession.sparkContext.broadcast((columns, idf, basis))
+        summands = partial(_products, product=product, factors=factors)
+        of_corpus = sum_arrays(texts, summands, of_anchors.shape)
         factors.destroy()
-        return product
+        return of_anchors + corpus_weight * of_corpus
 
     probes = np.random.default_rng(0).standard_normal((n_columns, rank + OVERSAMPLING))
-    basis = np.linalg.qr(gram_times(probes))[0]
-    squares, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
+    basis = np.linalg.qr(over_all_rows(_TfIdf.gram_times, probes))[0]
+    squares, rotation = np.linalg.eigh(over_all_rows(_TfIdf.gram_within, basis))
     singular_vectors = basis @ rotation[:, squares > 1e-9 * squares[-1]][:, -rank:]
 
-    lengths = np.zeros(n_columns)
-    np.maximum.at(lengths, columns[vocabulary], weights[vocabulary])
-    lengths /= np.maximum(np.linalg.norm(singular_vectors, axis=1), 1e-12)
+    lengths = idf[:-1] / np.maximum(np.linalg.norm(singular_vectors, axis=1), 1e-12)
     vectors = np.pad(singular_vectors * lengths[:, None], ((0, 1), (0, 0)))
     return LatentSpace(columns, vectors.astype(np.float32))
 
 
-def _gram_products(batches: Batches, factors: Broadcast) -> Iterator[np.ndarray]:
-    """AᵀA times the basis, for a few rows of A at a time. A row's squared length is its weight."""
-    columns, weights, basis = factors.value
+@dataclass(frozen=True)
+class _TfIdf:
+    """A sparse matrix A with a row of length 1 for each of ``first_blocks`` and the block after it.
+
+    ``blocks`` has the column of each word. The last column, with an ``idf`` of 0, is that of
+    unknown words and no part of A.
+    """
+
+    blocks: np.ndarray
+    first_blocks: np.ndarray
+    idf: np.ndarray
+
+    def gram_times(self, basis: np.ndarray) -> np.ndarray:
+        """AᵀA times the basis."""
+        images = self._times(basis)
+        images *= self._scales
+        by_block = np.zeros((len(self.blocks), basis.shape[1]), np.float32)
+        by_block[self.first_blocks] = images
+        by_block[self.first_blocks + 1] += images
+        block, column = self._cells
+        order, sizes = np.argsort(column, kind="stable"), np.bincount(column, minlength=len(basis))
+        return _sum_rows(by_block, block[order], sizes) * self.idf[:-1, None]
+
+    def gram_within(self, basis: np.ndarray) -> np.ndarray:
+        """AᵀA in the coordinates of the basis."""
+        images = self._times(basis).astype(np.float64)
+        return images.T @ images
+
+    def _times(self, basis: np.ndarray) -> np.ndarray:
+        block, column = self._cells
+        vectors = basis.astype(np.float32) * self.idf[:-1, None]
+        halves = _sum_rows(vectors, column, np.bincount(block, minlength=len(self.blocks)))
+        images = halves.take(self.first_blocks, axis=0)
+        images += halves.take(self.first_blocks + 1, axis=0)
+        images *= self._scales
+        return images
+
+    @cached_property
+    def _cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """The block and the column of each known word."""
+        known = np.flatnonzero(self.blocks < len(self.idf) - 1)
+        return known // BLOCK_WORDS, self.blocks.ravel()[known]
+
+    @cached_property
+    def _scales(self) -> np.ndarray:
+        """What brings each row to length 1. A word's n-th repeat adds 2n + 1 squares of its IDF."""
+        rows = np.hstack([self.blocks[self.first_blocks], self.blocks[self.first_blocks + 1]])
+        squares, repeats, before = np.zeros(len(rows), np.float32), np.float32(0), -1
+        for columns in np.sort(rows.astype(np.int32)).T.copy():
+            repeats, before = (repeats + 1) * (columns == before), columns
+            squares += self.idf.take(columns) ** 2 * (2 * repeats + 1)
+        return np.divide(1, np.sqrt(squares), out=squares, where=squares > 0)[:, None]
+
+
+def _products(batches: Batches, product: Callable, factors: Broadcast) -> Iterator[np.ndarray]:
+    """A product of the basis with the rows of A that each slice of texts has."""
+    columns, idf, basis = factors.value
     for batch in batches:
-        for first in range(0, len(batch), ROWS_PER_PRODUCT):
-            rows = batch[first : first + ROWS_PER_PRODUCT]
-            terms = flat_bytes(rows["terms"])[0].view(np.int32)
-            known = np.flatnonzero(columns[terms] < len(basis))
-            cells = known // PASSAGE_WORDS * len(basis) + columns[terms[known]]
-            cells, inverse = np.unique(cells, return_inverse=True)
-            (row, column), values = divmod(cells, len(basis)), np.zeros(len(cells))
-            np.add.at(values, inverse, weights[terms[known]])
-            squares = np.bincount(row, values**2, len(rows))
-            values *= np.sqrt(rows["weight"].to_numpy()[row] / squares[row])
-            images = (np.bincount(row, values * axis[column], len(rows)) for axis in basis.T)
-            products = [np.bincount(column, values * image[row], len(basis)) for image in images]
-            yield np.stack(products, axis=1)
+        for part in slice_bounds(batch["text"]):
+            passages = Passages(plain_words(batch["text"][part]))
+            yield product(_TfIdf(columns[passages.blocks], passages.first_blocks, idf), basis)
+
+
+def _sum_rows(table: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of the table's rows for each list of ``rows``, whose lengths are ``sizes``.
+
+    Lists of like length are added up side by side, one member at a time, and long ones in pieces.
+    """
+    if sizes.max(initial=0) > ROWS_PER_PIECE:
+        pieces = -(-sizes // ROWS_PER_PIECE)
+        left = np.repeat(sizes, pieces) - ROWS_PER_PIECE * ranges(0, pieces)
+        subtotals = _sum_rows(table, rows, np.minimum(left, ROWS_PER_PIECE))
+        return _sum_rows(subtotals, np.arange(len(subtotals)), pieces)
+    totals = np.zeros((len(sizes), table.shape[1]), table.dtype)
+    bounds, longest_first = bounds_of(sizes), np.argsort(-sizes, kind="stable")
+    for first in range(0, np.count_nonzero(sizes), LISTS_PER_SUM):
+        group = longest_first[first : first + LISTS_PER_SUM]
+        starts, lengths, total = bounds[group], sizes[group], np.zeros_like(totals[: len(group)])
+        for member in range(lengths[0]):
+            reaching = np.count_nonzero(lengths > member)
+            total[:reaching] += table.take(rows[starts[:reaching] + member], axis=0)
+        totals[group] = total
+    return totals

@@ -2,6 +2,8 @@
 
 import pytest
 
+from epimart.llm import decontamination
+
 
 @pytest.fixture(autouse=True)
 def few_partitions_and_small_batches(configure):
@@ -9,3 +11,16 @@ def few_partitions_and_small_batches(configure):
     configure(
         {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "97"}
     )
+
+
+@pytest.fixture
+def fitted_spaces(monkeypatch):
+    """The latent spaces that the searches for leaks fit during a test, in order."""
+    spaces, fit = [], decontamination.fit_latent_space
+
+    def recording_fit(*arguments):
+        spaces.append(fit(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", recording_fit)
+    return spaces

@@ -2,9 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from epimart.llm.decontamination import LeakSearch, common_subsequence, drop_leaks, find_leaks
+from epimart.llm.latent_space import terms_of
+from epimart.llm.words import plain_words
 from tests.llm.corpus import ODD_ROWS, assert_columns_untouched, documents, edited, prose, words
 from tests.support import frame, in_order, rows_of
 
@@ -16,6 +20,32 @@ def leaking_pairs(docs, benchmark, search=LeakSearch()):
     return rows_of(leaks, "doc_id", "item_id")
 
 
+def assert_fitted_on_every_passage(space, item, texts):
+    """Compare the words' cosines with those of a dense SVD. The item's words have one IDF."""
+    vocabulary = item.split()
+    passages = [
+        parts[first : first + 32]
+        for parts in map(str.split, [item, *texts])
+        for first in range(0, max(len(parts) - 16, 1), 16)
+    ]
+    counts = np.array([[passage.count(word) for word in vocabulary] for passage in passages])
+    exact = np.linalg.svd(counts, full_matrices=False).Vh[: np.linalg.matrix_rank(counts)].T
+    fitted = space.embed(terms_of(plain_words(pa.array([item])).hashes)[:, None])
+    exact, fitted = (axes / np.linalg.norm(axes, axis=1)[:, None] for axes in (exact, fitted))
+    np.testing.assert_allclose(fitted @ fitted.T, exact @ exact.T, atol=1e-3)
+
+
+def test_the_space_is_fitted_on_every_passage_of_every_document(spark, fitted_spaces):
+    item = " ".join(f"term{letter}" for letter in "abcdefghijkl")
+    texts = [
+        f"terma termb terma {prose(1, 200)} termc termd",
+        f"{prose(2, 40)} terme termf {prose(3, 300)} termg",
+        *(f"termh termi {prose(n, 100)}" for n in range(150)),
+    ]
+    find_leaks(documents(spark, enumerate([*texts, None])), frame(spark, BENCHMARK, [(1, item)]))
+    assert_fitted_on_every_passage(*fitted_spaces, item, texts)
+
+
 def test_the_common_subsequence_equals_that_of_dynamic_programming():
     chance = random.Random(1)
     for size in range(90):
