@@ -34,7 +34,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that copy or paraphrase an item of the folder's ``benchmark`` table."""
+    """Drop the documents that copy or paraphrase an item of the folder's ``benchmark`` table.
+
+    The search is fitted on every passage of the documents that reach this stage.
+    """
     return drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

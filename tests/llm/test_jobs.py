@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from epimart.llm import queries
 from tests.llm.corpus import ODD_ROWS, assert_columns_untouched, documents, edited, prose
+from tests.llm.test_decontamination import assert_fitted_on_every_passage
 from tests.llm.test_tokens import BYTE_BPE, WORD_BPE, load, unpacked
 from tests.support import frame, in_order, rows_of, sample_dir
 
@@ -118,6 +119,15 @@ def test_held_out_labels_of_the_samples_are_predicted(spark, data_dir):
     assert sum((row["toxic_score"] > 0.5) == row["toxic"] for row in rows) >= 92
 
 
+def test_the_pipeline_fits_its_leak_search_on_whole_documents(spark, data_dir, fitted_spaces):
+    known = ITEM.split()
+    texts = [f"{known[n]} {known[n + 1]} {'filler ' * 150}{known[n + 2]}" for n in (0, 5, 10)]
+    folder = write_inputs(spark, data_dir, enumerate(texts))
+    kept = corpus_pipeline.decontaminate(spark, documents(spark, enumerate(texts)), folder)
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(texts))
+    assert_fitted_on_every_passage(*fitted_spaces, ITEM, texts)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, monkeypatch):
     # The password is made up for the test.
     article, config = prose("article", 200), prose("config", 60)
