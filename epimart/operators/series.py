@@ -5,6 +5,7 @@ repeated reports before the shuffle, so a window never holds more rows than the
 however many reports one key has sent.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,6 +16,8 @@ from epimart.operators.columns import where_present
 
 # A total of this size does not truly change by this factor from one report to the next.
 SETTLED_TOTAL, FAR_OFF = 50, 5.0
+# Every window sorts all the rows of its task, and each sort of so many takes some tens of MB.
+ROWS_PER_TASK = 250_000
 
 
 def daily_max(
@@ -27,8 +30,22 @@ def daily_max(
 def daily_series(
     reports: DataFrame, keys: Sequence[str], date: str, columns: Sequence[str]
 ) -> DataFrame:
-    """As ``daily_max``, with the days of a key together, so that windows need no other shuffle."""
-    return _unpack_weeks(_pack_weeks(reports, keys, date, columns).repartition(*keys), keys, date)
+    """As ``daily_max``, with the days of a key together, so that windows need no other shuffle.
+
+    The reports are counted at once, to share the keys among enough tasks.
+    """
+    weeks = _pack_weeks(reports, keys, date, columns).repartition(window_tasks(reports), *keys)
+    return _unpack_weeks(weeks, keys, date)
+
+
+def window_tasks(reports: DataFrame) -> int:
+    """How many tasks the series of these reports need, so that a task's share does not grow.
+
+    Spark would size the tasks by their compressed shuffle bytes. A series takes many times as much
+    once it is unpacked and sorted, and as much again for each window with another order.
+    """
+    cores = reports.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(reports.count() / ROWS_PER_TASK))
 
 
 def _pack_weeks(

@@ -20,6 +20,7 @@ from epimart.operators.series import (
     lower_to_later_values,
     spread_over_gaps,
     timeline,
+    window_tasks,
 )
 from epimart.plans.shared import confirmed_by_place
 from epimart.schemas import PLACE, STATE
@@ -55,6 +56,7 @@ def state_reproduction_number(
         .transform(where_present, "new_cases")
         .groupBy(*STATE, "date")
         .agg(*sums("new_cases"))
+        .repartition(window_tasks(reports), *STATE)
         .transform(complete_calendar, STATE, "date")
         .fillna(0, ["new_cases"])
     )

@@ -16,7 +16,7 @@ from epimart.operators.recoding import nearest_names
 from epimart.plans.doses.courses import course_doses
 from epimart.sources import feeds
 from epimart.sources.inputs import read_feed
-from tests.support import rows_of, sample_dir
+from tests.support import add_rows, day, rows_of, sample_dir
 
 # As on a cluster where nothing is small enough to broadcast and a hot partition is huge.
 AS_IF_LARGE = {
@@ -104,6 +104,23 @@ def test_a_series_is_reduced_once_and_then_shuffled_once_for_all_its_windows(spa
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "series_stages"),
+    [
+        ("state_reproduction_number", 2),
+    ],
+)
+def test_more_reports_get_more_tasks(spark, data_dir, monkeypatch, name, series_stages):
+    monkeypatch.setattr("epimart.operators.series.ROWS_PER_TASK", 300, raising=False)
+    places = [{"country_region": "A", "province_state": f"State {n}"} for n in range(500)]
+    days = [{"report_date": day(n, month=3), "confirmed": 100 * n} for n in range(1, 25)]
+    add_rows(data_dir, "global_cases", [place | report for place in places for report in days])
+    with rows_read(spark) as stages:
+        JOBS[name](spark, data_dir).collect()
+    busy_tasks = [sum(shuffled > 0 for _, shuffled in tasks) for tasks in stages]
+    assert sum(busy >= len(places) * len(days) / 300 for busy in busy_tasks) == series_stages
+
+
 @pytest.mark.parametrize("name", ["top_states_by_day", "doses_to_daily_series"])
 def test_first_rows_are_picked_before_the_shuffle(spark, name):
     assert re.search(r"row_number\(\), \d+, Partial", job_plan(spark, name))
