@@ -111,6 +111,7 @@ def test_a_series_is_reduced_once_and_then_shuffled_once_for_all_its_windows(spa
         ("reports_to_wide_series", 1),
         ("backlog_spikes", 1),
         ("repair_cumulative_cases", 1),
+        ("forecast_confirmed_cases", 1),
     ],
 )
 def test_more_reports_get_more_tasks(spark, data_dir, monkeypatch, name, series_stages):
