@@ -1,41 +1,44 @@
 """Daily time series.
 
 A series has one row per key and date, as ``daily_series`` or ``group_max`` gives it. Both absorb
-repeated reports before the shuffle, so a window never holds more rows than the calendar has days,
-however many reports one key has sent.
+a busy key's repeats before the shuffle, and a window never holds more rows than the calendar has
+days, however many reports one key has sent.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from epimart.operators.aggregates import sums
+from epimart.operators.aggregates import maxima, sums
 from epimart.operators.columns import where_present
 
 # A total of this size does not truly change by this factor from one report to the next.
 SETTLED_TOTAL, FAR_OFF = 50, 5.0
 # Every window sorts all the rows of its task, and each sort of so many takes some tens of MB.
 ROWS_PER_TASK = 250_000
+# Reports are counted in this many hash buckets of their keys, which shows where the busy keys are.
+KEY_BUCKETS = 1_024
 
 
 def daily_max(
     reports: DataFrame, keys: Sequence[str], date: str, columns: Sequence[str]
 ) -> DataFrame:
-    """One row per key and non-null date, with the greatest value of each column."""
-    return _unpack_weeks(_pack_weeks(reports, keys, date, columns), keys, date)
+    """One row per key and non-null date, with the greatest value of each column.
+
+    The reports are counted at once, to share them among enough tasks.
+    """
+    weeks, _ = _pack_weeks(reports, keys, date, columns)
+    return _unpack_weeks(weeks, keys, date)
 
 
 def daily_series(
     reports: DataFrame, keys: Sequence[str], date: str, columns: Sequence[str]
 ) -> DataFrame:
-    """As ``daily_max``, with the days of a key together, so that windows need no other shuffle.
-
-    The reports are counted at once, to share the keys among enough tasks.
-    """
-    weeks = _pack_weeks(reports, keys, date, columns).repartition(window_tasks(reports), *keys)
-    return _unpack_weeks(weeks, keys, date)
+    """As ``daily_max``, with the days of a key together, so that windows need no other shuffle."""
+    weeks, tasks = _pack_weeks(reports, keys, date, columns)
+    return _unpack_weeks(weeks.repartition(tasks, *keys), keys, date)
 
 
 def window_tasks(reports: DataFrame) -> int:
@@ -44,24 +47,53 @@ def window_tasks(reports: DataFrame) -> int:
     Spark would size the tasks by their compressed shuffle bytes. A series takes many times as much
     once it is unpacked and sorted, and as much again for each window with another order.
     """
-    cores = reports.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(reports.count() / ROWS_PER_TASK))
+    return _tasks_for(reports.sparkSession, reports.count())
+
+
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
 
 
 def _pack_weeks(
     reports: DataFrame, keys: Sequence[str], date: str, columns: Sequence[str]
-) -> DataFrame:
-    """One row per key and seven days. Names outweigh counts, and so are shuffled once a week."""
+) -> tuple[DataFrame, int]:
+    """One row per key and seven days, as names outweigh counts, and the number of their tasks.
+
+    The reports are shared out before they are grouped. Grouped where they are read, they would
+    take an entry for nearly every row of a file split, unless the files happen to be sorted.
+    """
 
     def day(slot: int) -> Column:
         greatest = (f"max(if(_slot = {slot}, {c}, NULL)) AS {c}" for c in (date, *columns))
         return F.expr(f"struct({', '.join(greatest)})")
 
-    return (
-        reports.withColumn("_slot", F.pmod(F.unix_date(date), F.lit(7)))
-        .groupBy(*keys, F.date_sub(date, "_slot"))
+    rows, count = _reduce_busy_keys(reports, keys, date, columns)
+    tasks = _tasks_for(reports.sparkSession, count)
+    weekday = F.pmod(F.unix_date(date), F.lit(7))
+    weeks = (
+        rows.withColumn("_week", F.date_sub(date, weekday))
+        .repartition(tasks, *keys, "_week")
+        .withColumn("_slot", weekday)
+        .groupBy(*keys, "_week")
         .agg(F.array(*map(day, range(7))).alias("_days"))
     )
+    return weeks, tasks
+
+
+def _reduce_busy_keys(
+    reports: DataFrame, keys: Sequence[str], date: str, columns: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """Count the reports, and reduce to their days those of keys that would crowd a task."""
+    rows = reports.select(*keys, date, *columns)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    count = sum(sizes.values())
+    limit = 2 * count / KEY_BUCKETS + ROWS_PER_TASK
+    if crowded := [number for number, size in sizes.items() if size > limit]:
+        is_busy = bucket.isin(crowded)
+        days = rows.where(is_busy).groupBy(*keys, F.unix_date(date)).agg(*maxima(date, *columns))
+        rows = rows.where(~is_busy).union(days.select(*rows.columns))
+    return rows, count
 
 
 def _unpack_weeks(weeks: DataFrame, keys: Sequence[str], date: str) -> DataFrame:

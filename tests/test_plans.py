@@ -13,6 +13,7 @@ from epimart.operators.graphs import connected_components, follow_chains, subtre
 from epimart.operators.joins import join_spread, latest_per_key, lookup_left
 from epimart.operators.ordering import sort_by_key
 from epimart.operators.recoding import nearest_names
+from epimart.operators.series import daily_max, daily_series
 from epimart.plans.doses.courses import course_doses
 from epimart.sources import feeds
 from epimart.sources.inputs import read_feed
@@ -58,8 +59,8 @@ def largest_share(rows):
 
 
 @contextmanager
-def rows_read(spark):
-    """For each stage that runs in the block, the rows its tasks read from files and shuffles."""
+def task_figures(spark, figures):
+    """For each stage that runs in the block, the ``figures`` of each of its tasks' metrics."""
     context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
     context.setJobGroup(group, "measured")
     yield stages
@@ -70,8 +71,21 @@ def rows_read(spark):
     for stage in {stage for job in jobs for stage in job.stageIds}:
         tasks = metrics.taskList(stage, 0, 1_000)
         measured = [tasks.apply(number).taskMetrics().get() for number in range(tasks.size())]
-        reads = [(task.inputMetrics(), task.shuffleReadMetrics()) for task in measured]
-        stages.append([(files.recordsRead(), shuffle.recordsRead()) for files, shuffle in reads])
+        stages.append([figures(task) for task in measured])
+
+
+def rows_read(spark):
+    """For each stage that runs in the block, the rows its tasks read from files and shuffles."""
+
+    def reads(task):
+        return task.inputMetrics().recordsRead(), task.shuffleReadMetrics().recordsRead()
+
+    return task_figures(spark, reads)
+
+
+def groups_held(task):
+    """The rows that a task hands to a shuffle, if it had to keep any in memory."""
+    return task.shuffleWriteMetrics().recordsWritten() if task.peakExecutionMemory() else 0
 
 
 def most_shuffled_into_a_task(stages):
@@ -107,11 +121,11 @@ def test_a_series_is_reduced_once_and_then_shuffled_once_for_all_its_windows(spa
 @pytest.mark.parametrize(
     ("name", "series_stages"),
     [
-        ("state_reproduction_number", 2),
-        ("reports_to_wide_series", 1),
-        ("backlog_spikes", 1),
-        ("repair_cumulative_cases", 1),
-        ("forecast_confirmed_cases", 1),
+        ("state_reproduction_number", 3),
+        ("reports_to_wide_series", 2),
+        ("backlog_spikes", 2),
+        ("repair_cumulative_cases", 2),
+        ("forecast_confirmed_cases", 2),
     ],
 )
 def test_more_reports_get_more_tasks(spark, data_dir, monkeypatch, name, series_stages):
@@ -125,6 +139,37 @@ def test_more_reports_get_more_tasks(spark, data_dir, monkeypatch, name, series_
     assert sum(busy >= len(places) * len(days) / 300 for busy in busy_tasks) == series_stages
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "reports_to_wide_series",
+    ],
+)
+def test_no_task_groups_all_the_weeks_of_a_file(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr("epimart.operators.series.ROWS_PER_TASK", 600)
+    places = [{"country_region": "A", "province_state": f"State {n}"} for n in range(100)]
+    days = [{"report_date": day(n), "confirmed": 100 * n} for n in range(1, 91)]
+    add_rows(data_dir, "global_cases", [place | report for report in days for place in places])
+    with task_figures(spark, groups_held) as stages:
+        JOBS[name](spark, data_dir).collect()
+    assert 0 < max(groups for tasks in stages for groups in tasks) <= 600
+
+
+@pytest.mark.parametrize("columns", [["total"], []], ids=["totals", "dates"])
+@pytest.mark.parametrize("reduce", [daily_max, daily_series])
+def test_a_day_with_a_third_of_the_reports_stays_spread(spark, monkeypatch, reduce, columns):
+    monkeypatch.setattr("epimart.operators.series.ROWS_PER_TASK", 4_000)
+    reports = spark.range(ROWS, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS k", "DATE '2021-01-01' AS date", "id AS total"
+    )
+    series = reduce(reports, ["k"], "date", columns)
+    with rows_read(spark) as stages:
+        days = rows_of(series)
+    expected = [(None, day(1), ROWS - 3), *((k, day(1), k) for k in range(ROWS) if k % 3)]
+    assert days == [row[: 2 + len(columns)] for row in expected]
+    assert most_shuffled_into_a_task(stages) <= 4_000
+
+
 @pytest.mark.parametrize("name", ["top_states_by_day", "doses_to_daily_series"])
 def test_first_rows_are_picked_before_the_shuffle(spark, name):
     assert re.search(r"row_number\(\), \d+, Partial", job_plan(spark, name))
