@@ -143,6 +143,7 @@ def test_more_reports_get_more_tasks(spark, data_dir, monkeypatch, name, series_
     "name",
     [
         "reports_to_wide_series",
+        "backlog_spikes",
     ],
 )
 def test_no_task_groups_all_the_weeks_of_a_file(spark, data_dir, monkeypatch, name):
