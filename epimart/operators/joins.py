@@ -66,9 +66,21 @@ def join_salted(
     return _join(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equal keys, with null equal to null. The keys of the result are the left side's."""
-    return _join(left, right, keys, how, null_safe=True)
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, tasks: int | None = None
+) -> DataFrame:
+    """Join on equal keys, with null equal to null. The keys of the result are the left side's.
+
+    With ``tasks``, both sides are shared among that many, however small they are when compressed.
+    """
+    if tasks is None:
+        return _join(left, right, keys, how, null_safe=True)
+    # Null fields of structs are equal too, and unlike <=>, a join on them keeps this partitioning.
+    left, right = (
+        side.withColumn("_keys", F.struct(*keys)).repartition(tasks, "_keys")
+        for side in (left, right)
+    )
+    return _join(left, right.drop(*keys).hint("merge"), ["_keys"], how).drop("_keys")
 
 
 def enrich_inner(

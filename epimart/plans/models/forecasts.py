@@ -12,6 +12,7 @@ from epimart.operators.series import (
     so_far,
     spread_over_gaps,
     timeline,
+    window_tasks,
 )
 from epimart.plans.shared import confirmed_by_place, known_values
 from epimart.schemas import PLACE
@@ -43,9 +44,11 @@ def forecast_confirmed_cases(
         damped_trend_forecast(reports, last_day, horizon_days), warehouse.curated("case_forecast")
     )
     date, horizon = F.col("report_date"), last_day + datetime.timedelta(days=horizon_days)
-    later = confirmed_by_place(reports.where((date > last_day) & (date <= horizon)))
-    outcomes = later.withColumnRenamed("report_date", "forecast_date")
-    errors = join_null_safe(forecast, outcomes, [*PLACE, "forecast_date"], "inner").selectExpr(
+    later = reports.where((date > last_day) & (date <= horizon))
+    outcomes = confirmed_by_place(later).withColumnRenamed("report_date", "forecast_date")
+    tasks = max(window_tasks(forecast), window_tasks(later))
+    tested = join_null_safe(forecast, outcomes, [*PLACE, "forecast_date"], "inner", tasks)
+    errors = tested.selectExpr(
         "count(*) AS tested_rows",
         "percentile_approx(abs(predicted_confirmed - confirmed), 0.5) AS median_error",
         "percentile_approx(double(abs(last_confirmed - confirmed)), 0.5) AS no_change_median_error",

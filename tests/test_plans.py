@@ -17,6 +17,7 @@ from epimart.operators.series import daily_max, daily_series
 from epimart.plans.doses.courses import course_doses
 from epimart.sources import feeds
 from epimart.sources.inputs import read_feed
+from epimart.storage.warehouse import Warehouse
 from tests.support import add_rows, day, rows_of, sample_dir
 
 # As on a cluster where nothing is small enough to broadcast and a hot partition is huge.
@@ -145,6 +146,7 @@ def test_more_reports_get_more_tasks(spark, data_dir, monkeypatch, name, series_
         "reports_to_wide_series",
         "backlog_spikes",
         "repair_cumulative_cases",
+        "forecast_confirmed_cases",
     ],
 )
 def test_no_task_groups_all_the_weeks_of_a_file(spark, data_dir, monkeypatch, name):
@@ -172,6 +174,19 @@ def test_a_day_with_a_third_of_the_reports_stays_spread(spark, monkeypatch, redu
     assert most_shuffled_into_a_task(stages) <= 4_000
 
 
+def test_a_forecast_is_tested_by_many_tasks(spark, data_dir, output_dir, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("epimart.operators.series.ROWS_PER_TASK", 300)
+    places = [{"country_region": "A", "province_state": f"State {n}"} for n in range(250)]
+    places += [{"country_region": "A", "admin2": f"State {n}"} for n in range(250)]
+    days = [{"report_date": day(n, month=3), "confirmed": 100 * n} for n in range(22, 32)]
+    add_rows(data_dir, "global_cases", [place | report for place in places for report in days])
+    with rows_read(spark) as stages:
+        JOBS["forecast_confirmed_cases"](spark, data_dir, output_dir)
+    assert rows_of(Warehouse(spark, output_dir).audit("case_forecast").read()) == [(3_500, 0, 400)]
+    assert most_shuffled_into_a_task(stages) < 1_000
+
+
 @pytest.mark.parametrize("name", ["top_states_by_day", "doses_to_daily_series"])
 def test_first_rows_are_picked_before_the_shuffle(spark, name):
     assert re.search(r"row_number\(\), \d+, Partial", job_plan(spark, name))
