@@ -18,6 +18,10 @@ from epimart.operators.columns import where_present
 SETTLED_TOTAL, FAR_OFF = 50, 5.0
 # Every window sorts all the rows of its task, and each sort of so many takes some tens of MB.
 ROWS_PER_TASK = 250_000
+# Grouping so many weeks takes about as much memory as holding the reports of a file split.
+WEEKS_PER_TASK = 750_000
+# A shuffle to at most this many tasks writes each row at once; a wider one holds and sorts them.
+UNBUFFERED_TASKS = "spark.shuffle.sort.bypassMergeThreshold"
 # Reports are counted in this many hash buckets of their keys, which shows where the busy keys are.
 KEY_BUCKETS = 1_024
 
@@ -70,9 +74,10 @@ def _pack_weeks(
     rows, count = _reduce_busy_keys(reports, keys, date, columns)
     tasks = _tasks_for(reports.sparkSession, count)
     weekday = F.pmod(F.unix_date(date), F.lit(7))
+    week = F.date_sub(date, weekday)
     weeks = (
-        rows.withColumn("_week", F.date_sub(date, weekday))
-        .repartition(tasks, *keys, "_week")
+        rows.withColumn("_week", week)
+        .repartition(_grouping_tasks(reports, keys, week, tasks), *keys, "_week")
         .withColumn("_slot", weekday)
         .groupBy(*keys, "_week")
         .agg(F.array(*map(day, range(7))).alias("_days"))
@@ -80,6 +85,20 @@ def _pack_weeks(
     return weeks, tasks
 
 
+def _grouping_tasks(reports: DataFrame, keys: Sequence[str], week: Column, tasks: int) -> int:
+    """How many tasks group the reports: fewer than ``tasks`` where that takes less memory.
+
+    A scan that feeds very many tasks holds every report of its file split. A grouping task holds
+    only an entry per key and week, so fewer and larger ones are lighter, up to ``WEEKS_PER_TASK``.
+    """
+    context = reports.sparkSession.sparkContext
+    unbuffered = int(context.getConf().get(UNBUFFERED_TASKS, "200"))
+    if not context.defaultParallelism <= unbuffered < tasks:
+        return tasks
+    weeks = reports.agg(F.approx_count_distinct(F.xxhash64(*keys, week))).first()[0]
+    return unbuffered if weeks <= unbuffered * WEEKS_PER_TASK else tasks
+
+
 def _reduce_busy_keys(
     reports: DataFrame, keys: Sequence[str], date: str, columns: Sequence[str]
 ) -> tuple[DataFrame, int]:

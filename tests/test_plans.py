@@ -159,6 +159,30 @@ def test_no_task_groups_all_the_weeks_of_a_file(spark, data_dir, monkeypatch, na
     assert 0 < max(groups for tasks in stages for groups in tasks) <= 600
 
 
+def test_many_reports_are_shared_out_without_being_held(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("epimart.operators.series.ROWS_PER_TASK", 40)
+    states = [f"State {n:03}" for n in range(900)]
+    places = [{"country_region": "A", "province_state": state} for state in states]
+    days = [{"report_date": day(n), "confirmed": 10 * n + 90 * (n >= 9)} for n in range(1, 11)]
+    add_rows(data_dir, "global_cases", [place | report for report in days for place in places])
+    with task_figures(spark, groups_held) as stages:
+        spikes = rows_of(JOBS["backlog_spikes"](spark, data_dir))
+    assert spikes == [("A", state, None, day(9), 100, 10) for state in states]
+    assert 0 < max(groups for tasks in stages for groups in tasks) <= len(places)
+
+
+def test_many_weeks_still_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("epimart.operators.series.ROWS_PER_TASK", 40)
+    monkeypatch.setattr("epimart.operators.series.WEEKS_PER_TASK", 30)
+    reports = spark.range(9_000, numPartitions=2).selectExpr(
+        "id div 30 AS k", "date_add(DATE '2021-01-01', int(id % 30 * 7)) AS date"
+    )
+    series = daily_max(reports, ["k"], "date", [])
+    with rows_read(spark) as stages:
+        assert rows_of(series) == rows_of(reports)
+    assert max(map(len, stages)) == 9_000 / 40
+
+
 @pytest.mark.parametrize("columns", [["total"], []], ids=["totals", "dates"])
 @pytest.mark.parametrize("reduce", [daily_max, daily_series])
 def test_a_day_with_a_third_of_the_reports_stays_spread(spark, monkeypatch, reduce, columns):
