@@ -124,6 +124,10 @@ def timeline(keys: Sequence[str], date: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(date)
 
 
+def _backwards(keys: Sequence[str], date: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(F.desc(date))
+
+
 def so_far(keys: Sequence[str], date: str) -> WindowSpec:
     """The rows of a key up to and including the current one."""
     return timeline(keys, date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -139,9 +143,15 @@ def follows_a_day(keys: Sequence[str], date: str) -> Column:
     return F.datediff(date, F.lag(date).over(timeline(keys, date))) == 1
 
 
-def change_since_previous(keys: Sequence[str], date: str, total: str) -> Column:
-    """A total minus the key's last known one, across any gap."""
-    return F.col(total) - F.expr(f"lag({total}) IGNORE NULLS").over(timeline(keys, date))
+def change_since_previous(
+    keys: Sequence[str], date: str, total: str, newest_first: bool = False
+) -> Column:
+    """A total minus the key's last known one, across any gap.
+
+    ``newest_first`` gives the same values, and saves a sort after ``lower_to_later_values``.
+    """
+    step, order = ("lead", _backwards) if newest_first else ("lag", timeline)
+    return F.col(total) - F.expr(f"{step}({total}) IGNORE NULLS").over(order(keys, date))
 
 
 def daily_change_raw(
@@ -193,8 +203,7 @@ def lower_to_later_values(
     series: DataFrame, keys: Sequence[str], date: str, total: str, into: str
 ) -> DataFrame:
     """Add the smallest total reported on each day or after it: a series that never falls."""
-    backwards = Window.partitionBy(*keys).orderBy(F.desc(date))
-    from_then_on = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_then_on = _backwards(keys, date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return series.withColumn(into, F.min(total).over(from_then_on))
 
 

@@ -131,12 +131,11 @@ def repair_cumulative_cases(
 
     Each value is lowered to the smallest one reported on that day or after it.
     """
+    change = change_since_previous(PLACE, "report_date", "repaired_confirmed", newest_first=True)
     series = (
         confirmed_by_place(read_table(spark, data_dir, "global_cases"))
         .transform(lower_to_later_values, PLACE, "report_date", "confirmed", "repaired_confirmed")
-        .withColumn(
-            "new_confirmed", change_since_previous(PLACE, "report_date", "repaired_confirmed")
-        )
+        .withColumn("new_confirmed", change)
         .withColumnRenamed("confirmed", "reported_confirmed")
     )
     return replace_table_as(series, Warehouse(spark, output_dir).curated("repaired_cases"))

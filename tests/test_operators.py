@@ -13,6 +13,7 @@ from epimart.operators.recoding import nearest_names, recode_rules, recode_value
 from epimart.operators.reshape import to_long, to_wide
 from epimart.operators.series import (
     carried_totals,
+    change_since_previous,
     daily_change_raw,
     daily_max,
     daily_series,
@@ -224,6 +225,15 @@ def test_a_change_belongs_to_the_week_of_its_later_date(spark):
     assert rows_of(weeks) == [(day(-3), 0), (monday, -2)]
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_a_change_reaches_across_gaps_and_unknown_totals_in_either_order(spark, newest_first):
+    totals = {1: None, 2: 3, 3: None, 4: None, 7: 10, 8: 9, 9: None}
+    reports = [(key, day(n), total) for key in (None, "a") for n, total in totals.items()]
+    change = change_since_previous(["k"], "date", "total", newest_first)
+    changes = rows_of(frame(spark, SERIES, reports).withColumn("total", change))
+    assert [total for _, _, total in changes] == 2 * [None, None, None, None, 7, -1, None]
+
+
 def test_a_repaired_series_never_falls_and_keeps_its_last_value(spark):
     rows = frame(spark, SERIES, [("a", day(n), v) for n, v in enumerate([3, 50, 6, 8, 7], start=1)])
     once = lower_to_later_values(rows, ["k"], "date", "total", into="total")

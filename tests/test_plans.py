@@ -183,6 +183,15 @@ def test_many_weeks_still_get_more_tasks(spark, monkeypatch):
     assert max(map(len, stages)) == 9_000 / 40
 
 
+def test_a_repair_sorts_its_series_once(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("epimart.plans.cases.history.replace_table_as", lambda rows, table: rows)
+    days = [{"report_date": day(n), "confirmed": total} for n, total in ((1, 3), (2, 50), (9, 7))]
+    add_rows(data_dir, "global_cases", days)
+    repaired = JOBS["repair_cumulative_cases"](spark, data_dir)
+    assert len(re.findall(r"^\(\d+\) Sort\b", plan_of(repaired), re.MULTILINE)) == 1
+    assert [row[4:] for row in rows_of(repaired)] == [(3, 3, None), (50, 7, 4), (7, 7, 0)]
+
+
 @pytest.mark.parametrize("columns", [["total"], []], ids=["totals", "dates"])
 @pytest.mark.parametrize("reduce", [daily_max, daily_series])
 def test_a_day_with_a_third_of_the_reports_stays_spread(spark, monkeypatch, reduce, columns):
